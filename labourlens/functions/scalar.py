@@ -127,7 +127,7 @@ def parse_mdy(c: ColumnOrName, pivot: int = 68) -> Column:
     year = F.when(F.length(y) == 2,
                   F.when(yy <= pivot, yy + 2000).otherwise(yy + 1900)).otherwise(yy)
     text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def days_since_epoch(c: ColumnOrName) -> Column:
