@@ -185,7 +185,8 @@ def rate_cuts_one_pass(lf: DataFrame) -> dict[str, DataFrame]:
         gid = full if not dim else full & ~(1 << (len(dims) - 1 - dims.index(dim[0])))
         part = agg.where(F.col("_gid") == gid)
         if name == "weighted_rate_retail_h1_2020":
-            part = part.where(F.col("h1_2020").isNotNull()).withColumnRenamed("h1_2020", "retail_v_other")
+            part = part.where(F.col("h1_2020").isNotNull()).drop("retail_v_other") \
+                .withColumnRenamed("h1_2020", "retail_v_other")
             dim = ["retail_v_other"]
         out[name] = part.select("date", *dim, "unemployment_rate", "records")
     return out
