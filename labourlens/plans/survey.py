@@ -293,6 +293,31 @@ def retail_definition_comparison(spark: SparkSession, data_dir: str) -> DataFram
         F.count(F.lit(1)).alias("all_unemployed"))
 
 
+CUBE_LEVELS = {0: "state_category", 1: "state", 2: "category", 3: "all"}
+
+
+def state_category_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted unemployment rates by state and retail category with every
+    subtotal, from one scan with ``GROUPING SETS``.
+
+    ``grouping_id`` names the level, so a real null state stays apart from
+    a rolled-up one.
+    """
+    t = Tables(spark, data_dir)
+    names = t.industries.where(F.col("indname") != R.MILITARY_NAME).select("ind", "indname")
+    cur = current_records(t.persons).where(F.col("empstat").between(10, 29))
+    lf = join_lookup(cur, names, "ind", how="inner").select(
+        month_date().alias("date"), "statefip", R.industry_category("indname", other="Other").alias("category"),
+        "empstat", "wtfinl")
+    sets = [["date", "statefip", "category"], ["date", "statefip"], ["date", "category"], ["date"]]
+    cube = lf.groupingSets(sets, "date", "statefip", "category").agg(
+        weighted_share(F.col("empstat").between(20, 29), "wtfinl").alias("rate"),
+        F.count(F.lit(1)).alias("records"), F.grouping_id().alias("_gid"))
+    level = F.element_at(F.create_map(*[x for k, v in CUBE_LEVELS.items() for x in (F.lit(k), F.lit(v))]),
+                         F.col("_gid").cast("int"))
+    return cube.select(level.alias("level"), "date", "statefip", "category", "rate", "records")
+
+
 # Reference SQL (DuckDB) --------------------------------------------------
 
 _C = "WITH " + CURRENT_SQL
@@ -415,3 +440,17 @@ SELECT make_date(year, month, 1) AS date,
   count(*) AS all_unemployed
 FROM current c LEFT JOIN industry_names i ON c.ind = i.ind
 WHERE empstat BETWEEN 20 AND 29 GROUP BY year, month"""
+
+# Rate cube with subtotals, in DuckDB.
+STATE_CATEGORY_RATE_CUBE_SQL = _C + """,
+lf AS (SELECT make_date(c.year, c.month, 1) AS date, c.statefip,
+         CASE WHEN i.indname = 'Retail Trade' THEN 'Retail' ELSE 'Other' END AS category, c.empstat, c.wtfinl
+       FROM current c JOIN industry_names i ON c.ind = i.ind
+       WHERE c.empstat BETWEEN 10 AND 29 AND i.indname <> 'Military')
+SELECT CASE grouping(statefip, category) WHEN 0 THEN 'state_category' WHEN 1 THEN 'state'
+         WHEN 2 THEN 'category' ELSE 'all' END AS level,
+  date, statefip, category,
+  sum(CASE WHEN wtfinl IS NULL THEN NULL WHEN empstat BETWEEN 20 AND 29 THEN wtfinl ELSE 0 END)
+    / nullif(sum(wtfinl), 0) AS rate,
+  count(*) AS records
+FROM lf GROUP BY GROUPING SETS ((date, statefip, category), (date, statefip), (date, category), (date))"""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "labourlens.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LOCAL_CHECKPOINT_CONF = "labourlens.local.checkpoint.dir"
 
 
 def build_session(app_name: str = "labourlens", master: str | None = None,
@@ -41,12 +43,22 @@ def build_session(app_name: str = "labourlens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  In local mode, where the one
+    machine is all the storage there is, an unset folder falls back to a
+    new temporary folder for this session.
+    """
+    sc = spark.sparkContext
+    value = (spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+             or spark.conf.get(LOCAL_CHECKPOINT_CONF, None))
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(value)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        value = tempfile.mkdtemp(prefix="labourlens-")
+        spark.conf.set(LOCAL_CHECKPOINT_CONF, value)
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
@@ -59,7 +71,9 @@ def output_root(spark: SparkSession) -> str:
     value = spark.conf.get(OUTPUT_DIR_CONF, None)
     if value:
         return value.rstrip("/")
-    return checkpoint_root(spark) + "/labourlens-output"
+    root = checkpoint_root(spark)
+    # setCheckpointDir adds a per-application folder; write beside the checkpoints.
+    return root + "/labourlens-output"
 
 
 def fresh_folder(root: str, prefix: str) -> str:
