@@ -301,7 +301,7 @@ _RATE_VARS = ["YEAR", "MONTH", "SERIAL", "PERNUM", "WTFINL", "EMPSTAT", "IND",
               "REGION", "METRO", "HISPAN", "RACE", "AGE", "SEX", "EDUC99", "STATEFIP"]
 
 # Rows of the weighted rate cuts, in DuckDB.
-RATE_FRAME_SQL = "WITH " + demographic_sql(_RATE_VARS) + """,
+_RATE_FRAME_SQL = "WITH " + demographic_sql(_RATE_VARS) + """,
 rf AS (
   SELECT d.*, i.indname, make_date(d.year, d.month, 1) AS date
   FROM demo d JOIN industry_names i ON d.ind = i.ind
@@ -311,54 +311,54 @@ rf AS (
 _RATE = """1 - sum(CASE WHEN wtfinl IS NOT NULL THEN wtfinl * (CASE WHEN empstat BETWEEN 10 AND 19 THEN 1 ELSE 0 END) END)
       / nullif(sum(wtfinl), 0) AS unemployment_rate, count(*) AS records"""
 
-WEIGHTED_RATE_OVERALL_SQL = RATE_FRAME_SQL + f"\nSELECT date, {_RATE} FROM rf GROUP BY date"
+WEIGHTED_RATE_OVERALL_SQL = _RATE_FRAME_SQL + f"\nSELECT date, {_RATE} FROM rf GROUP BY date"
 
-WEIGHTED_RATE_RETAIL_VS_OTHER_SQL = RATE_FRAME_SQL + f"""
+WEIGHTED_RATE_RETAIL_VS_OTHER_SQL = _RATE_FRAME_SQL + f"""
 SELECT date, CASE WHEN indname = 'Retail Trade' THEN 'Retail' ELSE 'Other' END AS retail_v_other, {_RATE}
 FROM rf GROUP BY 1, 2"""
 
-WEIGHTED_RATE_RETAIL_H1_2020_SQL = RATE_FRAME_SQL + f"""
+WEIGHTED_RATE_RETAIL_H1_2020_SQL = _RATE_FRAME_SQL + f"""
 SELECT date, CASE WHEN indname = 'Retail Trade' THEN 'Retail' ELSE 'Other' END AS retail_v_other, {_RATE}
 FROM rf WHERE date BETWEEN DATE '2020-01-01' AND DATE '2020-06-01' GROUP BY 1, 2"""
 
-WEIGHTED_RATE_BY_INDUSTRY_SQL = RATE_FRAME_SQL + f"\nSELECT date, indname, {_RATE} FROM rf GROUP BY 1, 2"
+WEIGHTED_RATE_BY_INDUSTRY_SQL = _RATE_FRAME_SQL + f"\nSELECT date, indname, {_RATE} FROM rf GROUP BY 1, 2"
 
-WEIGHTED_RATE_BY_REGION_SQL = RATE_FRAME_SQL + f"""
+WEIGHTED_RATE_BY_REGION_SQL = _RATE_FRAME_SQL + f"""
 SELECT date, CASE WHEN region BETWEEN 11 AND 12 THEN 'Northeast' WHEN region BETWEEN 21 AND 22 THEN 'Midwest'
   WHEN region BETWEEN 31 AND 33 THEN 'South' WHEN region BETWEEN 41 AND 42 THEN 'West'
   WHEN region = 97 THEN 'Unknown' END AS census_region, {_RATE}
 FROM rf GROUP BY 1, 2"""
 
-WEIGHTED_RATE_BY_METRO_SQL = RATE_FRAME_SQL + f"""
+WEIGHTED_RATE_BY_METRO_SQL = _RATE_FRAME_SQL + f"""
 SELECT date, CASE WHEN metro IN (0, 4) THEN 'Other' WHEN metro = 1 THEN 'Rural' WHEN metro = 2 THEN 'CityCenter'
   WHEN metro = 3 THEN 'Suburb' END AS metro_status, {_RATE}
 FROM rf GROUP BY 1, 2"""
 
-WEIGHTED_RATE_BY_RACE_SQL = RATE_FRAME_SQL + f"""
+WEIGHTED_RATE_BY_RACE_SQL = _RATE_FRAME_SQL + f"""
 SELECT date, CASE WHEN hispan IS NULL THEN NULL WHEN hispan <> 0 THEN 'Latino'
   WHEN race = 100 THEN 'White' WHEN race = 200 THEN 'Black' WHEN race = 300 THEN 'AmericanIndian'
   WHEN race BETWEEN 650 AND 652 THEN 'Asian' ELSE 'MixedRace' END AS race_ethnicity, {_RATE}
 FROM rf GROUP BY 1, 2"""
 
-WEIGHTED_RATE_BY_AGE_GROUP_SQL = RATE_FRAME_SQL + f"""
+WEIGHTED_RATE_BY_AGE_GROUP_SQL = _RATE_FRAME_SQL + f"""
 SELECT date, CASE WHEN age < 20 THEN 'under20' WHEN age BETWEEN 20 AND 29 THEN '20to29'
   WHEN age BETWEEN 30 AND 39 THEN '30to39' WHEN age BETWEEN 40 AND 49 THEN '40to49'
   WHEN age BETWEEN 50 AND 59 THEN '50to59' WHEN age BETWEEN 60 AND 65 THEN '60to65'
   WHEN age > 65 THEN 'RetirementAge' END AS age_group, {_RATE}
 FROM rf GROUP BY 1, 2"""
 
-WEIGHTED_RATE_BY_SEX_SQL = RATE_FRAME_SQL + f"""
+WEIGHTED_RATE_BY_SEX_SQL = _RATE_FRAME_SQL + f"""
 SELECT date, CASE WHEN sex = 1 THEN 'male' WHEN sex = 2 THEN 'female' END AS sex_label, {_RATE}
 FROM rf GROUP BY 1, 2"""
 
-WEIGHTED_RATE_BY_EDUCATION_SQL = RATE_FRAME_SQL + f"""
+WEIGHTED_RATE_BY_EDUCATION_SQL = _RATE_FRAME_SQL + f"""
 SELECT date, CASE WHEN educ99 = 0 THEN 'Unknown' WHEN educ99 BETWEEN 1 AND 9 THEN 'NoDiploma'
   WHEN educ99 = 10 THEN 'HighSchoolDiploma' WHEN educ99 = 11 THEN 'SomeCollege'
   WHEN educ99 BETWEEN 12 AND 14 THEN 'AssociateDegree' WHEN educ99 = 15 THEN 'Bachelors'
   WHEN educ99 = 16 THEN 'Masters' WHEN educ99 > 16 THEN 'PhDProfessional' END AS education, {_RATE}
 FROM rf GROUP BY 1, 2"""
 
-WEIGHTED_RATE_BY_STATE_REGION_SQL = RATE_FRAME_SQL + f""",
+WEIGHTED_RATE_BY_STATE_REGION_SQL = _RATE_FRAME_SQL + f""",
 st AS (SELECT statefip, min(region) AS region FROM state_geography WHERE statefip <> 0 GROUP BY 1),
 hd AS (SELECT region, min(name) AS region_name FROM state_geography
        WHERE statefip = 0 AND division = 0 GROUP BY 1),

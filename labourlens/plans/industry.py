@@ -19,7 +19,7 @@ from ..operators.joins import join_lookup
 from ..operators.series import group_total, percent_change, lag_difference
 from ..operators.versions import current_records
 from ..sources.tables import Tables
-from .oracle import CURRENT_SQL
+from .oracle import CURRENT_RECORDS_CTE
 
 COHORT_COLUMNS = ["year", "month", "serial", "pernum", "cpsid", "cpsidp", "wtfinl", "empstat", "ind"]
 
@@ -97,7 +97,7 @@ def category_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) --------------------------------------------------
 
-_COHORT = "WITH " + CURRENT_SQL + """,
+_COHORT = "WITH " + CURRENT_RECORDS_CTE + """,
 emp AS (
   SELECT c.year, c.month, c.serial, c.pernum, c.cpsid, c.cpsidp, c.wtfinl, c.empstat, c.ind, i.indname,
          make_date(c.year, c.month, 1) AS survey_date,

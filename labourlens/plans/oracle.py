@@ -4,7 +4,7 @@ run over the same tables to check the Spark jobs."""
 from __future__ import annotations
 
 # Current survey records: the latest release of each person-month.
-CURRENT_SQL = """
+CURRENT_RECORDS_CTE = """
 current AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY year, month, serial, pernum

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root, fresh_folder, output_root
 from ..sources.tables import PERSONS
 from ..streaming import upsert as U
-from .oracle import CURRENT_SQL
+from .oracle import CURRENT_RECORDS_CTE
 
 
 def survey_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +36,13 @@ def streaming_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) --------------------------------------------------
 
 # Current table after the whole stream, in DuckDB.
-SURVEY_UPSERT_STREAM_SQL = "WITH " + CURRENT_SQL + """,
+SURVEY_UPSERT_STREAM_SQL = "WITH " + CURRENT_RECORDS_CTE + """,
 v AS (SELECT year, month, serial, pernum, count(DISTINCT release_ts) AS versions FROM survey_persons GROUP BY 1, 2, 3, 4)
 SELECT c.year, c.month, c.serial, c.pernum, c.release_ts, c.empstat, c.labforce, c.wtfinl, c.ind, c.statefip, v.versions
 FROM current c JOIN v USING (year, month, serial, pernum)"""
 
 # Monthly rates over current records, in DuckDB.
-STREAMING_MONTHLY_RATES_SQL = "WITH " + CURRENT_SQL + """,
+STREAMING_MONTHLY_RATES_SQL = "WITH " + CURRENT_RECORDS_CTE + """,
 v AS (SELECT year, month, serial, pernum, count(DISTINCT release_ts) AS versions FROM survey_persons GROUP BY 1, 2, 3, 4)
 SELECT c.year, c.month,
   sum(CASE WHEN wtfinl IS NULL THEN NULL WHEN empstat BETWEEN 20 AND 29 THEN wtfinl ELSE 0 END) / nullif(sum(wtfinl), 0)

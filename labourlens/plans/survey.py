@@ -20,7 +20,7 @@ from ..operators.joins import bounded_broadcast, join_lookup
 from ..operators.versions import PERSON_MONTH, current_records, with_delivery_count
 from ..session import output_root
 from ..sources.tables import Tables
-from .oracle import CURRENT_SQL
+from .oracle import CURRENT_RECORDS_CTE
 
 KEY = list(PERSON_MONTH)
 PERSON_COLUMNS = ["year", "month", "serial", "pernum", "cpsid", "cpsidp", "hwtfinl", "wtfinl", "asecflag",
@@ -320,7 +320,7 @@ def state_category_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) --------------------------------------------------
 
-_C = "WITH " + CURRENT_SQL
+_C = "WITH " + CURRENT_RECORDS_CTE
 
 # Analysis table of valid current records, in DuckDB.
 INGEST_SURVEY_RECORDS_SQL = """
