@@ -210,6 +210,14 @@ def _levels(cells: DataFrame, column: str, given) -> list:
     return sorted(r[0] for r in rows)
 
 
+def _inverse(A: np.ndarray) -> np.ndarray:
+    """Inverse of a symmetric positive definite matrix, computed on its
+    equilibrated form (unit diagonal) so that a large-valued term such as a
+    date in days does not swamp the small ones."""
+    d = np.sqrt(np.diag(A))
+    return np.linalg.inv(A / np.outer(d, d)) / np.outer(d, d)
+
+
 def _keep_independent(A: np.ndarray, tol: float = 1e-9) -> list[int]:
     """Indices of columns kept in order; a column that is (numerically) a
     linear combination of earlier kept columns is dropped."""
@@ -375,7 +383,7 @@ def fit_cells(cells: DataFrame, model: Model, weighted: bool) -> Fit:
         beta = np.full(k, np.nan)
         B = np.zeros((0, 0))
         if kk:
-            B = np.linalg.inv(A[np.ix_(keep, keep)])
+            B = _inverse(A[np.ix_(keep, keep)])
             beta[keep] = B @ b[keep]
         beta_k = beta[keep] if kk else np.zeros(0)
         ybar_all = side[(2, 2)] / side[(2, 1)]
