@@ -1,0 +1,134 @@
+"""Labelled Stata extracts (``.dta``, ``.dta.gz``, ``.dta.zip``) as a Spark
+data source.
+
+Reading is planned on the Spark driver from the file list and the first
+file's header: one partition per file (monthly extracts are many files,
+and a compressed stream cannot be split).  Executors decode their file in
+bounded chunks with pandas and hand Arrow batches to Spark.  Value labels travel in the
+column metadata (``value_labels``); :func:`labourlens.operators.columns.strip_labels`
+removes them and keeps the codes.
+
+Register once per session with :func:`register`, then
+``spark.read.format("stata").load(path_or_glob)``.
+"""
+
+from __future__ import annotations
+
+import glob
+import gzip
+import io
+import os
+import zipfile
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, LongType, ShortType, StringType,
+                               StructField, StructType)
+
+CHUNK_ROWS = 65536
+
+
+def _open(path: str):
+    """A readable binary stream over a plain, gzip or zip Stata file."""
+    if path.endswith(".gz"):
+        return gzip.open(path, "rb")
+    if path.endswith(".zip"):
+        with zipfile.ZipFile(path) as zf:
+            inner = [n for n in zf.namelist() if n.endswith(".dta")][0]
+            return io.BytesIO(zf.read(inner))
+    return open(path, "rb")
+
+
+def _spark_type(dtype) -> object:
+    kind = getattr(dtype, "kind", "O")
+    size = getattr(dtype, "itemsize", 8)
+    if kind in "iu":
+        return {1: ShortType(), 2: ShortType(), 4: IntegerType()}.get(size, LongType()) if kind == "u" else \
+            {1: ByteType(), 2: ShortType(), 4: IntegerType()}.get(size, LongType())
+    if kind == "f":
+        return FloatType() if size == 4 else DoubleType()
+    return StringType()
+
+
+def _arrow_type(t):
+    import pyarrow as pa
+    return {ByteType: pa.int8(), ShortType: pa.int16(), IntegerType: pa.int32(), LongType: pa.int64(),
+            FloatType: pa.float32(), DoubleType: pa.float64()}.get(type(t), pa.string())
+
+
+def _files(path: str) -> list[str]:
+    if os.path.isdir(path):
+        return sorted(p for p in glob.glob(os.path.join(path, "*")) if ".dta" in os.path.basename(p))
+    return sorted(glob.glob(path))
+
+
+@dataclass
+class StataFile(InputPartition):
+    path: str
+
+
+class StataReader(DataSourceReader):
+    def __init__(self, options, schema: StructType):
+        self.path = options["path"]
+        self.schema = schema
+        self.chunk_rows = int(options.get("chunkRows", CHUNK_ROWS))
+
+    def partitions(self):
+        return [StataFile(f) for f in _files(self.path)]
+
+    def read(self, partition: StataFile):
+        import pandas as pd
+        import pyarrow as pa
+        names = [f.name for f in self.schema.fields]
+        schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in self.schema.fields])
+        with _open(partition.path) as fh:
+            with pd.read_stata(fh, iterator=True, chunksize=self.chunk_rows, convert_categoricals=False,
+                               convert_missing=False, preserve_dtypes=True) as it:
+                for chunk in it:
+                    if len(chunk) == 0:
+                        continue
+                    chunk.columns = [c.lower() for c in chunk.columns]
+                    yield pa.RecordBatch.from_pandas(chunk[names], schema=schema, preserve_index=False)
+
+
+class StataDataSource(DataSource):
+    """``format("stata")``: labelled Stata files, one or many (a folder or a glob)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "stata"
+
+    def schema(self) -> StructType:
+        import pandas as pd
+        files = _files(self.options["path"])
+        if not files:
+            raise FileNotFoundError(self.options["path"])
+        with _open(files[0]) as fh:
+            with pd.read_stata(fh, iterator=True, convert_categoricals=False) as it:
+                head = it.read(1)
+                labels = it.value_labels()
+                var_labels = it.variable_labels()
+        fields = []
+        for c in head.columns:
+            meta = {}
+            lab = labels.get(c)
+            if lab:
+                meta["value_labels"] = {str(int(k)): v for k, v in lab.items()}
+            if var_labels.get(c):
+                meta["label"] = var_labels[c]
+            fields.append(StructField(c.lower(), _spark_type(head[c].dtype), True, meta))
+        return StructType(fields)
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return StataReader(self.options, schema)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(StataDataSource)
+
+
+def read_stata(spark: SparkSession, path: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Read Stata files (plain, gzip or zip) into a DataFrame with labels in metadata."""
+    register(spark)
+    return spark.read.format("stata").option("chunkRows", chunk_rows).load(path)
