@@ -362,6 +362,8 @@ def fit_cells(cells: DataFrame, model: Model, weighted: bool) -> Fit:
         means = frame.groupBy(F.col(g).alias("_g")).agg(
             *[(F.sum(F.col("_sw") * F.col(n)) / F.sum("_sw")).alias(f"_mean{n}") for n in names],
             (F.sum(F.col("_sw") * F.col("_ybar")) / F.sum("_sw")).alias("_gy"))
+        from .joins import bounded_broadcast
+        means = bounded_broadcast(means)
         frame = frame.join(means, frame[g] == means["_g"], "inner")
         frame = frame.select(*[c for c in frame.columns if c not in names and not c.startswith("_mean")],
                              *[(F.col(n) - F.col(f"_mean{n}")).alias(n) for n in names])

@@ -36,7 +36,7 @@ def parse_fixed_width_extract(spark: SparkSession, data_dir: str, out_dir: str |
     out = (out_dir or output_root(spark)) + "/demographic_records"
     fw.rejected_lines(t.extract, layout).write.mode("overwrite").parquet(out + "_quarantine")
     records = fw.parse_fixed_width(t.extract, layout)
-    records.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+    records.sortWithinPartitions("year", "month").write.mode("overwrite").option("partitionOverwriteMode", "static") \
         .partitionBy("year", "month").parquet(out)
     return spark.read.parquet(out).select(*records.columns)
 

@@ -28,6 +28,9 @@ from . import retail_shock as Q1
 
 
 def _write(df: DataFrame, path: str, partition: list[str] | None = None) -> DataFrame:
+    if partition:
+        # One open file per task and partition value at a time.
+        df = df.sortWithinPartitions(*partition)
     w = df.write.mode("overwrite")
     if partition:
         w = w.option("partitionOverwriteMode", "static").partitionBy(*partition)

@@ -63,7 +63,7 @@ def ingest_survey_records(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = (out_dir or output_root(spark)) + "/survey_records"
     table, quarantine = ingest_frames(Tables(spark, data_dir).persons)
     quarantine.write.mode("overwrite").parquet(out + "_quarantine")
-    table.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+    table.sortWithinPartitions("year", "month").write.mode("overwrite").option("partitionOverwriteMode", "static") \
         .partitionBy("year", "month").parquet(out)
     return spark.read.parquet(out).select(*table.columns)
 
@@ -164,7 +164,7 @@ def id_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     files, one folder per year, and return what was written."""
     out = (out_dir or output_root(spark)) + "/id_text_export"
     frame = id_text_frame(current(spark, data_dir))
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+    frame.sortWithinPartitions("year").write.mode("overwrite").option("partitionOverwriteMode", "static") \
         .partitionBy("year").option("header", True).csv(out)
     back = spark.read.schema(ID_TEXT_SCHEMA).option("header", True).csv(out)
     return back.select(*frame.columns)
