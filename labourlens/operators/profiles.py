@@ -1,10 +1,10 @@
 """Table profiles: per-column summaries, data dictionaries and grouped
 summary statistics.
 
-Moments, extremes and null counts come from one aggregation over the wide
-table, so the number of scans does not grow with the number of columns;
-distinct counts and exact quantiles come from one table of distinct
-(column, value) counts, reduced map-side before it is shuffled.
+Moments, extremes and null counts come from one aggregation over the long
+(column, value) form, so the number of scans does not grow with the
+number of columns; distinct counts and exact quantiles come from one table
+of distinct (column, value) counts, reduced map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -25,17 +25,14 @@ def long_values(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = (
 
 
 def _wide_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """min, max, mean, sd, non-null and null counts for every column from
-    one scan, reshaped to one row per column with ``stack``."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.min(x).alias(f"a{i}"), F.max(x).alias(f"b{i}"), F.avg(x).alias(f"c{i}"),
-                 F.stddev_samp(x).alias(f"d{i}"), F.count(x).alias(f"e{i}"),
-                 F.count_if(F.col(c).isNull()).alias(f"f{i}")]
-    one = df.agg(*aggs)
-    parts = ", ".join(f"'{c}', a{i}, b{i}, c{i}, d{i}, e{i}, f{i}" for i, c in enumerate(columns))
-    return one.selectExpr(f"stack({len(columns)}, {parts}) AS (column, min, max, mean, sd, n, nulls)")
+    """min, max, mean, sd, non-null and null counts of every column, one
+    row per column, from one scan of the long (column, value) form; each
+    task reduces its rows to one partial per column before the shuffle."""
+    long = long_values(df, columns)
+    return long.groupBy("column").agg(
+        F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("sd"), F.count("value").alias("n"),
+        F.count_if(F.col("value").isNull()).alias("nulls"))
 
 
 def profile_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

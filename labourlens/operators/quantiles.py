@@ -4,16 +4,19 @@ The exact quantile at probability p is the value at position
 1 + (n - 1)p of the sorted values, interpolated between the two
 neighbouring ranks (the R and DuckDB ``quantile_cont`` definition).
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer.  Here the ranks are computed in parallel instead:
-
-1. values are reduced to distinct (group, value, count) rows;
-2. approximate per-group boundaries split each group's values into
-   buckets, so every bucket is a bounded slice handled by its own task;
-3. bucket totals (a small table) give each bucket's rank offset, and a
-   running sum inside the bucket gives every value its cumulative rank;
-4. the rows holding the two ranks around each position are kept and
-   interpolated.
+Values are first reduced to distinct (group, value, count) rows, and one
+small job counts the distinct values of each group.
+
+* A group with at most ``max_distinct`` distinct values uses Spark's exact
+  ``percentile`` with the counts as frequencies: its buffer holds one
+  entry per distinct value, so its size is bounded by ``max_distinct``
+  whatever the number of rows.
+* A larger group is ranked in parallel instead of in one buffer:
+  approximate per-group boundaries split its values into buckets, each a
+  bounded slice handled by its own task; bucket totals (a small table)
+  give each bucket's rank offset, a running sum inside the bucket gives
+  every value its cumulative rank, and the rows holding the two ranks
+  around each position are interpolated.
 """
 
 from __future__ import annotations
@@ -24,14 +27,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MAX_DISTINCT = 100_000
+
+
 def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str], probs: Sequence[float],
-                    buckets: int = 32, names: Sequence[str] | None = None) -> DataFrame:
+                    buckets: int = 32, names: Sequence[str] | None = None,
+                    max_distinct: int = MAX_DISTINCT) -> DataFrame:
     """One row per group with one column per probability (null when the
     group has no non-null value)."""
     g = list(groups)
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
     vals = df.select(*g, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    large = counts.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_distinct).select(*g)
+    large_keys = large.limit(10_001).collect()
+    ranked = _ranked_quantiles(_semi(counts, large, g), g, probs, buckets, names) if large_keys else None
+    if ranked is not None and not g:
+        return ranked  # the one global group is large
+    small = counts if not large_keys else _anti(counts, large, g)
+    q = F.percentile("_v", [float(p) for p in probs], F.col("_c"))
+    out = small.groupBy(*g).agg(q.alias("_q")).select(*g, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    return out if ranked is None else out.unionByName(ranked)
+
+
+def _semi(df: DataFrame, keys: DataFrame, g: list[str]) -> DataFrame:
+    return _join_on(df, keys.withColumn("_hit", F.lit(True)), g).drop("_hit") if g else df
+
+
+def _anti(df: DataFrame, keys: DataFrame, g: list[str]) -> DataFrame:
+    if not g:
+        return df.where(F.lit(False))
+    tmp = {k: f"_r_{i}" for i, k in enumerate(g)}
+    r = keys.select(*[F.col(k).alias(tmp[k]) for k in g])
+    cond = None
+    for k in g:
+        c = df[k].eqNullSafe(r[tmp[k]])
+        cond = c if cond is None else cond & c
+    from .joins import bounded_broadcast
+    return df.join(bounded_broadcast(r), cond, "left_anti")
+
+
+def _ranked_quantiles(counts: DataFrame, g: list[str], probs: Sequence[float], buckets: int,
+                      names: list[str]) -> DataFrame:
+    """Quantiles of large groups from bucketed cumulative ranks."""
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(F.percentile_approx("_v", cuts, 10 * buckets).alias("_bounds"))
     counts = _join_on(counts, bounds, g)

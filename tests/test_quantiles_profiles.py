@@ -15,11 +15,12 @@ from labourlens.operators.quantiles import exact_quantiles
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", None]),
                           st.one_of(st.none(), st.integers(-5, 40).map(float), st.floats(-1e3, 1e3))),
                 min_size=1, max_size=120),
-       st.integers(1, 6))
-def test_exact_quantiles_match_numpy(spark, rows, parts):
+       st.integers(1, 6), st.sampled_from([0, 30, 100_000]))
+def test_exact_quantiles_match_numpy(spark, rows, parts, max_distinct):
+    # max_distinct 0 ranks every group in buckets, 100000 uses the bounded percentile, 30 mixes both.
     df = spark.createDataFrame(rows, "g string, v double").repartition(parts)
     got = {r.g: (r.q25, r.q50, r.q90) for r in
-           exact_quantiles(df, "v", ["g"], [0.25, 0.5, 0.9], buckets=4).collect()}
+           exact_quantiles(df, "v", ["g"], [0.25, 0.5, 0.9], buckets=4, max_distinct=max_distinct).collect()}
     for g in {g for g, _ in rows}:
         xs = np.array([v for gg, v in rows if gg == g and v is not None])
         if len(xs) == 0:
@@ -28,9 +29,10 @@ def test_exact_quantiles_match_numpy(spark, rows, parts):
         assert np.allclose(got[g], np.quantile(xs, [0.25, 0.5, 0.9]), rtol=1e-9, atol=1e-9)
 
 
-def test_first_quartile_interpolates(spark):
+@pytest.mark.parametrize("max_distinct", [0, 100])
+def test_first_quartile_interpolates(spark, max_distinct):
     df = spark.createDataFrame([(1,), (2,), (4,), (8,)], "v int")
-    assert exact_quantiles(df, "v", [], [0.25]).first()["q25"] == pytest.approx(1.75)
+    assert exact_quantiles(df, "v", [], [0.25], max_distinct=max_distinct).first()["q25"] == pytest.approx(1.75)
 
 
 def test_profile_summary_and_variables(spark):
