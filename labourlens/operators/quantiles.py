@@ -44,7 +44,7 @@ def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str], probs: Seq
     ranked = _ranked_quantiles(_semi(counts, large, g), g, probs, buckets, names) if large_keys else None
     if ranked is not None and not g:
         return ranked  # the one global group is large
-    small = counts if not large_keys else _anti(counts, large, g)
+    small = counts if not large_keys else _anti(counts, large, g, len(large_keys) <= 10_000)
     q = F.percentile("_v", [float(p) for p in probs], F.col("_c"))
     out = small.groupBy(*g).agg(q.alias("_q")).select(*g, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     return out if ranked is None else out.unionByName(ranked)
@@ -54,7 +54,7 @@ def _semi(df: DataFrame, keys: DataFrame, g: list[str]) -> DataFrame:
     return _join_on(df, keys.withColumn("_hit", F.lit(True)), g).drop("_hit") if g else df
 
 
-def _anti(df: DataFrame, keys: DataFrame, g: list[str]) -> DataFrame:
+def _anti(df: DataFrame, keys: DataFrame, g: list[str], small_keys: bool) -> DataFrame:
     if not g:
         return df.where(F.lit(False))
     tmp = {k: f"_r_{i}" for i, k in enumerate(g)}
@@ -63,8 +63,8 @@ def _anti(df: DataFrame, keys: DataFrame, g: list[str]) -> DataFrame:
     for k in g:
         c = df[k].eqNullSafe(r[tmp[k]])
         cond = c if cond is None else cond & c
-    from .joins import bounded_broadcast
-    return df.join(bounded_broadcast(r), cond, "left_anti")
+    # The key list was counted when it was collected: broadcast it only then.
+    return df.join(F.broadcast(r) if small_keys else r, cond, "left_anti")
 
 
 def _ranked_quantiles(counts: DataFrame, g: list[str], probs: Sequence[float], buckets: int,

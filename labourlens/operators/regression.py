@@ -441,17 +441,244 @@ def _flat(terms):
             yield t
 
 
+def _batch_gram(ks: list[int]):
+    """Normal-equation partials of several plain models in one pass."""
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+        A = [np.zeros((k, k)) for k in ks]
+        b = [np.zeros(k) for k in ks]
+        tot = [np.zeros(3) for _ in ks]
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            sw_all = pdf["_sw"].to_numpy(dtype=float)
+            y_all = pdf["_ybar"].to_numpy(dtype=float)
+            m_all = pdf["_m"].to_numpy(dtype=float)
+            for mi, k in enumerate(ks):
+                col = pdf[f"_x{mi}"]
+                ok = col.notna().to_numpy()
+                if not ok.any():
+                    continue
+                X = np.stack(col[ok].to_numpy()) if k else np.zeros((int(ok.sum()), 0))
+                sw, yb = sw_all[ok], y_all[ok]
+                A[mi] += (X * sw[:, None]).T @ X
+                b[mi] += X.T @ (sw * yb)
+                tot[mi] += [m_all[ok].sum(), sw.sum(), (sw * yb).sum()]
+        frames = []
+        for mi, k in enumerate(ks):
+            iu = np.triu_indices(k)
+            frames += [pd.DataFrame({"model": mi, "kind": 0, "i": iu[0], "j": iu[1], "v": A[mi][iu]}),
+                       pd.DataFrame({"model": mi, "kind": 1, "i": np.arange(k), "j": 0, "v": b[mi]}),
+                       pd.DataFrame({"model": mi, "kind": 2, "i": np.arange(3), "j": 0, "v": tot[mi]})]
+        yield pd.concat(frames).astype({"model": "int32", "kind": "int32", "i": "int32", "j": "int32",
+                                        "v": "float64"})
+    return run
+
+
+def _batch_meat(specs: list, weighted: bool):
+    """Residual partials (RSS, TSS, sandwich meat) of several plain models
+    in one pass; ``specs`` holds (keep, beta, B, vcov, ybar_all) per model."""
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+        meats = [np.zeros((len(sp[0]), len(sp[0]))) for sp in specs]
+        tots = [np.zeros(2) for _ in specs]
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            for mi, (keep, beta, B, vcov, ybar_all) in enumerate(specs):
+                col = pdf[f"_x{mi}"]
+                ok = col.notna().to_numpy()
+                if not ok.any():
+                    continue
+                kk = len(keep)
+                X = np.stack(col[ok].to_numpy())[:, keep] if kk else np.zeros((int(ok.sum()), 0))
+                sw = pdf["_sw"].to_numpy(dtype=float)[ok]
+                ybar = pdf["_ybar"].to_numpy(dtype=float)[ok]
+                S = pdf["_S"].to_numpy(dtype=float)[ok]
+                t = X @ beta
+                e2 = S + sw * (ybar - t) ** 2
+                tots[mi] += [e2.sum(), (S + sw * (ybar - ybar_all) ** 2).sum()]
+                if vcov == "HC1":
+                    q = e2
+                    if weighted:
+                        q = (pdf["_swwyy"].to_numpy(dtype=float)[ok] - 2 * t * pdf["_swwy"].to_numpy(dtype=float)[ok]
+                             + t * t * pdf["_sww"].to_numpy(dtype=float)[ok])
+                elif vcov == "HC2":
+                    h = np.einsum("ij,jk,ik->i", X, B, X)
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        q = np.where(np.abs(1.0 - h) > 1e-12, e2 / (1.0 - h), 0.0)
+                else:
+                    continue
+                meats[mi] += (X * q[:, None]).T @ X
+        frames = []
+        for mi, meat in enumerate(meats):
+            iu = np.triu_indices(meat.shape[0])
+            frames += [pd.DataFrame({"model": mi, "kind": 0, "i": iu[0], "j": iu[1], "v": meat[iu]}),
+                       pd.DataFrame({"model": mi, "kind": 2, "i": np.arange(2), "j": 0, "v": tots[mi]})]
+        yield pd.concat(frames).astype({"model": "int32", "kind": "int32", "i": "int32", "j": "int32",
+                                        "v": "float64"})
+    return run
+
+
+BATCH_SCHEMA = "model int, kind int, i int, j int, v double"
+
+
+def _reduce_batch(parts: DataFrame, ks: list[int]) -> list[tuple[np.ndarray, dict]]:
+    rows = parts.groupBy("model", "kind", "i", "j").agg(F.sum("v").alias("v")).collect()
+    out = [(np.zeros((k, k)), {}) for k in ks]
+    for r in rows:
+        M, side = out[r.model]
+        if r.kind == 0:
+            M[r.i, r.j] = M[r.j, r.i] = r.v
+        else:
+            side[(r.kind, r.i)] = r.v
+    return out
+
+
+def _complete(model: Model) -> Column:
+    cols = model.columns()
+    return F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)) if cols else F.lit(True)
+
+
+def _from_text(value: str, dtype):
+    from pyspark.sql import types as T
+    import datetime as dt
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return int(value)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return float(value)
+    if isinstance(dtype, T.DateType):
+        return dt.date.fromisoformat(value)
+    if isinstance(dtype, T.BooleanType):
+        return value == "true"
+    return value
+
+
+def _all_levels(cells: DataFrame, models: list[Model]) -> list[dict]:
+    """Sorted levels of every categorical term of every model, read from
+    that model's complete cells, in one job.  Levels given on a term are
+    used as they are."""
+    wanted = []
+    for mi, m in enumerate(models):
+        for t in _flat(m.terms):
+            if isinstance(t, Categorical) and t.levels is None and (mi, t.column) not in wanted:
+                wanted.append((mi, t.column))
+    found: dict = {key: set() for key in wanted}
+    if wanted:
+        items = [F.when(_complete(models[mi]) & F.col(c).isNotNull(),
+                        F.struct(F.lit(i).alias("k"), F.col(c).cast("string").alias("v")))
+                 for i, (mi, c) in enumerate(wanted)]
+        pairs = cells.select(F.explode(F.array(*items)).alias("s")).where(F.col("s").isNotNull()) \
+            .select("s.k", "s.v").distinct()
+        cap = MAX_LEVELS * len(wanted)
+        rows = pairs.limit(cap + 1).collect()
+        types = {f.name: f.dataType for f in cells.schema.fields}
+        for r in rows:
+            mi, c = wanted[r.k]
+            found[(mi, c)].add(_from_text(r.v, types[c]))
+        for (mi, c), vals in found.items():
+            if len(vals) > MAX_LEVELS:
+                raise ValueError(f"{c} has more than {MAX_LEVELS} levels; absorb it instead")
+    out = []
+    for mi, m in enumerate(models):
+        lv = {}
+        for t in _flat(m.terms):
+            if isinstance(t, Categorical):
+                lv[t.column] = list(t.levels) if t.levels is not None else sorted(found[(mi, t.column)])
+        out.append(lv)
+    return out
+
+
+def _fit_plain_batch(cells: DataFrame, models: list[Model], weighted: bool, levels: list[dict]) -> list[Fit]:
+    """Fit models without absorbed effects or clusters together: one pass
+    for all normal equations and one for all residual sums."""
+    designs = []
+    for model, lv in zip(models, levels):
+        design = [DesignColumn("(Intercept)", F.lit(1.0))] if model.intercept else []
+        for t in model.terms:
+            design.extend(_expand(t, lv))
+        designs.append(design)
+    xs = []
+    for mi, (model, design) in enumerate(zip(models, designs)):
+        arr = F.array(*[d.expr for d in design]) if design else F.array().cast("array<double>")
+        xs.append(F.when(_complete(model), arr).alias(f"_x{mi}"))
+    extra = ["_sww", "_swwy", "_swwyy"] if weighted else []
+    frame = cells.select("_m", "_sw", "_ybar", "_S", *extra, *xs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ks = [len(d) for d in designs]
+        grams = _reduce_batch(frame.mapInPandas(_batch_gram(ks), BATCH_SCHEMA), ks)
+        specs, solved = [], []
+        for (A, side), k in zip(grams, ks):
+            n = int(round(side.get((2, 0), 0.0)))
+            keep = _keep_independent(A) if (k and n) else []
+            beta = np.full(k, np.nan)
+            B = np.zeros((0, 0))
+            if keep:
+                b = np.array([side.get((1, i), 0.0) for i in range(k)])
+                B = _inverse(A[np.ix_(keep, keep)])
+                beta[keep] = B @ b[keep]
+            ybar_all = side[(2, 2)] / side[(2, 1)] if side.get((2, 1)) else 0.0
+            solved.append((n, keep, beta, B))
+            specs.append((keep, beta[keep] if keep else np.zeros(0), B, "none", ybar_all))
+        specs = [(kp, bt, B, m.vcov if m.vcov in ("HC1", "HC2") else "none", ya)
+                 for (kp, bt, B, _, ya), m in zip(specs, models)]
+        meats = _reduce_batch(frame.mapInPandas(_batch_meat(specs, weighted), BATCH_SCHEMA),
+                              [len(sp[0]) for sp in specs])
+    finally:
+        frame.unpersist()
+    fits = []
+    for model, design, (n, keep, beta, B), (meat, side2) in zip(models, designs, solved, meats):
+        k = len(design)
+        kk = len(keep)
+        rss, tss = side2.get((2, 0), 0.0), side2.get((2, 1), 0.0)
+        df_resid = n - kk - model.extra_k
+        V = None
+        if kk and df_resid > 0:
+            if model.vcov == "classical":
+                V = B * (rss / df_resid)
+            elif model.vcov == "HC1":
+                V = (B @ meat @ B) * (n / df_resid)
+            elif model.vcov == "HC2":
+                V = B @ meat @ B
+            else:
+                raise ValueError(f"unknown vcov {model.vcov!r}")
+        est, se = [None] * k, [None] * k
+        for pos, j in enumerate(keep):
+            est[j] = float(beta[j])
+            if V is not None:
+                v = V[pos, pos]
+                se[j] = float(math.sqrt(v)) if v >= 0 else float("nan")
+        r2 = (1.0 - rss / tss) if tss > 0 else None
+        fits.append(Fit(model.name, [d.name for d in design], est, se, n, kk + model.extra_k, float(df_resid),
+                        r2, rss))
+    return fits
+
+
 def fit_models(df: DataFrame, y: str | Column, models: list[Model], weight: str | None = None,
                ) -> tuple[DataFrame, list[Fit]]:
     """Fit several models of one outcome from shared cells.
 
-    Returns the coefficient table (model, term, estimate, std_error,
-    t_value, p_value, n) and the fit summaries.
+    Models without absorbed effects or clusters are fitted together (one
+    pass for all normal equations, one for all residual sums); the others
+    take their own passes.  Returns the coefficient table (model, term,
+    estimate, std_error, t_value, p_value, n) and the fit summaries.
     """
     keys = list(dict.fromkeys(c for m in models for c in m.columns()))
+    weighted = weight is not None
     cells = build_cells(df, y, keys, weight).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = [fit_cells(cells, m, weighted=weight is not None) for m in models]
+        plain = [m for m in models if not m.absorb and m.vcov != "cluster"]
+        by_name = {}
+        if plain:
+            levels = _all_levels(cells, plain)
+            for m, f in zip(plain, _fit_plain_batch(cells, plain, weighted, levels)):
+                by_name[id(m)] = f
+        for m in models:
+            if id(m) not in by_name:
+                by_name[id(m)] = fit_cells(cells, m, weighted=weighted)
+        fits = [by_name[id(m)] for m in models]
     finally:
         cells.unpersist()
     rows = [r for m, f in zip(models, fits) for r in f.rows(m.report)]

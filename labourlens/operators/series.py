@@ -43,13 +43,13 @@ def group_total(df: DataFrame, keys: Sequence[str], name: str,
     Aggregates with a map-side partial and joins back on a null-safe key,
     instead of a window that would put each group in one task.
     """
-    from .joins import bounded_broadcast
     agg = F.count(F.lit(1)) if value is None else F.sum(value)
     tmp = [f"_gk_{i}" for i in range(len(keys))]
-    # One row per group: broadcast when provably small, so person rows of a
-    # large group never meet in one task; beyond the bound, adaptive
-    # execution splits skewed join partitions.
-    totals = bounded_broadcast(df.groupBy(*[F.col(k).alias(t) for k, t in zip(keys, tmp)]).agg(agg.alias(name)))
+    # One row per group.  Adaptive execution measures this side after its
+    # shuffle and turns the join into a broadcast when it is small, so person
+    # rows of a large group never meet in one task; beyond the threshold it
+    # splits skewed partitions.  Counting it first would recompute the input.
+    totals = df.groupBy(*[F.col(k).alias(t) for k, t in zip(keys, tmp)]).agg(agg.alias(name))
     cond = None
     for k, t in zip(keys, tmp):
         c = df[k].eqNullSafe(totals[t])

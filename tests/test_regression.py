@@ -119,3 +119,13 @@ def test_t_p_values():
     assert t_two_sided_p(1.959963984540054, 1e9) == pytest.approx(0.05, abs=1e-9)
     assert t_two_sided_p(12.706204736174698, 1) == pytest.approx(0.05, abs=1e-9)
     assert math.isclose(t_two_sided_p(-3.0, 25), t_two_sided_p(3.0, 25))
+
+
+def test_levels_come_from_each_models_complete_rows(spark):
+    rows = [("a", None, 1.0), ("a", None, 2.0), ("b", 1.0, 3.0), ("b", 2.0, 5.0), ("c", 1.0, 4.0), ("c", 3.0, 9.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    c, _ = M.fit_models(df, "y", [M.Model("with_x", [M.categorical("g"), M.numeric("x")]),
+                                  M.Model("g_only", [M.categorical("g")])])
+    terms = {(r.model, r.term) for r in c.collect()}
+    assert ("with_x", "g=c") in terms and ("with_x", "g=b") not in terms and ("with_x", "g=a") not in terms
+    assert {("g_only", "g=b"), ("g_only", "g=c")} <= terms
