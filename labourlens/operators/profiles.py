@@ -1,10 +1,9 @@
 """Table profiles: per-column summaries, data dictionaries and grouped
 summary statistics.
 
-Moments, extremes and null counts come from one aggregation over the long
-(column, value) form, so the number of scans does not grow with the
-number of columns; distinct counts and exact quantiles come from one table
-of distinct (column, value) counts, reduced map-side before the shuffle.
+Every statistic comes from one checkpointed table of distinct
+(column, value) counts, so the input is scanned once whatever the number
+of columns and statistics, and later steps work on distinct values only.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .quantiles import exact_quantiles
+from .quantiles import quantiles_from_counts
 
 
 def long_values(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -24,22 +23,50 @@ def long_values(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = (
     ])).alias("_kv")).select(*groups, "_kv.column", "_kv.value")
 
 
-def _wide_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """min, max, mean, sd, non-null and null counts of every column, one
-    row per column, from one scan of the long (column, value) form; each
-    task reduces its rows to one partial per column before the shuffle."""
-    long = long_values(df, columns)
-    return long.groupBy("column").agg(
-        F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"), F.count("value").alias("n"),
-        F.count_if(F.col("value").isNull()).alias("nulls"))
+def value_counts(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Distinct (groups..., column, ``_v``, ``_c``) rows, nulls included as a
+    value, checkpointed to the session's checkpoint folder.
+
+    Every profile statistic follows from this table, so the input is read
+    once however many statistics and columns are asked for; the table
+    holds one row per distinct value, reduced map-side before the shuffle.
+    """
+    from ..session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    long = long_values(df, columns, groups)
+    counts = long.groupBy(*groups, "column", F.col("value").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    return counts.checkpoint(eager=True)
+
+
+def _stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """n, nulls, min, max, mean, sample sd and distinct count per key from
+    value counts (the spread is summed around each key's mean)."""
+    vals = counts.where(F.col("_v").isNotNull())
+    first = counts.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)).alias("n"),
+        F.sum(F.when(F.col("_v").isNull(), F.col("_c")).otherwise(0)).alias("nulls"),
+        F.min("_v").alias("min"), F.max("_v").alias("max"),
+        F.try_divide(F.sum(F.col("_v") * F.col("_c")), F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")))).alias("mean"),
+        F.count("_v").alias("n_distinct"))
+    tmp = {k: f"_k_{i}" for i, k in enumerate(keys)}
+    means = first.select(*[F.col(k).alias(tmp[k]) for k in keys], F.col("mean").alias("_mean"))
+    cond = None
+    for k in keys:
+        c = vals[k].eqNullSafe(means[tmp[k]])
+        cond = c if cond is None else cond & c
+    spread = vals.join(F.broadcast(means), cond, "inner").groupBy(*keys).agg(
+        F.sum(F.col("_c") * (F.col("_v") - F.col("_mean")) ** 2).alias("_ss"))
+    out = first.join(spread, list(keys), "left")
+    return out.withColumn("sd", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))).drop("_ss")
 
 
 def profile_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: min, q1, median, mean, q3, max (as double) and nulls."""
     cols = list(columns or df.columns)
-    stats = _wide_stats(df, cols)
-    q = exact_quantiles(long_values(df, cols), "value", ["column"], [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
+    counts = value_counts(df, cols)
+    stats = _stats(counts, ["column"])
+    q = quantiles_from_counts(counts.where(F.col("_v").isNotNull()), ["column"], [0.25, 0.5, 0.75],
+                              names=["q1", "median", "q3"])
     out = stats.join(q, "column", "left")
     return out.select("column", "min", "q1", "median", "mean", "q3", "max", F.col("nulls").cast("bigint"))
 
@@ -54,10 +81,8 @@ def profile_variables(df: DataFrame, layout: Sequence[tuple[str, str, str | None
     spark = df.sparkSession
     meta = spark.createDataFrame([(i + 1, c, t, lab) for i, (c, t, lab) in enumerate(layout)],
                                  "position int, column string, type string, label string")
-    stats = _wide_stats(df, cols)
-    distinct = long_values(df, cols).where(F.col("value").isNotNull()).groupBy("column", "value").count() \
-        .groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
-    out = meta.join(stats, "column", "left").join(distinct, "column", "left")
+    stats = _stats(value_counts(df, cols), ["column"])
+    out = meta.join(F.broadcast(stats), "column", "left")
     return out.select("position", "column", "type", "label",
                       F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct"),
                       F.col("nulls").cast("bigint"), "min", "max", "mean", "sd")
@@ -65,16 +90,14 @@ def profile_variables(df: DataFrame, layout: Sequence[tuple[str, str, str | None
 
 def profile_statistics(df: DataFrame, variables: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and variable: n, mean, sample sd, min, p25, p75, max."""
-    long = long_values(df, variables, by)
-    g = list(by) + ["column"]
-    stats = long.groupBy(*g).agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    q = exact_quantiles(long, "value", g, [0.25, 0.75], names=["p25", "p75"])
-    tmp = {k: f"_q{i}" for i, k in enumerate(g)}
-    qr = q.select(*[F.col(k).alias(tmp[k]) for k in g], "p25", "p75")
+    counts = value_counts(df, variables, by)
+    keys = list(by) + ["column"]
+    stats = _stats(counts, keys)
+    q = quantiles_from_counts(counts.where(F.col("_v").isNotNull()), keys, [0.25, 0.75], names=["p25", "p75"])
+    tmp = {k: f"_q{i}" for i, k in enumerate(keys)}
+    qr = q.select(*[F.col(k).alias(tmp[k]) for k in keys], "p25", "p75")
     cond = None
-    for k in g:
+    for k in keys:
         c = stats[k].eqNullSafe(qr[tmp[k]])
         cond = c if cond is None else cond & c
     out = stats.join(qr, cond, "left").drop(*tmp.values())

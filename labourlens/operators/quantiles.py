@@ -36,9 +36,17 @@ def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str], probs: Seq
     """One row per group with one column per probability (null when the
     group has no non-null value)."""
     g = list(groups)
-    names = list(names or [f"q{int(round(p * 100))}" for p in probs])
     vals = df.select(*g, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return quantiles_from_counts(counts, g, probs, buckets, names, max_distinct)
+
+
+def quantiles_from_counts(counts: DataFrame, groups: Sequence[str], probs: Sequence[float], buckets: int = 32,
+                          names: Sequence[str] | None = None, max_distinct: int = MAX_DISTINCT) -> DataFrame:
+    """Exact quantiles from distinct (groups..., ``_v``, ``_c``) count rows
+    with non-null values."""
+    g = list(groups)
+    names = list(names or [f"q{int(round(p * 100))}" for p in probs])
     large = counts.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_distinct).select(*g)
     large_keys = large.limit(10_001).collect()
     ranked = _ranked_quantiles(_semi(counts, large, g), g, probs, buckets, names) if large_keys else None
