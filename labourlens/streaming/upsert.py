@@ -16,7 +16,8 @@ write cost proportional to the batch, not the table.  After each batch the
 rates of the months the batch touched are recomputed from the current
 table and replace those months in the rates table.  The checkpoint
 location records offsets and state, so a restart neither loses nor double
-counts records.
+counts records.  :func:`compact` folds the change folders into a snapshot
+so that reads stay proportional to the table, not to the number of batches.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def delivery_stream(spark: SparkSession, source: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not os.path.isdir(source):
+    if "://" not in source and os.path.isfile(source):
         # A single file: read it through a glob that matches only that file,
         # with its folder as the base path (a plain file path is not a base).
         folder, name = os.path.split(source.rstrip("/"))
@@ -57,13 +58,49 @@ def current_state(stream: DataFrame) -> DataFrame:
         .select(*KEY, "_v.*", "versions")
 
 
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    """Batch id covered by the newest complete snapshot, if any (read from
+    the snapshot index, a small Parquet dataset on the same storage)."""
+    try:
+        row = spark.read.parquet(table_dir + "/snapshot_index").agg(F.max("upto")).first()
+    except Exception:
+        return None
+    return None if row is None or row[0] is None else int(row[0])
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current table: the latest written change of each person-month."""
+    """The current table: the newest snapshot (if any) plus later changes,
+    keeping the latest change of each person-month."""
+    upto = _latest_snapshot(spark, table_dir)
     changes = spark.read.parquet(table_dir + "/changes")
+    if upto is not None:
+        base = spark.read.parquet(f"{table_dir}/snapshots/upto={upto}").withColumn("batch_id", F.lit(upto))
+        changes = base.unionByName(changes.where(F.col("batch_id") > upto).select(*CURRENT_COLUMNS, "batch_id"))
     w = Window.partitionBy(*KEY).orderBy(F.col("batch_id").desc())
     return changes.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*CURRENT_COLUMNS)
 
 
+def compact(spark: SparkSession, table_dir: str) -> int | None:
+    """Write the current table as a snapshot covering every batch so far,
+    so later reads scan the snapshot and only newer change folders.
+
+    The snapshot is written first and marked complete afterwards; a reader
+    never sees a half-written snapshot, and compacting again is harmless.
+    Change folders stay in place (this job removes nothing).
+    """
+    last = spark.read.parquet(table_dir + "/changes").agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    upto = int(last)
+    if _latest_snapshot(spark, table_dir) == upto:
+        return upto
+    current = read_current(spark, table_dir).where(F.lit(True))
+    snapshot = f"{table_dir}/snapshots/upto={upto}"
+    current.sortWithinPartitions("year").write.mode("overwrite").partitionBy("year").parquet(snapshot)
+    spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(table_dir + "/snapshot_index")
+    return upto
+
+
 def monthly_rates(current: DataFrame) -> DataFrame:
     """Weighted unemployment rate, records and revised person-months per month."""
     lf = current.where(F.col("empstat").between(10, 29))

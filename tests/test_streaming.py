@@ -31,6 +31,9 @@ def test_upsert_matches_batch_across_restart(spark, data_root, scratch):
 
     land([1, 2, 3])
     U.run_upsert(spark, source, table, ck, with_rates=True, max_files_per_trigger=1)
+    before = sorted(map(tuple, U.read_current(spark, table).collect()))
+    U.compact(spark, table)
+    assert sorted(map(tuple, U.read_current(spark, table).collect())) == before
     land([4, 5, 6])
     U.run_upsert(spark, source, table, ck, with_rates=True, max_files_per_trigger=2)
     U.run_upsert(spark, source, table, ck, with_rates=True)
