@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import bounded_broadcast
 from .quantiles import quantiles_from_counts
 
 
@@ -54,7 +55,9 @@ def _stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     for k in keys:
         c = vals[k].eqNullSafe(means[tmp[k]])
         cond = c if cond is None else cond & c
-    spread = vals.join(F.broadcast(means), cond, "inner").groupBy(*keys).agg(
+    # One mean per key: a column list (or columns by group) that is usually
+    # tiny, but groups are the caller's, so the size is checked.
+    spread = vals.join(bounded_broadcast(means), cond, "inner").groupBy(*keys).agg(
         F.sum(F.col("_c") * (F.col("_v") - F.col("_mean")) ** 2).alias("_ss"))
     out = first.join(spread, list(keys), "left")
     return out.withColumn("sd", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))).drop("_ss")
@@ -82,6 +85,7 @@ def profile_variables(df: DataFrame, layout: Sequence[tuple[str, str, str | None
     meta = spark.createDataFrame([(i + 1, c, t, lab) for i, (c, t, lab) in enumerate(layout)],
                                  "position int, column string, type string, label string")
     stats = _stats(value_counts(df, cols), ["column"])
+    # One row per profiled column, so at most len(layout) rows.
     out = meta.join(F.broadcast(stats), "column", "left")
     return out.select("position", "column", "type", "label",
                       F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct"),

@@ -13,7 +13,9 @@ small job counts the distinct values of each group.
   whatever the number of rows.
 * A larger group is ranked in parallel instead of in one buffer:
   approximate per-group boundaries split its values into buckets, each a
-  bounded slice handled by its own task; bucket totals (a small table)
+  bounded slice handled by its own task (the bucket count grows with the
+  largest group, about ``values_per_bucket`` distinct values each); bucket
+  totals (a small table)
   give each bucket's rank offset, a running sum inside the bucket gives
   every value its cumulative rank, and the rows holding the two ranks
   around each position are interpolated.
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 
 MAX_DISTINCT = 100_000
+VALUES_PER_BUCKET = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str], probs: Sequence[float],
@@ -47,8 +50,12 @@ def quantiles_from_counts(counts: DataFrame, groups: Sequence[str], probs: Seque
     with non-null values."""
     g = list(groups)
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
-    large = counts.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_distinct).select(*g)
-    large_keys = large.limit(10_001).collect()
+    sizes = counts.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_distinct)
+    large = sizes.select(*g)
+    large_keys = sizes.limit(10_001).collect()
+    if large_keys:
+        widest = max(r["_d"] for r in large_keys)
+        buckets = max(buckets, -(-widest // VALUES_PER_BUCKET))
     ranked = _ranked_quantiles(_semi(counts, large, g), g, probs, buckets, names) if large_keys else None
     if ranked is not None and not g:
         return ranked  # the one global group is large

@@ -135,7 +135,7 @@ def state_regions(geography: DataFrame) -> DataFrame:
         F.min("region").alias("region"), F.min("division").alias("division"))
     heads = geography.where((F.col("statefip") == 0) & (F.col("division") == 0)) \
         .groupBy("region").agg(F.min("name").alias("region_name"))
-    return states.join(F.broadcast(heads), "region", "left").select("statefip", "region", "division", "region_name")
+    return states.join(bounded_broadcast(heads), "region", "left").select("statefip", "region", "division", "region_name")
 
 
 def weighted_rate_by_state_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators.aggregates import weighted_share
+from ..operators.joins import bounded_broadcast
 
 KEY = ["year", "month", "serial", "pernum"]
 VALUES = ["empstat", "labforce", "wtfinl", "ind", "statefip"]
@@ -116,7 +117,7 @@ def _sink(table_dir: str, with_rates: bool):
         if not with_rates:
             return
         months = batch.select("year", "month").distinct()
-        current = read_current(spark, table_dir).join(F.broadcast(months), ["year", "month"], "left_semi")
+        current = read_current(spark, table_dir).join(bounded_broadcast(months), ["year", "month"], "left_semi")
         monthly_rates(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("year", "month").parquet(f"{table_dir}/rates")
     return write

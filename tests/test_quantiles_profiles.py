@@ -29,6 +29,22 @@ def test_exact_quantiles_match_numpy(spark, rows, parts, max_distinct):
         assert np.allclose(got[g], np.quantile(xs, [0.25, 0.5, 0.9]), rtol=1e-9, atol=1e-9)
 
 
+def test_bucket_count_grows_with_the_widest_group(spark, monkeypatch):
+    # With two distinct values per bucket the 301-value group is cut into
+    # about 150 buckets, the 40-value group ranked alongside it.
+    from labourlens.operators import quantiles
+    monkeypatch.setattr(quantiles, "VALUES_PER_BUCKET", 2)
+    rng = np.random.default_rng(7)
+    wide = [("wide", float(v)) for v in rng.permutation(np.arange(301)) ** 1.5]
+    narrow = [("narrow", float(v)) for v in rng.integers(0, 40, 40)] + [("narrow", None)]
+    df = spark.createDataFrame(wide + narrow, "g string, v double").repartition(5)
+    probs = [0.01, 0.25, 0.5, 0.75, 0.99]
+    got = {r.g: list(r)[1:] for r in exact_quantiles(df, "v", ["g"], probs, max_distinct=10).collect()}
+    for g, rows in (("wide", wide), ("narrow", narrow)):
+        xs = np.array([v for _, v in rows if v is not None])
+        assert np.allclose(got[g], np.quantile(xs, probs), rtol=1e-9, atol=1e-9)
+
+
 @pytest.mark.parametrize("max_distinct", [0, 100])
 def test_first_quartile_interpolates(spark, max_distinct):
     df = spark.createDataFrame([(1,), (2,), (4,), (8,)], "v int")
