@@ -445,3 +445,22 @@ g AS (
 SELECT period_type, family_income,
   sum(wtfinl) / sum(sum(wtfinl)) OVER (PARTITION BY period_type) AS share, count(*) AS records
 FROM g GROUP BY 1, 2"""
+
+# Numbered levels of the text recodes, in DuckDB.
+FACTOR_LEVEL_CODES_SQL = f"""
+WITH p AS ({PERSON_RECODES_SQL}),
+q AS ({PLACE_INCOME_RECODES_SQL}),
+s AS ({STATUS_RECODES_SQL}),
+long AS (
+  SELECT "column", value FROM p
+    UNPIVOT (value FOR "column" IN (sex_label, marital, race_ethnicity, age_group))
+  UNION ALL
+  SELECT "column", value FROM q
+    UNPIVOT (value FOR "column" IN (census_region, metro_status, education, family_income))
+  UNION ALL
+  SELECT "column", value FROM s
+    UNPIVOT (value FOR "column" IN (employment_status, labor_force, work_status, unemployment_reason, period_type))
+),
+c AS (SELECT "column", value, count(*) AS n FROM long GROUP BY 1, 2)
+SELECT "column", value, CAST(row_number() OVER (PARTITION BY "column" ORDER BY value) AS INT) AS level, n
+FROM c"""

@@ -149,3 +149,43 @@ long AS (UNPIVOT lf ON age, wtfinl, hwtfinl, uhrsworkt INTO NAME variable VALUE
 SELECT period_type, variable, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS min,
   quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.75) AS p75, max(value) AS max
 FROM long GROUP BY 1, 2"""
+
+# Every variable of the extract layout, in start-position order.
+_LAYOUT_VARS = ["YEAR", "SERIAL", "MONTH", "HWTFINL", "CPSID", "ASECFLAG", "REGION", "STATEFIP", "METRO",
+                "STATECENSUS", "FAMINC", "HRHHID", "HRHHID2", "PERNUM", "WTFINL", "CPSIDP", "AGE", "SEX",
+                "RACE", "MARST", "HISPAN", "EMPSTAT", "LABFORCE", "OCC", "IND", "UHRSWORKT", "AHRSWORKT",
+                "DURUNEMP", "WHYUNEMP", "ABSENT", "WKSTAT", "MULTJOB", "NUMJOB", "EDUC99", "EARNWT",
+                "HOURWAGE", "PAIDHOUR", "UNION", "EARNWEEK", "OTPAY"]
+
+_LAYOUT_COLUMNS = ", ".join(f'"{v.lower()}"' for v in _LAYOUT_VARS)
+_AS_DOUBLE = ", ".join(f'CAST("{v.lower()}" AS DOUBLE) AS "{v.lower()}"' for v in _LAYOUT_VARS)
+
+# Typed records of the extract, in DuckDB.
+PARSE_FIXED_WIDTH_EXTRACT_SQL = "WITH " + demographic_sql(_LAYOUT_VARS) + "\nSELECT * FROM demo"
+
+# Every column as (column, value) rows, nulls kept, in DuckDB.
+_LONG_VALUES_SQL = "WITH " + demographic_sql(_LAYOUT_VARS) + f""",
+num AS (SELECT {_AS_DOUBLE} FROM demo),
+long AS (SELECT * FROM num UNPIVOT INCLUDE NULLS (value FOR "column" IN ({_LAYOUT_COLUMNS})))"""
+
+# Per-column summary of the parsed extract, in DuckDB.
+PROFILE_SUMMARY_SQL = _LONG_VALUES_SQL + """
+SELECT "column", min(value) AS min, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+  avg(value) AS mean, quantile_cont(value, 0.75) AS q3, max(value) AS max,
+  CAST(count(*) - count(value) AS BIGINT) AS nulls
+FROM long GROUP BY 1"""
+
+# Data dictionary of the parsed extract, in DuckDB.
+PROFILE_VARIABLES_SQL = _LONG_VALUES_SQL + """,
+s AS (SELECT "column", count(DISTINCT value) AS n_distinct, count(*) - count(value) AS nulls, min(value) AS min,
+        max(value) AS max, avg(value) AS mean, stddev_samp(value) AS sd FROM long GROUP BY 1),
+meta AS (
+  SELECT CAST(row_number() OVER (ORDER BY start_pos, var_name) AS INT) AS position, lower(var_name) AS "column",
+    CASE WHEN implied_decimals > 0 THEN 'double'
+         WHEN lower(var_name) IN ('serial', 'cpsid', 'cpsidp', 'hrhhid', 'hrhhid2') THEN 'bigint'
+         ELSE 'int' END AS type,
+    var_label AS label
+  FROM codebook_vars)
+SELECT meta.position, meta."column", meta.type, meta.label, CAST(coalesce(s.n_distinct, 0) AS BIGINT) AS n_distinct,
+  CAST(s.nulls AS BIGINT) AS nulls, s.min, s.max, s.mean, s.sd
+FROM meta LEFT JOIN s ON meta."column" = s."column\""""

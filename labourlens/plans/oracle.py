@@ -23,9 +23,9 @@ def _field(var: str) -> str:
     dec = f"(SELECT implied_decimals FROM codebook_vars WHERE var_name = '{var}')"
     raw = f"NULLIF(trim(substr(line, {start}, {width})), '')"
     if var in DECIMAL_VARS:
-        return f"TRY_CAST({raw} AS BIGINT) / power(10, {dec}) AS {var.lower()}"
+        return f'TRY_CAST({raw} AS BIGINT) / power(10, {dec}) AS "{var.lower()}"'
     kind = "BIGINT" if var in ID_VARS else "INTEGER"
-    return f"TRY_CAST({raw} AS {kind}) AS {var.lower()}"
+    return f'TRY_CAST({raw} AS {kind}) AS "{var.lower()}"'
 
 
 def demographic_sql(variables: list[str]) -> str:
