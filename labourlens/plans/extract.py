@@ -189,3 +189,15 @@ meta AS (
 SELECT meta.position, meta."column", meta.type, meta.label, CAST(coalesce(s.n_distinct, 0) AS BIGINT) AS n_distinct,
   CAST(s.nulls AS BIGINT) AS nulls, s.min, s.max, s.mean, s.sd
 FROM meta LEFT JOIN s ON meta."column" = s."column\""""
+
+# Summary statistics of the monthly category series, in DuckDB.
+CATEGORY_PROFILE_SQL = f"""
+WITH g AS ({I.CATEGORY_GROWTH_SQL}),
+long AS (
+  SELECT industry_cat, 'count' AS variable, CAST(count AS DOUBLE) AS value FROM g
+  UNION ALL
+  SELECT industry_cat, 'percent_change', CAST(percent_change AS DOUBLE) FROM g
+)
+SELECT industry_cat, variable, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS min,
+  quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM long GROUP BY 1, 2"""
