@@ -146,6 +146,22 @@ def weighted_rate_by_state_region(spark: SparkSession, data_dir: str) -> DataFra
     return weighted_rate_by(df, ["region_name"])
 
 
+def weighted_rate_by_period_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted unemployment rate per survey period and industry.
+
+    The descriptive table behind the employment models: the same rows
+    (labour force in every named industry), with the unweighted employed
+    share those models fit beside the weighted rate.
+    """
+    t = Tables(spark, data_dir)
+    lf = labour_force(demographic_records(spark, data_dir), t.industries)
+    employed = R.is_employed("empstat")
+    return lf.groupBy(R.period_type(month_date("year", "month")).alias("period_type"), "indname").agg(
+        unemployment_rate(employed, "wtfinl").alias("unemployment_rate"),
+        F.avg(employed.cast("double")).alias("employed_share"),
+        F.count(F.lit(1)).alias("records"))
+
+
 RATE_CUTS = {
     "weighted_rate_overall": [],
     "weighted_rate_retail_vs_other": ["retail_v_other"],
@@ -464,3 +480,17 @@ long AS (
 c AS (SELECT "column", value, count(*) AS n FROM long GROUP BY 1, 2)
 SELECT "column", value, CAST(row_number() OVER (PARTITION BY "column" ORDER BY value) AS INT) AS level, n
 FROM c"""
+
+# Weighted rate and employed share per period and industry, in DuckDB.
+WEIGHTED_RATE_BY_PERIOD_INDUSTRY_SQL = "WITH " + demographic_sql(["YEAR", "MONTH", "EMPSTAT", "IND", "WTFINL"]) + """
+SELECT CASE WHEN make_date(d.year, d.month, 1) < DATE '2020-03-01' THEN 'Pre_Covid'
+    WHEN make_date(d.year, d.month, 1) = DATE '2020-03-01' THEN 'Covid'
+    WHEN make_date(d.year, d.month, 1) > DATE '2020-03-01' THEN 'Post_Covid' END AS period_type,
+  i.indname,
+  1 - sum(CASE WHEN wtfinl IS NOT NULL THEN wtfinl * (CASE WHEN empstat BETWEEN 10 AND 19 THEN 1 ELSE 0 END) END)
+    / nullif(sum(wtfinl), 0) AS unemployment_rate,
+  avg(CASE WHEN empstat BETWEEN 10 AND 19 THEN 1.0 ELSE 0.0 END) AS employed_share,
+  count(*) AS records
+FROM demo d JOIN industry_names i ON d.ind = i.ind
+WHERE d.empstat BETWEEN 10 AND 29
+GROUP BY 1, 2"""

@@ -293,6 +293,46 @@ def retail_definition_comparison(spark: SparkSession, data_dir: str) -> DataFram
         F.count(F.lit(1)).alias("all_unemployed"))
 
 
+def state_retail_share_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted retail share of employment per state and month.
+
+    The level panel beside the unemployment panel: of the employed in
+    named civilian industries, the weighted share working in retail, with
+    the record counts behind it.  One partial aggregation keyed by month
+    and state, so a state holding a large share of rows is reduced
+    map-side before the shuffle.
+    """
+    t = Tables(spark, data_dir)
+    names = t.industries.where(F.col("indname") != R.MILITARY_NAME).select("ind", "indname")
+    emp = current_records(t.persons).where(F.col("empstat").between(10, 19) & F.col("wtfinl").isNotNull())
+    emp = join_lookup(emp.select("year", "month", "statefip", "ind", "wtfinl"), names, "ind", how="inner")
+    retail = F.col("indname") == R.RETAIL_NAME
+    return emp.groupBy(month_date().alias("date"), "statefip").agg(
+        weighted_share(retail, "wtfinl").alias("retail_share"),
+        F.count(F.lit(1)).alias("employed"), count_if(retail).alias("retail_employed"))
+
+
+def household_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households by size per month, from the household id and person number.
+
+    Current records are unique per person-month, so a household's size is
+    its record count in the month.  The first aggregation is keyed by
+    household and month and the second by month and size; both reduce
+    map-side, so even one household id carrying many rows stays cheap.
+    ``share`` is the fraction of the month's households of that size;
+    ``mean_household_weight`` averages the household weight over them.
+    """
+    cur = current(spark, data_dir)
+    homes = cur.groupBy("year", "month", "serial").agg(
+        F.count(F.lit(1)).alias("household_size"), F.max("hwtfinl").alias("_hw"))
+    sizes = homes.groupBy(month_date().alias("date"), "household_size").agg(
+        F.count(F.lit(1)).alias("households"), F.avg("_hw").alias("mean_household_weight"))
+    total = F.sum("households").over(Window.partitionBy("date"))
+    return sizes.select("date", "household_size", "households",
+                        (F.col("household_size") * F.col("households")).alias("persons"),
+                        (F.col("households") / total).cast("double").alias("share"), "mean_household_weight")
+
+
 CUBE_LEVELS = {0: "state_category", 1: "state", 2: "category", 3: "all"}
 
 
@@ -454,3 +494,22 @@ SELECT CASE grouping(statefip, category) WHEN 0 THEN 'state_category' WHEN 1 THE
     / nullif(sum(wtfinl), 0) AS rate,
   count(*) AS records
 FROM lf GROUP BY GROUPING SETS ((date, statefip, category), (date, statefip), (date, category), (date))"""
+
+# Weighted retail share of employment per state and month, in DuckDB.
+STATE_RETAIL_SHARE_PANEL_SQL = _C + """
+SELECT make_date(c.year, c.month, 1) AS date, c.statefip,
+  sum(CASE WHEN i.indname = 'Retail Trade' THEN c.wtfinl ELSE 0 END) / nullif(sum(c.wtfinl), 0) AS retail_share,
+  count(*) AS employed, count(*) FILTER (WHERE i.indname = 'Retail Trade') AS retail_employed
+FROM current c JOIN industry_names i ON c.ind = i.ind
+WHERE c.empstat BETWEEN 10 AND 19 AND c.wtfinl IS NOT NULL AND i.indname <> 'Military'
+GROUP BY c.year, c.month, c.statefip"""
+
+# Households by size per month, in DuckDB.
+HOUSEHOLD_COMPOSITION_SQL = _C + """,
+homes AS (SELECT year, month, serial, count(*) AS household_size, max(hwtfinl) AS hw
+          FROM current GROUP BY 1, 2, 3),
+sizes AS (SELECT make_date(year, month, 1) AS date, household_size, count(*) AS households,
+            avg(hw) AS mean_household_weight FROM homes GROUP BY 1, 2)
+SELECT date, household_size, households, household_size * households AS persons,
+  CAST(households AS DOUBLE) / sum(households) OVER (PARTITION BY date) AS share, mean_household_weight
+FROM sizes"""
