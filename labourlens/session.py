@@ -15,7 +15,8 @@ LOCAL_CHECKPOINT_CONF = "labourlens.local.checkpoint.dir"
 def build_session(app_name: str = "labourlens", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Build (or reuse) a session with adaptive execution and no web UI.
+    """Build (or reuse) a session with adaptive execution, a RocksDB
+    streaming state store and no web UI.
 
     Adaptive query execution re-plans joins from runtime sizes, coalesces
     small shuffle partitions and splits skewed ones, which is what keeps a
@@ -34,6 +35,11 @@ def build_session(app_name: str = "labourlens", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (one entry per person-month) lives on local disk
+        # in RocksDB, not on the executor heap; checkpoints upload changes.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
