@@ -2,10 +2,12 @@
 
 Survey records are re-delivered with corrections; the latest ``release_ts``
 of a person-month is its valid version and an exact repeat is the same
-version.  ``row_number() = 1`` over the key lets Spark insert a partial
-per-partition group limit before the shuffle, so only one row per key and
-map task crosses the network.  The key is nearly unique (a few versions at
-most), so hot keys cannot form here.
+version.  A key may still be delivered very many times (a large group of
+copies), so neither operator sends a whole key to one task:
+``row_number() = 1`` over the key lets Spark insert a partial
+per-partition group limit before the shuffle, and the delivery count is a
+partial aggregation, so at most one row per key and map task crosses the
+network.
 """
 
 from __future__ import annotations
@@ -35,9 +37,13 @@ def current_records(persons: DataFrame) -> DataFrame:
 def with_delivery_count(df: DataFrame, key: Sequence[str] = PERSON_MONTH,
                         order_col: str = RELEASE, name: str = "n_deliveries") -> DataFrame:
     """Latest version per key plus the number of delivered rows of the key
-    (exact repeats included), in one shuffle and sort."""
-    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
-    whole = Window.partitionBy(*key)
-    return (df.withColumn("_version_rank", F.row_number().over(w))
-              .withColumn(name, F.count(F.lit(1)).over(whole))
-              .where(F.col("_version_rank") == 1).drop("_version_rank"))
+    (exact repeats included), from one aggregation.
+
+    ``max_by`` and ``count`` combine map-side, so a key delivered many
+    times crosses the network as one partial row per map task.  Rows of a
+    key tied on ``order_col`` are copies, so whichever is kept is the same.
+    """
+    others = [c for c in df.columns if c not in key]
+    latest = F.max_by(F.struct(*others), order_col)
+    return df.groupBy(*key).agg(latest.alias("_latest"), F.count(F.lit(1)).alias(name)) \
+        .select(*key, "_latest.*", name)

@@ -33,6 +33,23 @@ def test_current_records_keep_latest(spark):
     assert current_records(deliveries(spark).repartition(3)).count() == 3
 
 
+def test_hot_key_of_copies_keeps_latest_and_counts_every_row(spark):
+    # One person-month delivered 3000 times as copies of an old release and
+    # twice as a later correction, spread over many partitions, beside
+    # ordinary keys; text columns ride along with the kept release.
+    old = [(2020, 4, 9, 1, T(2020, 5, 1), 10, "a.dta")] * 3000
+    new = [(2020, 4, 9, 1, T(2020, 6, 1), 21, "b.dta")] * 2
+    other = [(2020, 4, 9, p, T(2020, 5, 1), 10, "a.dta") for p in range(2, 40)]
+    df = spark.createDataFrame(old + new + other, "year int, month int, serial bigint, pernum int, "
+                                                  "release_ts timestamp, empstat int, source_file string")
+    got = {r.pernum: (r.empstat, r.source_file, r.release_ts, r.n_deliveries)
+           for r in with_delivery_count(df.repartition(16)).collect()}
+    assert got[1] == (21, "b.dta", T(2020, 6, 1), 3002)
+    assert len(got) == 39 and all(got[p] == (10, "a.dta", T(2020, 5, 1), 1) for p in range(2, 40))
+    cur = {r.pernum: r.empstat for r in current_records(df.repartition(16)).collect()}
+    assert cur[1] == 21 and len(cur) == 39
+
+
 def test_history_merge_equals_one_shot(spark):
     d = deliveries(spark)
     first = d.where(F.col("release_ts") < T(2020, 3, 1))
