@@ -54,8 +54,13 @@ def layout_end(layout: list[Field]) -> int:
 
 
 def clean_record(record: str = "record") -> Column:
-    """The line without one trailing carriage return."""
-    return F.regexp_replace(F.col(record), "\r$", "")
+    """The line without one trailing carriage return.
+
+    Plain string functions, not a regular expression: filters pushed below
+    the parse repeat this expression, so it must be cheap per row.
+    """
+    line = F.col(record)
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def rejection_reason(line: Column, end: int) -> Column:
