@@ -110,27 +110,36 @@ def monthly_rates(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("versions") > 1).alias("revised"))
 
 
-def _sink(table_dir: str, with_rates: bool):
+def _sink(table_dir: str, with_rates: bool, compact_every: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{table_dir}/changes/batch_id={batch_id}")
-        if not with_rates:
-            return
-        months = batch.select("year", "month").distinct()
-        current = read_current(spark, table_dir).join(bounded_broadcast(months), ["year", "month"], "left_semi")
-        monthly_rates(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("year", "month").parquet(f"{table_dir}/rates")
+        if with_rates:
+            months = batch.select("year", "month").distinct()
+            current = read_current(spark, table_dir).join(bounded_broadcast(months), ["year", "month"], "left_semi")
+            monthly_rates(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("year", "month").parquet(f"{table_dir}/rates")
+        if compact_every:
+            last = _latest_snapshot(spark, table_dir)
+            if batch_id - (-1 if last is None else last) >= compact_every:
+                compact(spark, table_dir)
     return write
 
 
 def run_upsert(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-               with_rates: bool = False, max_files_per_trigger: int | None = None) -> None:
+               with_rates: bool = False, max_files_per_trigger: int | None = None,
+               compact_every: int | None = None) -> None:
     """Process every delivery available now, then stop; rerunning with the
-    same checkpoint resumes where the last run stopped."""
+    same checkpoint resumes where the last run stopped.
+
+    With ``compact_every`` set, a batch that lands that many batches after
+    the newest snapshot also writes a new snapshot, so reads of the current
+    table never scan more than that many change folders past it.
+    """
     schema = spark.read.parquet(source).schema
     stream = delivery_stream(spark, source, schema, max_files_per_trigger)
     query = (current_state(stream).writeStream.outputMode("update")
-             .foreachBatch(_sink(table_dir, with_rates))
+             .foreachBatch(_sink(table_dir, with_rates, compact_every))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

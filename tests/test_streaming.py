@@ -34,8 +34,10 @@ def test_upsert_matches_batch_across_restart(spark, data_root, scratch):
     before = sorted(map(tuple, U.read_current(spark, table).collect()))
     U.compact(spark, table)
     assert sorted(map(tuple, U.read_current(spark, table).collect())) == before
+    first_snapshot = U._latest_snapshot(spark, table)
     land([4, 5, 6])
-    U.run_upsert(spark, source, table, ck, with_rates=True, max_files_per_trigger=2)
+    U.run_upsert(spark, source, table, ck, with_rates=True, max_files_per_trigger=1, compact_every=2)
+    assert U._latest_snapshot(spark, table) > first_snapshot
     U.run_upsert(spark, source, table, ck, with_rates=True)
 
     got = U.read_current(spark, table)
