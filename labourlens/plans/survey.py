@@ -195,20 +195,24 @@ def population_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def transitions_frame(cur: DataFrame) -> DataFrame:
     """Labour-force flows of people seen in two consecutive months.
 
-    A shuffle join on person id and month pairs each record with the same
-    person's record of the previous month; ids are per person, so no key
-    is hot.
+    Records are first reduced to (person, month, status) with a count and
+    a weight sum, then joined to the same person's previous month.  Each
+    side holds at most three statuses per person-month, so the join emits
+    at most nine rows per person-month even if an id repeats within a
+    month, and the pair counts follow exactly: a group pair stands for
+    ``count × count`` record pairs carrying ``weight sum × count``.
     """
     status = F.when(F.col("empstat").between(10, 19), "E").when(F.col("empstat").between(20, 29), "U") \
         .when(F.col("empstat").between(30, 39), "N")
     people = cur.where(F.col("cpsidp") > 0).select("cpsidp", month_date().alias("date"),
                                                    status.alias("status"), "wtfinl") \
-        .where(F.col("status").isNotNull())
+        .where(F.col("status").isNotNull()) \
+        .groupBy("cpsidp", "date", "status").agg(F.count(F.lit(1)).alias("_c"), F.sum("wtfinl").alias("_w"))
     before = people.select(F.col("cpsidp").alias("_p"), F.add_months("date", 1).alias("_d"),
-                           F.col("status").alias("from_status"))
+                           F.col("status").alias("from_status"), F.col("_c").alias("_bc"))
     pairs = people.join(before, (people.cpsidp == before._p) & (people.date == before._d), "inner")
     flows = pairs.groupBy("date", "from_status", F.col("status").alias("to_status")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("wtfinl").alias("weighted"))
+        F.sum(F.col("_c") * F.col("_bc")).alias("n"), F.sum(F.col("_w") * F.col("_bc")).alias("weighted"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("date", "from_status"))
     return flows.withColumn("share", share.cast("double"))
 

@@ -139,3 +139,34 @@ def test_studies_return_their_parts_and_rerun(spark, d, scratch):
     single = D.weighted_rate_by_age_group(spark, d).collect()
     norm = lambda rows: sorted(repr(tuple(round(v, 9) if isinstance(v, float) else v for v in r)) for r in rows)
     assert norm(cut) == norm(single)
+
+
+def test_transitions_with_repeated_ids_count_every_record_pair(spark):
+    # Made-up current records: person 7 appears three times in February and
+    # twice in March (a repeated id), person 8 once in each month, person 9
+    # only in March, and one record without a status or id.
+    rows = [  # (year, month, cpsidp, empstat, wtfinl)
+        (2020, 2, 7, 10, 1.0), (2020, 2, 7, 10, 2.0), (2020, 2, 7, 21, 4.0),
+        (2020, 3, 7, 10, 8.0), (2020, 3, 7, 35, None),
+        (2020, 2, 8, 22, 1.5), (2020, 3, 8, 12, 2.5),
+        (2020, 3, 9, 10, 1.0), (2020, 2, 0, 10, 1.0), (2020, 3, 8, 99, 1.0),
+    ]
+    cur = spark.createDataFrame(rows, "year int, month int, cpsidp bigint, empstat int, wtfinl double")
+
+    def status(e):
+        return "E" if 10 <= e <= 19 else "U" if 20 <= e <= 29 else "N" if 30 <= e <= 39 else None
+
+    n, w = Counter(), {}
+    for y1, m1, p1, e1, _ in rows:
+        for y2, m2, p2, e2, w2 in rows:
+            if p1 == p2 and p1 > 0 and (y2, m2) == (y1, m1 + 1) and status(e1) and status(e2):
+                key = (status(e1), status(e2))
+                n[key] += 1
+                if w2 is not None:  # a sum skips nulls and is null over none
+                    w[key] = w.get(key, 0.0) + w2
+    got = {(r.from_status, r.to_status): (r.n, r.weighted, r.share)
+           for r in SV.transitions_frame(cur.repartition(3)).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(n)
+    for k, (_, weighted, share) in got.items():
+        assert weighted == (pytest.approx(w[k]) if k in w else None)
+        assert share == pytest.approx(n[k] / sum(v for kk, v in n.items() if kk[0] == k[0]))
