@@ -36,14 +36,21 @@ def percent_change(df: DataFrame, value: str, partition: Sequence[str], order: s
     return df.withColumn(name, change)
 
 
+def group_mean(df: DataFrame, keys: Sequence[str], name: str, value: str) -> DataFrame:
+    """Put the group's mean of ``value`` (nulls skipped) on every row, the
+    same way as :func:`group_total`."""
+    return group_total(df, keys, name, value, mean=True)
+
+
 def group_total(df: DataFrame, keys: Sequence[str], name: str,
-                value: str | None = None) -> DataFrame:
-    """Put the group's row count (or sum of ``value``) on every row.
+                value: str | None = None, mean: bool = False) -> DataFrame:
+    """Put the group's row count (or sum of ``value``, or its mean with
+    ``mean``) on every row.
 
     Aggregates with a map-side partial and joins back on a null-safe key,
     instead of a window that would put each group in one task.
     """
-    agg = F.count(F.lit(1)) if value is None else F.sum(value)
+    agg = F.count(F.lit(1)) if value is None else (F.avg(value) if mean else F.sum(value))
     tmp = [f"_gk_{i}" for i in range(len(keys))]
     # One row per group.  Adaptive execution measures this side after its
     # shuffle and turns the join into a broadcast when it is small, so person

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from labourlens.operators.series import group_total, percent_change
+from labourlens.operators.series import group_mean, group_total, percent_change
 from labourlens.operators.versions import current_records, with_delivery_count
 from labourlens.plans.survey import merge_revision_history, revision_history_frame
 
@@ -76,3 +76,10 @@ def test_group_total_keeps_null_groups(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), (None, 4), (None, 5)], "k string, v int")
     got = sorted((r.k or "", r.v, r.n) for r in group_total(df, ["k"], "n").collect())
     assert got == [("", 3, 3), ("", 4, 3), ("", 5, 3), ("a", 1, 2), ("a", 2, 2)]
+
+
+def test_group_mean_skips_nulls_and_keeps_null_groups(spark):
+    rows = [("a", 1.0), ("a", None), ("a", 4.0), (None, 3.0), ("b", None)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(3)
+    got = sorted(((r.k or ""), r.v if r.v is not None else -1.0, r.m) for r in group_mean(df, ["k"], "m", "v").collect())
+    assert got == [("", 3.0, 3.0), ("a", -1.0, 2.5), ("a", 1.0, 2.5), ("a", 4.0, 2.5), ("b", -1.0, None)]
