@@ -192,29 +192,57 @@ def population_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ flows and shares
 
-def transitions_frame(cur: DataFrame) -> DataFrame:
-    """Labour-force flows of people seen in two consecutive months.
-
-    Records are first reduced to (person, month, status) with a count and
-    a weight sum, then joined to the same person's previous month.  Each
-    side holds at most three statuses per person-month, so the join emits
-    at most nine rows per person-month even if an id repeats within a
-    month, and the pair counts follow exactly: a group pair stands for
-    ``count × count`` record pairs carrying ``weight sum × count``.
+def consecutive_month_flows(people: DataFrame, state: str, from_name: str, to_name: str) -> DataFrame:
+    """Flows between a person's ``state`` in one month and in the next.
+
+    ``people`` holds ``cpsidp``, ``date`` (first of month), ``state`` and
+    ``wtfinl``.  Rows are first reduced to (person, month, state) with a
+    count and a weight sum, then joined to the same person's previous
+    month.  Each side holds one row per state value and person-month, so
+    the join stays bounded even if an id repeats within a month, and the
+    pair counts follow exactly: a group pair stands for ``count × count``
+    record pairs carrying ``weight sum × count``.  ``n`` counts pairs,
+    ``weighted`` sums the later records' weights, ``share`` divides ``n``
+    by all pairs of the date and starting state.
     """
+    groups = people.groupBy("cpsidp", "date", state).agg(F.count(F.lit(1)).alias("_c"),
+                                                         F.sum("wtfinl").alias("_w"))
+    before = groups.select(F.col("cpsidp").alias("_p"), F.add_months("date", 1).alias("_d"),
+                           F.col(state).alias(from_name), F.col("_c").alias("_bc"))
+    pairs = groups.join(before, (groups.cpsidp == before._p) & (groups.date == before._d), "inner")
+    flows = pairs.groupBy("date", from_name, F.col(state).alias(to_name)).agg(
+        F.sum(F.col("_c") * F.col("_bc")).alias("n"), F.sum(F.col("_w") * F.col("_bc")).alias("weighted"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("date", from_name))
+    return flows.withColumn("share", share.cast("double"))
+
+
+def transitions_frame(cur: DataFrame) -> DataFrame:
+    """Labour-force flows (employed, unemployed, not in the labour force)
+    of people seen in two consecutive months."""
     status = F.when(F.col("empstat").between(10, 19), "E").when(F.col("empstat").between(20, 29), "U") \
         .when(F.col("empstat").between(30, 39), "N")
     people = cur.where(F.col("cpsidp") > 0).select("cpsidp", month_date().alias("date"),
                                                    status.alias("status"), "wtfinl") \
-        .where(F.col("status").isNotNull()) \
-        .groupBy("cpsidp", "date", "status").agg(F.count(F.lit(1)).alias("_c"), F.sum("wtfinl").alias("_w"))
-    before = people.select(F.col("cpsidp").alias("_p"), F.add_months("date", 1).alias("_d"),
-                           F.col("status").alias("from_status"), F.col("_c").alias("_bc"))
-    pairs = people.join(before, (people.cpsidp == before._p) & (people.date == before._d), "inner")
-    flows = pairs.groupBy("date", "from_status", F.col("status").alias("to_status")).agg(
-        F.sum(F.col("_c") * F.col("_bc")).alias("n"), F.sum(F.col("_w") * F.col("_bc")).alias("weighted"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("date", "from_status"))
-    return flows.withColumn("share", share.cast("double"))
+        .where(F.col("status").isNotNull())
+    return consecutive_month_flows(people, "status", "from_status", "to_status")
+
+
+def retail_flows_frame(cur: DataFrame, industries: DataFrame) -> DataFrame:
+    """Sector flows of people employed in a named civilian industry in two
+    consecutive months: staying in retail, leaving it, joining it."""
+    names = industries.where(F.col("indname") != R.MILITARY_NAME).select("ind", "indname")
+    emp = cur.where((F.col("cpsidp") > 0) & F.col("empstat").between(10, 19)) \
+        .select("cpsidp", "year", "month", "ind", "wtfinl")
+    emp = join_lookup(emp, names, "ind", how="inner")
+    people = emp.select("cpsidp", month_date().alias("date"),
+                        R.industry_category("indname", other="Other").alias("sector"), "wtfinl")
+    return consecutive_month_flows(people, "sector", "from_sector", "to_sector")
+
+
+def retail_worker_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employed people moving into and out of retail between consecutive months."""
+    t = Tables(spark, data_dir)
+    return retail_flows_frame(current_records(t.persons), t.industries)
 
 
 def employment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -517,3 +545,13 @@ sizes AS (SELECT make_date(year, month, 1) AS date, household_size, count(*) AS
 SELECT date, household_size, households, household_size * households AS persons,
   CAST(households AS DOUBLE) / sum(households) OVER (PARTITION BY date) AS share, mean_household_weight
 FROM sizes"""
+
+# Sector flows of the employed, in DuckDB.
+RETAIL_WORKER_FLOWS_SQL = _C + """,
+p AS (SELECT c.cpsidp, make_date(c.year, c.month, 1) AS date, c.wtfinl,
+        CASE WHEN i.indname = 'Retail Trade' THEN 'Retail' ELSE 'Other' END AS sector
+      FROM current c JOIN industry_names i ON c.ind = i.ind
+      WHERE c.cpsidp > 0 AND c.empstat BETWEEN 10 AND 19 AND i.indname <> 'Military'),
+f AS (SELECT b.date, a.sector AS from_sector, b.sector AS to_sector, count(*) AS n, sum(b.wtfinl) AS weighted
+      FROM p a JOIN p b ON a.cpsidp = b.cpsidp AND b.date = a.date + INTERVAL 1 MONTH GROUP BY 1, 2, 3)
+SELECT date, from_sector, to_sector, n, weighted, n / sum(n) OVER (PARTITION BY date, from_sector) AS share FROM f"""
