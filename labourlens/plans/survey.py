@@ -239,6 +239,48 @@ def retail_flows_frame(cur: DataFrame, industries: DataFrame) -> DataFrame:
     return consecutive_month_flows(people, "sector", "from_sector", "to_sector")
 
 
+def job_finding_frame(cur: DataFrame, industries: DataFrame) -> DataFrame:
+    """Of the unemployed whose last job was in a named civilian industry,
+    the share employed the next month, by the sector of that last job.
+
+    Each side is reduced to (person, month, sector or status) groups with
+    counts and weight sums before the pairing join, as for the flows, so
+    repeated ids cannot multiply rows.  ``date`` is the later month;
+    ``pairs`` counts unemployed records followed into a known status
+    (employed, unemployed or out of the labour force), ``found_job`` those
+    followed into employment; the weighted rate uses the later weights.
+    """
+    names = industries.where(F.col("indname") != R.MILITARY_NAME).select("ind", "indname")
+    people = cur.where(F.col("cpsidp") > 0)
+    jobless = join_lookup(people.where(F.col("empstat").between(20, 29)).select("cpsidp", "year", "month", "ind"),
+                          names, "ind", how="inner")
+    jobless = jobless.groupBy(F.col("cpsidp").alias("_p"), F.add_months(month_date(), 1).alias("_d"),
+                              R.industry_category("indname", other="Other").alias("sector")) \
+        .agg(F.count(F.lit(1)).alias("_bc"))
+    status = F.when(F.col("empstat").between(10, 19), "E").when(F.col("empstat").between(20, 29), "U") \
+        .when(F.col("empstat").between(30, 39), "N")
+    later = people.select("cpsidp", month_date().alias("date"), status.alias("status"), "wtfinl") \
+        .where(F.col("status").isNotNull()) \
+        .groupBy("cpsidp", "date", "status").agg(F.count(F.lit(1)).alias("_c"), F.sum("wtfinl").alias("_w"))
+    pairs = later.join(jobless, (later.cpsidp == jobless._p) & (later.date == jobless._d), "inner")
+    found = F.col("status") == "E"
+    n = F.col("_c") * F.col("_bc")
+    w = F.col("_w") * F.col("_bc")
+    out = pairs.groupBy("date", "sector").agg(
+        F.sum(n).alias("pairs"), F.sum(F.when(found, n).otherwise(0)).alias("found_job"),
+        F.sum(F.when(found, w).otherwise(F.when(w.isNotNull(), F.lit(0.0)))).alias("_fw"), F.sum(w).alias("_tw"))
+    return out.select("date", "sector", "pairs", "found_job",
+                      (F.col("found_job") / F.col("pairs")).cast("double").alias("job_finding_rate"),
+                      F.try_divide(F.col("_fw"), F.col("_tw")).alias("weighted_job_finding_rate"))
+
+
+def retail_job_finding_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the unemployed employed again the next month, former retail
+    workers against former workers of other industries."""
+    t = Tables(spark, data_dir)
+    return job_finding_frame(current_records(t.persons), t.industries)
+
+
 def retail_worker_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employed people moving into and out of retail between consecutive months."""
     t = Tables(spark, data_dir)
@@ -555,3 +597,22 @@ p AS (SELECT c.cpsidp, make_date(c.year, c.month, 1) AS date, c.wtfinl,
 f AS (SELECT b.date, a.sector AS from_sector, b.sector AS to_sector, count(*) AS n, sum(b.wtfinl) AS weighted
       FROM p a JOIN p b ON a.cpsidp = b.cpsidp AND b.date = a.date + INTERVAL 1 MONTH GROUP BY 1, 2, 3)
 SELECT date, from_sector, to_sector, n, weighted, n / sum(n) OVER (PARTITION BY date, from_sector) AS share FROM f"""
+
+# Next-month job finding of the unemployed by last sector, in DuckDB.
+RETAIL_JOB_FINDING_RATE_SQL = _C + """,
+u AS (SELECT c.cpsidp, make_date(c.year, c.month, 1) AS date,
+        CASE WHEN i.indname = 'Retail Trade' THEN 'Retail' ELSE 'Other' END AS sector
+      FROM current c JOIN industry_names i ON c.ind = i.ind
+      WHERE c.cpsidp > 0 AND c.empstat BETWEEN 20 AND 29 AND i.indname <> 'Military'),
+l AS (SELECT cpsidp, make_date(year, month, 1) AS date, wtfinl,
+        CASE WHEN empstat BETWEEN 10 AND 19 THEN 'E' WHEN empstat BETWEEN 20 AND 29 THEN 'U'
+             WHEN empstat BETWEEN 30 AND 39 THEN 'N' END AS status
+      FROM current WHERE cpsidp > 0),
+f AS (SELECT l.date, u.sector, count(*) AS pairs, count(*) FILTER (WHERE l.status = 'E') AS found_job,
+        sum(CASE WHEN l.status = 'E' THEN l.wtfinl ELSE 0 END) FILTER (WHERE l.wtfinl IS NOT NULL) AS fw,
+        sum(l.wtfinl) AS tw
+      FROM u JOIN l ON l.cpsidp = u.cpsidp AND l.date = u.date + INTERVAL 1 MONTH
+      WHERE l.status IS NOT NULL GROUP BY 1, 2)
+SELECT date, sector, pairs, found_job, CAST(found_job AS DOUBLE) / pairs AS job_finding_rate,
+  fw / nullif(tw, 0) AS weighted_job_finding_rate
+FROM f"""
