@@ -54,6 +54,20 @@ def state_shock_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_shock_frame(Q1.state_unemployment_panel(spark, data_dir))
 
 
+def state_shock_event_frame(panel: DataFrame) -> DataFrame:
+    return M.fit_models(panel, "percent_unemployed", [
+        M.Model("event", [M.categorical("relative_month", base=-1)], absorb="statefip", vcov="cluster",
+                cluster="statefip", extra_k=1)])[0]
+
+
+def state_shock_event_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retail unemployment rate on months-since-lockdown dummies (the month
+    before the lockdown as base) with state effects absorbed and errors
+    clustered by state; each state-month counts once."""
+    t = Tables(spark, data_dir)
+    return state_shock_event_frame(Q1.lockdown_event_panel(current_records(t.persons), t.lockdowns))
+
+
 def _labour_force_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current labour-force records in industries named in the lookup."""
     t = Tables(spark, data_dir)

@@ -190,3 +190,30 @@ def test_change_models_dense(spark, d):
     for i, t in enumerate(["(Intercept)", "industry_cat=Retail", "covid_active", "industry_cat=Retail:covid_active"]):
         assert got[("category_x_covid", t)].estimate == pytest.approx(beta[i], rel=1e-7, abs=1e-10)
         assert got[("category_x_covid", t)].std_error == pytest.approx(se[i], rel=1e-6)
+
+
+def test_state_shock_event_matches_dummies(spark, d):
+    from labourlens.operators.versions import current_records
+    t = os.path.join(d, "{}.parquet")
+    cur = current_records(spark.read.parquet(t.format("survey_persons")))
+    panel = Q1.lockdown_event_panel(cur, spark.read.parquet(t.format("state_lockdowns")))
+    data = rows_of(panel, ["statefip", "relative_month", "percent_unemployed"])
+    states = sorted({s for s, _, _ in data})
+    months = sorted({m for _, m, _ in data if m != -1})
+    X = np.array([[float(m == k) for k in months] + [float(s == u) for u in states] for s, m, _ in data])
+    y = np.array([v for _, _, v in data])
+    beta = np.linalg.lstsq(X, y, rcond=None)[0]
+    # Clustered by state; the absorbed states count as one parameter.
+    B = np.linalg.pinv(X.T @ X)
+    e = y - X @ beta
+    cl = np.array([s for s, _, _ in data])
+    S = np.array([X[cl == g].T @ e[cl == g] for g in states])
+    G, n, k = len(states), len(y), len(months) + 1
+    V = G / (G - 1) * (n - 1) / (n - k) * B @ (S.T @ S) @ B
+    got = coefs(MM.state_shock_event_model(spark, d))
+    for i, m in enumerate(months):
+        row = got[("event", f"relative_month={m}")]
+        assert row.estimate == pytest.approx(beta[i], rel=1e-6, abs=1e-9)
+        assert row.std_error == pytest.approx(np.sqrt(V[i, i]), rel=1e-5)
+        assert row.n == n
+    assert ("event", "relative_month=-1") not in got
