@@ -192,26 +192,35 @@ def population_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ flows and shares
 
-def consecutive_month_flows(people: DataFrame, state: str, from_name: str, to_name: str) -> DataFrame:
+def consecutive_month_flows(people: DataFrame, state: str, values: list[str], from_name: str,
+                            to_name: str) -> DataFrame:
     """Flows between a person's ``state`` in one month and in the next.
 
-    ``people`` holds ``cpsidp``, ``date`` (first of month), ``state`` and
-    ``wtfinl``.  Rows are first reduced to (person, month, state) with a
-    count and a weight sum, then joined to the same person's previous
-    month.  Each side holds one row per state value and person-month, so
-    the join stays bounded even if an id repeats within a month, and the
-    pair counts follow exactly: a group pair stands for ``count × count``
-    record pairs carrying ``weight sum × count``.  ``n`` counts pairs,
-    ``weighted`` sums the later records' weights, ``share`` divides ``n``
-    by all pairs of the date and starting state.
+    ``people`` holds ``cpsidp``, ``date`` (first of month), ``state`` (one
+    of ``values``) and ``wtfinl``.  Each side is aggregated per person and
+    month with one count (and weight sum) column per state value: the
+    later side keyed by (person, month), the earlier side by (person,
+    month + 1).  Those keys are the join keys, so the join needs no
+    shuffle of its own, and each side has one row per person-month, so
+    the join stays bounded even if an id repeats within a month.  The
+    state pairs are expanded after the join; a pair of groups stands for
+    ``count × count`` record pairs carrying ``weight sum × count``.
+    ``n`` counts pairs, ``weighted`` sums the later records' weights,
+    ``share`` divides ``n`` by all pairs of the date and starting state.
     """
-    groups = people.groupBy("cpsidp", "date", state).agg(F.count(F.lit(1)).alias("_c"),
-                                                         F.sum("wtfinl").alias("_w"))
-    before = groups.select(F.col("cpsidp").alias("_p"), F.add_months("date", 1).alias("_d"),
-                           F.col(state).alias(from_name), F.col("_c").alias("_bc"))
-    pairs = groups.join(before, (groups.cpsidp == before._p) & (groups.date == before._d), "inner")
-    flows = pairs.groupBy("date", from_name, F.col(state).alias(to_name)).agg(
-        F.sum(F.col("_c") * F.col("_bc")).alias("n"), F.sum(F.col("_w") * F.col("_bc")).alias("weighted"))
+    hit = [F.col(state) == v for v in values]
+    later = people.groupBy("cpsidp", "date").agg(
+        *[F.count_if(h).alias(f"_c{i}") for i, h in enumerate(hit)],
+        *[F.sum(F.when(h, F.col("wtfinl"))).alias(f"_w{i}") for i, h in enumerate(hit)])
+    before = people.groupBy(F.col("cpsidp").alias("_p"), F.add_months("date", 1).alias("_d")).agg(
+        *[F.count_if(h).alias(f"_b{i}") for i, h in enumerate(hit)])
+    pairs = later.join(before, (later.cpsidp == before._p) & (later.date == before._d), "inner")
+    combos = F.array(*[F.struct(F.lit(a).alias(from_name), F.lit(b).alias(to_name),
+                                (F.col(f"_b{i}") * F.col(f"_c{j}")).alias("n"),
+                                (F.col(f"_b{i}") * F.col(f"_w{j}")).alias("weighted"))
+                       for i, a in enumerate(values) for j, b in enumerate(values)])
+    flows = pairs.select("date", F.explode(combos).alias("_f")).select("date", "_f.*").where(F.col("n") > 0)
+    flows = flows.groupBy("date", from_name, to_name).agg(F.sum("n").alias("n"), F.sum("weighted").alias("weighted"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("date", from_name))
     return flows.withColumn("share", share.cast("double"))
 
@@ -224,7 +233,7 @@ def transitions_frame(cur: DataFrame) -> DataFrame:
     people = cur.where(F.col("cpsidp") > 0).select("cpsidp", month_date().alias("date"),
                                                    status.alias("status"), "wtfinl") \
         .where(F.col("status").isNotNull())
-    return consecutive_month_flows(people, "status", "from_status", "to_status")
+    return consecutive_month_flows(people, "status", ["E", "U", "N"], "from_status", "to_status")
 
 
 def retail_flows_frame(cur: DataFrame, industries: DataFrame) -> DataFrame:
@@ -236,16 +245,16 @@ def retail_flows_frame(cur: DataFrame, industries: DataFrame) -> DataFrame:
     emp = join_lookup(emp, names, "ind", how="inner")
     people = emp.select("cpsidp", month_date().alias("date"),
                         R.industry_category("indname", other="Other").alias("sector"), "wtfinl")
-    return consecutive_month_flows(people, "sector", "from_sector", "to_sector")
+    return consecutive_month_flows(people, "sector", ["Retail", "Other"], "from_sector", "to_sector")
 
 
 def job_finding_frame(cur: DataFrame, industries: DataFrame) -> DataFrame:
     """Of the unemployed whose last job was in a named civilian industry,
     the share employed the next month, by the sector of that last job.
 
-    Each side is reduced to (person, month, sector or status) groups with
-    counts and weight sums before the pairing join, as for the flows, so
-    repeated ids cannot multiply rows.  ``date`` is the later month;
+    As for the flows, each side is aggregated per person and month (the
+    unemployed by sector, the next month by status) on the join keys, so
+    the join is bounded and adds no shuffle.  ``date`` is the later month;
     ``pairs`` counts unemployed records followed into a known status
     (employed, unemployed or out of the labour force), ``found_job`` those
     followed into employment; the weighted rate uses the later weights.
@@ -254,21 +263,26 @@ def job_finding_frame(cur: DataFrame, industries: DataFrame) -> DataFrame:
     people = cur.where(F.col("cpsidp") > 0)
     jobless = join_lookup(people.where(F.col("empstat").between(20, 29)).select("cpsidp", "year", "month", "ind"),
                           names, "ind", how="inner")
-    jobless = jobless.groupBy(F.col("cpsidp").alias("_p"), F.add_months(month_date(), 1).alias("_d"),
-                              R.industry_category("indname", other="Other").alias("sector")) \
-        .agg(F.count(F.lit(1)).alias("_bc"))
-    status = F.when(F.col("empstat").between(10, 19), "E").when(F.col("empstat").between(20, 29), "U") \
-        .when(F.col("empstat").between(30, 39), "N")
-    later = people.select("cpsidp", month_date().alias("date"), status.alias("status"), "wtfinl") \
-        .where(F.col("status").isNotNull()) \
-        .groupBy("cpsidp", "date", "status").agg(F.count(F.lit(1)).alias("_c"), F.sum("wtfinl").alias("_w"))
+    sector = R.industry_category("indname", other="Other")
+    sectors = ["Retail", "Other"]
+    jobless = jobless.groupBy(F.col("cpsidp").alias("_p"), F.add_months(month_date(), 1).alias("_d")).agg(
+        *[F.count_if(sector == v).alias(f"_b{i}") for i, v in enumerate(sectors)])
+    known = F.col("empstat").between(10, 19) | F.col("empstat").between(20, 39)
+    employed = F.col("empstat").between(10, 19)
+    later = people.where(known).groupBy("cpsidp", month_date().alias("date")).agg(
+        F.count(F.lit(1)).alias("_c"), F.count_if(employed).alias("_e"),
+        F.sum(F.when(employed, F.col("wtfinl")).otherwise(F.when(F.col("wtfinl").isNotNull(), F.lit(0.0))))
+        .alias("_fw"),
+        F.sum("wtfinl").alias("_tw"))
     pairs = later.join(jobless, (later.cpsidp == jobless._p) & (later.date == jobless._d), "inner")
-    found = F.col("status") == "E"
-    n = F.col("_c") * F.col("_bc")
-    w = F.col("_w") * F.col("_bc")
-    out = pairs.groupBy("date", "sector").agg(
-        F.sum(n).alias("pairs"), F.sum(F.when(found, n).otherwise(0)).alias("found_job"),
-        F.sum(F.when(found, w).otherwise(F.when(w.isNotNull(), F.lit(0.0)))).alias("_fw"), F.sum(w).alias("_tw"))
+    per_sector = F.array(*[F.struct(F.lit(v).alias("sector"), (F.col(f"_b{i}") * F.col("_c")).alias("n"),
+                                    (F.col(f"_b{i}") * F.col("_e")).alias("found"),
+                                    (F.col(f"_b{i}") * F.col("_fw")).alias("fw"),
+                                    (F.col(f"_b{i}") * F.col("_tw")).alias("tw"))
+                           for i, v in enumerate(sectors)])
+    rows = pairs.select("date", F.explode(per_sector).alias("_s")).select("date", "_s.*").where(F.col("n") > 0)
+    out = rows.groupBy("date", "sector").agg(F.sum("n").alias("pairs"), F.sum("found").alias("found_job"),
+                                             F.sum("fw").alias("_fw"), F.sum("tw").alias("_tw"))
     return out.select("date", "sector", "pairs", "found_job",
                       (F.col("found_job") / F.col("pairs")).cast("double").alias("job_finding_rate"),
                       F.try_divide(F.col("_fw"), F.col("_tw")).alias("weighted_job_finding_rate"))
