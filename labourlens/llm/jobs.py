@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlens.llm import packing, page_text, quality_classifier, quality_rules, simhash, source_mix, warc
+from labourlens.llm import packing, page_text, quality_classifier, quality_rules, repeated_text, simhash, source_mix, warc
 from labourlens.llm.common import written
 from labourlens.sources.tables import read_table
 
@@ -65,3 +65,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return page_text.main_text(read_table(spark, data_dir, "pages")) \
         .select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages of 50 bytes that smaller documents have."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return repeated_text.remove_repeated(read_table(spark, data_dir, "documents")) \
+        .select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+                F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
