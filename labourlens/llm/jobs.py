@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlens.llm import packing, page_text, quality_classifier, quality_rules, repeated_text, simhash, source_mix, warc
+from labourlens.llm import language_model, nearest, packing, page_text, quality_classifier, quality_rules, repeated_text, simhash, source_mix, warc
 from labourlens.llm.common import written
 from labourlens.sources.tables import read_table
 
@@ -73,3 +73,18 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_text.remove_repeated(read_table(spark, data_dir, "documents")) \
         .select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
                 F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_model.train(docs.where(fold("doc_id", 7) != 2))
+    return language_model.score_texts(docs, model) \
+        .select(F.col("id").alias("doc_id"), (fold("id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+                F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0) \
+        .select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -232,4 +232,4 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, tokenizer, id_col, text_col, max_tokens, end_id, keep_ids)
-    return pack(written(pieces, "pieces"), max_tokens)
+    return pack(written(pieces, "pieces"), max_tokens, GROUP_PIECES // 5 if keep_ids else GROUP_PIECES)

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
 from labourlens.llm.common import written
@@ -204,20 +205,24 @@ def merged_spans(starts: np.ndarray, strings: np.ndarray, length: int) -> tuple[
     return begins[new], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
 
 
-def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
+                    keep_row: bool = False) -> DataFrame:
     """Remove passages of ``length`` bytes or more that a smaller document has.
 
     Returns a row per input row: ``id``, ``n_bytes``, ``spans`` (begin and
     end byte of each removed run) and ``kept``, the remaining bytes.  Matches
     never cross documents and are judged on the input.  A null text is
     empty; equal ids never cover each other; a row without an id counts as
-    larger than all others.  Ids are integers.
+    larger than all others.  Ids are integers.  ``keep_row`` adds the other
+    input columns as the struct ``row``.
     """
     if length < 2 * GRAM:
         raise ValueError(f"passages of at least {2 * GRAM} bytes are supported")
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64(data).alias("tag"),
-                        F.lit(0).cast("long").alias("start"), data.alias("data"))
+                        F.lit(0).cast("long").alias("start"), data.alias("data"),
+                        F.struct(*(docs[c] for c in docs.columns if c != text_col)).alias("row"))
+    extra = ["row"] if keep_row else []
     total = texts.agg(F.sum(F.octet_length("data")).alias("bytes")).first()["bytes"] or 0
     parts_1 = written(repeated_parts(texts, length, max(24, total // BUCKET_BYTES)), "repeated-parts")
     coarse = settle_stretches(parts_1, length, sparsity=8)
@@ -238,11 +243,12 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 spans.append([{"begin": int(a), "end": int(b)} for a, b in zip(begins, ends)])
                 edges = [0, *(int(x) for pair in zip(begins, ends) for x in pair), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(x) for x in batch.column(1).to_pylist()], pa.int64()),
-                pa.array(spans, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
-                ["id", "n_bytes", "spans", "kept"])
+            lengths = pa.array([len(x) for x in batch.column(1).to_pylist()], pa.int64())
+            found_spans = pa.array(spans, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lengths, found_spans, pa.array(kept, pa.binary()), *batch.columns[4:]],
+                                             ["id", "n_bytes", "spans", "kept", *extra])
 
+    schema = T.StructType.fromDDL("id long, n_bytes long, spans array<struct<begin: long, end: long>>, kept binary")
     return texts.join(found, (texts["id"] == found["found_id"]) & (texts["tag"] == found["found_tag"]), "left") \
-        .select(F.expr(f"nullif(id, {2**63 - 1}L)").alias("id"), "data", "starts", "strings") \
-        .mapInArrow(remove, "id long, n_bytes long, spans array<struct<begin: long, end: long>>, kept binary")
+        .select(F.expr(f"nullif(id, {2**63 - 1}L)").alias("id"), "data", "starts", "strings", *extra) \
+        .mapInArrow(remove, T.StructType([*schema, *(texts.schema[c] for c in extra)]))

@@ -21,7 +21,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -172,3 +172,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rooted = prints.join(groups, prints["id"] == groups["node"], "left") \
         .select(F.col("fp").alias("own"), F.coalesce("root", "id").alias("component"))
     return marked.join(rooted, marked["fp"] == rooted["own"]).select("id", "fp", "component")
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """The row with the smallest id of every near-duplicate group, columns unchanged.
+
+    Rows are told apart by id and text, so repeated ids with different texts
+    are judged by themselves and of exact repeats one row stays.
+    """
+    keyed = docs.withColumn("group_key", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    groups = near_duplicates(keyed.select("group_key", F.col(text_col).alias("group_text")), "group_key", "group_text", shingle, max_bits)
+    first = groups.where("id = component").select(F.col("id").alias("first_key")).distinct()
+    repeat = F.row_number().over(Window.partitionBy("group_key").orderBy("group_key"))
+    return keyed.join(first, keyed["group_key"] == first["first_key"], "left_semi") \
+        .withColumn("group_repeat", repeat).where("group_repeat = 1").select(*docs.columns)
