@@ -12,16 +12,19 @@ rest are ranked again by longer ones until the threshold is reached.
   representative occurs in one document only are unique and dropped.
 * Long ranks: what remains is cut into stretches at places chosen by their
   content.  A stretch that a smaller document also has is settled whole.
-* Both steps run again with finer stretches on what is still open, and the
-  few strings left are compared by themselves, at their full length.
+* Both steps run again with finer stretches on what is still open.  The few
+  strings that then still share a short rank are compared by themselves, at
+  their full length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +33,9 @@ from xxhash import xxh3_128_digest
 from labourlens.llm.common import written
 
 GRAM = 18
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 18  # small enough for the processor's cache
 BUCKET_BYTES = 32 << 20
+FLUSH_RANKS = 1 << 20
 PARTS = "id long, tag long, start long, data binary"
 
 
@@ -63,57 +67,107 @@ def representatives(codes: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(least[:len(least) - (want - span)], least[want - span:])
 
 
-def batches_of_text(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
-    """Join texts (column ``data``) into buffers of bounded size.
+@dataclass(frozen=True)
+class Runs:
+    """Texts joined into one buffer, and the runs of strings with equal representatives in them.
 
-    Yields (table of the rows, buffer, first and last string starts of each
-    row, row of each string, string starts); texts shorter than ``length``
-    have no strings.  A text beyond the size is a buffer of its own.
+    ``row``, ``first``, ``end`` and ``least`` describe each run: its text,
+    the first string start, the start after its last, and the representative.
     """
-    def buffers(table: pa.Table) -> Iterator[tuple]:
-        sizes = table["data"].combine_chunks()
-        data = [x.as_py() or b"" for x in sizes]
-        lengths = np.fromiter(map(len, data), np.int64, len(data))
-        group = np.cumsum(lengths) // BATCH_BYTES
-        for which in np.unique(group):
-            rows = np.flatnonzero(group == which)
-            codes = np.frombuffer(b"".join(data[i] for i in rows), np.uint8)
-            begins = np.cumsum(lengths[rows]) - lengths[rows]
-            counts = np.maximum(lengths[rows] - length + 1, 0)
-            row = np.repeat(np.arange(len(rows)), counts)
-            starts = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + begins[row]
-            if len(starts):
-                yield table.take(pa.array(rows)), codes, begins, row, starts
 
+    rows: pa.Table
+    codes: np.ndarray
+    begins: np.ndarray
+    row: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+    least: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, data: list[bytes], length: int) -> Runs:
+        codes = np.frombuffer(b"".join(data), np.uint8)
+        lengths = np.fromiter(map(len, data), np.int64, len(data))
+        begins = np.cumsum(lengths) - lengths
+        stops = begins + np.maximum(lengths - length + 1, 0)
+        least = representatives(codes, length)
+        edge = np.zeros(len(codes) + 1, np.int32)
+        np.add.at(edge, begins, 1)
+        np.add.at(edge, stops, -1)
+        inside = np.cumsum(edge)[:len(least)] > 0
+        new = np.concatenate([[True], least[1:] != least[:-1]])
+        new[begins[begins < len(least)]] = True
+        first = np.flatnonzero(new & inside)
+        row = np.searchsorted(begins, first, "right") - 1
+        return cls(rows, codes, begins, row, first, np.minimum(np.append(first[1:], len(codes)), stops[row]), least[first])
+
+    def parts(self, stays: np.ndarray, breaks: np.ndarray, length: int) -> pa.RecordBatch:
+        """Text under the runs that stay, adjacent ones joined unless one is in ``breaks``, as rows of ``PARTS``."""
+        joined = np.concatenate([[False], stays[1:] & stays[:-1] & (self.first[1:] == self.end[:-1])
+                                 & (self.row[1:] == self.row[:-1]) & ~breaks[1:]])
+        first = np.flatnonzero(stays & ~joined)
+        last = np.flatnonzero(stays & ~np.append(joined[1:], False))
+        whole = self.codes.tobytes()
+        data = [whole[a:b] for a, b in zip(self.first[first].tolist(), (self.end[last] + length - 1).tolist())]
+        owner = self.row[first]
+        at = self.rows["start"].to_numpy()[owner] + self.first[first] - self.begins[owner]
+        return pa.RecordBatch.from_arrays([
+            pa.array(self.rows["id"].to_numpy()[owner]), pa.array(self.rows["tag"].to_numpy()[owner]),
+            pa.array(at, pa.int64()), pa.array(data, pa.binary())], ["id", "tag", "start", "data"])
+
+
+def text_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Runs]:
+    """Runs of all texts (column ``data``), a buffer of bounded size at a time.
+
+    Texts shorter than ``length`` have no strings; a text beyond the size is
+    a buffer of its own.
+    """
     for batch in batches:
-        yield from buffers(pa.Table.from_batches([batch]))
-
-
-def repeated_parts(texts: DataFrame, length: int, buckets: int) -> DataFrame:
+        data = [x or b"" for x in batch.column("data").to_pylist()]
+        table = pa.Table.from_batches([batch])
+        group = np.cumsum(np.fromiter(map(len, data), np.int64, len(data))) // BATCH_BYTES
+        edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(data) else [0]
+        for a, b in zip(edges[:-1], edges[1:]):
+            if sum(map(len, data[a:b])) >= length:
+                runs = Runs.of(table.slice(a, b - a), data[a:b], length)
+                if len(runs.row):
+                    yield runs
+
+
+def repeated_parts(texts: DataFrame, length: int, buckets: int, nested: bool = False) -> DataFrame:
     """Parts of ``texts`` whose strings may occur in two documents (columns ``PARTS``).
 
     Short ranks travel packed: a row per batch and bucket with sorted ids and
     32-bit remainders, a tenth of what single rows would take.  A remainder
     that two different hashes share only lets a unique string stay longer.
+    ``nested`` gathers a document's many texts first, so that its ranks
+    travel back once.
     """
     def code(least: np.ndarray) -> np.ndarray:
         return (least % np.uint64(buckets) << np.uint64(32) | least // np.uint64(buckets) & np.uint64(0xFFFFFFFF)).view(np.int64)
 
     def ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, codes, _, row, starts in batches_of_text(batches, length):
-            found = code(representatives(codes, length)[starts])
-            changed = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (row[1:] != row[:-1])]))
-            pairs = np.stack([found[changed], rows["id"].to_numpy()[row[changed]]])
-            pairs = np.unique(pairs, axis=1)
-            bucket = pairs[0] >> 32
-            edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
-            packed = [(int(bucket[a]), *pack(pairs[0, a:b], pairs[1, a:b])) for a, b in zip(edges[:-1], edges[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*packed)], ["bucket", "ids", "counts", "ranks"])
-
-    def pack(found: np.ndarray, ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
-        order = np.argsort(ids, kind="stable")
-        distinct, counts = np.unique(ids, return_counts=True)
-        return distinct.tobytes(), counts.astype(np.uint32).tobytes(), (found[order] & 0xFFFFFFFF).astype(np.uint32).tobytes()
+        held: list[tuple] = []
+        size = 0
+        for runs in text_runs(batches, length):
+            held.append((code(runs.least), runs.rows["id"].to_numpy()[runs.row]))
+            size += len(held[-1][0])
+            if size >= FLUSH_RANKS:
+                yield pack(*map(np.concatenate, zip(*held)))
+                held, size = [], 0
+        if held:
+            yield pack(*map(np.concatenate, zip(*held)))
+
+    def pack(found: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        order = np.lexsort((ids, found >> 32))
+        found, ids = found[order], ids[order]
+        bucket = found >> 32
+        edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
+        packed = []
+        for a, b in zip(edges[:-1], edges[1:]):
+            distinct, counts = np.unique(ids[a:b], return_counts=True)
+            packed.append((int(bucket[a]), distinct.tobytes(), counts.astype(np.uint32).tobytes(),
+                           (found[a:b] & 0xFFFFFFFF).astype(np.uint32).tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*packed)], ["bucket", "ids", "counts", "ranks"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
@@ -132,36 +186,35 @@ def repeated_parts(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids[chosen]), pa.array(rank)], ["rank_id", "rank"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, codes, begins, row, starts in batches_of_text(batches, length):
-            found = code(representatives(codes, length)[starts])
-            known = rows["ranks"].combine_chunks()
-            sizes = np.diff(known.offsets.to_numpy())
+        for runs in text_runs(unnested(batches), length):
+            owner = runs.rows["owner"].to_numpy()
+            documents, position = np.unique(owner, return_index=True)
+            known = runs.rows["ranks"].combine_chunks().take(pa.array(position))
+            known_owner = np.repeat(documents, known.value_lengths().to_numpy())
             salted = lambda ranks, owner: ranks + owner * np.int64(0x5851F42D4C957F2D)
             with np.errstate(over="ignore"):
-                stays = np.isin(salted(found, row), salted(known.flatten().to_numpy(), np.repeat(np.arange(len(rows)), sizes)))
-            yield from parts(rows, codes, begins, row, starts, stays, np.zeros(len(row), bool), length)
+                stays = np.isin(salted(code(runs.least), owner[runs.row]), salted(known.flatten().to_numpy(), known_owner))
+            yield runs.parts(stays, np.zeros(len(stays), bool), length)
+
+    def unnested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per text again, with its document's number as ``owner``."""
+        for batch in batches:
+            owner = pa.array(np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column(1)).to_numpy()))
+            held = batch.column(1).flatten()
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(owner), *(held.field(i) for i in range(3)), owner, batch.column(2).take(owner)],
+                ["id", "tag", "start", "data", "owner", "ranks"])
 
     exchanged = texts.select("id", "data").mapInArrow(ranks, "bucket long, ids binary, counts binary, ranks binary") \
         .repartition(buckets, "bucket").mapInArrow(repeated, "rank_id long, rank long")
     per_document = exchanged.groupBy("rank_id").agg(F.collect_set("rank").alias("ranks"))
-    return texts.join(per_document, texts["id"] == per_document["rank_id"]).select("id", "tag", "start", "data", "ranks") \
+    documents = texts.select("id", F.struct("tag", "start", "data").alias("text"))
+    documents = documents.groupBy("id").agg(F.collect_list("text").alias("texts")) if nested \
+        else documents.select("id", F.array("text").alias("texts"))
+    return documents.join(per_document, documents["id"] == per_document["rank_id"]).select("id", "texts", "ranks") \
         .mapInArrow(cut, PARTS)
 
 
-def parts(rows: pa.Table, codes: np.ndarray, begins: np.ndarray, row: np.ndarray, starts: np.ndarray, stays: np.ndarray,
-          breaks: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
-    """Runs of strings that stay, cut at ``breaks``, as rows of ``PARTS``."""
-    joined = np.concatenate([[False], stays[1:] & stays[:-1] & (row[1:] == row[:-1]) & ~breaks[1:]])
-    first = np.flatnonzero(stays & ~joined)
-    last = np.flatnonzero(stays & ~np.append(joined[1:], False))
-    whole = codes.tobytes()
-    data = [whole[a:b] for a, b in zip(starts[first].tolist(), (starts[last] + length).tolist())]
-    at = rows["start"].to_numpy()[row[first]] + starts[first] - begins[row[first]]
-    owner = pa.array(row[first])
-    yield pa.RecordBatch.from_arrays([rows["id"].combine_chunks().take(owner), rows["tag"].combine_chunks().take(owner),
-                                      pa.array(at, pa.int64()), pa.array(data, pa.binary())], ["id", "tag", "start", "data"])
-
-
 def settle_stretches(open_parts: DataFrame, length: int, sparsity: int) -> DataFrame:
     """Cut parts into stretches and settle those that a smaller document has too.
 
@@ -169,12 +222,11 @@ def settle_stretches(open_parts: DataFrame, length: int, sparsity: int) -> DataF
     null where the stretch is settled as repeated.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, codes, begins, row, starts in batches_of_text(batches, length):
-            least = representatives(codes, length)[starts]
-            breaks = np.concatenate([[True], least[1:] != least[:-1]]) & (least // np.uint64(7) % np.uint64(sparsity) == 0)
-            for batch in parts(rows, codes, begins, row, starts, np.ones(len(row), bool), breaks, length):
-                keys = [xxh3_128_digest(x) for x in batch.column(3).to_pylist()]
-                yield batch.append_column("stretch", pa.array(keys, pa.binary()))
+        for runs in text_runs(batches, length):
+            breaks = runs.least // np.uint64(7) % np.uint64(sparsity) == 0
+            batch = runs.parts(np.ones(len(breaks), bool), breaks, length)
+            keys = [xxh3_128_digest(x) for x in batch.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary())], [*batch.schema.names, "stretch"])
 
     stretches = open_parts.mapInArrow(cut, PARTS + ", stretch binary")
     owners = stretches.groupBy(F.col("stretch").alias("owned")).agg(F.min("id").alias("owner"))
@@ -186,11 +238,14 @@ def settle_stretches(open_parts: DataFrame, length: int, sparsity: int) -> DataF
 def repeated_strings(open_parts: DataFrame, length: int) -> DataFrame:
     """``id``, ``tag``, ``start`` of every single string that a smaller document has too."""
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, codes, begins, row, starts in batches_of_text(batches, length):
-            at = rows["start"].to_numpy()[row] + starts - begins[row]
+        for runs in text_runs(batches, length):
+            counts = runs.end - runs.first
+            row = np.repeat(runs.row, counts)
+            at = np.arange(len(row)) + np.repeat(runs.first - np.cumsum(counts) + counts, counts)
+            strings = rolling_hashes(runs.codes, length)[at].view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                pa.array(rows["id"].to_numpy()[row]), pa.array(rows["tag"].to_numpy()[row]), pa.array(at),
-                pa.array(rolling_hashes(codes, length)[starts].view(np.int64))], ["id", "tag", "start", "string"])
+                pa.array(runs.rows["id"].to_numpy()[row]), pa.array(runs.rows["tag"].to_numpy()[row]),
+                pa.array(runs.rows["start"].to_numpy()[row] + at - runs.begins[row]), pa.array(strings)], ["id", "tag", "start", "string"])
 
     strings = open_parts.mapInArrow(single, "id long, tag long, start long, string long")
     owners = strings.groupBy(F.col("string").alias("owned")).agg(F.min("id").alias("owner"))
@@ -224,15 +279,15 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.struct(*(docs[c] for c in docs.columns if c != text_col)).alias("row"))
     extra = ["row"] if keep_row else []
     total = texts.agg(F.sum(F.octet_length("data")).alias("bytes")).first()["bytes"] or 0
-    parts_1 = written(repeated_parts(texts, length, max(24, total // BUCKET_BYTES)), "repeated-parts")
-    coarse = settle_stretches(parts_1, length, sparsity=8)
-    rest = coarse.where("data IS NOT NULL").select("id", "tag", "start", "data")
-    parts_2 = written(repeated_parts(rest, length, max(24, total // BUCKET_BYTES // 4)), "repeated-parts")
-    fine = settle_stretches(parts_2, length, sparsity=1)
-    last = repeated_strings(fine.where("data IS NOT NULL").select("id", "tag", "start", "data"), length)
-    settled = coarse.union(fine).where("data IS NULL").select("id", "tag", "start", "strings") \
-        .union(last.withColumn("strings", F.lit(1).cast("long")))
-    found = settled.groupBy(F.col("id").alias("found_id"), F.col("tag").alias("found_tag")) \
+    rest, settled = texts.select("id", "tag", "start", "data"), []
+    for turn, sparsity in enumerate((8, 1)):
+        left = written(repeated_parts(rest, length, max(24, total // BUCKET_BYTES >> 2 * turn), nested=turn > 0), "repeated-parts")
+        stretches = settle_stretches(left, length, sparsity)
+        settled.append(stretches.where("data IS NULL").select("id", "tag", "start", "strings"))
+        rest = stretches.where("data IS NOT NULL").select("id", "tag", "start", "data")
+    last = repeated_strings(written(repeated_parts(rest, length, max(24, total // BUCKET_BYTES >> 4), nested=True), "repeated-parts"), length)
+    covered = settled[0].union(settled[1]).union(last.withColumn("strings", F.lit(1).cast("long")))
+    found = covered.groupBy(F.col("id").alias("found_id"), F.col("tag").alias("found_tag")) \
         .agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
