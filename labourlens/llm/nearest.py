@@ -35,8 +35,8 @@ def usable(vector: Column) -> Column:
 
 def keep_nearest(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """The ``most`` best distinct neighbours of every node among all edges of a task."""
-    table = pa.Table.from_batches(batches)
-    if len(table):
+    if held := list(batches):
+        table = pa.Table.from_batches(held)
         yield best_edges(*(table[c].to_numpy() for c in ("node", "near", "score")), most)
 
 

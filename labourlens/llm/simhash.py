@@ -133,10 +133,10 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     budgets = [(16, 0), (32, min(1, max_bits)), (64, max_bits)]
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        held = list(batches)
+        if not held:
             return
-        table = table.combine_chunks()
+        table = pa.Table.from_batches(held).combine_chunks()
         turns, keys = table["turn"].to_numpy(), table["key"].to_numpy().view(np.uint64)
         for turn in np.unique(turns):
             own = np.flatnonzero(turns == turn)

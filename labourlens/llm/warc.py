@@ -157,11 +157,9 @@ def read_member(data: memoryview, start: int) -> tuple[bytes, int] | str:
 
 
 def next_start(data: bytes, start: int) -> int:
-    """Where the next gzip member or line with a version may begin, or the end."""
+    """Where the next gzip member or version line may begin, or the end."""
     member = data.find(GZIP_START, start)
     line = VERSION_LINE.search(data, start)
-    while line and line.start() and data[line.start() - 1] != 10:
-        line = VERSION_LINE.search(data, line.end())
     return min(member if member >= 0 else len(data), line.start() if line else len(data))
 
 
