@@ -7,14 +7,14 @@ are ranked by short prefixes, those with a unique rank are dropped, and the
 rest are ranked again by longer ones until the threshold is reached.
 
 * Short ranks: every string of ``length`` bytes is represented by the
-  smallest hash among its ``GRAM``-byte strings, about one in 17 positions.
-  Equal strings have equal representatives, so positions whose
-  representative occurs in one document only are unique and dropped.
+  smallest hash among its shorter strings, at first half as long.  Equal
+  strings have equal representatives, so positions whose representative
+  occurs in one document only are unique and dropped.
 * Long ranks: what remains is cut into stretches at places chosen by their
   content.  A stretch that a smaller document also has is settled whole.
-* Both steps run again with finer stretches on what is still open.  The few
-  strings that then still share a short rank are compared by themselves, at
-  their full length.
+* Both steps run again with longer ranks and finer stretches on what is
+  still open.  The few strings that then still share a rank are compared by
+  themselves, at their full length.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from xxhash import xxh3_128_digest
 
 from labourlens.llm.common import written
 
-GRAM = 18
+GRAMS = (1 / 2, 3 / 4, 7 / 8)  # lengths of the strings behind the ranks, as parts of the threshold
 BATCH_BYTES = 1 << 18  # small enough for the processor's cache
 BUCKET_BYTES = 32 << 20
 FLUSH_RANKS = 1 << 20
@@ -58,9 +58,9 @@ def rolling_hashes(codes: np.ndarray, size: int) -> np.ndarray:
         span *= 2
 
 
-def representatives(codes: np.ndarray, length: int) -> np.ndarray:
-    """For each string of ``length`` bytes, the smallest hash of a ``GRAM``-byte string in it."""
-    least, span, want = rolling_hashes(codes, GRAM), 1, length - GRAM + 1
+def representatives(codes: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """For each string of ``length`` bytes, the smallest hash of a ``gram``-byte string in it."""
+    least, span, want = rolling_hashes(codes, gram), 1, length - gram + 1
     while 2 * span <= want:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -84,12 +84,12 @@ class Runs:
     least: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, data: list[bytes], length: int) -> Runs:
+    def of(cls, rows: pa.Table, data: list[bytes], length: int, gram: int) -> Runs:
         codes = np.frombuffer(b"".join(data), np.uint8)
         lengths = np.fromiter(map(len, data), np.int64, len(data))
         begins = np.cumsum(lengths) - lengths
         stops = begins + np.maximum(lengths - length + 1, 0)
-        least = representatives(codes, length)
+        least = representatives(codes, length, gram)
         edge = np.zeros(len(codes) + 1, np.int32)
         np.add.at(edge, begins, 1)
         np.add.at(edge, stops, -1)
@@ -115,7 +115,7 @@ class Runs:
             pa.array(at, pa.int64()), pa.array(data, pa.binary())], ["id", "tag", "start", "data"])
 
 
-def text_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Runs]:
+def text_runs(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[Runs]:
     """Runs of all texts (column ``data``), a buffer of bounded size at a time.
 
     Texts shorter than ``length`` have no strings; a text beyond the size is
@@ -128,12 +128,12 @@ def text_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Runs]:
         edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(data) else [0]
         for a, b in zip(edges[:-1], edges[1:]):
             if sum(map(len, data[a:b])) >= length:
-                runs = Runs.of(table.slice(a, b - a), data[a:b], length)
+                runs = Runs.of(table.slice(a, b - a), data[a:b], length, gram)
                 if len(runs.row):
                     yield runs
 
 
-def repeated_parts(texts: DataFrame, length: int, buckets: int, nested: bool = False) -> DataFrame:
+def repeated_parts(texts: DataFrame, length: int, gram: int, buckets: int, nested: bool = False) -> DataFrame:
     """Parts of ``texts`` whose strings may occur in two documents (columns ``PARTS``).
 
     Short ranks travel packed: a row per batch and bucket with sorted ids and
@@ -148,7 +148,7 @@ def repeated_parts(texts: DataFrame, length: int, buckets: int, nested: bool = F
     def ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0
-        for runs in text_runs(batches, length):
+        for runs in text_runs(batches, length, gram):
             held.append((code(runs.least), runs.rows["id"].to_numpy()[runs.row]))
             size += len(held[-1][0])
             if size >= FLUSH_RANKS:
@@ -186,7 +186,7 @@ def repeated_parts(texts: DataFrame, length: int, buckets: int, nested: bool = F
             yield pa.RecordBatch.from_arrays([pa.array(ids[chosen]), pa.array(rank)], ["rank_id", "rank"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in text_runs(unnested(batches), length):
+        for runs in text_runs(unnested(batches), length, gram):
             owner = runs.rows["owner"].to_numpy()
             documents, position = np.unique(owner, return_index=True)
             known = runs.rows["ranks"].combine_chunks().take(pa.array(position))
@@ -215,14 +215,14 @@ def repeated_parts(texts: DataFrame, length: int, buckets: int, nested: bool = F
         .mapInArrow(cut, PARTS)
 
 
-def settle_stretches(open_parts: DataFrame, length: int, sparsity: int) -> DataFrame:
+def settle_stretches(open_parts: DataFrame, length: int, gram: int, sparsity: int) -> DataFrame:
     """Cut parts into stretches and settle those that a smaller document has too.
 
     Returns ``PARTS`` and ``strings``, the number of strings; ``data`` is
     null where the stretch is settled as repeated.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in text_runs(batches, length):
+        for runs in text_runs(batches, length, gram):
             breaks = runs.least // np.uint64(7) % np.uint64(sparsity) == 0
             batch = runs.parts(np.ones(len(breaks), bool), breaks, length)
             keys = [xxh3_128_digest(x) for x in batch.column(3).to_pylist()]
@@ -235,10 +235,10 @@ def settle_stretches(open_parts: DataFrame, length: int, sparsity: int) -> DataF
         F.when(F.col("id") == F.col("owner"), F.col("data")).alias("data")), "stretches")
 
 
-def repeated_strings(open_parts: DataFrame, length: int) -> DataFrame:
+def repeated_strings(open_parts: DataFrame, length: int, gram: int) -> DataFrame:
     """``id``, ``tag``, ``start`` of every single string that a smaller document has too."""
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in text_runs(batches, length):
+        for runs in text_runs(batches, length, gram):
             counts = runs.end - runs.first
             row = np.repeat(runs.row, counts)
             at = np.arange(len(row)) + np.repeat(runs.first - np.cumsum(counts) + counts, counts)
@@ -271,8 +271,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     larger than all others.  Ids are integers.  ``keep_row`` adds the other
     input columns as the struct ``row``.
     """
-    if length < 2 * GRAM:
-        raise ValueError(f"passages of at least {2 * GRAM} bytes are supported")
+    if length < 32:
+        raise ValueError("passages of at least 32 bytes are supported")
+    grams = [int(length * part) for part in GRAMS]
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64(data).alias("tag"),
                         F.lit(0).cast("long").alias("start"), data.alias("data"),
@@ -280,12 +281,13 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     extra = ["row"] if keep_row else []
     total = texts.agg(F.sum(F.octet_length("data")).alias("bytes")).first()["bytes"] or 0
     rest, settled = texts.select("id", "tag", "start", "data"), []
-    for turn, sparsity in enumerate((8, 1)):
-        left = written(repeated_parts(rest, length, max(24, total // BUCKET_BYTES >> 2 * turn), nested=turn > 0), "repeated-parts")
-        stretches = settle_stretches(left, length, sparsity)
+    for turn, sparsity in enumerate((8, 2)):
+        left = written(repeated_parts(rest, length, grams[turn], max(24, total // BUCKET_BYTES >> 2 * turn), nested=turn > 0), "repeated-parts")
+        stretches = settle_stretches(left, length, grams[turn], sparsity)
         settled.append(stretches.where("data IS NULL").select("id", "tag", "start", "strings"))
         rest = stretches.where("data IS NOT NULL").select("id", "tag", "start", "data")
-    last = repeated_strings(written(repeated_parts(rest, length, max(24, total // BUCKET_BYTES >> 4), nested=True), "repeated-parts"), length)
+    left = written(repeated_parts(rest, length, grams[2], max(24, total // BUCKET_BYTES >> 4), nested=True), "repeated-parts")
+    last = repeated_strings(left, length, grams[2])
     covered = settled[0].union(settled[1]).union(last.withColumn("strings", F.lit(1).cast("long")))
     found = covered.groupBy(F.col("id").alias("found_id"), F.col("tag").alias("found_tag")) \
         .agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings"))
