@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from labourlens.llm.common import word_blocks, written
 
 GROUP_PIECES = 50_000
+FLUSH_TOKENS = 1 << 20
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -30,20 +31,33 @@ class WordEncoder:
     """Token ids of texts through a cache of encoded words.
 
     Tokenizers that split at white space encode every word by itself, so the
-    ids of a text are those of its words in a row; each distinct word is
-    encoded once.  The cache starts anew beyond ``limit`` words.
+    ids of a text are those of its words in a row and a known word needn't
+    be encoded again.  Beyond ``limit`` words the cache keeps the frequent ones.
     """
 
     def __init__(self, definition: str, limit: int = 300_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[bytes, int] = {}  # in the order of the arrays
         self.flat = np.zeros(0, np.uint32)
-        self.starts = self.sizes = np.zeros(0, np.int64)
+        self.starts = self.sizes = self.uses = np.zeros(0, np.int64)
+
+    def forget(self) -> None:
+        """Keep the words used most, a quarter of the limit at most."""
+        enough = np.partition(self.uses, -self.limit // 4)[-self.limit // 4] if 4 * len(self.uses) > self.limit else 0
+        kept = np.flatnonzero(self.uses > max(1, enough))
+        words = list(self.known)
+        self.known = {words[i]: place for place, i in enumerate(kept.tolist())}
+        self.flat, self.sizes, self.uses = self.ids(kept), self.sizes[kept], self.uses[kept] // 2
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def ids(self, order: np.ndarray) -> np.ndarray:
+        """Token ids of the known words at these places, in a row."""
+        sizes = self.sizes[order]
+        shift = np.repeat(self.starts[order] - (np.cumsum(sizes) - sizes), sizes)
+        return self.flat[shift + np.arange(len(shift))]
 
     def learn(self, words: list[bytes]) -> None:
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
@@ -53,6 +67,7 @@ class WordEncoder:
         self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
         self.flat = np.concatenate([self.flat, np.fromiter((i for x in ids for i in x), np.uint32, sizes.sum())])
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,17 +75,16 @@ class WordEncoder:
         distinct = set(words)
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > self.limit:
-            self.clear()
-            new = list(distinct)
+            self.forget()
+            new = [w for w in distinct if w not in self.known]
         if new:
             self.learn(new)
         order = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        sizes = self.sizes[order]
-        shift = np.repeat(self.starts[order] - (np.cumsum(sizes) - sizes), sizes)
-        return self.flat[shift + np.arange(len(shift))], sizes
+        self.uses += np.bincount(order, minlength=len(self.uses))
+        return self.ids(order), self.sizes[order]
 
 
-def encode_documents(encoder: WordEncoder, texts: list[bytes | None], block_words: int = 200_000) -> Iterator[np.ndarray]:
+def encode_documents(encoder: WordEncoder, texts: Iterable[bytes | None], block_words: int = 200_000) -> Iterator[np.ndarray]:
     """Token ids of each text; texts are gathered into blocks of words."""
     words: list[bytes] = []
     ends: list[tuple[int, bool]] = []
@@ -115,27 +129,31 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
               T.StructField("ids_crc32", T.LongType())]
     if keep_ids:
         fields.append(T.StructField("ids", T.ArrayType(T.IntegerType())))
+    kinds = defaultdict(pa.int64, piece=pa.int32(), ids=pa.list_(pa.int32()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = zlib.crc32(definition.encode())
         encoder = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(definition))
         for batch in batches:
-            rows, columns, ids_out = [], defaultdict(list), []
-            for row, ids in enumerate(encode_documents(encoder, batch.column(1).to_pylist())):
+            rows, columns, tokens = [], defaultdict(list), 0
+            for row, ids in enumerate(encode_documents(encoder, (x.as_py() for x in batch.column(1)))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), max_tokens)):
                     part = ids[start:start + max_tokens]
                     rows.append(row)
                     for name, value in (("piece", piece), ("start", start), ("length", len(part)),
-                                        ("ids_crc32", zlib.crc32(part))):
+                                        ("ids_crc32", zlib.crc32(part)), *([("ids", part.view(np.int32))] if keep_ids else [])):
                         columns[name].append(value)
-                    if keep_ids:
-                        ids_out.append(part.astype(np.int32))
-            arrays = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns["piece"], pa.int32()),
-                      *(pa.array(columns[name], pa.int64()) for name in ("start", "length", "ids_crc32"))]
-            if keep_ids:
-                arrays.append(pa.array(ids_out, pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(arrays, [f.name for f in fields])
+                tokens += len(ids)
+                if tokens > FLUSH_TOKENS:
+                    yield pieces(batch.column(0), rows, columns)
+                    rows, columns, tokens = [], defaultdict(list), 0
+            yield pieces(batch.column(0), rows, columns)
+
+    def pieces(ids: pa.Array, rows: list[int], columns: dict[str, list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            ids.take(pa.array(rows, pa.int64())), *(pa.array(columns[f.name], kinds[f.name]) for f in fields[1:])],
+            [f.name for f in fields])
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("data")) \
         .mapInArrow(cut, T.StructType(fields))
