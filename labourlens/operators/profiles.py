@@ -59,7 +59,12 @@ def _stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     # tiny, but groups are the caller's, so the size is checked.
     spread = vals.join(bounded_broadcast(means), cond, "inner").groupBy(*keys).agg(
         F.sum(F.col("_c") * (F.col("_v") - F.col("_mean")) ** 2).alias("_ss"))
-    out = first.join(spread, list(keys), "left")
+    spread = spread.select(*[F.col(k).alias(tmp[k]) for k in keys], "_ss")
+    cond = None
+    for k in keys:
+        c = first[k].eqNullSafe(spread[tmp[k]])
+        cond = c if cond is None else cond & c
+    out = first.join(spread, cond, "left").drop(*tmp.values())
     return out.withColumn("sd", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))).drop("_ss")
 
 

@@ -52,14 +52,13 @@ def quantiles_from_counts(counts: DataFrame, groups: Sequence[str], probs: Seque
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
     sizes = counts.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_distinct)
     large = sizes.select(*g)
-    large_keys = sizes.limit(10_001).collect()
-    if large_keys:
-        widest = max(r["_d"] for r in large_keys)
+    widest, n_large = sizes.agg(F.max("_d"), F.count(F.lit(1))).first()
+    if n_large:
         buckets = max(buckets, -(-widest // VALUES_PER_BUCKET))
-    ranked = _ranked_quantiles(_semi(counts, large, g), g, probs, buckets, names) if large_keys else None
+    ranked = _ranked_quantiles(_semi(counts, large, g), g, probs, buckets, names) if n_large else None
     if ranked is not None and not g:
         return ranked  # the one global group is large
-    small = counts if not large_keys else _anti(counts, large, g, len(large_keys) <= 10_000)
+    small = counts if not n_large else _anti(counts, large, g, n_large <= 10_000)
     q = F.percentile("_v", [float(p) for p in probs], F.col("_c"))
     out = small.groupBy(*g).agg(q.alias("_q")).select(*g, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     return out if ranked is None else out.unionByName(ranked)
@@ -78,7 +77,7 @@ def _anti(df: DataFrame, keys: DataFrame, g: list[str], small_keys: bool) -> Dat
     for k in g:
         c = df[k].eqNullSafe(r[tmp[k]])
         cond = c if cond is None else cond & c
-    # The key list was counted when it was collected: broadcast it only then.
+    # The keys were counted before: broadcast them only when few.
     return df.join(F.broadcast(r) if small_keys else r, cond, "left_anti")
 
 

@@ -8,7 +8,9 @@ Every pass over the data is a distributed aggregation:
    and cluster columns, holding the count, the (weighted) mean outcome and
    the within-cell sum of squares;
 2. levels of categorical terms are read from the cells (bounded by a cap);
-3. XᵀWX and XᵀWy are summed over the cells: the design row of a cell is
+3. XᵀWX and XᵀWy are summed over the cells, in a second pass around the
+   column means if a model has numeric terms and an intercept, so that a
+   date in days is told apart from a constant: the design row of a cell is
    one array column built from built-in expressions, and each partition
    adds its cells' outer products with NumPy (Arrow batches), so only one
    k-by-k partial per partition is shuffled and summed;
@@ -46,8 +48,6 @@ COEF_SCHEMA = StructType([
     StructField("n", LongType()),
 ])
 
-MAX_LEVELS = 5000
-
 
 # ------------------------------------------------------------------ terms
 
@@ -118,10 +118,6 @@ def _expand(term, levels: dict[str, list]) -> list[DesignColumn]:
     return out
 
 
-def _known_zero(a: DesignColumn, b: DesignColumn) -> bool:
-    return any(k in b.factors and b.factors[k] != v for k, v in a.factors.items())
-
-
 # ------------------------------------------------------------------ models
 
 @dataclass
@@ -201,12 +197,20 @@ def build_cells(df: DataFrame, y: str | Column, keys: list[str], weight: str | N
     ).withColumn("_sw", F.col("_m").cast("double"))
 
 
-def _levels(cells: DataFrame, column: str, given) -> list:
+def sized_cells(df: DataFrame, y: str | Column, keys: list[str], size: str) -> DataFrame:
+    """Cells from rows that each stand for ``size`` equal ones."""
+    ycol = F.col(y) if isinstance(y, str) else y
+    rows = df.select(*keys, F.col(size).cast("long").alias("_m"), ycol.cast("double").alias("_ybar"))
+    return rows.where(F.col("_ybar").isNotNull() & ~F.isnan("_ybar") & (F.col("_m") > 0)) \
+        .withColumns({"_S": F.lit(0.0), "_sw": F.col("_m").cast("double")})
+
+
+def _levels(cells: DataFrame, column: str, given, max_levels: int) -> list:
     if given is not None:
         return list(given)
-    rows = cells.select(column).distinct().limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_LEVELS} levels; absorb it instead")
+    rows = cells.select(column).distinct().limit(max_levels + 1).collect()
+    if len(rows) > max_levels:
+        raise ValueError(f"{column} has more than {max_levels} levels; absorb it instead")
     return sorted(r[0] for r in rows)
 
 
@@ -218,10 +222,14 @@ def _inverse(A: np.ndarray) -> np.ndarray:
     return np.linalg.inv(A / np.outer(d, d)) / np.outer(d, d)
 
 
-def _keep_independent(A: np.ndarray, tol: float = 1e-9) -> list[int]:
+def _keep_independent(A: np.ndarray, tol: float = 1e-9, raw: np.ndarray | None = None) -> list[int]:
     """Indices of columns kept in order; a column that is (numerically) a
-    linear combination of earlier kept columns is dropped."""
+    linear combination of earlier kept columns is dropped.  ``raw`` holds the
+    squares of the columns before they were centred: what is left of a
+    constant then is rounding."""
     diag = np.diag(A).copy()
+    if raw is not None:
+        diag[diag <= 1e-20 * raw] = 0.0
     scale = np.sqrt(np.where(diag > 0, diag, 1.0))
     As = A / np.outer(scale, scale)
     keep: list[int] = []
@@ -339,7 +347,7 @@ def _reduce(parts: DataFrame, k: int) -> tuple[np.ndarray, dict]:
     return M, side
 
 
-def fit_cells(cells: DataFrame, model: Model, weighted: bool) -> Fit:
+def fit_cells(cells: DataFrame, model: Model, weighted: bool, max_levels: int = 5000) -> Fit:
     """Fit one model on shared cells."""
     cols = model.columns()
     cm = cells.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))) if cols else cells
@@ -347,7 +355,7 @@ def fit_cells(cells: DataFrame, model: Model, weighted: bool) -> Fit:
     for t in model.terms:
         for c in _categoricals(t):
             given = next((tt.levels for tt in _flat(model.terms) if isinstance(tt, Categorical) and tt.column == c), None)
-            levels.setdefault(c, _levels(cm, c, given))
+            levels.setdefault(c, _levels(cm, c, given, max_levels))
     design: list[DesignColumn] = []
     if model.intercept and not model.absorb:
         design.append(DesignColumn("(Intercept)", F.lit(1.0)))
@@ -441,8 +449,11 @@ def _flat(terms):
             yield t
 
 
-def _batch_gram(ks: list[int]):
-    """Normal-equation partials of several plain models in one pass."""
+def _batch_gram(centres: list):
+    """Normal-equation partials of several plain models in one pass, each
+    design column less its entry in ``centres``."""
+    ks = [len(c) for c in centres]
+
     def run(batches):
         import numpy as np
         import pandas as pd
@@ -460,7 +471,7 @@ def _batch_gram(ks: list[int]):
                 ok = col.notna().to_numpy()
                 if not ok.any():
                     continue
-                X = np.stack(col[ok].to_numpy()) if k else np.zeros((int(ok.sum()), 0))
+                X = np.stack(col[ok].to_numpy()) - centres[mi] if k else np.zeros((int(ok.sum()), 0))
                 sw, yb = sw_all[ok], y_all[ok]
                 A[mi] += (X * sw[:, None]).T @ X
                 b[mi] += X.T @ (sw * yb)
@@ -478,7 +489,7 @@ def _batch_gram(ks: list[int]):
 
 def _batch_meat(specs: list, weighted: bool):
     """Residual partials (RSS, TSS, sandwich meat) of several plain models
-    in one pass; ``specs`` holds (keep, beta, B, vcov, ybar_all) per model."""
+    in one pass; ``specs`` holds (keep, beta, B, vcov, ybar_all, centre) per model."""
     def run(batches):
         import numpy as np
         import pandas as pd
@@ -487,13 +498,13 @@ def _batch_meat(specs: list, weighted: bool):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            for mi, (keep, beta, B, vcov, ybar_all) in enumerate(specs):
+            for mi, (keep, beta, B, vcov, ybar_all, centre) in enumerate(specs):
                 col = pdf[f"_x{mi}"]
                 ok = col.notna().to_numpy()
                 if not ok.any():
                     continue
                 kk = len(keep)
-                X = np.stack(col[ok].to_numpy())[:, keep] if kk else np.zeros((int(ok.sum()), 0))
+                X = (np.stack(col[ok].to_numpy()) - centre)[:, keep] if kk else np.zeros((int(ok.sum()), 0))
                 sw = pdf["_sw"].to_numpy(dtype=float)[ok]
                 ybar = pdf["_ybar"].to_numpy(dtype=float)[ok]
                 S = pdf["_S"].to_numpy(dtype=float)[ok]
@@ -556,7 +567,7 @@ def _from_text(value: str, dtype):
     return value
 
 
-def _all_levels(cells: DataFrame, models: list[Model]) -> list[dict]:
+def _all_levels(cells: DataFrame, models: list[Model], max_levels: int) -> list[dict]:
     """Sorted levels of every categorical term of every model, read from
     that model's complete cells, in one job.  Levels given on a term are
     used as they are."""
@@ -572,15 +583,15 @@ def _all_levels(cells: DataFrame, models: list[Model]) -> list[dict]:
                  for i, (mi, c) in enumerate(wanted)]
         pairs = cells.select(F.explode(F.array(*items)).alias("s")).where(F.col("s").isNotNull()) \
             .select("s.k", "s.v").distinct()
-        cap = MAX_LEVELS * len(wanted)
+        cap = max_levels * len(wanted)
         rows = pairs.limit(cap + 1).collect()
         types = {f.name: f.dataType for f in cells.schema.fields}
         for r in rows:
             mi, c = wanted[r.k]
             found[(mi, c)].add(_from_text(r.v, types[c]))
         for (mi, c), vals in found.items():
-            if len(vals) > MAX_LEVELS:
-                raise ValueError(f"{c} has more than {MAX_LEVELS} levels; absorb it instead")
+            if len(vals) > max_levels:
+                raise ValueError(f"{c} has more than {max_levels} levels; absorb it instead")
     out = []
     for mi, m in enumerate(models):
         lv = {}
@@ -608,11 +619,19 @@ def _fit_plain_batch(cells: DataFrame, models: list[Model], weighted: bool, leve
     frame = cells.select("_m", "_sw", "_ybar", "_S", *extra, *xs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ks = [len(d) for d in designs]
-        grams = _reduce_batch(frame.mapInPandas(_batch_gram(ks), BATCH_SCHEMA), ks)
+        centres = [np.zeros(k) for k in ks]
+        grams = _reduce_batch(frame.mapInPandas(_batch_gram(centres), BATCH_SCHEMA), ks)
+        raws = [np.diag(A) for A, _ in grams]
+        numbers = [m.intercept and any(isinstance(t, Numeric) for t in _flat(m.terms)) for m in models]
+        if any(numbers):
+            # The intercept's row holds the column sums.
+            centres = [np.append(0.0, A[0, 1:] / A[0, 0]) if has and A[0, 0] > 0 else c
+                       for (A, _), has, c in zip(grams, numbers, centres)]
+            grams = _reduce_batch(frame.mapInPandas(_batch_gram(centres), BATCH_SCHEMA), ks)
         specs, solved = [], []
-        for (A, side), k in zip(grams, ks):
+        for (A, side), k, raw in zip(grams, ks, raws):
             n = int(round(side.get((2, 0), 0.0)))
-            keep = _keep_independent(A) if (k and n) else []
+            keep = _keep_independent(A, raw=raw) if (k and n) else []
             beta = np.full(k, np.nan)
             B = np.zeros((0, 0))
             if keep:
@@ -622,14 +641,14 @@ def _fit_plain_batch(cells: DataFrame, models: list[Model], weighted: bool, leve
             ybar_all = side[(2, 2)] / side[(2, 1)] if side.get((2, 1)) else 0.0
             solved.append((n, keep, beta, B))
             specs.append((keep, beta[keep] if keep else np.zeros(0), B, "none", ybar_all))
-        specs = [(kp, bt, B, m.vcov if m.vcov in ("HC1", "HC2") else "none", ya)
-                 for (kp, bt, B, _, ya), m in zip(specs, models)]
+        specs = [(kp, bt, B, m.vcov if m.vcov in ("HC1", "HC2") else "none", ya, centre)
+                 for (kp, bt, B, _, ya), m, centre in zip(specs, models, centres)]
         meats = _reduce_batch(frame.mapInPandas(_batch_meat(specs, weighted), BATCH_SCHEMA),
                               [len(sp[0]) for sp in specs])
     finally:
         frame.unpersist()
     fits = []
-    for model, design, (n, keep, beta, B), (meat, side2) in zip(models, designs, solved, meats):
+    for model, design, (n, keep, beta, B), (meat, side2), centre in zip(models, designs, solved, meats, centres):
         k = len(design)
         kk = len(keep)
         rss, tss = side2.get((2, 0), 0.0), side2.get((2, 1), 0.0)
@@ -644,6 +663,12 @@ def _fit_plain_batch(cells: DataFrame, models: list[Model], weighted: bool, leve
                 V = B @ meat @ B
             else:
                 raise ValueError(f"unknown vcov {model.vcov!r}")
+        if keep and centre.any():
+            # Back from centred columns: only the intercept changes.
+            undo = np.eye(kk)
+            undo[0] -= centre[keep]
+            beta[keep] = undo @ beta[keep]
+            V = None if V is None else undo @ V @ undo.T
         est, se = [None] * k, [None] * k
         for pos, j in enumerate(keep):
             est[j] = float(beta[j])
@@ -657,9 +682,13 @@ def _fit_plain_batch(cells: DataFrame, models: list[Model], weighted: bool, leve
 
 
 def fit_models(df: DataFrame, y: str | Column, models: list[Model], weight: str | None = None,
-               ) -> tuple[DataFrame, list[Fit]]:
+               size: str | None = None, max_levels: int = 5000) -> tuple[DataFrame, list[Fit]]:
     """Fit several models of one outcome from shared cells.
 
+    ``size`` names a column with the number of equal rows that each row
+    stands for.  A categorical term with more than ``max_levels`` levels is
+    refused, since the driver solves a system with a row for each.
+
     Models without absorbed effects or clusters are fitted together (one
     pass for all normal equations, one for all residual sums); the others
     take their own passes.  Returns the coefficient table (model, term,
@@ -667,17 +696,20 @@ def fit_models(df: DataFrame, y: str | Column, models: list[Model], weight: str
     """
     keys = list(dict.fromkeys(c for m in models for c in m.columns()))
     weighted = weight is not None
-    cells = build_cells(df, y, keys, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    if size and weighted:
+        raise ValueError("rows with a size can't be weighted as well")
+    cells = (sized_cells(df, y, keys, size) if size else build_cells(df, y, keys, weight)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         plain = [m for m in models if not m.absorb and m.vcov != "cluster"]
         by_name = {}
         if plain:
-            levels = _all_levels(cells, plain)
+            levels = _all_levels(cells, plain, max_levels)
             for m, f in zip(plain, _fit_plain_batch(cells, plain, weighted, levels)):
                 by_name[id(m)] = f
         for m in models:
             if id(m) not in by_name:
-                by_name[id(m)] = fit_cells(cells, m, weighted=weighted)
+                by_name[id(m)] = fit_cells(cells, m, weighted, max_levels)
         fits = [by_name[id(m)] for m in models]
     finally:
         cells.unpersist()

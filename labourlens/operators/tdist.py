@@ -50,6 +50,12 @@ def t_two_sided_p(t: float, df: float) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
-    if df > 1e6:
-        return math.erfc(abs(t) / math.sqrt(2.0))
+    if df > 1e4:
+        # Hill's expansion of the same distribution, exact to about 1e-12 here;
+        # the continued fraction loses digits as df grows.
+        shape = df - 0.5
+        b = 48.0 * shape * shape
+        w = math.sqrt(shape * math.log1p(t * t / df))
+        z = w + (w ** 3 + 3 * w) / b - (4 * w ** 7 + 33 * w ** 5 + 240 * w ** 3 + 855 * w) / (10 * b * (b + 0.8 * w ** 4 + 100))
+        return math.erfc(z / math.sqrt(2.0))
     return incomplete_beta(df / 2.0, 0.5, df / (df + t * t))

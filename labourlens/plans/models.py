@@ -114,10 +114,19 @@ def survey_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ industries
 
-def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def headcount_rows(cells: DataFrame) -> DataFrame:
+    """One row per industry and month, standing for its ``emp_count`` people.
+
+    All people of an industry-month have the same outcome and terms, so
+    models over person rows follow from these few rows.
+    """
+    return cells.select("indname", "industry_cat", R.covid_active("survey_date").alias("covid_active"),
+                        F.col("count").alias("emp_count"))
+
+
+def _headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    cohort = I.employed_cohort_frame(current_records(t.persons), t.industries)
-    return cohort.withColumn("industry_cat", R.industry_category("indname"))
+    return headcount_rows(I.industry_cells(current_records(t.persons), t.industries))
 
 
 LOG_MODELS = ["industry", "industry_covid", "category", "category_covid"]
@@ -141,20 +150,24 @@ def change_model_list() -> list[M.Model]:
             M.Model("category_x_covid", [cat, cov, M.interact(cat, cov)])]
 
 
-def industry_log_fits(cohort: DataFrame):
-    return M.fit_models(cohort, F.log("emp_count"), log_models())
+def industry_log_fits(headcounts: DataFrame):
+    return M.fit_models(headcounts, F.log("emp_count"), log_models(), size="emp_count")
+
+
+def industry_level_fits(headcounts: DataFrame):
+    return M.fit_models(headcounts, "emp_count", level_models(), size="emp_count")
 
 
 def industry_log_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log industry headcount on industry or category, with and without the
     pandemic flag, over person rows (HC1 errors)."""
-    return industry_log_fits(_cohort(spark, data_dir))[0]
+    return industry_log_fits(_headcounts(spark, data_dir))[0]
 
 
 def industry_level_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Industry headcount on industry or category, alone or interacted with
     the pandemic flag, over person rows (HC1 errors)."""
-    return M.fit_models(_cohort(spark, data_dir), "emp_count", level_models())[0]
+    return industry_level_fits(_headcounts(spark, data_dir))[0]
 
 
 def change_models_frame(change: DataFrame) -> DataFrame:
@@ -175,7 +188,7 @@ def top_effects_frame(coefs: DataFrame, k: int = 3) -> DataFrame:
     """Top-k industry dummies of the log headcount model by estimate."""
     cand = coefs.where((F.col("model") == "industry") & F.col("term").startswith("indname=")
                        & F.col("estimate").isNotNull()) \
-        .select(F.substring(F.col("term"), len("indname=") + 1, 100000).alias("indname"), "estimate")
+        .select(F.expr(f"substring(term, {len('indname=') + 1})").alias("indname"), "estimate")
     top = cand.orderBy(F.desc("estimate"), F.asc("indname")).limit(k)
     from pyspark.sql import Window
     w = Window.orderBy(F.desc("estimate"), F.asc("indname"))
@@ -185,7 +198,7 @@ def top_effects_frame(coefs: DataFrame, k: int = 3) -> DataFrame:
 
 def top_industry_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three industries with the largest log headcount coefficients."""
-    coefs, _ = M.fit_models(_cohort(spark, data_dir), F.log("emp_count"), [log_models()[0]])
+    coefs, _ = M.fit_models(_headcounts(spark, data_dir), F.log("emp_count"), [log_models()[0]], size="emp_count")
     return top_effects_frame(coefs)
 
 
@@ -218,7 +231,7 @@ def comparison_frame(spark: SparkSession, fits: list[M.Fit]) -> DataFrame:
 
 def model_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four log headcount models side by side."""
-    _, fits = industry_log_fits(_cohort(spark, data_dir))
+    _, fits = industry_log_fits(_headcounts(spark, data_dir))
     return comparison_frame(spark, fits)
 
 

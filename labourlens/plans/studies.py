@@ -66,15 +66,15 @@ def industry_comparison_study(spark: SparkSession, data_dir: str, out_dir: str |
     t = Tables(spark, data_dir)
     cur = current_records(t.persons)
     cohort = _write(I.employed_cohort_frame(cur, t.industries), out + "/employed_cohort", ["survey_date"])
-    cohort = cohort.withColumn("industry_cat", R.industry_category("indname"))
     cells = _write(cohort.groupBy("indname", "survey_date").agg(F.count(F.lit(1)).alias("count"))
                    .withColumn("industry_cat", R.industry_category("indname")), out + "/industry_cells")
     _write(I.industry_growth_frame(cells), out + "/industry_growth")
     growth = _write(I.category_growth_frame(cells), out + "/category_growth")
     change = _write(I.category_change_frame(cells), out + "/category_change")
     _write(X.category_profile_frame(growth), out + "/category_profile")
-    log_coefs, _ = M.fit_models(cohort, F.log("emp_count"), MM.log_models())
-    level_coefs, _ = M.fit_models(cohort, "emp_count", MM.level_models())
+    headcounts = MM.headcount_rows(cells)
+    log_coefs, _ = MM.industry_log_fits(headcounts)
+    level_coefs, _ = MM.industry_level_fits(headcounts)
     change_coefs = MM.change_models_frame(change)
     _write(MM.top_effects_frame(log_coefs), out + "/top_industry_effects")
     rows = _prefixed(log_coefs, "log_").unionByName(_prefixed(level_coefs, "level_")) \

@@ -360,12 +360,18 @@ def approx_distinct_respondents(spark: SparkSession, data_dir: str, rsd: float =
         F.count(F.lit(1)).alias("records"))
 
 
-def approx_weight_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles of person weights per month (a mergeable sketch,
-    rank error about 1/accuracy), with the exact number of values."""
+def approx_weight_quartiles(spark: SparkSession, data_dir: str, width: float = 0.005) -> DataFrame:
+    """Approximate quartiles of person weights per month, with the exact
+    number of values.
+
+    Weights are counted in logarithmic bins of relative ``width``, and the
+    interpolated quartiles of the bins' middles are within half of it.
+    """
     cur = current(spark, data_dir).where(F.col("wtfinl") > 0)
-    q = F.percentile_approx("wtfinl", [0.25, 0.5, 0.75], accuracy)
-    return cur.groupBy(month_date().alias("date")).agg(q.alias("_q"), F.count(F.lit(1)).alias("n")) \
+    middle = F.exp((F.floor(F.log("wtfinl") / width) + 0.5) * width)
+    bins = cur.groupBy(month_date().alias("date"), middle.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    q = F.percentile("_v", [0.25, 0.5, 0.75], F.col("_c"))
+    return bins.groupBy("date").agg(q.alias("_q"), F.sum("_c").alias("n")) \
         .select("date", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "n")
 
 
@@ -401,7 +407,8 @@ def state_retail_share_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Households by size per month, from the household id and person number.
+    """Households by size per month, from the household id and person number
+    of the basic monthly records (supplement records left out).
 
     Current records are unique per person-month, so a household's size is
     its record count in the month.  The first aggregation is keyed by
@@ -410,7 +417,7 @@ def household_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     ``share`` is the fraction of the month's households of that size;
     ``mean_household_weight`` averages the household weight over them.
     """
-    cur = current(spark, data_dir)
+    cur = current(spark, data_dir).where(~F.col("asecflag").eqNullSafe(1))
     homes = cur.groupBy("year", "month", "serial").agg(
         F.count(F.lit(1)).alias("household_size"), F.max("hwtfinl").alias("_hw"))
     sizes = homes.groupBy(month_date().alias("date"), "household_size").agg(
@@ -595,7 +602,7 @@ GROUP BY c.year, c.month, c.statefip"""
 # Households by size per month, in DuckDB.
 HOUSEHOLD_COMPOSITION_SQL = _C + """,
 homes AS (SELECT year, month, serial, count(*) AS household_size, max(hwtfinl) AS hw
-          FROM current GROUP BY 1, 2, 3),
+          FROM current WHERE asecflag IS DISTINCT FROM 1 GROUP BY 1, 2, 3),
 sizes AS (SELECT make_date(year, month, 1) AS date, household_size, count(*) AS households,
             avg(hw) AS mean_household_weight FROM homes GROUP BY 1, 2)
 SELECT date, household_size, households, household_size * households AS persons,

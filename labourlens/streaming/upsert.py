@@ -117,7 +117,8 @@ def _sink(table_dir: str, with_rates: bool, compact_every: int | None):
         if with_rates:
             months = batch.select("year", "month").distinct()
             current = read_current(spark, table_dir).join(bounded_broadcast(months), ["year", "month"], "left_semi")
-            monthly_rates(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            # A touched month always gets a row, so one that lost its last record replaces its old rate.
+            months.join(monthly_rates(current), ["year", "month"], "left").fillna(0, ["records", "revised"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("year", "month").parquet(f"{table_dir}/rates")
         if compact_every:
             last = _latest_snapshot(spark, table_dir)
@@ -146,5 +147,6 @@ def run_upsert(spark: SparkSession, source: str, table_dir: str, checkpoint: str
 
 
 def read_rates(spark: SparkSession, table_dir: str) -> DataFrame:
-    rates = spark.read.parquet(table_dir + "/rates")
+    """The rates of all months that have records in the labour force."""
+    rates = spark.read.parquet(table_dir + "/rates").where("records > 0")
     return rates.select(F.col("year").cast("int"), F.col("month").cast("int"), "rate", "records", "revised")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from labourlens.functions import recodes as R
 from labourlens.plans import industry as I
 from labourlens.plans import models as MM
 from labourlens.plans import retail_shock as Q1
@@ -157,7 +158,7 @@ def test_seasonal_bump_dense(spark, d):
 
 
 def test_log_models_table_and_top_effects(spark, d):
-    cohort = MM._cohort(spark, d).where(F.col("indname").isNotNull())
+    cohort = I.employed_cohort(spark, d).withColumn("industry_cat", R.industry_category("indname")).where(F.col("indname").isNotNull())
     data = rows_of(cohort, ["indname", "emp_count", "covid_active"])
     names = sorted({r[0] for r in data})
     X = np.array([[1.0] + [float(r[0] == nm) for nm in names[1:]] for r in data])

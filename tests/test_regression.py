@@ -129,3 +129,32 @@ def test_levels_come_from_each_models_complete_rows(spark):
     terms = {(r.model, r.term) for r in c.collect()}
     assert ("with_x", "g=c") in terms and ("with_x", "g=b") not in terms and ("with_x", "g=a") not in terms
     assert {("g_only", "g=b"), ("g_only", "g=c")} <= terms
+
+
+def test_adjacent_dates_are_told_apart(spark):
+    """Days since 1970 on two neighbouring days differ from a constant."""
+    rows = [(18345 + i % 2, i % 3, float(2 * (i % 2) + i % 3 + (i * 7) % 5)) for i in range(60)]
+    c, _ = M.fit_models(spark.createDataFrame(rows, "day int, x int, y double"), "y",
+                        [M.Model("m", [M.numeric("day"), M.numeric("x")], vcov="classical")])
+    days, x, y = np.array(rows).T
+    X = np.column_stack([np.ones(60), days - 18345, x])
+    beta = np.linalg.lstsq(X, y, rcond=None)[0]
+    V = np.linalg.inv(X.T @ X) * ((y - X @ beta) ** 2).sum() / 57
+    assert coef(c, "m", "day").estimate == pytest.approx(beta[1])
+    assert coef(c, "m", "day").std_error == pytest.approx(math.sqrt(V[1, 1]))
+    assert coef(c, "m", "x").estimate == pytest.approx(beta[2])
+    assert coef(c, "m", "(Intercept)").estimate == pytest.approx(beta[0] - 18345 * beta[1])
+
+
+def test_constant_number_is_dropped(spark):
+    rows = [(18345.1, i % 3, float(i % 5)) for i in range(30)]
+    c, _ = M.fit_models(spark.createDataFrame(rows, "day double, x int, y double"), "y",
+                        [M.Model("m", [M.numeric("day"), M.numeric("x")])])
+    assert coef(c, "m", "day").estimate is None and coef(c, "m", "x").estimate is not None
+
+
+@pytest.mark.parametrize("t", [0.3, 1.0, 1.96, 5.0])
+def test_student_t_meets_the_normal_at_many_rows(t):
+    from labourlens.operators.tdist import t_two_sided_p
+    assert t_two_sided_p(t, 3e7) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-5)
+    assert t_two_sided_p(t, 10_000.01) == pytest.approx(t_two_sided_p(t, 9_999.99), rel=1e-7)

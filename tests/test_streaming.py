@@ -56,3 +56,16 @@ def test_upsert_matches_batch_across_restart(spark, data_root, scratch):
     for k in rates:
         assert rates[k][1:] == batch[k][1:]
         assert (rates[k][0] is None and batch[k][0] is None) or abs(rates[k][0] - batch[k][0]) < 1e-12
+
+
+def test_month_without_records_loses_its_rate(spark, scratch):
+    """A revision moves the only labour-force record of February out of the labour force."""
+    schema = ("year int, month int, serial bigint, pernum int, release_ts timestamp, empstat int, labforce int, "
+              "wtfinl double, ind int, statefip int")
+    source, table = scratch + "/revised", scratch + "/revised_table"
+    for release, rows in (("2020-03-01", [(1, 1, 10), (2, 1, 21)]), ("2020-04-01", [(2, 1, 32)])):
+        data = [(2020, month, serial, 1, __import__("datetime").datetime.fromisoformat(release), empstat, 2, 1.0, 770, 1)
+                for month, serial, empstat in rows]
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(source)
+        U.run_upsert(spark, source, table, scratch + "/revised_ck", with_rates=True)
+    assert [(r.month, r.rate, r.records) for r in U.read_rates(spark, table).collect()] == [(1, 0.0, 1)]
