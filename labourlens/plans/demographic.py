@@ -173,8 +173,11 @@ RATE_CUTS = {
 }
 
 
-def rate_cuts_one_pass(lf: DataFrame) -> dict[str, DataFrame]:
-    """The eight rate cuts from one scan, with ``GROUPING SETS``.
+RATE_CUT_DIMENSIONS = ["retail_v_other", "indname", "census_region", "metro_status", "race_ethnicity", "age_group", "h1_2020"]
+
+
+def grouped_rate_cuts(lf: DataFrame) -> DataFrame:
+    """The rows of all eight rate cuts from one scan, with ``GROUPING SETS``.
 
     ``grouping_id`` tells a real null category apart from a rolled-up one;
     the January-June 2020 cut is a set over a column that is null outside
@@ -189,17 +192,22 @@ def rate_cuts_one_pass(lf: DataFrame) -> dict[str, DataFrame]:
         R.age_group("age").alias("age_group"),
         F.when(F.col("date").between(F.lit("2020-01-01").cast("date"), F.lit("2020-06-01").cast("date")),
                R.industry_category("indname", other="Other")).alias("h1_2020"))
-    dims = ["retail_v_other", "indname", "census_region", "metro_status", "race_ethnicity", "age_group", "h1_2020"]
+    dims = RATE_CUT_DIMENSIONS
     sets = [["date"]] + [["date", d] for d in dims]
-    agg = df.groupingSets(sets, "date", *dims).agg(
+    return df.groupingSets(sets, "date", *dims).agg(
         unemployment_rate(R.is_employed("empstat"), "wtfinl").alias("unemployment_rate"),
         F.count(F.lit(1)).alias("records"),
         F.grouping_id().alias("_gid"))
+
+
+def split_rate_cuts(grouped: DataFrame) -> dict[str, DataFrame]:
+    """Each rate cut by name, from the written rows of ``grouped_rate_cuts``."""
+    dims = RATE_CUT_DIMENSIONS
     full = (1 << len(dims)) - 1
     out = {}
     for name, dim in list(RATE_CUTS.items()) + [("weighted_rate_retail_h1_2020", ["h1_2020"])]:
         gid = full if not dim else full & ~(1 << (len(dims) - 1 - dims.index(dim[0])))
-        part = agg.where(F.col("_gid") == gid)
+        part = grouped.where(F.col("_gid") == gid)
         if name == "weighted_rate_retail_h1_2020":
             part = part.where(F.col("h1_2020").isNotNull()).drop("retail_v_other") \
                 .withColumnRenamed("h1_2020", "retail_v_other")

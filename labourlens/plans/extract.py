@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import recodes as R
 from ..functions.scalar import month_date
 from ..operators import profiles as P
-from ..session import output_root
+from ..session import dataset_folder
 from ..sources import fixed_width as fw
 from ..sources.tables import Tables
 from . import demographic as D
@@ -33,7 +33,7 @@ def parse_fixed_width_extract(spark: SparkSession, data_dir: str, out_dir: str |
     A rerun replaces both outputs."""
     t = Tables(spark, data_dir)
     layout = fw.read_layout(t.codebook_vars)
-    out = (out_dir or output_root(spark)) + "/demographic_records"
+    out = (out_dir or dataset_folder(spark, data_dir)) + "/demographic_records"
     fw.rejected_lines(t.extract, layout).write.mode("overwrite").parquet(out + "_quarantine")
     records = fw.parse_fixed_width(t.extract, layout)
     records.sortWithinPartitions("year", "month").write.mode("overwrite").option("partitionOverwriteMode", "static") \

@@ -1,7 +1,10 @@
 """Streaming outputs over the delivered survey records.
 
-Each job streams the data folder's survey records into a fresh table and
-checkpoint under the session's output folder and returns the final table.
+Each job streams the data folder's survey records into a table and returns
+it as it is after the stream.  Table and checkpoint lie beside each other in
+a folder that stays the same for a data folder, so another run resumes where
+the last one stopped and reads only files that arrived since.  Deliveries
+are added as new files; one run at a time may write to a folder.
 """
 
 from __future__ import annotations
@@ -9,28 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, fresh_folder, output_root
+from ..session import dataset_folder
 from ..sources.tables import PERSONS
 from ..streaming import upsert as U
 from .oracle import CURRENT_RECORDS_CTE
 
 
-def survey_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream deliveries into a current table where a later revision
     replaces an earlier one; return the table after the whole stream."""
-    run = fresh_folder(output_root(spark), "survey_current")
-    U.run_upsert(spark, f"{data_dir.rstrip('/')}/{PERSONS}.parquet", run + "/table",
-                 fresh_folder(checkpoint_root(spark), "survey_current_ck"))
-    return U.read_current(spark, run + "/table")
+    out = (out_dir or dataset_folder(spark, data_dir)) + "/survey_current"
+    U.run_upsert(spark, f"{data_dir.rstrip('/')}/{PERSONS}.parquet", out + "/table", out + "/checkpoint")
+    return U.read_current(spark, out + "/table")
 
 
-def streaming_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_monthly_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the weighted unemployment rate per survey month current as
     deliveries arrive; return the rates after the whole stream."""
-    run = fresh_folder(output_root(spark), "monthly_rates")
-    U.run_upsert(spark, f"{data_dir.rstrip('/')}/{PERSONS}.parquet", run + "/table",
-                 fresh_folder(checkpoint_root(spark), "monthly_rates_ck"), with_rates=True)
-    return U.read_rates(spark, run + "/table")
+    out = (out_dir or dataset_folder(spark, data_dir)) + "/monthly_rates"
+    U.run_upsert(spark, f"{data_dir.rstrip('/')}/{PERSONS}.parquet", out + "/table", out + "/checkpoint", with_rates=True)
+    return U.read_rates(spark, out + "/table")
 
 
 # Reference SQL (DuckDB) --------------------------------------------------

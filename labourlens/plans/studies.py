@@ -17,7 +17,7 @@ from ..functions import recodes as R
 from ..operators import profiles as P
 from ..operators import regression as M
 from ..operators.versions import current_records
-from ..session import output_root
+from ..session import dataset_folder
 from ..sources import fixed_width as fw
 from ..sources.tables import Tables
 from . import demographic as D
@@ -41,7 +41,7 @@ def _write(df: DataFrame, path: str, partition: list[str] | None = None) -> Data
 def retail_shock_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How the pandemic changed retail employment: job-loss cohort and
     counts, monthly and state unemployment, layoff and state models."""
-    out = (out_dir or output_root(spark)) + "/retail_shock"
+    out = (out_dir or dataset_folder(spark, data_dir)) + "/retail_shock"
     t = Tables(spark, data_dir)
     cur = _write(current_records(t.persons), out + "/current_records", ["year", "month"])
     cohort = _write(Q1.job_loss_cohort_frame(cur, t.lockdowns), out + "/job_loss_cohort")
@@ -62,7 +62,7 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
 def industry_comparison_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retail against other industries: growth series, profiles, top
     effects and every headcount model, with prefixed model names."""
-    out = (out_dir or output_root(spark)) + "/industry_comparison"
+    out = (out_dir or dataset_folder(spark, data_dir)) + "/industry_comparison"
     t = Tables(spark, data_dir)
     cur = current_records(t.persons)
     cohort = _write(I.employed_cohort_frame(cur, t.industries), out + "/employed_cohort", ["survey_date"])
@@ -86,7 +86,7 @@ def who_is_working_study(spark: SparkSession, data_dir: str, out_dir: str | None
     """Who is still working: parse the extract through its codebook (with a
     quarantine), profile it, write the eight weighted rate cuts from one
     scan and return the employment models."""
-    out = (out_dir or output_root(spark)) + "/who_is_working"
+    out = (out_dir or dataset_folder(spark, data_dir)) + "/who_is_working"
     t = Tables(spark, data_dir)
     layout = fw.read_layout(t.codebook_vars)
     _write(fw.rejected_lines(t.extract, layout), out + "/rejected_lines")
@@ -96,7 +96,8 @@ def who_is_working_study(spark: SparkSession, data_dir: str, out_dir: str | None
            out + "/profile_variables")
     _write(fw.decode_labels(records, layout, t.codebook_values), out + "/value_labels")
     lf = D.with_survey_date(D.labour_force(records, t.industries, exclude_military=True), "date")
-    for name, df in D.rate_cuts_one_pass(lf).items():
+    grouped = _write(D.grouped_rate_cuts(lf), out + "/rate_cuts")
+    for name, df in D.split_rate_cuts(grouped).items():
         _write(df, f"{out}/{name}")
     coefs = MM.employment_models_frame(MM.employment_model_rows(records, t.industries))
     return _write(coefs, out + "/models")

@@ -9,6 +9,7 @@ those current records unless it audits the deliveries themselves.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +19,9 @@ from ..operators.aggregates import count_if, weighted_share
 from ..operators.columns import sentinel_to_null
 from ..operators.joins import bounded_broadcast, join_lookup
 from ..operators.versions import PERSON_MONTH, current_records, with_delivery_count
-from ..session import output_root
+from ..session import dataset_folder
 from ..sources.tables import Tables
+from ..sources.text import read_csv
 from .oracle import CURRENT_RECORDS_CTE
 
 KEY = list(PERSON_MONTH)
@@ -60,7 +62,7 @@ def ingest_survey_records(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Validate delivered records, keep the latest revision of each
     person-month, quarantine invalid rows and write the table partitioned
     by year and month.  A rerun replaces the written table."""
-    out = (out_dir or output_root(spark)) + "/survey_records"
+    out = (out_dir or dataset_folder(spark, data_dir)) + "/survey_records"
     table, quarantine = ingest_frames(Tables(spark, data_dir).persons)
     quarantine.write.mode("overwrite").parquet(out + "_quarantine")
     table.sortWithinPartitions("year", "month").write.mode("overwrite").option("partitionOverwriteMode", "static") \
@@ -103,12 +105,13 @@ def survey_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HISTORY_COLUMNS = ["year", "month", "serial", "pernum", "release_ts", "version", "valid_to", "is_current",
                    "empstat", "labforce", "wtfinl"]
+DELIVERED = [*KEY, "release_ts", "empstat", "labforce", "wtfinl"]
 
 
 def revision_history_frame(deliveries: DataFrame) -> DataFrame:
     """Every distinct delivered version of each person-month with the
     period in which it was current."""
-    versions = deliveries.select(*KEY, "release_ts", "empstat", "labforce", "wtfinl") \
+    versions = deliveries.select(*DELIVERED) \
         .dropDuplicates([*KEY, "release_ts"])
     w = Window.partitionBy(*KEY).orderBy("release_ts")
     return (versions.withColumn("version", F.row_number().over(w).cast("int"))
@@ -118,23 +121,45 @@ def revision_history_frame(deliveries: DataFrame) -> DataFrame:
 
 
 def merge_revision_history(history: DataFrame, new_deliveries: DataFrame) -> DataFrame:
-    """Merge a new delivery into an existing history table.
+    """Merge a new delivery into a history: the previous current version of
+    each delivered person-month is closed.  Versions already held change nothing."""
+    return revision_history_frame(history.select(*DELIVERED).unionByName(new_deliveries.select(*DELIVERED)))
 
-    Only person-months touched by the delivery are recomputed (their
-    previous current version is closed); all other history rows are kept
-    as they are.
-    """
-    touched = new_deliveries.select(*KEY).distinct()
-    untouched = history.join(touched, KEY, "left_anti")
-    reopened = history.join(touched, KEY, "left_semi").select(*KEY, "release_ts", "empstat", "labforce", "wtfinl")
-    merged = revision_history_frame(reopened.unionByName(
-        new_deliveries.select(*KEY, "release_ts", "empstat", "labforce", "wtfinl")))
-    return untouched.select(*HISTORY_COLUMNS).unionByName(merged)
 
+def keep_revision_history(deliveries: DataFrame, path: str) -> DataFrame:
+    """Bring the history table at ``path`` up to date and return it.
 
-def survey_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History of every delivered version of each person-month."""
-    return revision_history_frame(Tables(spark, data_dir).persons)
+    Only survey months with a delivery that the table does not hold are
+    written again; a run without new deliveries changes nothing.
+    """
+    spark = deliveries.sparkSession
+    schema = revision_history_frame(deliveries).schema
+
+    def held() -> DataFrame:
+        return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
+
+    try:
+        history = held()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        history = spark.createDataFrame([], schema)
+    version = [*KEY, "release_ts"]
+    # EXCEPT compares null-safely, so records with a null key are known again too.
+    months = deliveries.select(*version).subtract(history.select(*version)) \
+        .select(F.col("year").alias("_y"), F.col("month").alias("_m")).distinct()
+    touched = F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m"))
+    rows = history.select(*DELIVERED).unionByName(deliveries.select(*DELIVERED)).join(months, touched, "left_semi")
+    revision_history_frame(rows).sortWithinPartitions("year", "month").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path)
+    return held()
+
+
+def survey_revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """History of every delivered version of each person-month, kept in a
+    table that each run extends by the deliveries it does not hold."""
+    return keep_revision_history(Tables(spark, data_dir).persons,
+                                 (out_dir or dataset_folder(spark, data_dir)) + "/revision_history")
 
 
 # ------------------------------------------------------------------ cleaning and export
@@ -162,12 +187,11 @@ ID_TEXT_SCHEMA = ("month int, serial bigint, pernum int, cpsid_text string, cpsi
 def id_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write current records with plain-digit identifiers as headed CSV
     files, one folder per year, and return what was written."""
-    out = (out_dir or output_root(spark)) + "/id_text_export"
+    out = (out_dir or dataset_folder(spark, data_dir)) + "/id_text_export"
     frame = id_text_frame(current(spark, data_dir))
     frame.sortWithinPartitions("year").write.mode("overwrite").option("partitionOverwriteMode", "static") \
         .partitionBy("year").option("header", True).csv(out)
-    back = spark.read.schema(ID_TEXT_SCHEMA).option("header", True).csv(out)
-    return back.select(*frame.columns)
+    return read_csv(spark, out, ID_TEXT_SCHEMA).select(*frame.columns)
 
 
 def unmatched_industry_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -83,6 +84,12 @@ def output_root(spark: SparkSession) -> str:
     return root + "/labourlens-output"
 
 
+def dataset_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the jobs on ``data_dir`` keep their tables: the same folder on
+    every run, and another one for other data."""
+    return f"{output_root(spark)}/{sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def fresh_folder(root: str, prefix: str) -> str:
     """A new, unique folder name under ``root`` for one run."""
     return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from labourlens.operators.versions import current_records
+from labourlens.plans.streams import survey_upsert_stream
 from labourlens.streaming import upsert as U
 
 
@@ -69,3 +70,18 @@ def test_month_without_records_loses_its_rate(spark, scratch):
         spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(source)
         U.run_upsert(spark, source, table, scratch + "/revised_ck", with_rates=True)
     assert [(r.month, r.rate, r.records) for r in U.read_rates(spark, table).collect()] == [(1, 0.0, 1)]
+
+
+def test_job_resumes_and_reads_new_deliveries_only(spark, data_root, scratch):
+    persons = spark.read.parquet(os.path.join(data_root, "sf0.001", "survey_persons.parquet"))
+    source, changes = scratch + "/survey_persons.parquet", scratch + "/out/survey_current/table/changes"
+    late = F.col("month") == 4
+    persons.where(~late).coalesce(1).write.parquet(source)
+    survey_upsert_stream(spark, scratch, scratch + "/out")
+    done = set(os.listdir(changes))
+    persons.where(late).coalesce(1).write.mode("append").parquet(source)
+    got = survey_upsert_stream(spark, scratch, scratch + "/out")
+    new = spark.read.parquet(*(f"{changes}/{x}" for x in set(os.listdir(changes)) - done if x.startswith("batch_id")))
+    assert {r.month for r in new.select("month").distinct().collect()} == {4}
+    want = current_records(persons).select(*U.KEY, "release_ts", *U.VALUES)
+    assert got.count() == want.count() and got.drop("versions").exceptAll(want).isEmpty()

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from labourlens.operators.series import group_mean, group_total, percent_change
 from labourlens.operators.versions import current_records, with_delivery_count
-from labourlens.plans.survey import merge_revision_history, revision_history_frame
+from labourlens.plans.survey import merge_revision_history, revision_history_frame, survey_revision_history
 
 T = dt.datetime
 
@@ -61,6 +62,28 @@ def test_history_merge_equals_one_shot(spark):
     assert hist == {(1, 1): (False, T(2020, 3, 1)), (1, 2): (True, None), (2, 1): (True, None)}
 
 
+def test_kept_history_takes_new_deliveries_only(spark, scratch):
+    """A second delivery through the job equals a one-shot build, and a rerun rewrites nothing."""
+    d = deliveries(spark).withColumns({"labforce": F.lit(2), "wtfinl": F.lit(1.5)})
+    unkeyed = d.limit(1).withColumn("serial", F.lit(None).cast("bigint"))
+    source, out = scratch + "/survey_persons.parquet", scratch + "/out"
+
+    def run():
+        return sorted(map(str, survey_revision_history(spark, scratch, out).collect()))
+
+    def files():
+        return {os.path.join(folder, f) for folder, _, names in os.walk(out) for f in names if f.startswith("part-")}
+
+    first = d.where(F.col("release_ts") < T(2020, 3, 1)).unionByName(unkeyed)
+    first.write.parquet(source)
+    assert run() == sorted(map(str, revision_history_frame(first).collect()))
+    d.where(F.col("release_ts") >= T(2020, 3, 1)).write.mode("append").parquet(source)
+    whole = sorted(map(str, revision_history_frame(d.unionByName(unkeyed)).collect()))
+    assert run() == whole
+    before = files()
+    assert run() == whole and files() == before
+
+
 def test_percent_change_out_of_order_and_zero_base(spark):
     rows = [("r", dt.date(2020, 2, 1), 110), ("r", dt.date(2020, 1, 1), 100), ("r", dt.date(2020, 4, 1), 99),
             ("z", dt.date(2020, 1, 1), 0), ("z", dt.date(2020, 2, 1), 5)]
