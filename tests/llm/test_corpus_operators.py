@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
@@ -270,3 +271,12 @@ def test_salvage_recovers_records_around_damage(packed):
     gaps = [(a, b) for a, b, x in found if isinstance(x, str)]
     assert sum(b - a for a, b in gaps) == 4 + len(damaged) + len(members[3]) - 9 + 20
     assert [a for a, *_ in found] == [0, *(b for _, b, _ in found[:-1])] and found[-1][1] == len(data)
+
+
+def test_cached_words_have_the_tokenizers_own_ids():
+    """Marks, case, suffixes and accents, with a cache so small that it forgets all the time."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read(), limit=8)
+    texts = ["Don't, it's. DON'T! a_b A.B.C. (12,3) ,, 5% == a", "\u00c9t\u00e9, \u00e9. H\u0331, H\u0331 \u0130, x\u0301! \u0958, \u2014, \ufb01.", "", "a a, A, a"]
+    found = packing.encode_documents(encoder, [t.encode() for t in texts], block_words=5)
+    assert [x.tolist() for x in found] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
