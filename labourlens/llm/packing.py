@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from labourlens.llm.common import word_blocks, written
 
 GROUP_PIECES = 50_000
 FLUSH_TOKENS = 1 << 20
-CLOSING_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but for the apostrophe, which may start a suffix
+DIVIDER = "\x1f"  # stands between words that are encoded together; hardly any text holds it
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -35,11 +35,10 @@ class WordEncoder:
     Tokenizers that split at white space encode every word by itself, so the
     ids of a text are those of its words in a row and a known word needn't
     be encoded again.  Beyond ``limit`` words the cache keeps the frequent ones.
-    New words often differ from known ones in case or closing marks only.
-    Where the tokenizer lower-cases and splits there, such parts are encoded once.
+    New words are encoded many at a time, as one text with dividers.
     """
 
-    def __init__(self, definition: str, limit: int = 300_000):
+    def __init__(self, definition: str, limit: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
@@ -47,17 +46,7 @@ class WordEncoder:
         self.known: dict[bytes, int] = {}  # in the order of the arrays
         self.flat = np.zeros(0, np.uint32)
         self.starts = self.sizes = self.uses = np.zeros(0, np.int64)
-        self.parts: dict[bytes, bytes] = {b"": b""}
-        split, normalizer = self.tokenizer.pre_tokenizer, self.tokenizer.normalizer
-        self.splits_marks = split is not None and [x for x, _ in split.pre_tokenize_str("ab,.")] == ["ab", ",."]
-        self.lowers = normalizer is not None and normalizer.normalize_str("AB") == "ab"
-
-    def cut(self, word: bytes) -> tuple[bytes, bytes]:
-        """Two parts of a word that have the word's token ids in a row; the second may be empty."""
-        stem = word.rstrip(CLOSING_MARKS) if self.splits_marks else word
-        if not stem[-1:].isalnum():
-            stem = word
-        return stem.lower() if self.lowers and stem.isascii() else stem, word[len(stem):]
+        self.divider, = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
 
     def forget(self) -> None:
         """Keep the words used most, a quarter of the limit at most."""
@@ -74,20 +63,21 @@ class WordEncoder:
         shift = np.repeat(self.starts[order] - (np.cumsum(sizes) - sizes), sizes)
         return self.flat[shift + np.arange(len(shift))]
 
-    def learn(self, words: list[bytes]) -> None:
-        cuts = [self.cut(w) for w in words]
-        if len(self.parts) > self.limit:
-            self.parts = {b"": b""}
-        new = list({part for both in cuts for part in both if part not in self.parts})
-        found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in new], add_special_tokens=False)
-        self.parts.update((part, array("I", x.ids).tobytes()) for part, x in zip(new, found))
-        ids = [self.parts[stem] + self.parts[marks] for stem, marks in cuts]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))
+    def learn(self, words: list[bytes], together: int = 500) -> None:
+        divider = DIVIDER.encode()
+        plain = [w for w in words if divider not in w]
+        single = [w for w in words if divider in w]
+        texts = [f" {DIVIDER} ".encode().join([*plain[i:i + together], b""]) for i in range(0, len(plain), together)]
+        found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in texts + single], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found[:len(texts)]), np.uint32)
+        ends = np.flatnonzero(ids == self.divider)
+        apart = [np.array(x.ids, np.uint32) for x in found[len(texts):]]
+        sizes = np.concatenate([np.diff(ends, prepend=-1) - 1, np.fromiter(map(len, apart), np.int64, len(apart))])
+        self.known.update(zip(plain + single, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
-        self.flat = np.concatenate([self.flat, np.frombuffer(b"".join(ids), np.uint32)])
+        self.flat = np.concatenate([self.flat, np.delete(ids, ends), *apart])
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in a row, and the number of tokens of each word."""

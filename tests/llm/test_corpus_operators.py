@@ -280,3 +280,12 @@ def test_cached_words_have_the_tokenizers_own_ids():
     texts = ["Don't, it's. DON'T! a_b A.B.C. (12,3) ,, 5% == a", "\u00c9t\u00e9, \u00e9. H\u0331, H\u0331 \u0130, x\u0301! \u0958, \u2014, \ufb01.", "", "a a, A, a"]
     found = packing.encode_documents(encoder, [t.encode() for t in texts], block_words=5)
     assert [x.tolist() for x in found] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_encoded_together_have_the_ids_of_the_whole_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    # Made up: special tokens, the divider itself, lone marks and spaces of other scripts.
+    texts = ["a <|endoftext|> b", "<|endoftext|>, x<|ENDOFTEXT|>y", "q\x1fr \x1f s", ", ,, 3,5 é,!\u00a0,a", "", "don't\u3000stop"]
+    for text, ids in zip(texts, packing.encode_documents(encoder, [x.encode() for x in texts]), strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
