@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labourlens.llm.common import word_blocks, written
+from labourlens.operators.joins import BROADCAST_MAX_ROWS
 
 BITS = 18
 # Kinds of bytes: capital, small (all letters beyond ASCII too), digit, or the byte itself.
@@ -113,8 +114,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """
     known = labels.select(F.col(id_col).alias("label_id"), F.col(label_col).cast("long").alias("label")) \
         .where("label IN (0, 1)").dropDuplicates(["label_id"])
-    share = min(1.0, max_rows / max(known.count(), 1))
+    size = known.count()
+    share = min(1.0, max_rows / max(size, 1))
     known = known.withColumn("sampled", F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
+    if size <= BROADCAST_MAX_ROWS:  # three short columns; more labels are joined by a shuffle
+        known = F.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << BITS), np.int64)
