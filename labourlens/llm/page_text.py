@@ -1,15 +1,15 @@
 """Main text of web pages by differencing neighbouring pages of a host.
 
 Pages of a host are ordered by URL path and each is compared with the next
-few.  Their text lines are aligned by longest common subsequence: menus,
-notices and footers come up as shared lines again and again, articles do
-not.  Lines are grouped by the block of markup they stand in (such as
-``nav`` or ``div.ad``), and blocks with recurring shared lines are deleted.
+and previous few.  Their text lines are aligned by longest common
+subsequence, and the lines that a page shares with a neighbour (menus,
+notices, bylines) are deleted from it; all others stay.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from labourlens.llm.common import written
-
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 # HTML elements whose content is not text of the page.
 HIDDEN = frozenset("head iframe noscript object script select style svg template textarea title".split())
@@ -43,13 +41,15 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 CONTAINERS = frozenset("article aside details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split())
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
+# Bytes of pages that one task compares.
+RANGE_BYTES = 8 << 20
+
 
 @dataclass
 class Line:
-    """A line of visible text and the region of markup that holds it."""
+    """A line of visible text, and whether it stands beside the main text by its markup."""
 
     text: str
-    region: str
     beside: bool
 
 
@@ -61,15 +61,14 @@ def page_lines(html: str) -> list[Line]:
     """
     lines: list[Line] = []
     held: list[str] = []
-    open_regions: list[tuple[str, str, bool]] = []
+    open_regions: list[tuple[str, bool]] = []
     hidden: list[str] = []
 
     def end_line() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            lines.append(Line(text, "/".join(label for _, label, _ in open_regions),
-                              any(beside for _, _, beside in open_regions)))
+            lines.append(Line(text, any(beside for _, beside in open_regions)))
 
     at = 0
     while at < len(html):
@@ -107,11 +106,10 @@ def page_lines(html: str) -> list[Line]:
                 if inner is not None:
                     del open_regions[inner:]
             elif not attributes.endswith("/"):
-                names = sorted({re.sub(r"\d+", "0", n.lower()) for m in NAMES.finditer(attributes)
-                                for n in (m[1] or m[2] or m[3] or "").split()})
+                names = {n.lower() for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()}
                 beside = tag in BESIDE or any(part in SIDE_NAMES for name in names for part in re.split(r"[^a-z]+", name)) \
-                    or tag == "header" and not any(outer in ("article", "main") for outer, _, _ in open_regions)
-                open_regions.append((tag, ".".join([tag, *names]), beside))
+                    or tag == "header" and not any(outer in ("article", "main") for outer, _ in open_regions)
+                open_regions.append((tag, beside))
     end_line()
     return lines
 
@@ -167,103 +165,139 @@ def common_lines(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return in_a, in_b
 
 
-def shared_regions(pages: DataFrame, neighbours: int) -> DataFrame:
-    """How much text of each region of each host is shared with a neighbour: ``host``, ``region``, ``chars``, ``shared``.
+class Page:
+    """The lines of a page, and which of them a neighbour shares."""
 
-    ``pages`` has ``host``, ``path`` and ``html``.  Only hashes of lines are
-    ordered by host and path; a host of any size spreads over several tasks.
-    Two pages with half of their text in common are copies of one article,
-    which says nothing about its surroundings, and aren't counted.
-    """
-    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [page_lines(x or "") for x in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1),
-                pa.array([[xxh64_intdigest(f"{x.region}\n{x.text}") >> 1 for x in lines] for lines in found], pa.list_(pa.int64())),
-                pa.array([[x.region for x in lines] for lines in found], pa.list_(pa.string())),
-                pa.array([[len(x.text) for x in lines] for lines in found], pa.list_(pa.int64()))],
-                ["host", "path", "hashes", "regions", "sizes"])
+    def __init__(self, key: object, url: str | None, host: str, owned: bool, lines: list[str]) -> None:
+        self.id, self.url, self.host, self.owned, self.lines = key, url, host, owned, lines
+        self.hashes = np.array([xxh64_intdigest(x) >> 1 for x in lines], np.int64)
+        self.sizes = np.array([len(x) for x in lines], np.int64)
+        self.distinct = set(self.hashes.tolist())
+        self.shared = np.zeros(len(lines), bool)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent: deque = deque()
-        counts: dict[tuple, list[int]] = {}
+    def compare(self, other: Page) -> None:
+        """Mark the lines that both pages share, unless they are copies."""
+        if self.distinct.isdisjoint(other.distinct):
+            return
+        ours, theirs = common_lines(self.hashes, other.hashes)
+        if 2 * self.sizes[ours].sum() < max(self.sizes.sum(), other.sizes.sum()):
+            self.shared |= ours
+            other.shared |= theirs
 
-        def leave() -> None:
-            host, _, regions, sizes, _, shared = recent.popleft()
-            for region, size, mark in zip(regions, sizes.tolist(), shared.tolist()):
-                total = counts.setdefault((host, region), [0, 0])
-                total[0] += size
-                total[1] += size * mark
-
-        def report() -> pa.RecordBatch:
-            keys, totals = list(counts), np.array(list(counts.values()), np.int64).reshape(-1, 2)
-            counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
-                                               pa.array(totals[:, 0]), pa.array(totals[:, 1])], ["host", "region", "chars", "shared"])
 
+class Ranges:
+    """Ranges of pages in the order of their places, each with the pages that its first and last ones are compared with.
+
+    ``edges`` has the first and last ``neighbours`` places of every range, in order.
+    """
+
+    def __init__(self, edges: list[tuple[list[str], list[str]]], neighbours: int) -> None:
+        self.starts = [first[0] for first, _ in edges]
+        self.lowest, self.highest = [], []
+        before: list[str] = []
+        for first, last in edges:
+            self.lowest.append((before or first)[0])
+            before = (before + last)[-neighbours:]
+        after: list[str] = []
+        for first, last in reversed(edges):
+            self.highest.append((after or last)[-1])
+            after = (first + after)[:neighbours]
+        self.highest.reverse()
+
+    def own(self, place: str) -> int:
+        """The range that a page belongs to."""
+        return max(bisect_right(self.starts, place) - 1, 0)
+
+    def reading(self, first: str, last: str) -> range:
+        """All ranges that need pages from ``first`` to ``last``."""
+        return range(bisect_left(self.highest, first), bisect_right(self.lowest, last))
+
+
+def page_ranges(places: DataFrame, number: int, neighbours: int) -> Ranges:
+    """Cut the pages into about ``number`` ranges of equal length; only ``place`` is read and sorted."""
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: list[str] = []
+        last: list[str] = []
         for batch in batches:
-            for host, hashes, regions, sizes in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4))):
-                while recent and (recent[0][0] != host or len(recent) >= neighbours):
-                    leave()
-                lines, sizes, marks = np.array(hashes, np.int64), np.array(sizes, np.int64), np.zeros(len(hashes), bool)
-                distinct = set(hashes)
-                for _, other, _, other_sizes, other_distinct, other_marks in recent:
-                    if not distinct.isdisjoint(other_distinct):
-                        ours, theirs = common_lines(lines, other)
-                        if 2 * sizes[ours].sum() < max(sizes.sum(), other_sizes.sum()):
-                            marks |= ours
-                            other_marks |= theirs
-                recent.append((host, lines, regions, sizes, distinct, marks))
-            if len(counts) > 100_000:
-                yield report()
-        while recent:
-            leave()
-        yield report()
+            found = batch.column(0)
+            if len(first) < neighbours:
+                first += found.slice(0, neighbours - len(first)).to_pylist()
+            last = (last + found.slice(max(len(found) - neighbours, 0)).to_pylist())[-neighbours:]
+        if first:
+            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([last])], ["first", "last"])
 
-    ordered = pages.select("host", "path", "html") \
-        .mapInArrow(outline, "host string, path string, hashes array<long>, regions array<string>, sizes array<long>") \
-        .repartitionByRange("host", "path").sortWithinPartitions("host", "path")
-    return ordered.mapInArrow(compare, "host string, region string, chars long, shared long") \
-        .groupBy("host", "region").agg(F.sum("chars").alias("chars"), F.sum("shared").alias("shared"))
+    edges = places.repartitionByRange(number, "place").sortWithinPartitions("place") \
+        .mapInArrow(ends, "first array<string>, last array<string>").collect()
+    return Ranges(sorted((row["first"], row["last"]) for row in edges), neighbours)
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-              neighbours: int = 8, most_shared: float = 0.03) -> DataFrame:
+              neighbours: int = 8) -> DataFrame:
     """Main text of every page: ``id``, ``url`` and ``text``, lines joined by a line feed.
 
-    A region goes where more than ``most_shared`` of its text on the host's
-    pages is shared with one of the ``neighbours`` next or previous pages by
-    path; a site that rotates its adverts repeats each of them seldom, but an
-    article hardly ever.  A host's counts are joined by those of the same
-    region everywhere, worth 10,000 characters, which decide for hosts with few pages.
+    A line goes where the alignment with one of the ``neighbours`` next or
+    previous pages of the host by path has it on both.  Two pages with half
+    of their text in common are copies of one article, which says nothing
+    about its surroundings, and aren't compared.
     Sections that HTML sets beside the main text (``nav``, ``aside``,
     ``footer``, ``form`` and the like) always go, and so do those named for
     it (``SIDE_NAMES``), since reader comments, say, differ on every page.
 
+    A host of any size spreads over several tasks; each also reads the pages
+    next to its own, so every page meets all its neighbours.
     A null html is empty and has an empty text; null URLs form one host;
     null and repeated ids return one row each.
     """
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
-                        F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^:/?#]+://([^/?#]*)", 1)), F.lit("")).alias("host"),
-                        F.coalesce(F.regexp_extract(url_col, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1), F.lit("")).alias("path"))
-    counted = written(shared_regions(rows, neighbours), "page-regions")
-    usual = counted.groupBy(F.col("region").alias("usual_region")) \
-        .agg((F.sum("shared") / F.sum("chars")).alias("usual"))
-    repeated = written(
-        counted.join(usual, counted["region"] == usual["usual_region"])
-        .where((F.col("shared") + 10_000 * F.col("usual")) / (F.col("chars") + 10_000) > most_shared)
-        .groupBy(F.col("host").alias("known_host")).agg(F.sort_array(F.collect_set("region")).alias("repeated")), "repeated-regions")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
+    path = F.coalesce(F.regexp_extract(url_col, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1), F.lit(""))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"),
+                        F.concat_ws("\x01", host, path, url_col, F.col(id_col).cast("string")).alias("place"))
+    size = rows.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    ranges = page_ranges(rows.select("place"), 1 + size // RANGE_BYTES, neighbours)
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for html, gone in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                gone = set(gone or ())
-                texts.append("\n".join(x.text for x in page_lines(html or "") if not x.beside and x.region not in gone))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
-
-    schema = T.StructType([T.StructField("id", pages.schema[id_col].dataType), T.StructField("url", pages.schema[url_col].dataType),
-                           T.StructField("text", T.StringType())])
-    return rows.join(repeated, rows["host"] == repeated["known_host"], "left").select("id", "url", "html", "repeated") \
-        .mapInArrow(extract, schema)
+            texts = ["\n".join(x.text for x in page_lines(html or "") if not x.beside) for html in batch.column(2).to_pylist()]
+            took, parts, owned = [], [], []
+            for i, place in enumerate(batch.column(4).to_pylist()):
+                own = ranges.own(place)
+                for part in {own, *ranges.reading(place, place)}:
+                    took.append(i)
+                    parts.append(part)
+                    owned.append(part == own)
+            kept = [batch.column(i).take(pa.array(took, pa.int64())) for i in (0, 1, 3, 4)]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array([texts[i] for i in took], pa.string()), pa.array(parts, pa.int32()),
+                                              pa.array(owned, pa.bool_())], ["id", "url", "host", "place", "text", "part", "owned"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent: deque = deque()
+        done: list[tuple] = []
+
+        def leave() -> None:
+            page = recent.popleft()
+            if page.owned:
+                done.append((page.id, page.url, "\n".join(x for x, shared in zip(page.lines, page.shared.tolist()) if not shared)))
+
+        for batch in batches:
+            kinds = [batch.schema.field(i).type for i in (0, 1)] + [pa.string()]
+            for key, url, site, text, owned in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2, 4, 6))):
+                while recent and (recent[0].host != site or len(recent) >= neighbours):
+                    leave()
+                page = Page(key, url, site, owned, text.split("\n") if text else [])
+                for other in recent:
+                    page.compare(other)
+                recent.append(page)
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in done], kinds[i]) for i in range(3)], ["id", "url", "text"])
+            done.clear()
+        while recent:
+            leave()
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in done], kinds[i]) for i in range(3)], ["id", "url", "text"])
+
+    key = T.StructField("id", pages.schema[id_col].dataType)
+    url = T.StructField("url", pages.schema[url_col].dataType)
+    text = T.StructField("text", T.StringType())
+    outlined = T.StructType([key, url, T.StructField("host", T.StringType()), T.StructField("place", T.StringType()), text,
+                             T.StructField("part", T.IntegerType()), T.StructField("owned", T.BooleanType())])
+    return rows.mapInArrow(outline, outlined).repartitionById(max(len(ranges.starts), 1), "part").sortWithinPartitions("place") \
+        .mapInArrow(compare, T.StructType([key, url, text]))

@@ -182,6 +182,26 @@ def test_page_text_leaves_the_article(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_shared_lines_go_and_the_rest_of_their_block_stays(spark, monkeypatch):
+    # Invented pages of one host: menu, byline and text are plain paragraphs of the same block.
+    monkeypatch.setattr(page_text, "RANGE_BYTES", 1500)
+    draw = random.Random(6)
+    wanted = {i: "\n".join(" ".join(str(draw.random()) for _ in range(9)) for _ in range(2)) for i in range(60)}
+    rows = [(i, f"http://plain.example/{i:02}", "<p>Home<p>News" + text.replace("\n", "<p>By our own reporters<p>").join(["<p>", "<p>Read more"]))
+            for i, text in wanted.items()]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.id: r.text for r in page_text.main_text(pages).collect()} == wanted
+
+
+def test_every_range_reads_the_neighbours_of_its_pages():
+    places = [f"{i:03}" for i in range(40)]
+    cuts = [0, 1, 3, 20, 22, 40]
+    ranges = page_text.Ranges([(places[a:b][:4], places[a:b][-4:]) for a, b in zip(cuts, cuts[1:])], 4)
+    for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        assert [x for x in places if ranges.own(x) == part] == places[a:b]
+        assert [x for x in places if part in ranges.reading(x, x)] == places[max(a - 4, 0):b + 4]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     draw = np.random.default_rng(0)
     for _ in range(200):
