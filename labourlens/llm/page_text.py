@@ -26,9 +26,13 @@ TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|
 # HTML elements whose content is not text of the page.
 HIDDEN = frozenset("head iframe noscript object script select style svg template textarea title".split())
 RAW = re.compile(r"</(?:script|style|textarea|title)\s*>", re.I)
+# HTML elements that can stand in the head; any other start tag or text ends it.
+HEAD = frozenset("base head html link meta noscript script style template title".split())
+# HTML elements that hold the main text.
+MAIN = frozenset("article main".split())
 # HTML sections that by definition stand beside the main text.
-BESIDE = frozenset("aside dialog footer form menu nav".split())
-# Words in class names, ids and roles by which sites mark what isn't their article.
+BESIDE = frozenset("aside dialog footer menu nav".split())
+# Class names, ids and roles of what stands beside an article and may differ on every page.
 SIDE_NAMES = frozenset(("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                         "footer menu nav navbar navigation newsletter notice popup promo related share sidebar social "
                         "sponsor sponsored subscribe toolbar widget").split())
@@ -45,6 +49,16 @@ NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(
 RANGE_BYTES = 8 << 20
 
 
+@dataclass
+class Region:
+    """An open container, whether its tag or name sets it beside the main text, and whether it holds an article."""
+
+    tag: str
+    beside: bool
+    named: bool
+    holds_main: bool = False
+
+
 @dataclass
 class Line:
     """A line of visible text, and whether it stands beside the main text by its markup."""
@@ -57,22 +71,29 @@ def page_lines(html: str) -> list[Line]:
     """The text lines of a page in order, white space collapsed and character references decoded.
 
     Comments, scripts, styles and the head are left out.  Unclosed and stray
-    tags are tolerated: a region ends where its own or an outer tag ends.
+    tags are tolerated: a region ends where its own or an outer tag ends, and
+    the head at the first thing that can't stand in it.
+
+    A region that holds an ``article`` or ``main`` is never beside the text.
+    Names count only for whole regions outside those elements, on pages that have them.
     """
-    lines: list[Line] = []
+    found: list[tuple[str, list[Region]]] = []
     held: list[str] = []
-    open_regions: list[tuple[str, bool]] = []
+    open_regions: list[Region] = []
+    has_main = False
     hidden: list[str] = []
 
     def end_line() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            lines.append(Line(text, any(beside for _, beside in open_regions)))
+            found.append((text, [x for x in open_regions if x.beside or x.named]))
 
     at = 0
     while at < len(html):
         token = TOKEN.search(html, at)
+        if hidden == ["head"] and html[at:token.start() if token else len(html)].strip():
+            hidden.clear()
         if not hidden:
             held.append(html[at:token.start() if token else len(html)])
         if not token:
@@ -81,6 +102,8 @@ def page_lines(html: str) -> list[Line]:
         closing, tag, attributes = token[1], (token[2] or "").lower(), token[3] or ""
         if not tag:
             continue
+        if hidden == ["head"] and not closing and tag not in HEAD:
+            hidden.clear()
         if tag in HIDDEN:
             if closing:
                 if tag in hidden:
@@ -102,16 +125,19 @@ def page_lines(html: str) -> list[Line]:
             end_line()
         if tag in CONTAINERS:
             if closing:
-                inner = next((i for i in range(len(open_regions) - 1, -1, -1) if open_regions[i][0] == tag), None)
+                inner = next((i for i in range(len(open_regions) - 1, -1, -1) if open_regions[i].tag == tag), None)
                 if inner is not None:
                     del open_regions[inner:]
             elif not attributes.endswith("/"):
                 names = {n.lower() for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()}
-                beside = tag in BESIDE or any(part in SIDE_NAMES for name in names for part in re.split(r"[^a-z]+", name)) \
-                    or tag == "header" and not any(outer in ("article", "main") for outer, _ in open_regions)
-                open_regions.append((tag, beside))
+                if tag in MAIN:
+                    has_main = True
+                    for outer in open_regions:
+                        outer.holds_main = True
+                inside = tag in MAIN or any(outer.tag in MAIN for outer in open_regions)
+                open_regions.append(Region(tag, tag in BESIDE, not inside and not names.isdisjoint(SIDE_NAMES)))
     end_line()
-    return lines
+    return [Line(text, any(not x.holds_main and (x.beside or has_main) for x in regions)) for text, regions in found]
 
 
 def common_lines(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,8 +266,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     of their text in common are copies of one article, which says nothing
     about its surroundings, and aren't compared.
     Sections that HTML sets beside the main text (``nav``, ``aside``,
-    ``footer``, ``form`` and the like) always go, and so do those named for
-    it (``SIDE_NAMES``), since reader comments, say, differ on every page.
+    ``footer`` and the like) go, and so do those beside an ``article`` or
+    ``main`` that are named for it (``SIDE_NAMES``), since reader comments,
+    say, differ on every page.  All other containers are left to the alignment.
 
     A host of any size spreads over several tasks; each also reads the pages
     next to its own, so every page meets all its neighbours.

@@ -193,6 +193,16 @@ def test_shared_lines_go_and_the_rest_of_their_block_stays(spark, monkeypatch):
     assert {r.id: r.text for r in page_text.main_text(pages).collect()} == wanted
 
 
+@pytest.mark.parametrize("html", [
+    "<div class='content has-sidebar'><p>The text</div>", "<div class='post social'><p>The text</div>",
+    "<main class=no-sidebar><p>The text</main><div class=ad>Buy</div>", "<article class='category-social'>The text</article>",
+    "<div class=sidebar><article>The text</article></div>", "<aside><main>The text</main></aside><aside>Buy</aside>",
+    "<form id=page><nav>Home</nav><p>The text</form>", "<header><h1>The text</h1></header>",
+    "<html><head><meta charset=utf-8><title>t</title><p>The text", "<head><title>t</title><style>p{}</style>\nThe text"])
+def test_names_and_open_heads_do_not_lose_the_text(html):
+    assert [x.text for x in page_text.page_lines(html) if not x.beside] == ["The text"]
+
+
 def test_every_range_reads_the_neighbours_of_its_pages():
     places = [f"{i:03}" for i in range(40)]
     cuts = [0, 1, 3, 20, 22, 40]
