@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
+from labourlens.llm.common import written
+
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 # HTML elements whose content is not text of the page.
 HIDDEN = frozenset("head iframe noscript object script select style svg template textarea title".split())
@@ -191,14 +193,40 @@ def common_lines(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return in_a, in_b
 
 
+def line_hash(text: str) -> int:
+    return xxh64_intdigest(text) >> 1
+
+
+def site_lines(pages: DataFrame) -> DataFrame:
+    """Lines that at least half of a host's pages have, and three of them: ``host``, ``site_lines`` (hashes).
+
+    ``pages`` has ``host`` and ``html``.  A host has at most twice as many such lines as a page has on average.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: Counter = Counter()
+            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                seen[host, None] += 1
+                seen.update((host, x) for x in {line_hash(x.text) for x in page_lines(html or "") if not x.beside})
+            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int64()),
+                                              pa.array(seen.values(), pa.int64())], ["host", "line", "pages"])
+
+    counted = written(pages.select("host", "html").mapInArrow(count, "host string, line long, pages long")
+                      .groupBy("host", "line").agg(F.sum("pages").alias("pages")).where("line IS NULL OR pages >= 3"), "page-lines")
+    totals = counted.where("line IS NULL").select(F.col("host").alias("counted_host"), F.col("pages").alias("total"))
+    return counted.where("line IS NOT NULL").join(totals, F.col("host") == F.col("counted_host")).where("2 * pages >= total") \
+        .groupBy("host").agg(F.collect_list("line").alias("site_lines"))
+
+
 class Page:
     """The lines of a page, and which of them a neighbour shares."""
 
-    def __init__(self, key: object, url: str | None, host: str, owned: bool, lines: list[str]) -> None:
+    def __init__(self, key: object, url: str | None, host: str, owned: bool, lines: list[str], site: set[int]) -> None:
         self.id, self.url, self.host, self.owned, self.lines = key, url, host, owned, lines
-        self.hashes = np.array([xxh64_intdigest(x) >> 1 for x in lines], np.int64)
-        self.sizes = np.array([len(x) for x in lines], np.int64)
+        self.hashes = np.array([line_hash(x) for x in lines], np.int64)
         self.distinct = set(self.hashes.tolist())
+        # Length of each line, or 0 for those of the whole site.
+        self.sizes = np.array([0 if key in site else len(x) for key, x in zip(self.hashes.tolist(), lines)], np.int64)
         self.shared = np.zeros(len(lines), bool)
 
     def compare(self, other: Page) -> None:
@@ -263,8 +291,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     A line goes where the alignment with one of the ``neighbours`` next or
     previous pages of the host by path has it on both.  Two pages with half
-    of their text in common are copies of one article, which says nothing
-    about its surroundings, and aren't compared.
+    of their text in common, not counting lines that most pages of the host
+    have, are copies of one article, which says nothing about its
+    surroundings, and aren't compared.
     Sections that HTML sets beside the main text (``nav``, ``aside``,
     ``footer`` and the like) go, and so do those beside an ``article`` or
     ``main`` that are named for it (``SIDE_NAMES``), since reader comments,
@@ -296,9 +325,17 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             yield pa.RecordBatch.from_arrays([*kept, pa.array([texts[i] for i in took], pa.string()), pa.array(parts, pa.int32()),
                                               pa.array(owned, pa.bool_())], ["id", "url", "host", "place", "text", "part", "owned"])
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(site, f"{site}\x01", part, lines) for site, lines in zip(*(x.to_pylist() for x in batch.columns))
+                    for part in ranges.reading(f"{site}\x01", f"{site}\x02")]
+            yield pa.RecordBatch.from_pylist([dict(zip(("host", "place", "part", "site_lines"), row)) for row in rows], pa.schema(
+                [("host", pa.string()), ("place", pa.string()), ("part", pa.int32()), ("site_lines", pa.list_(pa.int64()))]))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent: deque = deque()
         done: list[tuple] = []
+        usual: dict[str, set[int]] = {}
 
         def leave() -> None:
             page = recent.popleft()
@@ -307,10 +344,13 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
         for batch in batches:
             kinds = [batch.schema.field(i).type for i in (0, 1)] + [pa.string()]
-            for key, url, site, text, owned in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2, 4, 6))):
+            for key, url, site, text, owned, lines in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2, 4, 6, 7))):
+                if lines is not None:
+                    usual[site] = set(lines)
+                    continue
                 while recent and (recent[0].host != site or len(recent) >= neighbours):
                     leave()
-                page = Page(key, url, site, owned, text.split("\n") if text else [])
+                page = Page(key, url, site, owned, text.split("\n") if text else [], usual.get(site, set()))
                 for other in recent:
                     page.compare(other)
                 recent.append(page)
@@ -326,5 +366,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     text = T.StructField("text", T.StringType())
     outlined = T.StructType([key, url, T.StructField("host", T.StringType()), T.StructField("place", T.StringType()), text,
                              T.StructField("part", T.IntegerType()), T.StructField("owned", T.BooleanType())])
-    return rows.mapInArrow(outline, outlined).repartitionById(max(len(ranges.starts), 1), "part").sortWithinPartitions("place") \
+    # A host's own lines come before its pages in every range that has some.
+    sent = site_lines(rows).mapInArrow(send, "host string, place string, part int, site_lines array<long>")
+    return rows.mapInArrow(outline, outlined).unionByName(sent, allowMissingColumns=True) \
+        .repartitionById(max(len(ranges.starts), 1), "part").sortWithinPartitions("place", "text") \
         .mapInArrow(compare, T.StructType([key, url, text]))

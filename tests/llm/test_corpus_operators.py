@@ -193,6 +193,16 @@ def test_shared_lines_go_and_the_rest_of_their_block_stays(spark, monkeypatch):
     assert {r.id: r.text for r in page_text.main_text(pages).collect()} == wanted
 
 
+def test_short_articles_lose_long_menus_and_copies_keep_their_text(spark, monkeypatch):
+    # Invented pages of one host: the notice is longer than any article, and every tenth article has a copy beside it.
+    monkeypatch.setattr(page_text, "RANGE_BYTES", 3000)
+    notice = "All that stands here may be read by everyone who finds the time. " * 4
+    wanted = {i: f"Short news {i - (i % 10 == 1)} of today" for i in range(60)}
+    pages = spark.createDataFrame([(i, f"http://short.example/{i:02}", f"<p>Home<p>{text}<p>{notice}") for i, text in wanted.items()],
+                                  "page_id long, url string, html string")
+    assert {r.id: r.text for r in page_text.main_text(pages).collect()} == wanted
+
+
 @pytest.mark.parametrize("html", [
     "<div class='content has-sidebar'><p>The text</div>", "<div class='post social'><p>The text</div>",
     "<main class=no-sidebar><p>The text</main><div class=ad>Buy</div>", "<article class='category-social'>The text</article>",
