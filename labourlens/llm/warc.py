@@ -1,11 +1,12 @@
 """Web archives: a writer that stores equal payloads once, and a reader
 that salvages damaged files.
 
-Archives are gzip files with one member per record.  The reader checks each
-member and record (compression checksum, version line, length, end marker,
-block digest).  Where a check fails it searches for the next member or
-version line that holds a valid record, goes on from there, and reports the
-bytes between as a quarantined gap.
+Archives are written as gzip files with one member per record; the reader
+also takes members of many records and plain files.  It checks each member
+and record (compression checksum, version line, length, end marker, block
+digest).  Where a check fails it searches for the next member or version line
+that holds a valid record, inside unpacked content too, goes on from there,
+and reports the bytes between as a quarantined gap.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 from hashlib import sha1
 
@@ -141,19 +143,73 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int] | str:
     return {"headers": headers, "block": block}, end + 4
 
 
-def read_member(data: memoryview, start: int) -> tuple[bytes, int] | str:
-    """Content and end of the gzip member at ``start``, or why it can't be read."""
-    unpacker = zlib.decompressobj(31)
+class Gap(str):
+    """Why bytes are quarantined, and their range in a member's unpacked content if only a part of it is."""
+
+    inner: tuple[int, int] | None = None
+
+
+def read_member(data: memoryview, start: int) -> tuple[bytes, int, str]:
+    """Content and end of the gzip member at ``start``, and why it can't be read further, if so."""
+    unpacker = before = zlib.decompressobj(31)
     parts, at = [], start
     try:
         while not unpacker.eof:
             if at >= len(data):
-                return "member cut off"
+                return b"".join(parts), at, "member cut off"
+            before = unpacker.copy() if parts else zlib.decompressobj(31)
             parts.append(unpacker.decompress(data[at:at + STEP]))
             at += STEP
     except zlib.error:
-        return "damaged member"
-    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)
+        # The failed call returned nothing: take what comes before the damage byte by byte.
+        with suppress(zlib.error):
+            for i in range(at, min(at + STEP, len(data))):
+                parts.append(before.decompress(data[i:i + 1]))
+        return b"".join(parts), at, "damaged member"
+    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data), ""
+
+
+def unpacked_records(content: bytes) -> Iterator[tuple[int, int, dict | str]]:
+    """Every valid record and every gap of a member's content, in order."""
+    at, gap, reason = 0, None, ""
+    while at < len(content):
+        found = parse_record(content, at)
+        if isinstance(found, str):
+            gap, reason = (at, found) if gap is None else (gap, reason)
+            line = VERSION_LINE.search(content, at + 1)
+            at = line.start() if line else len(content)
+            continue
+        if gap is not None:
+            yield gap, at, reason
+            gap = None
+        yield at, found[1], found[0]
+        at = found[1]
+    if gap is not None:
+        yield gap, len(content), reason
+
+
+def member_records(content: bytes, failed: str) -> list[dict | Gap]:
+    """Records and gaps of a member, each with its ``inner`` range.
+
+    Of a member that ``failed`` only records that their digest proves are
+    taken, and not the last one, which the damage may have reached.
+    """
+    found = list(unpacked_records(content))
+    if failed:
+        proven = [x for x in found if isinstance(x[2], dict)][:-1]
+        proven = [x for x in proven if x[2]["headers"].get("warc-block-digest", "").startswith("sha1:")]
+        ends = [0, *(end for _, end, _ in proven)]
+        starts = [*(start for start, _, _ in proven), max(len(content), ends[-1] + 1)]
+        gaps = [(end, start, failed) for end, start in zip(ends, starts) if end < start]
+        found = sorted(proven + gaps, key=lambda x: x[0])
+    rows: list[dict | Gap] = []
+    for start, end, what in found:
+        if isinstance(what, str):
+            rows.append(Gap(what))
+            rows[-1].inner = start, end
+        else:
+            rows.append(what | {"inner": (start, end)})
+    return rows
 
 
 def next_start(data: bytes, start: int) -> int:
@@ -166,42 +222,30 @@ def next_start(data: bytes, start: int) -> int:
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | str]]:
     """Every valid record and every gap of an archive, in order.
 
-    Yields (start, end, record), or (start, end, reason) for a gap.
+    Yields (start, end, record), or (start, end, reason) for a gap.  What
+    comes out of a gzip member has the range of the whole member, and in
+    ``inner`` its own range in the unpacked content.
     """
     view, at, gap, reason = memoryview(data), 0, None, ""
     while at < len(data):
-        records, failed = [], ""
         if data.startswith(GZIP_START, at):
-            member = read_member(view, at)
-            if isinstance(member, str):
-                failed = member
-            else:
-                content, end = member
-                inner = 0
-                while not failed and inner < len(content):
-                    found = parse_record(content, inner)
-                    if isinstance(found, str):
-                        failed = found
-                    else:
-                        records.append(found[0])
-                        inner = found[1]
+            content, end, failed = read_member(view, at)
+            found = member_records(content, failed)
+            if failed:
+                end = next_start(data, at + 1)
         else:
-            found = parse_record(data, at)
-            if isinstance(found, str):
-                failed = found
-            else:
-                records, end = [found[0]], found[1]
-        if failed and not records:
-            gap, reason = (at, failed) if gap is None else (gap, reason)
+            record = parse_record(data, at)
+            found, end = ([Gap(record)], at) if isinstance(record, str) else ([record[0]], record[1])
+            failed = ""
+        if found and all(isinstance(x, str) for x in found):
+            gap, reason = (at, failed or str(found[0])) if gap is None else (gap, reason)
             at = next_start(data, at + 1)
             continue
         if gap is not None:
             yield gap, at, reason
             gap = None
-        for record in records:
-            yield at, end, record
-        if failed:
-            yield at, end, failed
+        for item in found:
+            yield at, end, item
         at = end
     if gap is not None:
         yield gap, len(data), reason
@@ -224,6 +268,7 @@ def record_fields(record: dict) -> dict:
 
 ARCHIVE_ROWS = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
+    T.StructField("inner_start", T.LongType()), T.StructField("inner_end", T.LongType()),
     T.StructField("gap_reason", T.StringType()), T.StructField("record_type", T.StringType()),
     T.StructField("record_id", T.StringType()), T.StructField("refers_to", T.StringType()),
     T.StructField("target_uri", T.StringType()), T.StructField("payload_digest", T.StringType()),
@@ -234,7 +279,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     """All records and gaps of the archives in ``folder``.
 
     A gap has ``gap_reason`` set and the byte range ``start`` to ``end``; a
-    record has it null.  An empty file has no rows.  ``with_payload=False``
+    record has it null.  For parts of a gzip member that is the member's
+    range, and ``inner_start`` to ``inner_end`` is theirs in its unpacked content.  An empty file has no rows.  ``with_payload=False``
     leaves the payloads out.
     """
     arrow = {"bigint": pa.int64(), "binary": pa.binary(), "string": pa.string()}
@@ -245,7 +291,9 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows = []
                 for start, end, found in salvage(content.as_py()):
-                    fields = {"gap_reason": found} if isinstance(found, str) else record_fields(found)
+                    fields = {"gap_reason": str(found)} if isinstance(found, str) else record_fields(found)
+                    inner = getattr(found, "inner", None) if isinstance(found, str) else found.get("inner")
+                    fields["inner_start"], fields["inner_end"] = inner or (None, None)
                     if not with_payload:
                         fields.pop("payload", None)
                     rows.append({"file": path, "start": start, "end": end} | fields)

@@ -313,6 +313,32 @@ def test_salvage_recovers_records_around_damage(packed):
     assert [a for a, *_ in found] == [0, *(b for _, b, _ in found[:-1])] and found[-1][1] == len(data)
 
 
+@pytest.mark.parametrize("bad", [0, 2, 4])
+def test_salvage_goes_on_inside_a_member_of_several_records(bad):
+    # One record deliberately corrupted for the test.
+    plain = [warc.archive_record("response", f"urn:row:{i}", "u", warc.digest(b"p%d" % i), 2, b"p%d" % i, None, "2020-01-01T00:00:00Z")
+             for i in range(5)]
+    plain[bad] = plain[bad].replace(b"p%d\r\n" % bad, b"xx\r\n")
+    data = zlib.compress(b"".join(plain), wbits=31)
+    found = [x for *_, x in warc.salvage(data)]
+    assert [x["headers"]["warc-record-id"] for x in found if isinstance(x, dict)] == [f"<urn:row:{i}>" for i in range(5) if i != bad]
+    begin = sum(map(len, plain[:bad]))
+    assert [(str(x), x.inner) for x in found if isinstance(x, str)] == [("block digest differs", (begin, begin + len(plain[bad])))]
+
+
+@pytest.mark.parametrize("cut", [True, False])
+def test_salvage_takes_the_records_before_a_members_damage(cut):
+    # A stream deliberately cut or corrupted for the test.
+    draw = random.Random(7)
+    blocks = [draw.randbytes(9000) for _ in range(20)]
+    plain = [warc.archive_record("response", f"urn:row:{i}", "u", warc.digest(x), len(x), x, None, "2020-01-01T00:00:00Z")
+             for i, x in enumerate(blocks)]
+    whole = bytearray(zlib.compress(b"".join(plain), wbits=31))
+    data = bytes(whole[:100_000]) if cut else bytes(whole[:100_000] + bytes(40_000) + whole[140_000:])
+    found = [x["headers"]["warc-record-id"] for *_, x in warc.salvage(data + warc.zlib.compress(plain[0], wbits=31)) if isinstance(x, dict)]
+    assert found[:8] == [f"<urn:row:{i}>" for i in range(8)] and found[-1] == "<urn:row:0>"
+
+
 def test_cached_words_have_the_tokenizers_own_ids():
     """Marks, case, suffixes and accents, with a cache so small that it forgets all the time."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
