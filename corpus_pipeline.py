@@ -30,11 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 bytes that smaller documents have; a document of which nothing is left goes.
 
-    A character cut in two by a passage's edge is left out, and ``n_chars``
-    follows the text.
+    A character cut in two by a passage's edge goes with the passage, and
+    ``n_chars`` follows the text.  Documents without such passages stay as they are.
     """
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = repeated_text.remove_repeated(docs, keep_row=True).where(F.octet_length("kept") > 0).select("row.*", text.alias("text"))
+    cut = repeated_text.remove_repeated(docs, keep_row=True, keep_characters=True).where(F.octet_length("kept") > 0) \
+        .select("row.*", F.col("kept").cast("string").alias("text"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)

@@ -19,7 +19,7 @@ rest are ranked again by longer ones until the threshold is reached.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -260,8 +260,22 @@ def merged_spans(starts: np.ndarray, strings: np.ndarray, length: int) -> tuple[
     return begins[new], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
 
 
+def whole_characters(text: bytes, begins: Iterable[int], ends: Iterable[int]) -> tuple[list[int], list[int]]:
+    """The spans widened over the UTF-8 characters that their edges cut in two."""
+    wide: list[list[int]] = []
+    for begin, end in zip(begins, ends):
+        # A character has at most three bytes after its first.
+        begin = next((i for i in range(begin, max(begin - 4, -1), -1) if text[i] & 0xC0 != 0x80), begin)
+        end = next((i for i in range(end, min(end + 4, len(text))) if text[i] & 0xC0 != 0x80), min(end + 3, len(text)))
+        if wide and begin <= wide[-1][1]:
+            wide[-1][1] = end
+        else:
+            wide.append([begin, end])
+    return [a for a, _ in wide], [b for _, b in wide]
+
+
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                    keep_row: bool = False) -> DataFrame:
+                    keep_row: bool = False, keep_characters: bool = False) -> DataFrame:
     """Remove passages of ``length`` bytes or more that a smaller document has.
 
     Returns a row per input row: ``id``, ``n_bytes``, ``spans`` (begin and
@@ -269,7 +283,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     never cross documents and are judged on the input.  A null text is
     empty; equal ids never cover each other; a row without an id counts as
     larger than all others.  Ids are integers.  ``keep_row`` adds the other
-    input columns as the struct ``row``.
+    input columns as the struct ``row``.  With ``keep_characters`` a character
+    that a span's edge cuts in two goes with the span.
     """
     if length < 32:
         raise ValueError("passages of at least 32 bytes are supported")
@@ -297,6 +312,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             kept, spans = [], []
             for text, starts, strings in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                 begins, ends = merged_spans(np.array(starts), np.array(strings), length) if starts else ((), ())
+                if keep_characters:
+                    begins, ends = whole_characters(text, map(int, begins), map(int, ends))
                 spans.append([{"begin": int(a), "end": int(b)} for a, b in zip(begins, ends)])
                 edges = [0, *(int(x) for pair in zip(begins, ends) for x in pair), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from labourlens.llm import (language_model, nearest, packing, page_text, quality_classifier, quality_rules,
                             repeated_text, simhash, source_mix, warc)
 
@@ -287,6 +288,16 @@ def test_repeated_passages_equal_brute_force(docs, nothing):
     assert repeated_text.remove_repeated(nothing).count() == 0
 
 
+def test_removed_passages_take_only_characters_cut_in_two(spark):
+    # Invented texts; the first one holds a replacement character of its own.
+    passage = "".join(chr(0xE0 + i % 23) + str(i) for i in range(40))
+    texts = {1: f"odd \ufffd sign, ü{passage}ä", 2: f"my \ufffd text, ö{passage}ß ends"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, table, "").collect()}
+    # The letters around the passage share their first byte with each other.
+    assert found == {1: texts[1], 2: "my \ufffd text, ö ends"}
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(3, "http://a/\r\nb", "same"), (1, None, "same"), (2, "u", None), (5, "u", ""), (4, "é", "é" * 9000)],
                                   "page_id long, url string, html string")
