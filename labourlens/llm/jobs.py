@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlens.llm import language_model, nearest, packing, page_text, quality_classifier, quality_rules, repeated_text, simhash, source_mix, warc
+from labourlens.llm import filter_audit, language_model, nearest, packing, page_text, quality_classifier, quality_rules, repeated_text, simhash, source_divergence, source_mix, toxicity, warc
 from labourlens.llm.common import written
 from labourlens.sources.tables import read_table
 
@@ -88,3 +88,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0) \
         .select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from every language in every order of applying them."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)) \
+        .select(F.col("id").alias("doc_id"), (fold("id", 5) == 0).alias("held_out"), "score",
+                (F.col("score") >= 0.5).cast("int").alias("predicted"), "terms")
