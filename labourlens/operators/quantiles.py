@@ -64,6 +64,31 @@ def quantiles_from_counts(counts: DataFrame, groups: Sequence[str], probs: Seque
     return out if ranked is None else out.unionByName(ranked)
 
 
+def weighted_quantile(df: DataFrame, value: str, weight: str, groups: Sequence[str], prob: str = "0.5",
+                      ranges: int = 256, name: str = "quantile") -> DataFrame:
+    """Per group the smallest value up to which it holds at least ``prob`` of its weight.
+
+    Weights are summed as decimals with six places, so a group that is cut
+    exactly at ``prob`` gives the same value on every run.  Rows are reduced
+    to distinct values, which approximate boundaries deal into ``ranges``.
+    Running sums over the ranges show which one holds the quantile, and only
+    its values are sorted.  Rows need a value and a positive weight.
+    """
+    g = list(groups)
+    cells = df.groupBy(*g, F.col(value).alias("_v")).agg(F.sum(F.col(weight).cast("decimal(22,6)")).cast("decimal(30,6)").alias("_w"))
+    cuts = [i / ranges for i in range(1, ranges)]
+    bounds = cells.groupBy(*g).agg(F.percentile_approx("_v", cuts, 10 * ranges).alias("_bounds"))
+    cells = _join_on(cells, bounds, g).withColumn("_range", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))).drop("_bounds")
+    upto = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    half = F.sum("_rw").over(Window.partitionBy(*g)).cast("decimal(30,6)") * F.lit(prob).cast("decimal(4,3)")
+    found = cells.groupBy(*g, "_range").agg(F.sum("_w").alias("_rw")) \
+        .withColumns({"_before": F.sum("_rw").over(upto) - F.col("_rw"), "_half": half}) \
+        .where((F.col("_before") < F.col("_half")) & (F.col("_half") <= F.col("_before") + F.col("_rw"))).drop("_rw")
+    inside = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    return _join_on(cells, found, [*g, "_range"]).withColumn("_sum", F.col("_before") + F.sum("_w").over(inside)) \
+        .where(F.col("_sum") >= F.col("_half")).groupBy(*g).agg(F.min("_v").alias(name))
+
+
 def _semi(df: DataFrame, keys: DataFrame, g: list[str]) -> DataFrame:
     return _join_on(df, keys.withColumn("_hit", F.lit(True)), g).drop("_hit") if g else df
 

@@ -37,6 +37,7 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from .tdist import t_two_sided_p
@@ -122,9 +123,10 @@ def _expand(term, levels: dict[str, list]) -> list[DesignColumn]:
 
 @dataclass
 class Model:
-    """One model: its terms, intercept, absorbed effect and error type.
+    """One model: its terms, intercept, absorbed effects and error type.
 
-    ``vcov`` is ``classical``, ``HC1``, ``HC2`` or ``cluster`` (with
+    ``absorb`` names a column, or two whose effects are absorbed together, the
+    one with fewer levels last.  ``vcov`` is ``classical``, ``HC1``, ``HC2`` or ``cluster`` (with
     ``cluster`` naming the column).  ``report`` limits the returned terms.
     ``extra_k`` adds to the number of estimated parameters used in degrees
     of freedom, e.g. 1 for an absorbed effect nested in the clusters.
@@ -132,7 +134,7 @@ class Model:
     name: str
     terms: list
     intercept: bool = True
-    absorb: str | None = None
+    absorb: str | tuple[str, str] | None = None
     vcov: str = "HC1"
     cluster: str | None = None
     report: list[str] | None = None
@@ -140,9 +142,12 @@ class Model:
 
     def columns(self) -> list[str]:
         cols = [c for t in self.terms for c in _columns_of(t)]
-        cols += [c for c in (self.absorb, self.cluster) if c]
+        cols += [*self.effects(), *([self.cluster] if self.cluster else [])]
         return list(dict.fromkeys(cols))
 
+    def effects(self) -> list[str]:
+        return [self.absorb] if isinstance(self.absorb, str) else list(self.absorb or [])
+
 
 @dataclass
 class Fit:
@@ -155,6 +160,7 @@ class Fit:
     df: float
     r2: float | None
     rss: float
+    within_r2: float | None = None  # against the means of the absorbed effects
 
     def rows(self, report: list[str] | None = None) -> list[tuple]:
         out = []
@@ -257,11 +263,14 @@ def _gram_partials(k: int):
         A = np.zeros((k, k))
         b = np.zeros(k)
         tot = np.zeros(3)
+        raw = np.zeros(k)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             X = np.stack(pdf["_x"].to_numpy()) if k else np.zeros((len(pdf), 0))
             sw = pdf["_sw"].to_numpy(dtype=float)
+            if k and "_raw" in pdf:
+                raw += sw @ np.stack(pdf["_raw"].to_numpy()) ** 2
             yc = pdf["_ybar"].to_numpy(dtype=float) - pdf["_shift"].to_numpy(dtype=float)
             A += (X * sw[:, None]).T @ X
             b += X.T @ (sw * yc)
@@ -269,20 +278,22 @@ def _gram_partials(k: int):
         iu = np.triu_indices(k)
         rows = [pd.DataFrame({"kind": 0, "i": iu[0], "j": iu[1], "v": A[iu]}),
                 pd.DataFrame({"kind": 1, "i": np.arange(k), "j": 0, "v": b}),
-                pd.DataFrame({"kind": 2, "i": np.arange(3), "j": 0, "v": tot})]
+                pd.DataFrame({"kind": 2, "i": np.arange(3), "j": 0, "v": tot}),
+                pd.DataFrame({"kind": 3, "i": np.arange(k), "j": 0, "v": raw})]
         yield pd.concat(rows).astype({"kind": "int32", "i": "int32", "j": "int32", "v": "float64"})
     return run
 
 
 def _meat_partials(keep: list[int], beta: "np.ndarray", B: "np.ndarray", vcov: str, weighted: bool,
                    ybar_all: float):
-    """Per-partition residual sums: RSS, TSS and the sandwich meat."""
+    """Per-partition residual sums: RSS, TSS around the mean and around the
+    absorbed effects, and the sandwich meat."""
     def run(batches):
         import numpy as np
         import pandas as pd
         kk = len(keep)
         meat = np.zeros((kk, kk))
-        tot = np.zeros(2)
+        tot = np.zeros(3)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
@@ -290,9 +301,10 @@ def _meat_partials(keep: list[int], beta: "np.ndarray", B: "np.ndarray", vcov: s
             sw = pdf["_sw"].to_numpy(dtype=float)
             ybar = pdf["_ybar"].to_numpy(dtype=float)
             S = pdf["_S"].to_numpy(dtype=float)
-            t = pdf["_shift"].to_numpy(dtype=float) + X @ beta
+            shift = pdf["_shift"].to_numpy(dtype=float)
+            t = shift + X @ beta
             e2 = S + sw * (ybar - t) ** 2
-            tot += [e2.sum(), (S + sw * (ybar - ybar_all) ** 2).sum()]
+            tot += [e2.sum(), (S + sw * (ybar - ybar_all) ** 2).sum(), (S + sw * (ybar - shift) ** 2).sum()]
             if vcov == "HC1":
                 if weighted:
                     q = (pdf["_swwyy"].to_numpy(dtype=float) - 2 * t * pdf["_swwy"].to_numpy(dtype=float)
@@ -308,7 +320,7 @@ def _meat_partials(keep: list[int], beta: "np.ndarray", B: "np.ndarray", vcov: s
             meat += (X * q[:, None]).T @ X
         iu = np.triu_indices(kk)
         rows = [pd.DataFrame({"kind": 0, "i": iu[0], "j": iu[1], "v": meat[iu]}),
-                pd.DataFrame({"kind": 2, "i": np.arange(2), "j": 0, "v": tot})]
+                pd.DataFrame({"kind": 2, "i": np.arange(3), "j": 0, "v": tot})]
         yield pd.concat(rows).astype({"kind": "int32", "i": "int32", "j": "int32", "v": "float64"})
     return run
 
@@ -347,6 +359,92 @@ def _reduce(parts: DataFrame, k: int) -> tuple[np.ndarray, dict]:
     return M, side
 
 
+def without_effect(df: DataFrame, columns: list[str], effect: str) -> DataFrame:
+    """``df`` with the columns less their means, weighted by ``_sw``, within each level of ``effect``."""
+    means = df.groupBy(F.col(effect).alias("_level")).agg(
+        *[(F.sum(F.col("_sw") * F.col(c)) / F.sum("_sw")).alias(f"_mean{c}") for c in columns])
+    return _less(df, columns, effect, means)
+
+
+def _less(df: DataFrame, columns: list[str], effect: str, means: DataFrame) -> DataFrame:
+    return df.join(means, df[effect] == means["_level"]).select(
+        *[c for c in df.columns if c not in columns], *[(F.col(c) - F.col(f"_mean{c}")).alias(c) for c in columns])
+
+
+def _demeaned_sums(b: "np.ndarray", columns: list[str]):
+    """Per-partition sums by level of the second effect of what its values ``b`` and then the first effect leave."""
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+        sums = np.zeros((b.shape[0], b.shape[1] + 1))
+        for batch in batches:
+            cells = batch.column("cells")
+            starts = cells.offsets.to_numpy()[:-1] - cells.offsets[0].as_py()
+            if not len(starts):
+                continue
+            flat = cells.flatten()
+            level, w = flat.field("_code").to_numpy(), flat.field("_cw").to_numpy()
+            x = np.stack([flat.field(c).to_numpy() for c in columns], 1)
+            total = np.add.reduceat(w, starts)[:, None]
+            means = np.add.reduceat(w[:, None] * (x - b[level]), starts) / total
+            x = x - np.repeat(means, np.diff(np.append(starts, len(w))), axis=0)
+            np.add.at(sums, level, np.column_stack([w[:, None] * x, w]))
+        i, j = np.indices(sums.shape, np.int32).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), pa.array(sums.ravel())], ["i", "j", "v"])
+    return run
+
+
+def _next_start(rounds: "list[tuple[np.ndarray, np.ndarray]]") -> "np.ndarray":
+    """The mix of former rounds' results whose changes cancel best; rounds are
+    linear, so this saves most of them."""
+    now, change = rounds[-1]
+    if len(rounds) == 1:
+        return now
+    mix = np.linalg.lstsq(np.stack([change - c for _, c in rounds[:-1]], 1), change, rcond=1e-10)[0]
+    return now - np.stack([now - x for x, _ in rounds[:-1]], 1) @ mix
+
+
+def without_two_effects(df: DataFrame, columns: list[str], first: str, second: str, max_levels: int = 5000,
+                        tolerance: float = 1e-11, max_rounds: int = 1000) -> DataFrame:
+    """``df`` with the columns cleared of two effects, as least squares on dummies for both would.
+
+    The effects are fitted in turn, each to what the other leaves, until the
+    second changes by no more than ``tolerance`` of a column's size.  Each
+    round is one pass over a row per level of the first effect, which holds
+    its weighted means for the levels of the second.  The second may have up
+    to ``max_levels`` levels, whose values are all that reaches the Spark
+    driver; the first has no bound.
+    """
+    spark = df.sparkSession
+    levels = _levels(df.where(F.col(second).isNotNull()), second, None, max_levels)
+    if not levels:
+        return df
+    codes = spark.createDataFrame([(v, i) for i, v in enumerate(levels)], T.StructType([df.schema[second], T.StructField("_code", T.IntegerType())]))
+    pairs = df.groupBy(first, second).agg(F.sum("_sw").alias("_cw"), *[(F.sum(F.col("_sw") * F.col(c)) / F.sum("_sw")).alias(c) for c in columns])
+    rows = pairs.join(F.broadcast(codes), second).groupBy(first).agg(F.collect_list(F.struct("_code", "_cw", *columns)).alias("cells")) \
+        .select("cells").persist(StorageLevel.MEMORY_AND_DISK)
+    b = np.zeros((len(levels), len(columns)))
+    rounds: list[tuple[np.ndarray, np.ndarray]] = []
+    try:
+        for _ in range(max_rounds):
+            sums = np.zeros((len(levels), len(columns) + 1))
+            for r in rows.mapInArrow(_demeaned_sums(b, columns), "i int, j int, v double").groupBy("i", "j").agg(F.sum("v").alias("v")).collect():
+                sums[r.i, r.j] = r.v
+            now = sums[:, :-1] / sums[:, -1:]
+            rounds = [*rounds[-9:], (now, now - b)]
+            if (np.abs(now - b).max(0) <= tolerance * np.abs(now).max(0)).all():
+                b = now
+                break
+            b = np.stack([_next_start([(x[:, j], change[:, j]) for x, change in rounds]) for j in range(len(columns))], 1)
+        else:
+            raise ArithmeticError(f"the effects of {first} and {second} did not converge in {max_rounds} rounds")
+    finally:
+        rows.unpersist()
+    means = spark.createDataFrame([(v, *map(float, x)) for v, x in zip(levels, b)],
+                                  T.StructType([T.StructField("_level", df.schema[second].dataType), *[T.StructField(f"_mean{c}", DoubleType()) for c in columns]]))
+    return without_effect(_less(df, columns, second, F.broadcast(means)), columns, first)
+
+
 def fit_cells(cells: DataFrame, model: Model, weighted: bool, max_levels: int = 5000) -> Fit:
     """Fit one model on shared cells."""
     cols = model.columns()
@@ -364,23 +462,19 @@ def fit_cells(cells: DataFrame, model: Model, weighted: bool, max_levels: int =
     k = len(design)
     names = [f"_x{i}" for i in range(k)]
     frame = cm.select("*", *[d.expr.alias(n) for d, n in zip(design, names)])
-    shift = F.lit(0.0)
+    shift, raw = F.lit(0.0), []
     if model.absorb:
-        g = model.absorb
-        means = frame.groupBy(F.col(g).alias("_g")).agg(
-            *[(F.sum(F.col("_sw") * F.col(n)) / F.sum("_sw")).alias(f"_mean{n}") for n in names],
-            (F.sum(F.col("_sw") * F.col("_ybar")) / F.sum("_sw")).alias("_gy"))
-        from .joins import bounded_broadcast
-        means = bounded_broadcast(means)
-        frame = frame.join(means, frame[g] == means["_g"], "inner")
-        frame = frame.select(*[c for c in frame.columns if c not in names and not c.startswith("_mean")],
-                             *[(F.col(n) - F.col(f"_mean{n}")).alias(n) for n in names])
-        shift = F.col("_gy")
+        frame = frame.withColumns({f"_raw{n}": F.col(n) for n in names})
+        frame, columns = frame.withColumn("_within", F.col("_ybar")), [*names, "_within"]
+        frame = without_effect(frame, columns, *model.effects()) if len(model.effects()) == 1 else \
+            without_two_effects(frame, columns, *model.effects(), max_levels)
+        shift = F.col("_ybar") - F.col("_within")
+        raw = [F.array(*[F.col(f"_raw{n}") for n in names]).alias("_raw")] if names else []
     extra = ["_swy", "_sww", "_swwy", "_swwyy"] if weighted else []
     keep_cols = [model.cluster] if model.cluster else []
     frame = frame.select(*keep_cols, "_m", "_sw", "_ybar", "_S", *extra, shift.alias("_shift"),
                          F.array(*[F.col(n) for n in names]).alias("_x") if k else
-                         F.array().cast("array<double>").alias("_x"))
+                         F.array().cast("array<double>").alias("_x"), *raw)
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         A, side = _reduce(frame.mapInPandas(_gram_partials(k), GRAM_SCHEMA), k)
@@ -388,7 +482,7 @@ def fit_cells(cells: DataFrame, model: Model, weighted: bool, max_levels: int =
         if n == 0:
             return Fit(model.name, [d.name for d in design], [None] * k, [None] * k, 0, 0, 0, None, float("nan"))
         b = np.array([side.get((1, i), 0.0) for i in range(k)])
-        keep = _keep_independent(A) if k else []
+        keep = _keep_independent(A, raw=np.array([side.get((3, i), 0.0) for i in range(k)]) if raw else None) if k else []
         kk = len(keep)
         beta = np.full(k, np.nan)
         B = np.zeros((0, 0))
@@ -435,8 +529,9 @@ def fit_cells(cells: DataFrame, model: Model, weighted: bool, max_levels: int =
             if V is not None:
                 v = V[pos, pos]
                 se[j] = float(math.sqrt(v)) if v >= 0 else float("nan")
-        r2 = (1.0 - rss / tss) if tss > 0 and not model.absorb else None
-        return Fit(model.name, [d.name for d in design], est, se, n, k_df, dfree, r2, rss)
+        within = side2.get((2, 2), 0.0)
+        return Fit(model.name, [d.name for d in design], est, se, n, k_df, dfree, (1.0 - rss / tss) if tss > 0 else None, rss,
+                   (1.0 - rss / within) if model.absorb and within > 0 else None)
     finally:
         frame.unpersist()
 

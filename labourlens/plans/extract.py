@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import recodes as R
-from ..functions.scalar import month_date
+from ..functions.scalar import month_date, zero_pad
 from ..operators import profiles as P
+from ..operators.columns import rename_positional
 from ..session import dataset_folder
 from ..sources import fixed_width as fw
 from ..sources.tables import Tables
+from ..sources.text import read_csv
 from . import demographic as D
 from . import industry as I
 from ..operators.versions import current_records
@@ -41,6 +43,32 @@ def parse_fixed_width_extract(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(out).select(*records.columns)
 
 
+# Names of the 40 extract variables for readers, in layout order.
+READABLE_NAMES = [
+    "year", "household_serial", "month", "household_weight", "cpsid", "ASEC_flag", "region", "state_fip", "metro",
+    "state_census", "family_income", "household_id_1", "household_id_2", "person_number", "basic_weight",
+    "cpsid_person", "age", "sex", "race", "marital_status", "hispanic", "employment_status", "labor_force_status",
+    "occupation", "industry", "hours_worked_per_week", "hours_worked_last_week", "how_long_unemployed",
+    "reason_unemployed", "reason_absence", "full_part_time_status", "multiple_jobs", "number_of_jobs", "education",
+    "weight_earnings", "hourly_wage", "paid_by_hour", "union", "weekly_earnings", "overtime_pay"]
+
+
+def readable_frame(records: DataFrame) -> DataFrame:
+    """Extract records under readable names, with the month as text, the date and the survey period."""
+    return rename_positional(records, READABLE_NAMES).withColumns({
+        "month_digit": zero_pad("month", 2), "date": month_date(), "period_type": R.period_type(month_date())})
+
+
+def readable_extract_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the extract as headed CSV files under readable names and load
+    them back with their declared types: ids keep every digit and weights
+    every decimal.  A rerun replaces the files."""
+    out = (out_dir or dataset_folder(spark, data_dir)) + "/readable_extract"
+    frame = readable_frame(D.demographic_records(spark, data_dir))
+    frame.write.mode("overwrite").option("header", True).csv(out)
+    return read_csv(spark, out, frame.schema)
+
+
 def extract_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract lines that cannot become records, with the reason."""
     t = Tables(spark, data_dir)
@@ -201,3 +229,16 @@ long AS (
 SELECT industry_cat, variable, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS min,
   quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.75) AS p75, max(value) AS max
 FROM long GROUP BY 1, 2"""
+
+_EXTRACT_VARIABLES = ["YEAR", "SERIAL", "MONTH", "HWTFINL", "CPSID", "ASECFLAG", "REGION", "STATEFIP", "METRO", "STATECENSUS", "FAMINC",
+                      "HRHHID", "HRHHID2", "PERNUM", "WTFINL", "CPSIDP", "AGE", "SEX", "RACE", "MARST", "HISPAN", "EMPSTAT", "LABFORCE",
+                      "OCC", "IND", "UHRSWORKT", "AHRSWORKT", "DURUNEMP", "WHYUNEMP", "ABSENT", "WKSTAT", "MULTJOB", "NUMJOB", "EDUC99",
+                      "EARNWT", "HOURWAGE", "PAIDHOUR", "UNION", "EARNWEEK", "OTPAY"]
+
+# The extract under readable names, in DuckDB.
+READABLE_EXTRACT_EXPORT_SQL = "WITH " + demographic_sql(_EXTRACT_VARIABLES) + ", r AS (SELECT " + ", ".join(
+    f'"{v.lower()}" AS "{name}"' for v, name in zip(_EXTRACT_VARIABLES, READABLE_NAMES)) + """ FROM demo)
+SELECT *, lpad(CAST(month AS VARCHAR), 2, '0') AS month_digit, make_date(year, month, 1) AS date,
+  CASE WHEN make_date(year, month, 1) < DATE '2020-03-01' THEN 'Pre_Covid'
+       WHEN make_date(year, month, 1) = DATE '2020-03-01' THEN 'Covid'
+       WHEN make_date(year, month, 1) > DATE '2020-03-01' THEN 'Post_Covid' END AS period_type FROM r"""

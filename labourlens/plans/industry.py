@@ -78,6 +78,25 @@ def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_growth_frame(industry_cells(current_records(t.persons), t.industries))
 
 
+def published_totals_frame(cells: DataFrame) -> DataFrame:
+    """Category headcounts as published, next to the true ones.
+
+    The published series adds up the distinct headcounts of a category's
+    industries, so industries of equal size in a month count once.
+    """
+    totals = cells.groupBy("industry_cat", "survey_date").agg(
+        F.sum("count").alias("true_count"), F.sum_distinct("count").alias("published_count"))
+    return percent_change(totals, "published_count", ["industry_cat"], "survey_date", "published_change").select(
+        "industry_cat", "survey_date", "true_count", "published_count",
+        (F.col("true_count") - F.col("published_count")).alias("missed"), "published_change")
+
+
+def published_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproduce the published category headcounts and show how many people they miss."""
+    t = Tables(spark, data_dir)
+    return published_totals_frame(industry_cells(current_records(t.persons), t.industries))
+
+
 def category_change_frame(cells: DataFrame) -> DataFrame:
     """Person-weighted mean industry headcount Σc²/Σc per category and month
     and its change from the previous month; first months are dropped."""
@@ -138,3 +157,11 @@ ch AS (SELECT *, avg_employment - lag(avg_employment) OVER (PARTITION BY industr
 SELECT industry_cat, CAST(year(survey_date) AS INT) AS year, survey_date,
   CAST(survey_date >= DATE '2020-03-01' AS INT) AS covid_active, avg_employment, employment_change
 FROM ch WHERE employment_change IS NOT NULL"""
+
+# Category headcounts from distinct and from all industry headcounts, in DuckDB.
+PUBLISHED_CATEGORY_TOTALS_SQL = _COHORT + """,
+t AS (SELECT industry_cat, survey_date, CAST(sum(count) AS BIGINT) AS true_count, CAST(sum(DISTINCT count) AS BIGINT) AS count
+      FROM cells GROUP BY 1, 2)
+SELECT industry_cat, survey_date, true_count, count AS published_count, true_count - count AS missed,
+  """ + _GROWTH.replace("percent_change", "published_change") + """
+FROM t WINDOW w AS (PARTITION BY industry_cat ORDER BY survey_date)"""

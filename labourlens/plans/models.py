@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
@@ -23,6 +24,7 @@ from ..sources.tables import Tables
 from . import demographic as D
 from . import industry as I
 from . import retail_shock as Q1
+from . import survey as SV
 
 
 # ------------------------------------------------------------------ retail shock
@@ -42,10 +44,14 @@ def layoff_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.fit_models(rows, "layoff", models)[0]
 
 
-def state_shock_frame(panel: DataFrame) -> DataFrame:
+def state_shock_fits(panel: DataFrame):
     return M.fit_models(panel.where(F.col("state").isNotNull()), "percent_unemployed", [
         M.Model("state_fe", [M.numeric("post_covid")], absorb="state", vcov="cluster", cluster="state",
-                extra_k=1)])[0]
+                extra_k=1)])
+
+
+def state_shock_frame(panel: DataFrame) -> DataFrame:
+    return state_shock_fits(panel)[0]
 
 
 def state_shock_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +100,33 @@ def state_shock_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.fit_models(cells, "rate", [model], weight="records")[0]
 
 
+def cases_panel(rates: DataFrame, population: DataFrame) -> DataFrame:
+    """Unemployment rate and new cases per 1000 people, per state and month that have both."""
+    people = population.where("population > 0").select(F.col("statefip").alias("_s"), F.col("date").alias("_d"), "population")
+    return rates.where("rate IS NOT NULL AND new_cases IS NOT NULL").join(people, (F.col("statefip") == F.col("_s")) & (F.col("date") == F.col("_d"))) \
+        .select("statefip", "date", "rate", (1000 * F.col("new_cases") / F.col("population")).alias("cases_per_1000"))
+
+
+def cases_model_frame(panel: DataFrame) -> DataFrame:
+    """The rate on new cases with state effects absorbed, and with month effects as well."""
+    panel = panel.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = panel.select("date").distinct().count()
+        cases = [M.numeric("cases_per_1000")]
+        return M.fit_models(panel, "rate", [
+            M.Model("state", cases, absorb="statefip", vcov="cluster", cluster="statefip", extra_k=1),
+            M.Model("state_month", cases, absorb=("statefip", "date"), vcov="cluster", cluster="statefip", extra_k=months)])[0]
+    finally:
+        panel.unpersist()
+
+
+def cases_unemployment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did unemployment rise more where and when more cases were reported?
+    State effects take out lasting differences, month effects what hit all
+    states at once; errors are clustered by state."""
+    return cases_model_frame(cases_panel(Q1.state_cases_and_unemployment(spark, data_dir), SV.population_estimates(spark, data_dir)))
+
+
 def _did_terms():
     return [M.numeric("retail"), M.numeric("post_covid"), M.interact(M.numeric("retail"), M.numeric("post_covid"))]
 
@@ -270,8 +303,12 @@ def employment_model_list() -> list[M.Model]:
             M.Model("period_only", [period])]
 
 
+def employment_fits(rows: DataFrame):
+    return M.fit_models(rows, "is_employed", employment_model_list())
+
+
 def employment_models_frame(rows: DataFrame) -> DataFrame:
-    return M.fit_models(rows, "is_employed", employment_model_list())[0]
+    return employment_fits(rows)[0]
 
 
 def employment_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,3 +326,30 @@ def demographic_probability_model(spark: SparkSession, data_dir: str) -> DataFra
     terms = [M.categorical("period_type", base="Pre_Covid"), M.categorical("sex_label"),
              M.categorical("age_group"), M.categorical("race_ethnicity"), M.categorical("education")]
     return M.fit_models(rows, "is_employed", [M.Model("demographic", terms)])[0]
+
+
+# ------------------------------------------------------------------ fit lines
+
+FIT_SCHEMA = "model string, n bigint, k int, r2 double, adj_r2 double, within_r2 double"
+
+
+def fit_line(fit: M.Fit, name: str, effects: int = 0) -> tuple:
+    """Observations, terms and R squared of a fit that absorbed ``effects`` levels."""
+    k = sum(b is not None for b in fit.estimate) + effects
+    adjusted = None if fit.r2 is None or fit.n <= k else 1 - (1 - fit.r2) * (fit.n - 1) / (fit.n - k)
+    return name, fit.n, k, fit.r2, adjusted, fit.within_r2
+
+
+def model_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations, terms and R squared of the layoff, state shock, log
+    headcount and employment models, to print beneath their coefficients."""
+    t = Tables(spark, data_dir)
+    rows, models = layoff_model_frame(Q1.job_loss_cohort(spark, data_dir))
+    lines = [fit_line(f, f.model) for f in M.fit_models(rows, "layoff", models)[1]]
+    panel = Q1.state_unemployment_panel(spark, data_dir)
+    states = panel.where("state IS NOT NULL AND post_covid IS NOT NULL AND percent_unemployed IS NOT NULL").select("state").distinct().count()
+    lines += [fit_line(f, f.model, states) for f in state_shock_fits(panel)[1]]
+    lines += [fit_line(f, f"log_{f.model}") for f in industry_log_fits(_headcounts(spark, data_dir))[1]]
+    people = employment_model_rows(D.demographic_records(spark, data_dir), t.industries)
+    lines += [fit_line(f, f.model) for f in employment_fits(people)[1]]
+    return spark.createDataFrame([line for line in lines if line[1]], FIT_SCHEMA)

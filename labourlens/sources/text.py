@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A headed CSV file with a declared schema; blank fields are null."""
     return (spark.read.option("header", True).option("encoding", "UTF-8").option("mode", "PERMISSIVE")
             .schema(schema).csv(path))

@@ -218,3 +218,53 @@ def test_state_shock_event_matches_dummies(spark, d):
         assert row.std_error == pytest.approx(np.sqrt(V[i, i]), rel=1e-5)
         assert row.n == n
     assert ("event", "relative_month=-1") not in got
+
+
+def test_cases_model_matches_dummies_of_both_effects(spark, d):
+    from labourlens.plans import survey as SV
+
+    people = {(r.statefip, r.date): r.population for r in SV.population_estimates(spark, d).collect()}
+    data = [(r.statefip, r.date, 1000 * r.new_cases / people[r.statefip, r.date], r.rate) for r in Q1.state_cases_and_unemployment(spark, d).collect()
+            if r.rate is not None and r.new_cases is not None and (people.get((r.statefip, r.date)) or 0) > 0]
+    states, months = sorted({r[0] for r in data}), sorted({r[1] for r in data})
+    x, y, cluster = np.array([r[2] for r in data]), np.array([r[3] for r in data]), [r[0] for r in data]
+    by_state = [[float(r[0] == s) for s in states] for r in data]
+    by_month = [[float(r[1] == m) for m in months[1:]] for r in data]
+    got = coefs(MM.cases_unemployment_model(spark, d))
+    assert set(got) == {("state", "cases_per_1000"), ("state_month", "cases_per_1000")}
+    for name, dummies, k in (("state", np.array(by_state), 2), ("state_month", np.hstack([by_state, by_month]), len(months) + 1)):
+        cleared = x - dummies @ np.linalg.lstsq(dummies, x, rcond=None)[0]
+        beta = cleared @ y / (cleared @ cleared)
+        e = y - x * beta
+        e -= dummies @ np.linalg.lstsq(dummies, e, rcond=None)[0]
+        scores = [sum((cleared * e)[np.array(cluster) == s]) for s in states]
+        n, g = len(y), len(states)
+        error = np.sqrt(g / (g - 1) * (n - 1) / (n - k) * np.square(scores).sum()) / (cleared @ cleared)
+        row = got[name, "cases_per_1000"]
+        assert (row.estimate, row.std_error, row.n) == (pytest.approx(beta, rel=1e-7), pytest.approx(error, rel=1e-7), n)
+        assert row.t_value == pytest.approx(beta / error, rel=1e-7) and 0 <= row.p_value <= 1
+
+
+def test_fit_summary_matches_dense_fits(spark, d):
+    got = {r.model: r for r in MM.model_fit_summary(spark, d).collect()}
+    assert len(got) == 10
+    panel = [r for r in Q1.state_unemployment_panel(spark, d).collect() if r.state is not None and r.percent_unemployed is not None]
+    states = sorted({r.state for r in panel})
+    y = np.array([r.percent_unemployed for r in panel])
+    dummies = np.array([[float(r.state == s) for s in states] for r in panel])
+    X = np.column_stack([[float(r.post_covid) for r in panel], dummies])
+    rss = np.square(y - X @ np.linalg.lstsq(X, y, rcond=None)[0]).sum()
+    within = np.square(y - dummies @ np.linalg.lstsq(dummies, y, rcond=None)[0]).sum()
+    r2, n, k = 1 - rss / np.square(y - y.mean()).sum(), len(y), len(states) + 1
+    row = got["state_fe"]
+    assert (row.n, row.k) == (n, k)
+    assert (row.r2, row.adj_r2, row.within_r2) == pytest.approx((r2, 1 - (1 - r2) * (n - 1) / (n - k), 1 - rss / within))
+    heads = {(r.indname, r.survey_date): r["count"] for r in I.industry_growth(spark, d).collect() if r.indname is not None}
+    y = np.repeat([np.log(c) for c in heads.values()], list(heads.values()))
+    names = sorted({name for name, _ in heads})
+    group = np.repeat([names.index(name) for name, _ in heads], list(heads.values()))
+    means = np.bincount(group, y) / np.bincount(group)
+    assert got["log_industry"].r2 == pytest.approx(1 - np.square(y - means[group]).sum() / np.square(y - y.mean()).sum())
+    assert (got["log_industry"].n, got["log_industry"].k, got["log_industry"].within_r2) == (len(y), len(names), None)
+    assert got["period_industry"][1:5] == pytest.approx(got["industry_period"][1:5], rel=1e-9)
+    assert got["with_state"].k > got["without_state"].k == 3

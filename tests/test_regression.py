@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from labourlens.operators import regression as M
 
@@ -158,3 +159,22 @@ def test_student_t_meets_the_normal_at_many_rows(t):
     from labourlens.operators.tdist import t_two_sided_p
     assert t_two_sided_p(t, 3e7) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-5)
     assert t_two_sided_p(t, 10_000.01) == pytest.approx(t_two_sided_p(t, 9_999.99), rel=1e-7)
+
+
+def test_two_effects_absorbed_together(spark):
+    """Made-up unbalanced panel with a weight, against dummies for both effects."""
+    draw = np.random.default_rng(7)
+    rows = [(f"p{a}", int(b), float(x + a / 9 + b), float(2 * x + a + 3 * b * b / 50 + e), float(w))
+            for a, b, x, e, w in zip(draw.integers(0, 25, 400), draw.integers(0, 12, 400), draw.normal(size=400), draw.normal(size=400),
+                                     draw.uniform(0.5, 3, 400)) if (a + b) % 4]
+    df = spark.createDataFrame(rows, "person string, month int, x double, y double, w double").withColumn("fixed", F.col("month") * 2.5)
+    terms = [M.numeric("x"), M.numeric("fixed")]
+    fit = M.fit_models(df, "y", [M.Model("both", terms, absorb=("person", "month"), vcov="classical")], weight="w")[1][0]
+    people, months = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
+    X = np.array([[r[2]] + [r[0] == p for p in people] + [r[1] == m for m in months[1:]] for r in rows], float)
+    w, y = np.sqrt([r[4] for r in rows]), np.array([r[3] for r in rows])
+    beta = np.linalg.lstsq(X * w[:, None], y * w, rcond=None)[0]
+    assert fit.estimate == [pytest.approx(beta[0], rel=1e-8), None]  # the months explain the second term fully
+    rss = np.square((y - X @ beta) * w).sum()
+    assert fit.rss == pytest.approx(rss)
+    assert fit.r2 == pytest.approx(1 - rss / np.square((y - np.average(y, weights=w * w)) * w).sum())
