@@ -811,19 +811,3 @@ def fit_models(df: DataFrame, y: str | Column, models: list[Model], weight: str
     rows = [r for m, f in zip(models, fits) for r in f.rows(m.report)]
     spark = df.sparkSession
     return spark.createDataFrame(rows, COEF_SCHEMA), fits
-
-
-def ols(df: DataFrame, y: str | Column, terms: list, name: str = "model", **kwargs) -> DataFrame:
-    """Fit one model and return its coefficient table."""
-    weight = kwargs.pop("weight", None)
-    coef, _ = fit_models(df, y, [Model(name, terms, **kwargs)], weight)
-    return coef
-
-
-def model_table(coefs: DataFrame, models: list[str]) -> DataFrame:
-    """Side-by-side comparison: one row per (term, statistic), one column
-    per model."""
-    long = coefs.select("term", F.lit("estimate").alias("statistic"), "model", F.col("estimate").alias("v")) \
-        .unionByName(coefs.select("term", F.lit("std_error").alias("statistic"), "model",
-                                  F.col("std_error").alias("v")))
-    return long.groupBy("term", "statistic").pivot("model", models).agg(F.first("v"))

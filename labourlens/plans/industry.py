@@ -18,6 +18,7 @@ from ..functions.scalar import month_date
 from ..operators.joins import join_lookup
 from ..operators.series import group_total, percent_change, lag_difference
 from ..operators.versions import current_records
+from ..session import dataset_folder
 from ..sources.tables import Tables
 from .oracle import CURRENT_RECORDS_CTE
 
@@ -31,17 +32,28 @@ def employed_base(cur: DataFrame, industries: DataFrame) -> DataFrame:
     return emp.withColumn("survey_date", month_date()).withColumn("covid_active", R.covid_active("survey_date"))
 
 
-def employed_cohort_frame(cur: DataFrame, industries: DataFrame) -> DataFrame:
-    base = employed_base(cur, industries)
-    out = group_total(base, ["survey_date", "indname"], "emp_count")
-    return out.select(*COHORT_COLUMNS, "indname", "survey_date", "covid_active", "emp_count")
+def with_headcount(people: DataFrame) -> DataFrame:
+    """Employed persons with the headcount of their industry in their month.
+
+    ``people`` is read twice and should be a written table.
+    """
+    return group_total(people, ["survey_date", "indname"], "emp_count") \
+        .select(*COHORT_COLUMNS, "indname", "survey_date", "covid_active", "emp_count")
 
 
-def employed_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def employed_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Employed persons with industry name, survey date, pandemic flag and
-    the headcount of their industry in that month."""
+    the headcount of their industry in that month.
+
+    The people are written once and read for both, so the survey is scanned
+    and its revisions are sorted out a single time.  A rerun replaces the
+    written table.
+    """
+    out = (out_dir or dataset_folder(spark, data_dir)) + "/employed_people"
     t = Tables(spark, data_dir)
-    return employed_cohort_frame(current_records(t.persons), t.industries)
+    people = employed_base(current_records(t.persons), t.industries)
+    people.write.mode("overwrite").parquet(out)
+    return with_headcount(spark.read.schema(people.schema).parquet(out))
 
 
 def industry_cells(cur: DataFrame, industries: DataFrame) -> DataFrame:

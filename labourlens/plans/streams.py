@@ -3,8 +3,8 @@
 Each job streams the data folder's survey records into a table and returns
 it as it is after the stream.  Table and checkpoint lie beside each other in
 a folder that stays the same for a data folder, so another run resumes where
-the last one stopped and reads only files that arrived since.  Deliveries
-are added as new files; one run at a time may write to a folder.
+the last one stopped and reads only files that arrived or were written anew
+since.  One run at a time may write to a folder.
 """
 
 from __future__ import annotations

@@ -64,8 +64,8 @@ def industry_comparison_study(spark: SparkSession, data_dir: str, out_dir: str |
     effects and every headcount model, with prefixed model names."""
     out = (out_dir or dataset_folder(spark, data_dir)) + "/industry_comparison"
     t = Tables(spark, data_dir)
-    cur = current_records(t.persons)
-    cohort = _write(I.employed_cohort_frame(cur, t.industries), out + "/employed_cohort", ["survey_date"])
+    people = _write(I.employed_base(current_records(t.persons), t.industries), out + "/employed_people")
+    cohort = _write(I.with_headcount(people), out + "/employed_cohort", ["survey_date"])
     cells = _write(cohort.groupBy("indname", "survey_date").agg(F.count(F.lit(1)).alias("count"))
                    .withColumn("industry_cat", R.industry_category("indname")), out + "/industry_cells")
     _write(I.industry_growth_frame(cells), out + "/industry_growth")

@@ -138,19 +138,21 @@ def keep_revision_history(deliveries: DataFrame, path: str) -> DataFrame:
     def held() -> DataFrame:
         return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
 
+    rows = deliveries.select(*DELIVERED)
     try:
         history = held()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        history = spark.createDataFrame([], schema)
-    version = [*KEY, "release_ts"]
-    # EXCEPT compares null-safely, so records with a null key are known again too.
-    months = deliveries.select(*version).subtract(history.select(*version)) \
-        .select(F.col("year").alias("_y"), F.col("month").alias("_m")).distinct()
-    touched = F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m"))
-    rows = history.select(*DELIVERED).unionByName(deliveries.select(*DELIVERED)).join(months, touched, "left_semi")
-    revision_history_frame(rows).sortWithinPartitions("year", "month").write.mode("overwrite") \
+    else:
+        version = [*KEY, "release_ts"]
+        # EXCEPT compares null-safely, so records with a null key are known again too.
+        months = deliveries.select(*version).subtract(history.select(*version)) \
+            .select(F.col("year").alias("_y"), F.col("month").alias("_m")).distinct()
+        touched = F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m"))
+        rows = history.select(*DELIVERED).unionByName(rows).join(months, touched, "left_semi")
+    # A month's rows come together before they are written, a large month's in several tasks.
+    revision_history_frame(rows).hint("rebalance", "year", "month").sortWithinPartitions("year", "month").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path)
     return held()
 

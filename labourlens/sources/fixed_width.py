@@ -78,18 +78,20 @@ def field_value(line: Column, f: Field) -> Column:
     return raw.try_cast(f.spark_type).alias(f.name)
 
 
-def parse_lines(lines: DataFrame, layout: list[Field], line_col: str = "line") -> DataFrame:
-    """Typed records from cleaned, accepted lines."""
-    line = F.col(line_col)
-    return lines.select(*[field_value(line, f) for f in layout])
-
-
 def parse_fixed_width(extract: DataFrame, layout: list[Field]) -> DataFrame:
-    """Demographic records: one row per distinct accepted line."""
+    """Demographic records: one row per distinct accepted line.
+
+    Repeated lines are found by a 128-bit hash of the line.  The fields are
+    cut before that, so only those that a job uses are shuffled with the hash.
+    """
     end = layout_end(layout)
-    lines = extract.select(clean_record().alias("line"))
-    accepted = lines.where(rejection_reason(F.col("line"), end).isNull()).distinct()
-    return parse_lines(accepted, layout)
+    line = F.col("line")
+    accepted = extract.select(clean_record().alias("line")).where(rejection_reason(line, end).isNull())
+    fields = accepted.select(F.xxhash64("line").alias("_hash"), F.xxhash64(F.lit(1), "line").alias("_hash_2"),
+                             *[field_value(line, f) for f in layout])
+    # Equal lines have equal fields, so more keys change nothing, but a filter on a key runs before the shuffle.
+    keys = [f.name for f in layout if f.name == "empstat"]
+    return fields.dropDuplicates(["_hash", "_hash_2", *keys]).drop("_hash", "_hash_2")
 
 
 def rejected_lines(extract: DataFrame, layout: list[Field]) -> DataFrame:

@@ -23,13 +23,15 @@ so that reads stay proportional to the table, not to the number of batches.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..functions.scalar import year_month_key
 from ..operators.aggregates import weighted_share
-from ..operators.joins import bounded_broadcast
 
 KEY = ["year", "month", "serial", "pernum"]
 VALUES = ["empstat", "labforce", "wtfinl", "ind", "statefip"]
@@ -62,21 +64,34 @@ def current_state(stream: DataFrame) -> DataFrame:
 def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
     """Batch id covered by the newest complete snapshot, if any (read from
     the snapshot index, a small Parquet dataset on the same storage)."""
+    index = _read_if_written(spark, table_dir + "/snapshot_index")
+    row = None if index is None else index.agg(F.max("upto")).first()
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or nothing if there is none; other errors are raised."""
     try:
-        row = spark.read.parquet(table_dir + "/snapshot_index").agg(F.max("upto")).first()
-    except Exception:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return None if row is None or row[0] is None else int(row[0])
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_current(spark: SparkSession, table_dir: str, months: Sequence[int] | None = None) -> DataFrame:
     """The current table: the newest snapshot (if any) plus later changes,
-    keeping the latest change of each person-month."""
+    keeping the latest change of each person-month.
+
+    ``months`` (as ``year * 100 + month``) limits the read to their folders.
+    """
     upto = _latest_snapshot(spark, table_dir)
     changes = spark.read.parquet(table_dir + "/changes")
     if upto is not None:
         base = spark.read.parquet(f"{table_dir}/snapshots/upto={upto}").withColumn("batch_id", F.lit(upto))
         changes = base.unionByName(changes.where(F.col("batch_id") > upto).select(*CURRENT_COLUMNS, "batch_id"))
+    if months is not None:
+        changes = changes.where(year_month_key().isin(list(months)))
     w = Window.partitionBy(*KEY).orderBy(F.col("batch_id").desc())
     return changes.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*CURRENT_COLUMNS)
 
@@ -95,9 +110,7 @@ def compact(spark: SparkSession, table_dir: str) -> int | None:
     upto = int(last)
     if _latest_snapshot(spark, table_dir) == upto:
         return upto
-    current = read_current(spark, table_dir).where(F.lit(True))
-    snapshot = f"{table_dir}/snapshots/upto={upto}"
-    current.sortWithinPartitions("year").write.mode("overwrite").partitionBy("year").parquet(snapshot)
+    _write_by_month(read_current(spark, table_dir), f"{table_dir}/snapshots/upto={upto}")
     spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(table_dir + "/snapshot_index")
     return upto
 
@@ -110,16 +123,26 @@ def monthly_rates(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("versions") > 1).alias("revised"))
 
 
+def _write_by_month(df: DataFrame, path: str) -> None:
+    """A folder per survey month; a large month is written by several tasks."""
+    df.hint("rebalance", "year", "month").sortWithinPartitions("year", "month").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(path)
+
+
 def _sink(table_dir: str, with_rates: bool, compact_every: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{table_dir}/changes/batch_id={batch_id}")
-        if with_rates:
-            months = batch.select("year", "month").distinct()
-            current = read_current(spark, table_dir).join(bounded_broadcast(months), ["year", "month"], "left_semi")
+        folder = f"{table_dir}/changes/batch_id={batch_id}"
+        if not with_rates:
+            batch.write.mode("overwrite").parquet(folder)
+        else:
+            _write_by_month(batch, folder)
+            # Survey months are few; their keys choose the folders to read.
+            months = spark.read.schema(batch.schema).parquet(folder).select("year", "month").distinct()
+            current = read_current(spark, table_dir, [r[0] for r in months.select(year_month_key()).collect()])
             # A touched month always gets a row, so one that lost its last record replaces its old rate.
-            months.join(monthly_rates(current), ["year", "month"], "left").fillna(0, ["records", "revised"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("year", "month").parquet(f"{table_dir}/rates")
+            months.join(monthly_rates(current), ["year", "month"], "left").fillna(0, ["records", "revised"]).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(f"{table_dir}/rates")
         if compact_every:
             last = _latest_snapshot(spark, table_dir)
             if batch_id - (-1 if last is None else last) >= compact_every:
@@ -127,23 +150,52 @@ def _sink(table_dir: str, with_rates: bool, compact_every: int | None):
     return write
 
 
+def rewritten_files(spark: SparkSession, source: str, known: str) -> tuple[DataFrame, DataFrame]:
+    """Files of ``source`` that the table ``known`` doesn't hold as they are now,
+    and the rows of those among them that it holds in an earlier state."""
+    rows = spark.read.parquet(source)
+    files = rows.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified"),
+                        F.col("_metadata.file_size").alias("size")).distinct()
+    seen = _read_if_written(spark, known)
+    if seen is None:
+        return files, rows.limit(0)
+    new = files.join(seen, ["path", "modified", "size"], "left_anti")
+    again = new.join(seen.select("path").distinct(), "path", "left_semi").select(F.col("path").alias("_path"))
+    return new, rows.join(again, F.col("_metadata.file_path") == F.col("_path"), "left_semi")
+
+
 def run_upsert(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                with_rates: bool = False, max_files_per_trigger: int | None = None,
                compact_every: int | None = None) -> None:
     """Process every delivery available now, then stop; rerunning with the
     same checkpoint resumes where the last run stopped.
 
+    A stream knows files by their path and never reads one again.  So the
+    rows of a file that was written anew since the last run are first copied
+    to ``rewritten`` beside the table, which is streamed too; versions that
+    were known already change nothing.
+
     With ``compact_every`` set, a batch that lands that many batches after
     the newest snapshot also writes a new snapshot, so reads of the current
     table never scan more than that many change folders past it.
     """
     schema = spark.read.parquet(source).schema
-    stream = delivery_stream(spark, source, schema, max_files_per_trigger)
-    query = (current_state(stream).writeStream.outputMode("update")
-             .foreachBatch(_sink(table_dir, with_rates, compact_every))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    known, rewritten = table_dir + "/source_files", table_dir + "/rewritten"
+    new, rows = rewritten_files(spark, source, known)
+    new = new.persist()  # as the files are before they are read
+    try:
+        new.count()
+        rows.write.mode("append").parquet(rewritten)
+        stream = delivery_stream(spark, source, schema, max_files_per_trigger) \
+            .unionByName(delivery_stream(spark, rewritten, schema, max_files_per_trigger))
+        query = (current_state(stream).writeStream.outputMode("update")
+                 .foreachBatch(_sink(table_dir, with_rates, compact_every))
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        new.write.mode("append").parquet(known)
+    finally:
+        new.unpersist()
 
 
 def read_rates(spark: SparkSession, table_dir: str) -> DataFrame:

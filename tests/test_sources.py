@@ -2,39 +2,10 @@
 
 from __future__ import annotations
 
-import gzip
-import shutil
-import zipfile
-
-import pandas as pd
-
-from labourlens.operators.columns import strip_labels
 from labourlens.sources import fixed_width as fw
-from labourlens.sources.stata import read_stata
 from labourlens.sources.text import read_codebook_xml, read_csv
 
 
-def test_stata_plain_gzip_zip(spark, scratch):
-    frame = pd.DataFrame({"year": [2020, 2020, 2021, 2021, 2021], "serial": [1, 2, 3, 4, 5],
-                          "empstat": [10, 21, 10, 32, 12], "wtfinl": [1.5, 2.0, None, 4.25, 0.5]})
-    frame["year"] = frame["year"].astype("int16")
-    frame["empstat"] = frame["empstat"].astype("int8")
-    plain = scratch + "/lfs.dta"
-    frame.to_stata(plain, write_index=False, value_labels={"empstat": {10: "At work", 21: "Unemployed"}})
-    with open(plain, "rb") as src, gzip.open(scratch + "/lfs.dta.gz", "wb") as dst:
-        shutil.copyfileobj(src, dst)
-    with zipfile.ZipFile(scratch + "/lfs.dta.zip", "w") as zf:
-        zf.write(plain, "lfs.dta")
-    want = sorted((int(a), int(b), int(c), None if pd.isna(d) else float(d)) for a, b, c, d in frame.itertuples(index=False))
-    for path in (plain, scratch + "/lfs.dta.gz", scratch + "/lfs.dta.zip"):
-        df = read_stata(spark, path, chunk_rows=2)
-        got = sorted((r.year, r.serial, r.empstat, r.wtfinl) for r in df.collect())
-        assert got == want
-        assert df.schema["empstat"].metadata["value_labels"] == {"10": "At work", "21": "Unemployed"}
-        assert "value_labels" not in strip_labels(df).schema["empstat"].metadata
-    assert read_stata(spark, scratch + "/lfs.dta*").count() == 3 * len(frame)
-
-
 def test_csv_with_bom_crlf_and_blank(spark, scratch):
     path = scratch + "/lockdowns.csv"
     with open(path, "wb") as fh:

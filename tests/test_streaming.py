@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from compare import compare
 from labourlens.operators.versions import current_records
-from labourlens.plans.streams import survey_upsert_stream
+from labourlens.plans.streams import STREAMING_MONTHLY_RATES_SQL, streaming_monthly_rates, survey_upsert_stream
 from labourlens.streaming import upsert as U
 
 
@@ -85,3 +87,17 @@ def test_job_resumes_and_reads_new_deliveries_only(spark, data_root, scratch):
     assert {r.month for r in new.select("month").distinct().collect()} == {4}
     want = current_records(persons).select(*U.KEY, "release_ts", *U.VALUES)
     assert got.count() == want.count() and got.drop("versions").exceptAll(want).isEmpty()
+
+
+def test_file_written_again_with_more_deliveries_is_read_again(spark, data_root, scratch):
+    table = pq.read_table(os.path.join(data_root, "sf0.001", "survey_persons.parquet"))
+    path = scratch + "/survey_persons.parquet"
+    pq.write_table(table.slice(0, len(table) // 2), path)
+    half = survey_upsert_stream(spark, scratch, scratch + "/out").count()
+    streaming_monthly_rates(spark, scratch, scratch + "/out")
+    pq.write_table(table, path)
+    for _ in range(2):  # a run without news changes nothing
+        got = survey_upsert_stream(spark, scratch, scratch + "/out")
+        want = current_records(spark.read.parquet(path)).select(*U.KEY, "release_ts", *U.VALUES)
+        assert half < got.count() == want.count() and got.drop("versions").exceptAll(want).isEmpty()
+    compare(streaming_monthly_rates(spark, scratch, scratch + "/out"), STREAMING_MONTHLY_RATES_SQL, scratch)
