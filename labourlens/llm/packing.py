@@ -158,6 +158,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                     yield pieces(batch.column(0), rows, columns)
                     rows, columns, tokens = [], defaultdict(list), 0
             yield pieces(batch.column(0), rows, columns)
+        encoder.forget()  # the worker lives on and may serve tasks of other kinds
 
     def pieces(ids: pa.Array, rows: list[int], columns: dict[str, list]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
@@ -220,31 +221,28 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def pack(pieces: DataFrame, max_tokens: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a written table of pieces.
+def pack(lengths: DataFrame, max_tokens: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """``sequence_id`` and ``offset`` for every ``piece_key`` of a written table with its ``length``.
 
     Pieces are dealt round into groups of about ``group_pieces``, each with
     the same mix of lengths, and each group is packed by one task; a group
     leaves at most a few loose bins, whatever the size of the table.
     """
-    groups = max(1, -(-pieces.count() // group_pieces))
+    groups = max(1, -(-lengths.count() // group_pieces))
 
     def place(frame: pd.DataFrame) -> pd.DataFrame:
         bins = best_two_fit(frame["length"].to_numpy(), max_tokens)
         order = np.fromiter((i for held in bins for i in held), np.int64, len(frame))
         sizes = np.fromiter(map(len, bins), np.int64, len(bins))
-        out = frame.iloc[order].copy()
-        length = out["length"].to_numpy()
+        length = frame["length"].to_numpy()[order]
         ends = np.cumsum(length)
         first = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        out["sequence_id"] = (out["packing_group"].to_numpy() << 32) + np.repeat(np.arange(len(bins)), sizes)
-        out["offset"] = ends - length - (ends - length)[first]
-        return out.drop(columns="packing_group")
+        return pd.DataFrame({"piece_key": frame["piece_key"].to_numpy()[order],
+                             "sequence_id": (frame["packing_group"].to_numpy() << 32) + np.repeat(np.arange(len(bins)), sizes),
+                             "offset": ends - length - (ends - length)[first]})
 
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
-    return pieces.withColumn("packing_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups))) \
-        .groupBy("packing_group").applyInPandas(place, schema)
+    return lengths.select("piece_key", "length", F.pmod(F.monotonically_increasing_id(), F.lit(groups)).alias("packing_group")) \
+        .groupBy("packing_group").applyInPandas(place, "piece_key long, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -259,4 +257,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, tokenizer, id_col, text_col, max_tokens, end_id, keep_ids)
-    return pack(written(pieces, "pieces"), max_tokens, GROUP_PIECES // 5 if keep_ids else GROUP_PIECES)
+    pieces = written(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "pieces")
+    # Only keys and lengths are packed; token ids meet their places in a join.
+    return pieces.join(pack(pieces, max_tokens), "piece_key").drop("piece_key")
