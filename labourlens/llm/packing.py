@@ -8,15 +8,19 @@ pieces whenever these fill the widened gap more tightly.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,35 +29,48 @@ from labourlens.llm.common import word_blocks, written
 
 GROUP_PIECES = 50_000
 FLUSH_TOKENS = 1 << 20
-DIVIDER = "\x1f"  # stands between words that are encoded together; hardly any text holds it
+DIVIDER = "\x1f"  # stands between words that are encoded together
 _encoders: dict[int, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Token ids of texts through a cache of encoded words.
+    """Token ids of texts through a cache of encoded words and word parts.
 
     Tokenizers that split at white space encode every word by itself, so the
     ids of a text are those of its words in a row and a known word needn't
-    be encoded again.  Beyond ``limit`` words the cache keeps the frequent ones.
-    New words are encoded many at a time, as one text with dividers.
+    be encoded again.  New words are normalised and cut into parts by the
+    tokenizer's own pattern, many at a time with dividers between them, and
+    only parts that aren't known go through its merges: words in capitals or
+    with marks around them share parts with others.  Beyond ``limit`` entries
+    the cache keeps the frequent ones.
     """
 
     def __init__(self, definition: str, limit: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
-        self.known: dict[bytes, int] = {}  # in the order of the arrays
+        rules = json.loads(definition)
+        split, level = rules["pre_tokenizer"]["pretokenizers"]
+        self.pattern = regex.compile(split["pattern"]["Regex"])
+        self.tokenizer = Tokenizer.from_str(definition)
+        # Special tokens in a text and dividers; and bytes of scripts with characters that only some Unicode versions know.
+        special = [x["content"] for x in rules["added_tokens"]]
+        self.odd = regex.compile("|".join([DIVIDER, *map(regex.escape, special)]))
+        self.maybe_odd = re.compile(b"|".join([DIVIDER.encode(), b"[\xd5-\xff]", *(re.escape(x.encode()) for x in special)]))
+        # The same merges for parts that are normalised and cut already.
+        rules |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, level]}}
+        self.merger, self.limit = Tokenizer.from_str(json.dumps(rules)), limit
+        self.known: dict[bytes | str, int] = {DIVIDER: -1}  # words and parts, in the order of the arrays
         self.flat = np.zeros(0, np.uint32)
         self.starts = self.sizes = self.uses = np.zeros(0, np.int64)
-        self.divider, = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
+        self.divider, = self.merger.encode(DIVIDER, add_special_tokens=False).ids
 
     def forget(self) -> None:
         """Keep the words used most, a quarter of the limit at most."""
         enough = np.partition(self.uses, -self.limit // 4)[-self.limit // 4] if 4 * len(self.uses) > self.limit else 0
         kept = np.flatnonzero(self.uses > max(1, enough))
-        words = list(self.known)
-        self.known = {words[i]: place for place, i in enumerate(kept.tolist())}
+        words = list(self.known)[1:]
+        self.known = {DIVIDER: -1} | {words[i]: place for place, i in enumerate(kept.tolist())}
         self.flat, self.sizes, self.uses = self.ids(kept), self.sizes[kept], self.uses[kept] // 2
         self.starts = np.cumsum(self.sizes) - self.sizes
 
@@ -63,29 +80,48 @@ class WordEncoder:
         shift = np.repeat(self.starts[order] - (np.cumsum(sizes) - sizes), sizes)
         return self.flat[shift + np.arange(len(shift))]
 
-    def learn(self, words: list[bytes], together: int = 500) -> None:
-        divider = DIVIDER.encode()
-        plain = [w for w in words if divider not in w]
-        single = [w for w in words if divider in w]
-        texts = [f" {DIVIDER} ".encode().join([*plain[i:i + together], b""]) for i in range(0, len(plain), together)]
-        found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in texts + single], add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(x.ids for x in found[:len(texts)]), np.uint32)
+    def learn(self, words: list[bytes]) -> None:
+        data = f" {DIVIDER} ".encode()
+        if self.maybe_odd.search(b" ".join(words)):
+            odd = {w for w in words if self.is_odd(w.decode("utf-8", "replace"))}
+            if odd:
+                found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in odd], add_special_tokens=False)
+                self.add(list(odd), np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)))
+                words = [w for w in words if w not in odd]
+        if not words:
+            return
+        parts = self.pattern.findall(self.tokenizer.normalizer.normalize_str(data.join(words).decode("utf-8", "replace")))
+        self.learn_parts(list(set(parts).difference(self.known)))
+        places = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        ends, order = np.append(np.flatnonzero(places < 0), len(places)), places[places >= 0]
+        self.uses += np.bincount(order, minlength=len(self.uses))
+        upto = np.concatenate([[0], np.cumsum(self.sizes[order])])
+        self.add(words, self.ids(order), np.diff(upto[ends - np.arange(len(ends))], prepend=0))
+
+    def is_odd(self, word: str) -> bool:
+        """Whether only the whole tokenizer cuts a word rightly."""
+        return self.odd.search(word) is not None or any(category(c) == "Cn" for c in word)
+
+    def learn_parts(self, parts: list[str], together: int = 500) -> None:
+        texts = [f" {DIVIDER} ".join([*parts[i:i + together], ""]) for i in range(0, len(parts), together)]
+        found = self.merger.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32)
         ends = np.flatnonzero(ids == self.divider)
-        apart = [np.array(x.ids, np.uint32) for x in found[len(texts):]]
-        sizes = np.concatenate([np.diff(ends, prepend=-1) - 1, np.fromiter(map(len, apart), np.int64, len(apart))])
-        self.known.update(zip(plain + single, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
+        self.add(parts, np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+    def add(self, entries: list[bytes] | list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(entries, range(len(self.sizes), len(self.sizes) + len(entries)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
-        self.flat = np.concatenate([self.flat, np.delete(ids, ends), *apart])
+        self.uses = np.concatenate([self.uses, np.zeros(len(entries), np.int64)])
+        self.flat = np.concatenate([self.flat, ids])
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in a row, and the number of tokens of each word."""
-        distinct = set(words)
-        new = [w for w in distinct if w not in self.known]
+        new = list(set(words).difference(self.known))
         if len(self.known) + len(new) > self.limit:
             self.forget()
-            new = [w for w in distinct if w not in self.known]
+            new = list(set(words).difference(self.known))
         if new:
             self.learn(new)
         order = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
