@@ -169,13 +169,14 @@ def fit_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """Grow the forest and calibrate its threshold on all labelled documents.
 
     Each of ``trees`` trees sees ``tree_rows`` documents, drawn from the
-    ``trees * tree_rows`` with the smallest hashes of their statistics among
-    those that pass the fixed limits.  The threshold is the lowest anomaly
+    ``trees * tree_rows`` with the smallest hashes of their id and statistics
+    among those that pass the fixed limits, so a group of copies takes the part
+    of the sample that it has of the documents.  The threshold is the lowest anomaly
     above which at most ``most_good_lost`` of the documents labelled 1 lie.
     Without documents of both labels the forest rejects nothing.
     """
     passing = judged(statistics, QualityRules(None, 1.0)).where("kept").drop("base_failed", "anomaly", "kept")
-    sample = passing.select(*SHARES).orderBy(F.xxhash64(*SHARES)).limit(trees * tree_rows).toPandas()
+    sample = passing.orderBy(F.xxhash64("id", *SHARES)).select(*SHARES).limit(trees * tree_rows).toPandas()
     if not len(sample):
         return QualityRules(None, 2.0)
     forest = IsolationForest.grow(sample.to_numpy(), trees, tree_rows)

@@ -180,9 +180,11 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Rows are told apart by id and text, so repeated ids with different texts
     are judged by themselves and of exact repeats one row stays.
     """
-    keyed = docs.withColumn("group_key", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
-    groups = near_duplicates(keyed.select("group_key", F.col(text_col).alias("group_text")), "group_key", "group_text", shingle, max_bits)
+    # The row stays whole beside the names used here, which its columns may have too.
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    groups = near_duplicates(docs.select(key.alias("group_key"), F.col(text_col).alias("group_text")), "group_key", "group_text", shingle, max_bits)
     first = groups.where("id = component").select(F.col("id").alias("first_key")).distinct()
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("group_key"))
     repeat = F.row_number().over(Window.partitionBy("group_key").orderBy("group_key"))
     return keyed.join(first, keyed["group_key"] == first["first_key"], "left_semi") \
-        .withColumn("group_repeat", repeat).where("group_repeat = 1").select(*docs.columns)
+        .withColumn("group_repeat", repeat).where("group_repeat = 1").select("row.*")

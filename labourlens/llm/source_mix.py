@@ -118,9 +118,10 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id",
     """
     key = ["mix_id", "mix_source", "mix_size"]
     nth = F.row_number().over(Window.partitionBy(*key).orderBy("mix_order"))
-    left = docs.withColumns({
-        "mix_id": F.col(id_col), "mix_source": F.col(source_col), "mix_order": F.xxhash64(text_col),
-        "mix_size": F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")}) \
+    # The row stays whole beside the names used here, which its columns may have too.
+    left = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).alias("mix_id"), F.col(source_col).alias("mix_source"), F.xxhash64(text_col).alias("mix_order"),
+        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("mix_size")) \
         .withColumn("mix_nth", nth)
     right = mixed.select(F.col("id").alias("mix_id"), F.col("source").alias("mix_source"),
                          F.col("size").alias("mix_size"), F.col("copies").alias("mix_order")) \
@@ -129,4 +130,4 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id",
     for name in [*key, "mix_nth"]:
         same = same & left[name].eqNullSafe(F.col(f"m.{name}"))
     return left.join(right, same).withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))) \
-        .select(*(left[c] for c in docs.columns))
+        .select("row.*")

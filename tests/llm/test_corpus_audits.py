@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from labourlens.llm import filter_audit, source_divergence, toxicity
+from labourlens.llm import filter_audit, quality_rules, simhash, source_divergence, source_mix, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, items string, part string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -171,3 +171,26 @@ def test_near_copies_count_once(spark):
     rows = [(i, (texts[i % 5] + f" {i}").encode()) for i in range(40)]
     kept = toxicity.without_copies(spark.createDataFrame(rows, "row long, data binary")).collect()
     assert np.unique([r.row % 5 for r in kept]).tolist() == list(range(5)) and len(kept) == 5
+
+
+def test_columns_named_like_inner_ones_come_back_unchanged(spark):
+    draw = random.Random(9)
+    texts = [" ".join(f"w{draw.randrange(900)}" for _ in range(40)) for _ in range(12)]
+    names = "doc_id long, text string, source string, row string, group_key string, mix_id string, mix_nth string, mix_copies string"
+    docs = spark.createDataFrame([(i, text, "ab"[i % 2], f"r{i}", f"g{i}", f"m{i}", f"n{i}", f"c{i}") for i, text in enumerate(texts + texts[:3])], names)
+    rows = {tuple(r) for r in docs.collect()}
+    assert sorted(map(tuple, simhash.one_of_each(docs).collect())) == sorted(r for r in rows if r[0] < 12)
+    mixed = source_mix.repeat_documents(docs, source_mix.mix_sources(docs))
+    assert mixed.schema.simpleString() == docs.schema.simpleString() and {tuple(r) for r in mixed.collect()} <= rows
+
+
+def test_copies_do_not_fill_the_sample_of_the_forest(spark):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choice(("ab", "cde", "fghij", "klmnopq")) + str(draw.randrange(500)) for _ in range(draw.randint(40, 90))) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    statistics = quality_rules.rule_statistics(docs)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    copies = statistics.where("id = 0").withColumn("id", F.explode(F.sequence(F.lit(1000).cast("long"), F.lit(20_999).cast("long"))))
+    rules = quality_rules.fit_rules(statistics.union(copies.select(*statistics.columns)), labels)
+    scores = [r.anomaly for r in quality_rules.judged(statistics, rules).collect()]
+    assert len(set(scores)) > 100 and max(scores) > 0.6
