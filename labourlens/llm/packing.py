@@ -26,7 +26,6 @@ from labourlens.llm.common import word_blocks, written
 GROUP_PIECES = 50_000
 FLUSH_TOKENS = 1 << 20
 DIVIDER = "\x1f"  # stands between words that are encoded together; hardly any text holds it
-_encoders: dict[int, WordEncoder] = {}
 
 
 class WordEncoder:
@@ -93,7 +92,7 @@ class WordEncoder:
         return self.ids(order), self.sizes[order]
 
 
-def encode_documents(encoder: WordEncoder, texts: Iterable[bytes | None], block_words: int = 200_000) -> Iterator[np.ndarray]:
+def encode_documents(encoder: WordEncoder, texts: Iterable[bytes | None], block_words: int = 50_000) -> Iterator[np.ndarray]:
     """Token ids of each text; texts are gathered into blocks of words."""
     words: list[bytes] = []
     ends: list[tuple[int, bool]] = []
@@ -141,8 +140,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     kinds = defaultdict(pa.int64, piece=pa.int32(), ids=pa.list_(pa.int32()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = zlib.crc32(definition.encode())
-        encoder = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(definition))
+        encoder = WordEncoder(definition)  # one for each task: the worker lives on and serves others
         for batch in batches:
             rows, columns, tokens = [], defaultdict(list), 0
             for row, ids in enumerate(encode_documents(encoder, (x.as_py() for x in batch.column(1)))):
@@ -158,7 +156,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                     yield pieces(batch.column(0), rows, columns)
                     rows, columns, tokens = [], defaultdict(list), 0
             yield pieces(batch.column(0), rows, columns)
-        encoder.forget()  # the worker lives on and may serve tasks of other kinds
 
     def pieces(ids: pa.Array, rows: list[int], columns: dict[str, list]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
