@@ -44,7 +44,7 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document."""
     return source_mix.mix_sources(read_table(spark, data_dir, "documents")) \
-        .select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "copies")
+        .select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "rate", "copies")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,27 @@
 """Mixing documents of several sources to target amounts of words.
 
-Entropy balancing: among all ways to take documents at rates r >= 0 that
-give each source its target words, choose the one closest to taking every
-word once, in relative entropy weighted by words.  The convex dual has one
-multiplier per source and the rates are exponentially tilted, r = exp(m).
-All a source's documents share its multiplier, so the distributed sums of
-words are sufficient statistics, and the Newton iterations of every source
-run beside each other on one row per source.  Rates then become whole copies.
-DataFrame functions only.
+Entropy balancing: among all ways to take documents at rates of 0 to
+``most`` that give each source its target words, choose the one closest, in
+relative entropy, to taking every document once.  The convex dual has one
+multiplier m per source and tilts the rates exponentially by the words of a
+document: exp(m * words), up to ``most``.  Newton iterations find the
+multipliers; each sums words and slopes over all documents, counted by source
+and size.  Rates then become whole copies.  DataFrame functions only.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourlens.llm.common import WORD_PATTERN, written
 from labourlens.operators.joins import bounded_broadcast
 
-NEWTON_STEPS = 64
-SALTS = 16
+NEWTON_STEPS = 100
+TOLERANCE = 1e-9
+PART_ROWS = 250_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
@@ -47,11 +49,47 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
                 F.least("room", F.coalesce(F.col("weight") * F.col("level"), "room")).alias("target"))
 
 
-def tilted_rate(size: Column, target: Column) -> Column:
-    """exp(m) for the multiplier m that solves size * exp(m) = target, by damped Newton steps."""
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0),
-                         lambda m, _: m + F.least(target / (size * F.exp(m)) - 1, F.lit(1.0)))
-    return F.when((size > 0) & (target > 0), F.round(F.exp(solved), 12)).otherwise(0.0)
+def tilted_rate(tilt: Column, size: Column, most: float) -> Column:
+    """How often a document of ``size`` words is taken, as a fraction."""
+    return F.least(F.exp(tilt * size), F.lit(float(most)))
+
+
+def balance_sources(cells: DataFrame, targets: DataFrame, most: float = 2.0) -> DataFrame:
+    """The multiplier ``tilt`` of every source, beside the columns of ``targets``.
+
+    ``cells`` counts documents by ``source`` and ``size``; ``targets`` has
+    ``goal_source``, ``source_size`` and ``target``.  Newton steps on the
+    logarithm of the words reached stay inside a bracket that every step
+    narrows.  Sums are exact decimals, so reruns give the same multipliers.
+    A source without words keeps the multiplier 0, and a target above
+    ``most`` times its words takes every document ``most`` times.
+    """
+    by_source = F.col("source").eqNullSafe(F.col("goal_source"))
+    exact = lambda x: F.sum(x.cast("decimal(38,6)")).cast("double")
+    words = cells.where("size > 0").groupBy("source").agg(F.min("size").alias("least"), F.sum(F.col("count") * F.col("size")).alias("words"))
+    ratio = F.col("target") / F.col("words")
+    low = F.when(ratio < 1, F.log(F.greatest(ratio, F.lit(1e-300))) / F.col("least")).otherwise(0.0)
+    high = F.when(ratio >= 1, F.lit(log(most)) / F.col("least")).otherwise(0.0)
+    state = written(targets.join(words, by_source, "left").select(
+        "goal_source", "source_size", "target", F.coalesce(low, F.lit(0.0)).alias("low"), F.coalesce(high, F.lit(0.0)).alias("high"),
+        F.when(ratio >= most * (1 - TOLERANCE), high).when(F.col("target") <= 0, low).otherwise(0.0).alias("tilt")), "multipliers")
+
+    rate = tilted_rate(F.col("tilt"), F.col("size"), most)
+    reached = F.col("count") * F.col("size") * rate
+    names = ["goal_source", "source_size", "target", "low", "high", "tilt"]
+    newton = F.col("tilt") + F.log(F.try_divide("target", "reached")) * F.try_divide("reached", "slope")
+    for _ in range(NEWTON_STEPS):
+        sums = cells.join(bounded_broadcast(state), by_source).groupBy(*names) \
+            .agg(exact(reached).alias("reached"), exact(F.when(rate < most, reached * F.col("size")).otherwise(0.0)).alias("slope")) \
+            .withColumn("open", (F.abs(F.col("reached") - F.col("target")) > TOLERANCE * F.col("target") + 1e-3) & (F.col("low") < F.col("high"))) \
+            .withColumn("low", F.when(F.col("reached") < F.col("target"), F.col("tilt")).otherwise(F.col("low"))) \
+            .withColumn("high", F.when(F.col("reached") > F.col("target"), F.col("tilt")).otherwise(F.col("high")))
+        step = F.when(~F.col("open"), F.col("tilt")).when((newton > F.col("low")) & (newton < F.col("high")), newton) \
+            .otherwise((F.col("low") + F.col("high")) / 2)
+        state = written(sums.withColumn("tilt", step).select(*names, "open"), "multipliers")
+        if state.where("open").isEmpty():
+            break
+    return state.select("goal_source", "source_size", "target", "tilt")
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -60,39 +98,43 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, id_col: str =
 
     ``targets`` has ``source``, ``source_size`` and ``target`` (default:
     ``source_targets``).  Returns ``id``, ``source``, ``size`` (words, null
-    text: 0), ``source_size``, ``target``, ``copies`` and ``taken`` (copies
-    times size), a row per input row; repeated and null ids count as rows of
-    their own, a null source is a source, and an empty table gives no rows.
-
-    Copies are a rate's whole part, plus one for an even selection along the
-    source's documents ordered by size, so that rounding errors cancel.
-    Then up to ``corrections`` times, the document whose size comes closest
-    to what a source still misses (or has too much) gains or loses a copy.
+    text: 0), ``source_size``, ``target``, ``rate``, ``copies`` and ``taken``
+    (copies times size), a row per input row; repeated and null ids count as
+    rows of their own, a null source is a source, documents without words are
+    taken once, and an empty table gives no rows.
+
+    Copies are a rate's whole part, plus one wherever the sum of the
+    fractions along the source's documents, ordered by size, passes a whole
+    number, so that rounding errors cancel.  Then up to ``corrections``
+    times, the document whose size comes closest to what a source still
+    misses (or has too much) gains or loses a copy.
     """
     sizes = written(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64(text_col, id_col), F.lit(SALTS)).alias("salt")), "sizes")
-    goals = written((source_targets(sizes, most=most) if targets is None else targets)
-                    .select(F.col("source").alias("goal_source"), "source_size", "target",
-                            tilted_rate(F.col("source_size"), F.col("target")).alias("rate")), "targets")
-
-    # Rank of each document in its source by size: counts of the cells before
-    # its own, plus its place in the cell, so no source is sorted in one task.
-    cells = sizes.groupBy("source", "size", "salt").count() \
-        .withColumn("before", F.sum("count").over(
-            Window.partitionBy("source").orderBy(F.desc("size"), "salt")) - F.col("count")) \
-        .select(F.col("source").alias("cell_source"), F.col("size").alias("cell_size"),
-                F.col("salt").alias("cell_salt"), "before")
-    place = F.row_number().over(Window.partitionBy("source", "size", "salt").orderBy("id"))
-    ranked = sizes.withColumn("place", place).join(
-        cells, sizes["source"].eqNullSafe(cells["cell_source"]) & (sizes["size"] == cells["cell_size"])
-        & (sizes["salt"] == cells["cell_salt"])).withColumn("rank", F.col("before") + F.col("place"))
-    part = F.col("rate") - F.floor("rate")
-    even = F.floor(part * F.col("rank") + 0.5) - F.floor(part * (F.col("rank") - 1) + 0.5)
+        F.xxhash64(text_col, id_col).alias("order")), "sizes")
+    cells = written(sizes.groupBy("source", "size").count(), "size-counts")
+    goals = (source_targets(sizes, most=most) if targets is None else targets) \
+        .select(F.col("source").alias("goal_source"), "source_size", "target")
+    goals = balance_sources(cells, goals, most)
     by_source = F.col("source").eqNullSafe(F.col("goal_source"))
-    mixed = written(ranked.join(bounded_broadcast(goals), by_source)
-                    .select("id", "source", "size", "rank", (F.floor("rate") + even).alias("copies")), "copies")
+
+    # Fractions of all larger documents of the source come from the counts, so
+    # no source is sorted in one task; many documents of one size are split.
+    fraction = F.col("rate") - F.floor("rate")
+    larger = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
+    rated = written(cells.join(bounded_broadcast(goals), by_source)
+                    .withColumn("rate", F.round(tilted_rate(F.col("tilt"), F.col("size"), most), 9))
+                    .select(F.col("source").alias("cell_source"), F.col("size").alias("cell_size"), "rate",
+                            F.coalesce(F.sum(fraction * F.col("count")).over(larger), F.lit(0.0)).alias("before"),
+                            F.ceil(F.col("count") / PART_ROWS).alias("parts")), "rates")
+    place = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("id", "order"))
+    passed = lambda n: F.floor(F.col("before") + F.col("part") / F.col("parts") + fraction * n + 0.5)
+    extra = F.least(passed(F.col("place")) - passed(F.col("place") - 1), F.lit(1))
+    mixed = written(sizes.join(bounded_broadcast(rated), F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("size") == F.col("cell_size")))
+                    .withColumn("part", F.pmod("order", "parts")).withColumn("place", place)
+                    .select("id", "source", "size", "rate", F.struct("size", "part", "place").alias("rank"),
+                            (F.floor("rate") + extra).alias("copies")), "copies")
 
     for _ in range(corrections):
         missing = goals.join(mixed.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")), by_source) \
@@ -104,9 +146,9 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, id_col: str =
                                         F.first(F.signum("missing")).cast("long").alias("change"))
         change = F.when(F.col("rank") == F.col("chosen"), F.col("change")).otherwise(0)
         mixed = written(mixed.join(bounded_broadcast(chosen), by_source, "left")
-                        .select("id", "source", "size", "rank", (F.col("copies") + change).alias("copies")), "copies")
+                        .select("id", "source", "size", "rate", "rank", (F.col("copies") + change).alias("copies")), "copies")
     return mixed.join(bounded_broadcast(goals), by_source) \
-        .select("id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("id", "source", "size", "source_size", "target", "rate", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def repeat_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_col: str = "text",

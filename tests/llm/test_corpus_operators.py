@@ -164,6 +164,35 @@ def test_mix_meets_targets_with_whole_copies(docs, nothing):
     assert source_mix.mix_sources(nothing).count() == 0
 
 
+@pytest.mark.parametrize("part_rows", [250_000, 7])
+def test_mix_tilts_rates_like_a_dense_solver(spark, monkeypatch, part_rows):
+    """Rates equal those found by bisection, and a source of one size is split without missing its target."""
+    monkeypatch.setattr(source_mix, "PART_ROWS", part_rows)
+    draw = random.Random(8)
+    sizes = {"a": [draw.randint(0, 90) for _ in range(70)], "b": [12] * 60, "c": [3, 3, 400, 7, 0], None: [5, 9, 30], "d": [0, 0], "e": [4, 8]}
+    wanted = {"a": 0.4, "b": 1.3, "c": 1.25, None: 2.0, "d": 1.0, "e": 0.0}
+    docs = spark.createDataFrame([(100 * i + n, "w " * size, source) for i, (source, own) in enumerate(sizes.items()) for n, size in enumerate(own)],
+                                 "doc_id long, text string, source string")
+    targets = spark.createDataFrame([(source, sum(own), wanted[source] * sum(own)) for source, own in sizes.items()],
+                                    "source string, source_size long, target double")
+    mixed = source_mix.mix_sources(docs, targets).collect()
+    assert len(mixed) == docs.count()
+    for source, own in sizes.items():
+        rows = [r for r in mixed if r.source == source]
+        low, high = -800.0, 1.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            reached = sum(x * min(2.0, np.exp(middle * x)) for x in own)
+            low, high = (middle, high) if reached < wanted[source] * sum(own) else (low, middle)
+        assert [r.rate for r in rows] == pytest.approx([min(2.0, np.exp(high * r.size)) if r.size else 1.0 for r in rows], abs=1e-5)
+        assert all(np.floor(r.rate) - 1 <= r.copies <= 2 for r in rows)
+        sums = {0}  # all that whole copies can give
+        for size in own:
+            sums = {x + n * size for x in sums for n in range(3)}
+        best = min(abs(x - wanted[source] * sum(own)) for x in sums)
+        assert abs(sum(r.taken for r in rows) - wanted[source] * sum(own)) <= best + 0.02 * sum(own)
+
+
 def test_page_text_leaves_the_article(spark):
     # Invented pages: rotating notices without a telling name, an article, reader comments.
     draw = random.Random(5)
@@ -366,3 +395,14 @@ def test_words_encoded_together_have_the_ids_of_the_whole_text():
     texts = ["a <|endoftext|> b", "<|endoftext|>, x<|ENDOFTEXT|>y", "q\x1fr \x1f s", ", ,, 3,5 é,!\u00a0,a", "", "don't\u3000stop"]
     for text, ids in zip(texts, packing.encode_documents(encoder, [x.encode() for x in texts]), strict=True):
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_classifier_samples_labels_beyond_its_bound(spark):
+    """With more labels than the bound, a sample of them still tells the two kinds of made-up texts apart."""
+    draw = random.Random(9)
+    text = lambda good: " ".join("".join(draw.choice("abcde" if good else "vwxyz") for _ in range(5)) for _ in range(20))
+    docs = spark.createDataFrame([(i, text(i % 2)) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(500)], "doc_id long, quality long")
+    model = quality_classifier.fit_quality(docs, labels, max_labels=120, max_rows=60)
+    scores = {r.id: r.score for r in quality_classifier.score_quality(docs, model).collect()}
+    assert all((scores[i] > 0.5) == bool(i % 2) for i in range(500, 600))
