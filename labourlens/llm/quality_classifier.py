@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labourlens.llm.common import word_blocks, written
-from labourlens.operators.joins import BROADCAST_MAX_ROWS
 
 BITS = 18
 # Kinds of bytes: capital, small (all letters beyond ASCII too), digit, or the byte itself.
@@ -104,21 +103,23 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", max_rows: int = 8_000) -> QualityModel:
+                label_col: str = "quality", max_labels: int = 100_000, max_rows: int = 8_000) -> QualityModel:
     """Learn from the documents that ``labels`` marks 0 or 1.
 
-    N-gram counts per class cover all labelled documents.  The hinge-loss
-    model is fitted to a sample of at most ``max_rows`` of them, chosen by a
-    hash of their ids; every fifth sample row calibrates the scores.
-    Without documents of both labels every score is 0.5.
+    Labels are sampled by a hash of their ids.  N-gram counts per class cover
+    about ``max_labels`` labelled documents, all if there are fewer, so the
+    labels can always be sent to every task and texts are never shuffled.
+    The hinge-loss model is fitted to at most ``max_rows`` of these; every
+    fifth of them calibrates the scores.  Labels without an id, with another
+    value or of missing documents are left out, and of several for one id any
+    one counts.  Null and empty texts are documents without n-grams.  Without
+    documents of both labels every score is 0.5.
     """
     known = labels.select(F.col(id_col).alias("label_id"), F.col(label_col).cast("long").alias("label")) \
         .where("label IN (0, 1)").dropDuplicates(["label_id"])
-    size = known.count()
-    share = min(1.0, max_rows / max(size, 1))
-    known = known.withColumn("sampled", F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
-    if size <= BROADCAST_MAX_ROWS:  # three short columns; more labels are joined by a shuffle
-        known = F.broadcast(known)
+    size = max(known.count(), 1)
+    place = F.pmod(F.xxhash64("label_id"), F.lit(1 << 40)) * size / (1 << 40)  # evenly spread over 0 to size
+    known = F.broadcast(known.where(place < max_labels).withColumn("sampled", place < max_rows))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << BITS), np.int64)
