@@ -9,7 +9,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from labourlens.session import build_session  # noqa: E402
+from labourlens.session import build_session
 
 
 @pytest.fixture(scope="session")
