@@ -1,8 +1,8 @@
 """Main text of web pages by differencing neighbouring pages of a host.
 
-Pages of a host are ordered by URL path and each is compared with the next
-and previous few.  Their text lines are aligned by longest common
-subsequence, and the lines that a page shares with a neighbour (menus,
+Different pages of a host are ordered by URL path and each is compared with
+the next and previous few.  Their text lines are aligned by longest common
+subsequence, and the lines that a page shares with its neighbours (menus,
 notices, bylines) are deleted from it; all others stay.
 """
 
@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from labourlens.llm.common import written
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A comment, a tag with its attributes (values quoted or not), or a declaration; what the page's end cuts off counts too.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)|<[!?][^>]*>""", re.S)
 # HTML elements whose content is not text of the page.
 HIDDEN = frozenset("head iframe noscript object script select style svg template textarea title".split())
 RAW = re.compile(r"</(?:script|style|textarea|title)\s*>", re.I)
@@ -38,6 +39,9 @@ BESIDE = frozenset("aside dialog footer menu nav".split())
 SIDE_NAMES = frozenset(("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                         "footer menu nav navbar navigation newsletter notice popup promo related share sidebar social "
                         "sponsor sponsored subscribe toolbar widget").split())
+# Words in class names and ids of reader comments, and words beside them that tell of something else.
+COMMENT_WORDS = frozenset("comment comments commentlist disqus replies".split())
+COMMENT_SETTINGS = frozenset("allow closed count enabled has no off on open with without".split())
 # HTML elements that start a line of their own.
 BLOCKS = frozenset(("address article aside blockquote body caption center dd details dialog div dl dt fieldset "
                     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section "
@@ -53,20 +57,58 @@ RANGE_BYTES = 8 << 20
 
 @dataclass
 class Region:
-    """An open container, whether its tag or name sets it beside the main text, and whether it holds an article."""
+    """An open container: what its tag and names say of it, whether it holds an article, and its length."""
 
     tag: str
-    beside: bool
-    named: bool
+    main: bool = False
+    beside: bool = False
+    comments: bool = False
+    named: bool = False
+    named_in_part: bool = False
     holds_main: bool = False
+    size: int = 0
+
+    def stands_beside(self, has_main: bool, page_size: int) -> bool:
+        """Whether its text is not the page's main text.
+
+        Without an ``article`` or ``main``, a form, header or named container with over
+        half of the page's text wraps the main text instead of standing beside it.
+        """
+        if self.holds_main or self.main:
+            return False
+        if self.beside or self.comments or has_main and self.named_in_part:
+            return True
+        return self.named and (has_main or 2 * self.size <= page_size)
 
 
 @dataclass
 class Line:
-    """A line of visible text, and whether it stands beside the main text by its markup."""
+    """A line of visible text, whether it stands beside the main text by its markup, and what shared lines prove of it."""
 
     text: str
     beside: bool
+    place: int
+
+
+# Where a line stands: in an article, beside one, or on a page without one.
+INSIDE, OUTSIDE, UNKNOWN = range(3)
+
+
+def is_for_comments(names: set[str]) -> bool:
+    """Whether one of a container's names is that of reader comments, such as ``comment-list``."""
+    words = (set(re.split(r"[-_]+", name)) for name in names)
+    return any(not x.isdisjoint(COMMENT_WORDS) and x.isdisjoint(COMMENT_SETTINGS) for x in words)
+
+
+def opened(tag: str, attributes: str, around: list[Region]) -> Region:
+    """The region that a start tag opens inside the regions ``around`` it."""
+    names = {n.lower() for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()}
+    inside = any(x.main for x in around)
+    comments = is_for_comments(names)
+    main = tag in MAIN and not comments and not any(x.comments for x in around)
+    heads_page = tag == "header" and not any(x.main or x.tag in ("article", "section") for x in around)
+    return Region(tag, main, tag in BESIDE, comments, tag == "form" or heads_page or bool(names) and names <= SIDE_NAMES,
+                  not inside and not names.isdisjoint(SIDE_NAMES))
 
 
 def page_lines(html: str) -> list[Line]:
@@ -77,19 +119,24 @@ def page_lines(html: str) -> list[Line]:
     the head at the first thing that can't stand in it.
 
     A region that holds an ``article`` or ``main`` is never beside the text.
-    Names count only for whole regions outside those elements, on pages that have them.
+    Reader comments are, also as ``article`` elements and inside the article,
+    and so are forms, the page's own ``header`` and containers that have side
+    names alone.  Side names among others count only outside the article, on
+    pages that have one.
     """
     found: list[tuple[str, list[Region]]] = []
     held: list[str] = []
     open_regions: list[Region] = []
-    has_main = False
     hidden: list[str] = []
+    has_main = False
 
     def end_line() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            found.append((text, [x for x in open_regions if x.beside or x.named]))
+            found.append((text, open_regions.copy()))
+            for region in open_regions:
+                region.size += len(text)
 
     at = 0
     while at < len(html):
@@ -131,15 +178,16 @@ def page_lines(html: str) -> list[Line]:
                 if inner is not None:
                     del open_regions[inner:]
             elif not attributes.endswith("/"):
-                names = {n.lower() for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()}
-                if tag in MAIN:
-                    has_main = True
+                region = opened(tag, attributes, open_regions)
+                if region.main:
                     for outer in open_regions:
                         outer.holds_main = True
-                inside = tag in MAIN or any(outer.tag in MAIN for outer in open_regions)
-                open_regions.append(Region(tag, tag in BESIDE, not inside and not names.isdisjoint(SIDE_NAMES)))
+                open_regions.append(region)
+                has_main = has_main or region.main
     end_line()
-    return [Line(text, any(not x.holds_main and (x.beside or has_main) for x in regions)) for text, regions in found]
+    size = sum(len(text) for text, _ in found)
+    return [Line(text, any(x.stands_beside(has_main, size) for x in regions),
+                 UNKNOWN if not has_main else INSIDE if any(x.main for x in regions) else OUTSIDE) for text, regions in found]
 
 
 def common_lines(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,18 +248,18 @@ def line_hash(text: str) -> int:
 def site_lines(pages: DataFrame) -> DataFrame:
     """Lines that at least half of a host's pages have, and three of them: ``host``, ``site_lines`` (hashes).
 
-    ``pages`` has ``host`` and ``html``.  A host has at most twice as many such lines as a page has on average.
+    ``pages`` has ``host`` and ``text``.  A host has at most twice as many such lines as a page has on average.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter = Counter()
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for host, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 seen[host, None] += 1
-                seen.update((host, x) for x in {line_hash(x.text) for x in page_lines(html or "") if not x.beside})
+                seen.update((host, x) for x in {line_hash(x) for x in text.split("\n") if x})
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int64()),
                                               pa.array(seen.values(), pa.int64())], ["host", "line", "pages"])
 
-    counted = written(pages.select("host", "html").mapInArrow(count, "host string, line long, pages long")
+    counted = written(pages.select("host", "text").mapInArrow(count, "host string, line long, pages long")
                       .groupBy("host", "line").agg(F.sum("pages").alias("pages")).where("line IS NULL OR pages >= 3"), "page-lines")
     totals = counted.where("line IS NULL").select(F.col("host").alias("counted_host"), F.col("pages").alias("total"))
     return counted.where("line IS NOT NULL").join(totals, F.col("host") == F.col("counted_host")).where("2 * pages >= total") \
@@ -219,24 +267,42 @@ def site_lines(pages: DataFrame) -> DataFrame:
 
 
 class Page:
-    """The lines of a page, and which of them a neighbour shares."""
+    """The lines of a page, and how many of its neighbours share them."""
 
-    def __init__(self, key: object, url: str | None, host: str, owned: bool, lines: list[str], site: set[int]) -> None:
-        self.id, self.url, self.host, self.owned, self.lines = key, url, host, owned, lines
+    def __init__(self, digest: bytes, host: str, owned: bool, lines: list[str], places: bytes, site: set[int]) -> None:
+        self.digest, self.host, self.owned, self.lines = digest, host, owned, lines
+        self.places = np.frombuffer(places, np.uint8)
         self.hashes = np.array([line_hash(x) for x in lines], np.int64)
         self.distinct = set(self.hashes.tolist())
+        self.of_site = np.array([x in site for x in self.hashes.tolist()], bool)
         # Length of each line, or 0 for those of the whole site.
-        self.sizes = np.array([0 if key in site else len(x) for key, x in zip(self.hashes.tolist(), lines)], np.int64)
-        self.shared = np.zeros(len(lines), bool)
+        self.sizes = np.where(self.of_site, 0, np.array([len(x) for x in lines], np.int64))
+        self.sharing = np.zeros(len(lines), np.int64)
+        self.met = 0
 
     def compare(self, other: Page) -> None:
-        """Mark the lines that both pages share, unless they are copies."""
-        if self.distinct.isdisjoint(other.distinct):
-            return
-        ours, theirs = common_lines(self.hashes, other.hashes)
-        if 2 * self.sizes[ours].sum() < max(self.sizes.sum(), other.sizes.sum()):
-            self.shared |= ours
-            other.shared |= theirs
+        """Count the lines that both pages share, unless they are versions of one article."""
+        if not self.distinct.isdisjoint(other.distinct):
+            ours, theirs = common_lines(self.hashes, other.hashes)
+            if 2 * self.sizes[ours].sum() >= max(self.sizes.sum(), other.sizes.sum()) > 0:
+                return
+            self.sharing += ours
+            other.sharing += theirs
+        self.met += 1
+        other.met += 1
+
+    def text(self) -> str:
+        """The lines that too few neighbours share to belong to the site.
+
+        Beside an article, one neighbour is enough.  Articles may quote each other: on a page
+        without an ``article`` it takes three, or all if it met fewer, and inside an ``article``
+        three quarters of them, eight at least.  A page that met only versions of itself loses the lines of the whole site.
+        """
+        if not self.met:
+            gone = self.of_site & (self.places != INSIDE)
+        else:
+            gone = self.sharing >= np.array([max(8, -(-3 * self.met // 4)), 1, min(3, self.met)])[self.places]
+        return "\n".join(x for x, drop in zip(self.lines, gone.tolist()) if not drop)
 
 
 class Ranges:
@@ -289,15 +355,15 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
               neighbours: int = 8) -> DataFrame:
     """Main text of every page: ``id``, ``url`` and ``text``, lines joined by a line feed.
 
-    A line goes where the alignment with one of the ``neighbours`` next or
-    previous pages of the host by path has it on both.  Two pages with half
-    of their text in common, not counting lines that most pages of the host
-    have, are copies of one article, which says nothing about its
-    surroundings, and aren't compared.
-    Sections that HTML sets beside the main text (``nav``, ``aside``,
-    ``footer`` and the like) go, and so do those beside an ``article`` or
-    ``main`` that are named for it (``SIDE_NAMES``), since reader comments,
-    say, differ on every page.  All other containers are left to the alignment.
+    A line goes where the alignment finds it on enough of the ``neighbours``
+    next and previous pages of the host by path (``Page.text``).  Pages with
+    the same lines count as one, so copies never hide the pages around them.
+    Two pages with half of their text in common, not counting lines that most
+    pages of the host have, are versions of one article, which says nothing
+    about its surroundings, and aren't compared.
+    What the markup itself sets beside the main text goes as well
+    (``page_lines``), since reader comments, say, differ on every page.  All
+    other containers are left to the alignment.
 
     A host of any size spreads over several tasks; each also reads the pages
     next to its own, so every page meets all its neighbours.
@@ -306,24 +372,38 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
     path = F.coalesce(F.regexp_extract(url_col, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1), F.lit(""))
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"),
-                        F.concat_ws("\x01", host, path, url_col, F.col(id_col).cast("string")).alias("place"))
-    size = rows.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    ranges = page_ranges(rows.select("place"), 1 + size // RANGE_BYTES, neighbours)
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"),
+                        F.concat_ws("\x01", host, path, url_col, F.col(id_col).cast("string")).alias("place"), F.col(html_col).alias("html"))
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n".join(x.text for x in page_lines(html or "") if not x.beside) for html in batch.column(2).to_pylist()]
+            texts, places, digests = [], [], []
+            for site, html in zip(batch.column(2).to_pylist(), batch.column(4).to_pylist()):
+                lines = [x for x in page_lines(html or "") if not x.beside]
+                texts.append("\n".join(x.text for x in lines))
+                places.append(bytes(x.place for x in lines))
+                digests.append(xxh3_128_digest(b"\n".join([site.encode(), places[-1], texts[-1].encode("utf-8", "replace")])))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(texts, pa.string()), pa.array(places, pa.binary()),
+                                              pa.array(digests, pa.binary())], ["id", "url", "host", "place", "text", "places", "digest"])
+
+    fields = [T.StructField("text", T.StringType()), T.StructField("places", T.BinaryType()), T.StructField("digest", T.BinaryType())]
+    outlined = written(rows.mapInArrow(outline, T.StructType([*rows.schema.fields[:4], *fields])), "page-outlines")
+    different = written(outlined.groupBy("digest").agg(F.first("host").alias("host"), F.min("place").alias("place"), F.first("text").alias("text"),
+                                                       F.first("places").alias("places")), "different-pages")
+    size = different.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = page_ranges(different.select("place"), 1 + size // RANGE_BYTES, neighbours)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             took, parts, owned = [], [], []
-            for i, place in enumerate(batch.column(4).to_pylist()):
+            for i, place in enumerate(batch.column(2).to_pylist()):
                 own = ranges.own(place)
                 for part in {own, *ranges.reading(place, place)}:
                     took.append(i)
                     parts.append(part)
                     owned.append(part == own)
-            kept = [batch.column(i).take(pa.array(took, pa.int64())) for i in (0, 1, 3, 4)]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array([texts[i] for i in took], pa.string()), pa.array(parts, pa.int32()),
-                                              pa.array(owned, pa.bool_())], ["id", "url", "host", "place", "text", "part", "owned"])
+            yield pa.RecordBatch.from_arrays([*(x.take(pa.array(took, pa.int64())) for x in batch.columns), pa.array(parts, pa.int32()),
+                                              pa.array(owned, pa.bool_())], [*batch.schema.names, "part", "owned"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -333,41 +413,35 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                 [("host", pa.string()), ("place", pa.string()), ("part", pa.int32()), ("site_lines", pa.list_(pa.int64()))]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent: deque = deque()
-        done: list[tuple] = []
+        recent: deque[Page] = deque()
+        done: list[Page] = []
         usual: dict[str, set[int]] = {}
 
-        def leave() -> None:
-            page = recent.popleft()
-            if page.owned:
-                done.append((page.id, page.url, "\n".join(x for x, shared in zip(page.lines, page.shared.tolist()) if not shared)))
+        def finished() -> pa.RecordBatch:
+            kept = [x for x in done if x.owned]
+            done.clear()
+            return pa.RecordBatch.from_arrays([pa.array([x.digest for x in kept], pa.binary()), pa.array([x.text() for x in kept], pa.string())],
+                                              ["found", "text"])
 
         for batch in batches:
-            kinds = [batch.schema.field(i).type for i in (0, 1)] + [pa.string()]
-            for key, url, site, text, owned, lines in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2, 4, 6, 7))):
+            for digest, site, _, text, places, _, owned, lines in zip(*(x.to_pylist() for x in batch.columns)):
                 if lines is not None:
-                    usual[site] = set(lines)
+                    usual = {site: set(lines)}
                     continue
                 while recent and (recent[0].host != site or len(recent) >= neighbours):
-                    leave()
-                page = Page(key, url, site, owned, text.split("\n") if text else [], usual.get(site, set()))
+                    done.append(recent.popleft())
+                page = Page(digest, site, owned, text.split("\n") if text else [], places, usual.get(site, set()))
                 for other in recent:
                     page.compare(other)
                 recent.append(page)
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in done], kinds[i]) for i in range(3)], ["id", "url", "text"])
-            done.clear()
-        while recent:
-            leave()
-        if done:
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in done], kinds[i]) for i in range(3)], ["id", "url", "text"])
-
-    key = T.StructField("id", pages.schema[id_col].dataType)
-    url = T.StructField("url", pages.schema[url_col].dataType)
-    text = T.StructField("text", T.StringType())
-    outlined = T.StructType([key, url, T.StructField("host", T.StringType()), T.StructField("place", T.StringType()), text,
-                             T.StructField("part", T.IntegerType()), T.StructField("owned", T.BooleanType())])
+            yield finished()
+        done.extend(recent)
+        yield finished()
+
     # A host's own lines come before its pages in every range that has some.
-    sent = site_lines(rows).mapInArrow(send, "host string, place string, part int, site_lines array<long>")
-    return rows.mapInArrow(outline, outlined).unionByName(sent, allowMissingColumns=True) \
-        .repartitionById(max(len(ranges.starts), 1), "part").sortWithinPartitions("place", "text") \
-        .mapInArrow(compare, T.StructType([key, url, text]))
+    sent = site_lines(different).mapInArrow(send, "host string, place string, part int, site_lines array<long>")
+    texts = different.mapInArrow(deal, "digest binary, host string, place string, text string, places binary, part int, owned boolean") \
+        .unionByName(sent, allowMissingColumns=True) \
+        .repartitionById(max(len(ranges.starts), 1), "part").sortWithinPartitions("place", "digest") \
+        .mapInArrow(compare, "found binary, text string")
+    return outlined.select("id", "url", "digest").join(texts, F.col("digest") == F.col("found")).select("id", "url", "text")

@@ -406,3 +406,33 @@ def test_classifier_samples_labels_beyond_its_bound(spark):
     model = quality_classifier.fit_quality(docs, labels, max_labels=120, max_rows=60)
     scores = {r.id: r.score for r in quality_classifier.score_quality(docs, model).collect()}
     assert all((scores[i] > 0.5) == bool(i % 2) for i in range(500, 600))
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<p title=it's>Said<p>Done</p>", "Said\nDone"),
+    ("<p>Text<p title='a > b' class=x>More<a href=/x", "Text\nMore"),
+    ("<div class=post><p>Text</div><div class=comment-list><p>I agree</div>", "Text"),
+    ("<article><p>Text<section id=comments><article class=comment><p>I agree</article></section></article>", "Text"),
+    ("<div class='post has-comments'><p>Text</div>", "Text"),
+    ("<p>The text of the page<form action=/s><label>Your name</label></form>", "The text of the page"),
+    ("<form id=aspnet><p>The text of the page</form><p>End", "The text of the page\nEnd"),
+    ("<header><a>Home</a> / <a>Page 7</a></header><article><header><h1>Title</h1></header><p>Text</article>", "Title\nText"),
+    ("<article><p>Text<div class=ad>Buy</div><p>More</article>", "Text\nMore"),
+])
+def test_markup_sets_text_aside(html, text):
+    """Invented pages with comments, forms, headers and adverts in odd places."""
+    assert "\n".join(x.text for x in page_text.page_lines(html) if not x.beside) == text
+
+
+def test_shared_sentences_stay_and_copies_lose_their_menu(spark):
+    """Invented pages: neighbours quote one sentence, and one page has more copies than a page has neighbours."""
+    quote = "As the minister said on Monday"
+    rows, wanted = [], {}
+    for i in range(60):
+        text = f"Story {0 if i < 30 else i} about a matter of its own"
+        wanted[i] = f"{text}\n{quote}" if i in (40, 41) else text
+        rows.append((i, f"http://news.example/{i:02}", wanted[i]))
+    for wrap in ("<p>Home<p>All news<p>{}", "<p>Home<p>All news<article><p>{}</article>"):
+        pages = spark.createDataFrame([(i, url, wrap.format(text.replace("\n", "<p>"))) for i, url, text in rows],
+                                      "page_id long, url string, html string")
+        assert {r.id: r.text for r in page_text.main_text(pages).collect()} == wanted
