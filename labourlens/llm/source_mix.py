@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourlens.llm.common import WORD_PATTERN, written
-from labourlens.operators.joins import bounded_broadcast
+from labourlens.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 
 NEWTON_STEPS = 100
-TOLERANCE = 1e-9
+TOLERANCE = 1e-7
 PART_ROWS = 250_000
 
 
@@ -70,23 +70,27 @@ def balance_sources(cells: DataFrame, targets: DataFrame, most: float = 2.0) ->
     ratio = F.col("target") / F.col("words")
     low = F.when(ratio < 1, F.log(F.greatest(ratio, F.lit(1e-300))) / F.col("least")).otherwise(0.0)
     high = F.when(ratio >= 1, F.lit(log(most)) / F.col("least")).otherwise(0.0)
-    state = written(targets.join(words, by_source, "left").select(
+    few = lambda df: df.coalesce(8)  # a row per source needs no more files
+    state = written(few(targets.join(words, by_source, "left")).select(
         "goal_source", "source_size", "target", F.coalesce(low, F.lit(0.0)).alias("low"), F.coalesce(high, F.lit(0.0)).alias("high"),
         F.when(ratio >= most * (1 - TOLERANCE), high).when(F.col("target") <= 0, low).otherwise(0.0).alias("tilt")), "multipliers")
 
+    # The number of sources never changes, so one check of it holds for all steps.
+    beside = F.broadcast if state.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS else lambda df: df
+
     rate = tilted_rate(F.col("tilt"), F.col("size"), most)
     reached = F.col("count") * F.col("size") * rate
     names = ["goal_source", "source_size", "target", "low", "high", "tilt"]
     newton = F.col("tilt") + F.log(F.try_divide("target", "reached")) * F.try_divide("reached", "slope")
     for _ in range(NEWTON_STEPS):
-        sums = cells.join(bounded_broadcast(state), by_source).groupBy(*names) \
+        sums = cells.join(beside(state), by_source).groupBy(*names) \
             .agg(exact(reached).alias("reached"), exact(F.when(rate < most, reached * F.col("size")).otherwise(0.0)).alias("slope")) \
             .withColumn("open", (F.abs(F.col("reached") - F.col("target")) > TOLERANCE * F.col("target") + 1e-3) & (F.col("low") < F.col("high"))) \
             .withColumn("low", F.when(F.col("reached") < F.col("target"), F.col("tilt")).otherwise(F.col("low"))) \
             .withColumn("high", F.when(F.col("reached") > F.col("target"), F.col("tilt")).otherwise(F.col("high")))
         step = F.when(~F.col("open"), F.col("tilt")).when((newton > F.col("low")) & (newton < F.col("high")), newton) \
             .otherwise((F.col("low") + F.col("high")) / 2)
-        state = written(sums.withColumn("tilt", step).select(*names, "open"), "multipliers")
+        state = written(few(sums.withColumn("tilt", step).select(*names, "open")), "multipliers")
         if state.where("open").isEmpty():
             break
     return state.select("goal_source", "source_size", "target", "tilt")
@@ -113,7 +117,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, id_col: str =
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(text_col, id_col).alias("order")), "sizes")
-    cells = written(sizes.groupBy("source", "size").count(), "size-counts")
+    cells = written(sizes.groupBy("source", "size").count().coalesce(64), "size-counts")
     goals = (source_targets(sizes, most=most) if targets is None else targets) \
         .select(F.col("source").alias("goal_source"), "source_size", "target")
     goals = balance_sources(cells, goals, most)
