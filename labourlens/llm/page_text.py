@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh3_128_digest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
 from labourlens.llm.common import written
 
@@ -248,18 +248,18 @@ def line_hash(text: str) -> int:
 def site_lines(pages: DataFrame) -> DataFrame:
     """Lines that at least half of a host's pages have, and three of them: ``host``, ``site_lines`` (hashes).
 
-    ``pages`` has ``host`` and ``text``.  A host has at most twice as many such lines as a page has on average.
+    ``pages`` has ``host`` and ``html``.  A host has at most twice as many such lines as a page has on average.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter = Counter()
-            for host, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 seen[host, None] += 1
-                seen.update((host, x) for x in {line_hash(x) for x in text.split("\n") if x})
+                seen.update((host, x) for x in {line_hash(x.text) for x in page_lines(html or "") if not x.beside})
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int64()),
                                               pa.array(seen.values(), pa.int64())], ["host", "line", "pages"])
 
-    counted = written(pages.select("host", "text").mapInArrow(count, "host string, line long, pages long")
+    counted = written(pages.select("host", "html").mapInArrow(count, "host string, line long, pages long")
                       .groupBy("host", "line").agg(F.sum("pages").alias("pages")).where("line IS NULL OR pages >= 3"), "page-lines")
     totals = counted.where("line IS NULL").select(F.col("host").alias("counted_host"), F.col("pages").alias("total"))
     return counted.where("line IS NOT NULL").join(totals, F.col("host") == F.col("counted_host")).where("2 * pages >= total") \
@@ -267,10 +267,10 @@ def site_lines(pages: DataFrame) -> DataFrame:
 
 
 class Page:
-    """The lines of a page, and how many of its neighbours share them."""
+    """The lines of a page, how many of its neighbours share them, and the rows (id, url) that have these lines."""
 
-    def __init__(self, digest: bytes, host: str, owned: bool, lines: list[str], places: bytes, site: set[int]) -> None:
-        self.digest, self.host, self.owned, self.lines = digest, host, owned, lines
+    def __init__(self, host: str, lines: list[str], places: bytes, site: set[int]) -> None:
+        self.host, self.lines, self.rows = host, lines, []
         self.places = np.frombuffer(places, np.uint8)
         self.hashes = np.array([line_hash(x) for x in lines], np.int64)
         self.distinct = set(self.hashes.tolist())
@@ -296,10 +296,10 @@ class Page:
 
         Beside an article, one neighbour is enough.  Articles may quote each other: on a page
         without an ``article`` it takes three, or all if it met fewer, and inside an ``article``
-        three quarters of them, eight at least.  A page that met only versions of itself loses the lines of the whole site.
+        three quarters of them, eight at least.  A page that met only versions of itself loses the lines of the whole site, unless it has no others.
         """
         if not self.met:
-            gone = self.of_site & (self.places != INSIDE)
+            gone = self.of_site & (self.places != INSIDE) & ~self.of_site.all()
         else:
             gone = self.sharing >= np.array([max(8, -(-3 * self.met // 4)), 1, min(3, self.met)])[self.places]
         return "\n".join(x for x, drop in zip(self.lines, gone.tolist()) if not drop)
@@ -356,8 +356,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     """Main text of every page: ``id``, ``url`` and ``text``, lines joined by a line feed.
 
     A line goes where the alignment finds it on enough of the ``neighbours``
-    next and previous pages of the host by path (``Page.text``).  Pages with
-    the same lines count as one, so copies never hide the pages around them.
+    next and previous pages of the host by path (``Page.text``).  Copies
+    close to each other count as one page, so they don't hide the pages around them.
     Two pages with half of their text in common, not counting lines that most
     pages of the host have, are versions of one article, which says nothing
     about its surroundings, and aren't compared.
@@ -372,38 +372,26 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
     path = F.coalesce(F.regexp_extract(url_col, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1), F.lit(""))
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"),
-                        F.concat_ws("\x01", host, path, url_col, F.col(id_col).cast("string")).alias("place"), F.col(html_col).alias("html"))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"),
+                        F.concat_ws("\x01", host, path, url_col, F.col(id_col).cast("string")).alias("place"))
+    size = rows.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    ranges = page_ranges(rows.select("place"), 1 + size // RANGE_BYTES, neighbours)
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, places, digests = [], [], []
-            for site, html in zip(batch.column(2).to_pylist(), batch.column(4).to_pylist()):
-                lines = [x for x in page_lines(html or "") if not x.beside]
-                texts.append("\n".join(x.text for x in lines))
-                places.append(bytes(x.place for x in lines))
-                digests.append(xxh3_128_digest(b"\n".join([site.encode(), places[-1], texts[-1].encode("utf-8", "replace")])))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(texts, pa.string()), pa.array(places, pa.binary()),
-                                              pa.array(digests, pa.binary())], ["id", "url", "host", "place", "text", "places", "digest"])
-
-    fields = [T.StructField("text", T.StringType()), T.StructField("places", T.BinaryType()), T.StructField("digest", T.BinaryType())]
-    outlined = written(rows.mapInArrow(outline, T.StructType([*rows.schema.fields[:4], *fields])), "page-outlines")
-    different = written(outlined.groupBy("digest").agg(F.first("host").alias("host"), F.min("place").alias("place"), F.first("text").alias("text"),
-                                                       F.first("places").alias("places")), "different-pages")
-    size = different.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = page_ranges(different.select("place"), 1 + size // RANGE_BYTES, neighbours)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+            pages = [[x for x in page_lines(html or "") if not x.beside] for html in batch.column(2).to_pylist()]
             took, parts, owned = [], [], []
-            for i, place in enumerate(batch.column(2).to_pylist()):
+            for i, place in enumerate(batch.column(4).to_pylist()):
                 own = ranges.own(place)
                 for part in {own, *ranges.reading(place, place)}:
                     took.append(i)
                     parts.append(part)
                     owned.append(part == own)
-            yield pa.RecordBatch.from_arrays([*(x.take(pa.array(took, pa.int64())) for x in batch.columns), pa.array(parts, pa.int32()),
-                                              pa.array(owned, pa.bool_())], [*batch.schema.names, "part", "owned"])
+            kept = [batch.column(i).take(pa.array(took, pa.int64())) for i in (0, 1, 3, 4)]
+            yield pa.RecordBatch.from_arrays([
+                *kept, pa.array(["\n".join(x.text for x in pages[i]) for i in took], pa.string()),
+                pa.array([bytes(x.place for x in pages[i]) for i in took], pa.binary()), pa.array(parts, pa.int32()),
+                pa.array(owned, pa.bool_())], ["id", "url", "host", "place", "text", "places", "part", "owned"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -416,32 +404,43 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         recent: deque[Page] = deque()
         done: list[Page] = []
         usual: dict[str, set[int]] = {}
+        kinds: list[pa.DataType] = []
 
         def finished() -> pa.RecordBatch:
-            kept = [x for x in done if x.owned]
+            kept = [(*row, text) for page in done for text in [page.text()] for row in page.rows]
             done.clear()
-            return pa.RecordBatch.from_arrays([pa.array([x.digest for x in kept], pa.binary()), pa.array([x.text() for x in kept], pa.string())],
-                                              ["found", "text"])
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in kept], kind) for i, kind in enumerate(kinds)], ["id", "url", "text"])
 
         for batch in batches:
-            for digest, site, _, text, places, _, owned, lines in zip(*(x.to_pylist() for x in batch.columns)):
+            kinds = [batch.schema.field(0).type, batch.schema.field(1).type, pa.string()]
+            for key, url, site, text, places, owned, lines in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2, 4, 5, 7, 8))):
                 if lines is not None:
                     usual = {site: set(lines)}
                     continue
-                while recent and (recent[0].host != site or len(recent) >= neighbours):
+                while recent and recent[0].host != site:
                     done.append(recent.popleft())
-                page = Page(digest, site, owned, text.split("\n") if text else [], places, usual.get(site, set()))
-                for other in recent:
-                    page.compare(other)
-                recent.append(page)
+                own = text.split("\n") if text else []
+                page = next((x for x in recent if x.lines == own), None)
+                if page is None:
+                    if len(recent) >= neighbours:
+                        done.append(recent.popleft())
+                    page = Page(site, own, places, usual.get(site, set()))
+                    for other in recent:
+                        page.compare(other)
+                    recent.append(page)
+                if owned:
+                    page.rows.append((key, url))
+            yield finished()
+        if recent:
+            done.extend(recent)
             yield finished()
-        done.extend(recent)
-        yield finished()
 
+    fields = [T.StructField("id", pages.schema[id_col].dataType), T.StructField("url", pages.schema[url_col].dataType)]
+    text = T.StructField("text", T.StringType())
+    outlined = T.StructType([*fields, T.StructField("host", T.StringType()), T.StructField("place", T.StringType()), text,
+                             T.StructField("places", T.BinaryType()), T.StructField("part", T.IntegerType()), T.StructField("owned", T.BooleanType())])
     # A host's own lines come before its pages in every range that has some.
-    sent = site_lines(different).mapInArrow(send, "host string, place string, part int, site_lines array<long>")
-    texts = different.mapInArrow(deal, "digest binary, host string, place string, text string, places binary, part int, owned boolean") \
-        .unionByName(sent, allowMissingColumns=True) \
-        .repartitionById(max(len(ranges.starts), 1), "part").sortWithinPartitions("place", "digest") \
-        .mapInArrow(compare, "found binary, text string")
-    return outlined.select("id", "url", "digest").join(texts, F.col("digest") == F.col("found")).select("id", "url", "text")
+    sent = site_lines(rows).mapInArrow(send, "host string, place string, part int, site_lines array<long>")
+    return rows.mapInArrow(outline, outlined).unionByName(sent, allowMissingColumns=True) \
+        .repartitionById(max(len(ranges.starts), 1), "part").sortWithinPartitions("place", "text") \
+        .mapInArrow(compare, T.StructType([*fields, text]))
