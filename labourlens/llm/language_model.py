@@ -210,7 +210,7 @@ def train(docs: DataFrame, text_col: str = "text") -> LanguageModel:
             counts = np.bincount(which, weights=times).astype(np.int64)
             before, token = before[first], token[first]
             save_array(folder, f"pairs-{bucket}-keys", keys)
-            save_array(folder, f"pairs-{bucket}-counts", counts.astype(np.uint32))
+            save_array(folder, f"pairs-{bucket}-counts", counts.astype(np.min_scalar_type(counts.max(initial=0))))
             contexts = totals(before, counts, *((counts == k).astype(np.int64) for k in (1, 2)), (counts > 2).astype(np.int64))
             for name, values in zip(("keys", "totals", "ones", "twos", "mores"), contexts):
                 save_array(folder, f"contexts-{bucket}-{name}", values)

@@ -135,7 +135,7 @@ def neighbour_graph(nodes: DataFrame, degree: int = 20, rounds: int = 5) -> Data
 
 def greedy_search(vectors: np.ndarray, links: list[np.ndarray], query: np.ndarray, starts: np.ndarray, most: int,
                   beam: int, stride: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and scores of the best ``most`` nodes found from ``starts``.
+    """Positions and scores of the best ``most`` nodes found from ``starts``, ties to the smaller position.
 
     The ``stride`` best nodes not yet expanded among the best ``beam`` hand
     over their neighbours, until all of these are expanded.
@@ -157,7 +157,7 @@ def greedy_search(vectors: np.ndarray, links: list[np.ndarray], query: np.ndarra
         seen[new] = True
         nodes, scores = np.concatenate([nodes, new]), np.concatenate([scores, vectors[new] @ query])
         done = np.concatenate([done, np.zeros(len(new), bool)])
-    best = np.argsort(-scores, kind="stable")[:most]
+    best = np.lexsort((nodes, -scores))[:most]
     return nodes[best], scores[best]
 
 
