@@ -75,7 +75,7 @@ class Runs:
     the first string start, the start after its last, and the representative.
     """
 
-    rows: pa.Table
+    rows: pa.RecordBatch
     codes: np.ndarray
     begins: np.ndarray
     row: np.ndarray
@@ -84,7 +84,7 @@ class Runs:
     least: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, data: list[bytes], length: int, gram: int) -> Runs:
+    def of(cls, rows: pa.RecordBatch, data: list[bytes], length: int, gram: int) -> Runs:
         codes = np.frombuffer(b"".join(data), np.uint8)
         lengths = np.fromiter(map(len, data), np.int64, len(data))
         begins = np.cumsum(lengths) - lengths
@@ -115,22 +115,27 @@ class Runs:
             pa.array(at, pa.int64()), pa.array(data, pa.binary())], ["id", "tag", "start", "data"])
 
 
-def text_runs(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[Runs]:
-    """Runs of all texts (column ``data``), a buffer of bounded size at a time.
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with about ``BATCH_BYTES`` of text (column ``data``) at a time.
 
-    Texts shorter than ``length`` have no strings; a text beyond the size is
-    a buffer of its own.
+    Copies made of a slice stay small however many rows Spark hands over at
+    once; a text beyond the size is a slice of its own.
     """
     for batch in batches:
-        data = [x or b"" for x in batch.column("data").to_pylist()]
-        table = pa.Table.from_batches([batch])
-        group = np.cumsum(np.fromiter(map(len, data), np.int64, len(data))) // BATCH_BYTES
-        edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(data) else [0]
+        group = np.cumsum(pc.fill_null(pc.binary_length(batch.column("data")), 0).to_numpy(), dtype=np.int64) // BATCH_BYTES
+        edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(batch) else [0]
         for a, b in zip(edges[:-1], edges[1:]):
-            if sum(map(len, data[a:b])) >= length:
-                runs = Runs.of(table.slice(a, b - a), data[a:b], length, gram)
-                if len(runs.row):
-                    yield runs
+            yield batch.slice(a, b - a)
+
+
+def text_runs(batches: Iterable[pa.RecordBatch], length: int, gram: int) -> Iterator[Runs]:
+    """Runs of all texts (column ``data``), a slice at a time; texts shorter than ``length`` have no strings."""
+    for rows in slices(batches):
+        data = [x or b"" for x in rows.column("data").to_pylist()]
+        if sum(map(len, data)) >= length:
+            runs = Runs.of(rows, data, length, gram)
+            if len(runs.row):
+                yield runs
 
 
 def repeated_parts(texts: DataFrame, length: int, gram: int, buckets: int, nested: bool = False) -> DataFrame:
@@ -186,24 +191,23 @@ def repeated_parts(texts: DataFrame, length: int, gram: int, buckets: int, neste
             yield pa.RecordBatch.from_arrays([pa.array(ids[chosen]), pa.array(rank)], ["rank_id", "rank"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in text_runs(unnested(batches), length, gram):
-            owner = runs.rows["owner"].to_numpy()
-            documents, position = np.unique(owner, return_index=True)
-            known = runs.rows["ranks"].combine_chunks().take(pa.array(position))
-            known_owner = np.repeat(documents, known.value_lengths().to_numpy())
-            salted = lambda ranks, owner: ranks + owner * np.int64(0x5851F42D4C957F2D)
-            with np.errstate(over="ignore"):
-                stays = np.isin(salted(code(runs.least), owner[runs.row]), salted(known.flatten().to_numpy(), known_owner))
-            yield runs.parts(stays, np.zeros(len(stays), bool), length)
-
-    def unnested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per text again, with its document's number as ``owner``."""
+        salted = lambda ranks, owner: ranks + owner * np.int64(0x5851F42D4C957F2D)
         for batch in batches:
-            owner = pa.array(np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column(1)).to_numpy()))
-            held = batch.column(1).flatten()
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(owner), *(held.field(i) for i in range(3)), owner, batch.column(2).take(owner)],
-                ["id", "tag", "start", "data", "owner", "ranks"])
+            for runs in text_runs([unnested(batch)], length, gram):
+                owner = runs.rows["owner"].to_numpy()
+                documents = np.unique(owner)
+                known = batch.column(2).take(pa.array(documents))
+                known_owner = np.repeat(documents, known.value_lengths().to_numpy())
+                with np.errstate(over="ignore"):
+                    stays = np.isin(salted(code(runs.least), owner[runs.row]), salted(known.flatten().to_numpy(), known_owner))
+                yield runs.parts(stays, np.zeros(len(stays), bool), length)
+
+    def unnested(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """A row per text again, with its document's row as ``owner``; ranks stay with the document."""
+        owner = pa.array(np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column(1)).to_numpy()))
+        held = batch.column(1).flatten()
+        return pa.RecordBatch.from_arrays([batch.column(0).take(owner), *(held.field(i) for i in range(3)), owner],
+                                          ["id", "tag", "start", "data", "owner"])
 
     exchanged = texts.select("id", "data").mapInArrow(ranks, "bucket long, ids binary, counts binary, ranks binary") \
         .repartition(buckets, "bucket").mapInArrow(repeated, "rank_id long, rank long")
@@ -308,7 +312,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             kept, spans = [], []
             for text, starts, strings in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                 begins, ends = merged_spans(np.array(starts), np.array(strings), length) if starts else ((), ())

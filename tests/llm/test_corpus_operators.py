@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -317,6 +318,16 @@ def test_repeated_passages_equal_brute_force(docs, nothing):
     assert repeated_text.remove_repeated(nothing).count() == 0
 
 
+def test_texts_are_copied_a_slice_at_a_time():
+    data = [b"x" * 3000] * 400 + [None, b"", b"y" * 900_000] + [b"z" * 10] * 50
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(data))), pa.array(data, pa.binary())], ["id", "data"])
+    found = list(repeated_text.slices([batch, batch.slice(0, 0)]))
+    assert [x for part in found for x in part["id"].to_pylist()] == list(range(len(data)))
+    assert all(len(part) == 1 or sum(map(len, filter(None, part["data"].to_pylist()))) <= 2 * repeated_text.BATCH_BYTES
+               for part in found if b"y" * 900_000 not in part["data"].to_pylist())
+    assert len(found) >= 5
+
+
 def test_removed_passages_take_only_characters_cut_in_two(spark):
     # Invented texts; the first one holds a replacement character of its own.
     passage = "".join(chr(0xE0 + i % 23) + str(i) for i in range(40))
