@@ -34,7 +34,7 @@ from labourlens.llm.common import written
 
 GRAMS = (1 / 2, 3 / 4, 7 / 8)  # lengths of the strings behind the ranks, as parts of the threshold
 BATCH_BYTES = 1 << 18  # small enough for the processor's cache
-BUCKET_BYTES = 32 << 20
+BUCKET_RANKS = 1 << 20  # in one task; a rank takes some 50 bytes there
 FLUSH_RANKS = 1 << 20
 PARTS = "id long, tag long, start long, data binary"
 
@@ -138,15 +138,69 @@ def text_runs(batches: Iterable[pa.RecordBatch], length: int, gram: int) -> Iter
                 yield runs
 
 
-def repeated_parts(texts: DataFrame, length: int, gram: int, buckets: int, nested: bool = False) -> DataFrame:
+def low_bytes_first(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones: small numbers compress to about a byte."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def numbers_of(data: pa.Buffer, kind: type) -> np.ndarray:
+    """The numbers that ``low_bytes_first`` turned into bytes."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def packed_ranks(found: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """A row per bucket (high half of ``found``): steps between sorted ids, ranks of each id, and the ranks."""
+    order = np.lexsort((ids, found >> 32))
+    found, ids = found[order], ids[order]
+    bucket = found >> 32
+    edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
+    packed = []
+    for a, b in zip(edges[:-1], edges[1:]):
+        distinct, counts = np.unique(ids[a:b], return_counts=True)
+        packed.append((int(bucket[a]), low_bytes_first(np.diff(distinct, prepend=np.int64(0))),
+                       low_bytes_first(counts.astype(np.uint32)), (found[a:b] & 0xFFFFFFFF).astype(np.uint32).tobytes()))
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*packed)], ["bucket", "ids", "counts", "ranks"])
+
+
+def shared_ranks(batches: Iterable[pa.RecordBatch], at_once: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    """``rank_id`` and ``rank`` of all packed ranks that two documents have, about ``at_once`` looked at together."""
+    held: dict[int, list] = {}
+    for batch in batches:
+        for bucket, ids, counts, found in zip(*batch.columns):
+            held.setdefault(bucket.as_py(), []).append((
+                np.cumsum(numbers_of(ids.as_buffer(), np.int64)), numbers_of(counts.as_buffer(), np.uint32),
+                np.frombuffer(found.as_buffer(), np.uint32)))
+    for bucket in list(held):
+        ids, counts, found = (np.concatenate(x) for x in zip(*held.pop(bucket)))
+        # A rank and the place of its document's id make one number, so sorting needs no further arrays.
+        keys = np.repeat(np.arange(len(ids), dtype=np.uint64), counts)
+        keys |= found.astype(np.uint64) << np.uint64(32)
+        keys.sort()
+        begin = 0
+        while begin < len(keys):
+            last = keys[min(begin + at_once, len(keys)) - 1] | np.uint64(0xFFFFFFFF)
+            part = keys[begin:(begin := int(np.searchsorted(keys, last, "right")))]
+            rank, owner = (part >> np.uint64(32)).astype(np.int64), ids[part & np.uint64(0xFFFFFFFF)]
+            edges = np.flatnonzero(np.concatenate([[True], rank[1:] != rank[:-1]]))
+            varied = np.minimum.reduceat(owner, edges) != np.maximum.reduceat(owner, edges)
+            chosen = np.repeat(varied, np.diff(np.append(edges, len(rank))))
+            yield pa.RecordBatch.from_arrays([pa.array(owner[chosen]), pa.array((bucket << 32) + rank[chosen])], ["rank_id", "rank"])
+
+
+def repeated_parts(texts: DataFrame, length: int, gram: int, nested: bool = False) -> DataFrame:
     """Parts of ``texts`` whose strings may occur in two documents (columns ``PARTS``).
 
     Short ranks travel packed: a row per batch and bucket with sorted ids and
     32-bit remainders, a tenth of what single rows would take.  A remainder
     that two different hashes share only lets a unique string stay longer.
-    ``nested`` gathers a document's many texts first, so that its ranks
-    travel back once.
+    Every bucket has a task of its own, and their number follows the size of
+    the texts.  ``nested`` gathers a document's many texts first, so that its
+    ranks travel back once.
     """
+    size = texts.agg(F.sum(F.octet_length("data")).alias("bytes")).first()["bytes"] or 0
+    # The smallest of n hashes in a row changes every (n + 1) / 2 places.
+    buckets = max(24, 2 * size // (length - gram + 2) // BUCKET_RANKS)
+
     def code(least: np.ndarray) -> np.ndarray:
         return (least % np.uint64(buckets) << np.uint64(32) | least // np.uint64(buckets) & np.uint64(0xFFFFFFFF)).view(np.int64)
 
@@ -157,38 +211,10 @@ def repeated_parts(texts: DataFrame, length: int, gram: int, buckets: int, neste
             held.append((code(runs.least), runs.rows["id"].to_numpy()[runs.row]))
             size += len(held[-1][0])
             if size >= FLUSH_RANKS:
-                yield pack(*map(np.concatenate, zip(*held)))
+                yield packed_ranks(*map(np.concatenate, zip(*held)))
                 held, size = [], 0
         if held:
-            yield pack(*map(np.concatenate, zip(*held)))
-
-    def pack(found: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((ids, found >> 32))
-        found, ids = found[order], ids[order]
-        bucket = found >> 32
-        edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
-        packed = []
-        for a, b in zip(edges[:-1], edges[1:]):
-            distinct, counts = np.unique(ids[a:b], return_counts=True)
-            packed.append((int(bucket[a]), distinct.tobytes(), counts.astype(np.uint32).tobytes(),
-                           (found[a:b] & 0xFFFFFFFF).astype(np.uint32).tobytes()))
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*packed)], ["bucket", "ids", "counts", "ranks"])
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
-        for batch in batches:
-            for bucket, ids, counts, found in zip(*(c.to_pylist() for c in batch.columns)):
-                held.setdefault(bucket, []).append((np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.uint32)),
-                                                    np.frombuffer(found, np.uint32)))
-        for bucket in list(held):
-            ids, found = (np.concatenate(x) for x in zip(*held.pop(bucket)))
-            order = np.argsort(found, kind="stable")
-            ids, found = ids[order], found[order]
-            edges = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
-            varied = np.minimum.reduceat(ids, edges) != np.maximum.reduceat(ids, edges)
-            chosen = np.repeat(varied, np.diff(np.append(edges, len(found))))
-            rank = (bucket << 32) + found[chosen].astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[chosen]), pa.array(rank)], ["rank_id", "rank"])
+            yield packed_ranks(*map(np.concatenate, zip(*held)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salted = lambda ranks, owner: ranks + owner * np.int64(0x5851F42D4C957F2D)
@@ -210,7 +236,7 @@ def repeated_parts(texts: DataFrame, length: int, gram: int, buckets: int, neste
                                           ["id", "tag", "start", "data", "owner"])
 
     exchanged = texts.select("id", "data").mapInArrow(ranks, "bucket long, ids binary, counts binary, ranks binary") \
-        .repartition(buckets, "bucket").mapInArrow(repeated, "rank_id long, rank long")
+        .repartitionById(buckets, F.col("bucket").cast("int")).mapInArrow(shared_ranks, "rank_id long, rank long")
     per_document = exchanged.groupBy("rank_id").agg(F.collect_set("rank").alias("ranks"))
     documents = texts.select("id", F.struct("tag", "start", "data").alias("text"))
     documents = documents.groupBy("id").agg(F.collect_list("text").alias("texts")) if nested \
@@ -298,14 +324,13 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.lit(0).cast("long").alias("start"), data.alias("data"),
                         F.struct(*(docs[c] for c in docs.columns if c != text_col)).alias("row"))
     extra = ["row"] if keep_row else []
-    total = texts.agg(F.sum(F.octet_length("data")).alias("bytes")).first()["bytes"] or 0
     rest, settled = texts.select("id", "tag", "start", "data"), []
     for turn, sparsity in enumerate((8, 2)):
-        left = written(repeated_parts(rest, length, grams[turn], max(24, total // BUCKET_BYTES >> 2 * turn), nested=turn > 0), "repeated-parts")
+        left = written(repeated_parts(rest, length, grams[turn], nested=turn > 0), "repeated-parts")
         stretches = settle_stretches(left, length, grams[turn], sparsity)
         settled.append(stretches.where("data IS NULL").select("id", "tag", "start", "strings"))
         rest = stretches.where("data IS NOT NULL").select("id", "tag", "start", "data")
-    left = written(repeated_parts(rest, length, grams[2], max(24, total // BUCKET_BYTES >> 4), nested=True), "repeated-parts")
+    left = written(repeated_parts(rest, length, grams[2], nested=True), "repeated-parts")
     last = repeated_strings(left, length, grams[2])
     covered = settled[0].union(settled[1]).union(last.withColumn("strings", F.lit(1).cast("long")))
     found = covered.groupBy(F.col("id").alias("found_id"), F.col("tag").alias("found_tag")) \

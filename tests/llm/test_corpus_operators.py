@@ -328,6 +328,27 @@ def test_texts_are_copied_a_slice_at_a_time():
     assert len(found) >= 5
 
 
+def test_shared_ranks_come_in_small_batches():
+    draw = np.random.default_rng(3)
+    ids = np.concatenate([draw.integers(-50, 50, 4000), [2**63 - 1, -2**63]])
+    found = draw.integers(0, 3, 4002) << 32 | draw.integers(0, 2**32, 900)[draw.integers(0, 900, 4002)]
+    owners = {}
+    for number, rank in zip(ids.tolist(), found.tolist()):
+        owners.setdefault(rank, []).append(number)
+    packed = [repeated_text.packed_ranks(found[a:a + 1500], ids[a:a + 1500]) for a in range(0, 4002, 1500)]
+    batches = list(repeated_text.shared_ranks(packed, at_once=100))
+    assert max(map(len, batches)) < 100 + max(map(len, owners.values()))
+    assert Counter((i, r) for b in batches for i, r in zip(*(c.to_pylist() for c in b.columns))) \
+        == Counter((i, r) for r, own in owners.items() if len(set(own)) > 1 for i in own)
+
+
+def test_more_buckets_find_the_same_passages(docs, monkeypatch):
+    rows = lambda: Counter((r.id, r.n_bytes, bytes(r.kept)) for r in repeated_text.remove_repeated(docs).collect())
+    few = rows()
+    monkeypatch.setattr(repeated_text, "BUCKET_RANKS", 100)
+    assert rows() == few
+
+
 def test_removed_passages_take_only_characters_cut_in_two(spark):
     # Invented texts; the first one holds a replacement character of its own.
     passage = "".join(chr(0xE0 + i % 23) + str(i) for i in range(40))
