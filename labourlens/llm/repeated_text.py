@@ -19,7 +19,7 @@ rest are ranked again by longer ones until the threshold is reached.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,20 +33,29 @@ from xxhash import xxh3_128_digest
 from labourlens.llm.common import written
 
 GRAMS = (1 / 2, 3 / 4, 7 / 8)  # lengths of the strings behind the ranks, as parts of the threshold
-BATCH_BYTES = 1 << 18  # small enough for the processor's cache
-BUCKET_RANKS = 1 << 20  # in one task; a rank takes some 50 bytes there
+BATCH_BYTES = 1 << 17  # small enough for the processor's cache
+BUCKET_RANKS = 3 << 19  # in one task; a rank takes some 50 bytes there
 FLUSH_RANKS = 1 << 20
 PARTS = "id long, tag long, start long, data binary"
 
 
-def rolling_hashes(codes: np.ndarray, size: int) -> np.ndarray:
-    """64-bit hashes of all strings of ``size`` symbols, joined from hashes of powers of two."""
-    def join(left: np.ndarray, right: np.ndarray, salt: int) -> np.ndarray:
-        mixed = left * np.uint64(0x9E3779B97F4A7C15) ^ (right + np.uint64(salt))
-        mixed ^= mixed >> np.uint64(32)
-        mixed *= np.uint64(0xD6E8FEB86659FD93)
-        return mixed ^ mixed >> np.uint64(29)
+def mixed_pair(left: np.ndarray, right: np.ndarray, left_size: int) -> np.ndarray:
+    """Hashes of joined strings, good enough to tell strings apart."""
+    mixed = left * np.uint64(0x9E3779B97F4A7C15) ^ (right + np.uint64(left_size))
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(29)
+
+
+def summed_pair(left: np.ndarray, right: np.ndarray, left_size: int) -> np.ndarray:
+    """Polynomial sums of joined strings: much cheaper, and enough for ranks, where a wrong tie costs time only."""
+    total = right * np.uint64(pow(0x9E3779B97F4A7C15, left_size, 1 << 64))
+    total += left
+    return total
+
 
+def rolling_hashes(codes: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray, int], np.ndarray] = mixed_pair) -> np.ndarray:
+    """64-bit hashes of all strings of ``size`` symbols, joined from hashes of powers of two."""
     power, span, whole, covered = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9), 1, None, 0
     while True:
         if size & span:
@@ -60,7 +69,10 @@ def rolling_hashes(codes: np.ndarray, size: int) -> np.ndarray:
 
 def representatives(codes: np.ndarray, length: int, gram: int) -> np.ndarray:
     """For each string of ``length`` bytes, the smallest hash of a ``gram``-byte string in it."""
-    least, span, want = rolling_hashes(codes, gram), 1, length - gram + 1
+    sums, span, want = rolling_hashes(codes, gram, summed_pair), 1, length - gram + 1
+    least = sums ^ sums >> np.uint64(32)
+    least *= np.uint64(0xD6E8FEB86659FD93)
+    least ^= least >> np.uint64(29)
     while 2 * span <= want:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -163,7 +175,10 @@ def packed_ranks(found: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
 
 
 def shared_ranks(batches: Iterable[pa.RecordBatch], at_once: int = 1 << 17) -> Iterator[pa.RecordBatch]:
-    """``rank_id`` and ``rank`` of all packed ranks that two documents have, about ``at_once`` looked at together."""
+    """``rank_id`` and ``ranks``: each document's ranks that another one has too, a row per bucket.
+
+    About ``at_once`` packed ranks are looked at together.
+    """
     held: dict[int, list] = {}
     for batch in batches:
         for bucket, ids, counts, found in zip(*batch.columns):
@@ -176,15 +191,20 @@ def shared_ranks(batches: Iterable[pa.RecordBatch], at_once: int = 1 << 17) -> I
         keys = np.repeat(np.arange(len(ids), dtype=np.uint64), counts)
         keys |= found.astype(np.uint64) << np.uint64(32)
         keys.sort()
-        begin = 0
+        begin, shared = 0, [keys[:0]]
         while begin < len(keys):
             last = keys[min(begin + at_once, len(keys)) - 1] | np.uint64(0xFFFFFFFF)
             part = keys[begin:(begin := int(np.searchsorted(keys, last, "right")))]
-            rank, owner = (part >> np.uint64(32)).astype(np.int64), ids[part & np.uint64(0xFFFFFFFF)]
+            rank, owner = part >> np.uint64(32), ids[part & np.uint64(0xFFFFFFFF)]
             edges = np.flatnonzero(np.concatenate([[True], rank[1:] != rank[:-1]]))
             varied = np.minimum.reduceat(owner, edges) != np.maximum.reduceat(owner, edges)
-            chosen = np.repeat(varied, np.diff(np.append(edges, len(rank))))
-            yield pa.RecordBatch.from_arrays([pa.array(owner[chosen]), pa.array((bucket << 32) + rank[chosen])], ["rank_id", "rank"])
+            shared.append(part[np.repeat(varied, np.diff(np.append(edges, len(rank))))])
+        keys = np.concatenate(shared)
+        keys = np.sort(keys << np.uint64(32) | keys >> np.uint64(32))  # by document now
+        owner = keys >> np.uint64(32)
+        edges = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
+        ranks = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys.astype(np.uint32).view(np.int32)))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[owner[edges[:-1]]]), ranks], ["rank_id", "ranks"])
 
 
 def repeated_parts(texts: DataFrame, length: int, gram: int, nested: bool = False) -> DataFrame:
@@ -217,15 +237,14 @@ def repeated_parts(texts: DataFrame, length: int, gram: int, nested: bool = Fals
             yield packed_ranks(*map(np.concatenate, zip(*held)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salted = lambda ranks, owner: ranks + owner * np.int64(0x5851F42D4C957F2D)
+        owned = lambda ranks, owner: owner << 32 | ranks & 0xFFFFFFFF
         for batch in batches:
             for runs in text_runs([unnested(batch)], length, gram):
                 owner = runs.rows["owner"].to_numpy()
                 documents = np.unique(owner)
                 known = batch.column(2).take(pa.array(documents))
                 known_owner = np.repeat(documents, known.value_lengths().to_numpy())
-                with np.errstate(over="ignore"):
-                    stays = np.isin(salted(code(runs.least), owner[runs.row]), salted(known.flatten().to_numpy(), known_owner))
+                stays = np.isin(owned(code(runs.least), owner[runs.row]), owned(known.flatten().to_numpy().astype(np.int64), known_owner))
                 yield runs.parts(stays, np.zeros(len(stays), bool), length)
 
     def unnested(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -236,8 +255,8 @@ def repeated_parts(texts: DataFrame, length: int, gram: int, nested: bool = Fals
                                           ["id", "tag", "start", "data", "owner"])
 
     exchanged = texts.select("id", "data").mapInArrow(ranks, "bucket long, ids binary, counts binary, ranks binary") \
-        .repartitionById(buckets, F.col("bucket").cast("int")).mapInArrow(shared_ranks, "rank_id long, rank long")
-    per_document = exchanged.groupBy("rank_id").agg(F.collect_set("rank").alias("ranks"))
+        .repartitionById(buckets, F.col("bucket").cast("int")).mapInArrow(shared_ranks, "rank_id long, ranks array<int>")
+    per_document = exchanged.groupBy("rank_id").agg(F.flatten(F.collect_list("ranks")).alias("ranks"))
     documents = texts.select("id", F.struct("tag", "start", "data").alias("text"))
     documents = documents.groupBy("id").agg(F.collect_list("text").alias("texts")) if nested \
         else documents.select("id", F.array("text").alias("texts"))
@@ -331,7 +350,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         settled.append(stretches.where("data IS NULL").select("id", "tag", "start", "strings"))
         rest = stretches.where("data IS NOT NULL").select("id", "tag", "start", "data")
     left = written(repeated_parts(rest, length, grams[2], nested=True), "repeated-parts")
-    last = repeated_strings(left, length, grams[2])
+    last = written(repeated_strings(left, length, grams[2]), "repeated-strings")  # before texts take disk in the join below
     covered = settled[0].union(settled[1]).union(last.withColumn("strings", F.lit(1).cast("long")))
     found = covered.groupBy(F.col("id").alias("found_id"), F.col("tag").alias("found_tag")) \
         .agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings"))
