@@ -33,18 +33,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def word_blocks(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
-    """The words of a text in order, a block of about ``size`` bytes at a
-    time, so that a very long text never becomes one list of words."""
+def text_blocks(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """A text in blocks of about ``size`` bytes that cut no word."""
     start = 0
     while start < len(data):
         end = min(start + size, len(data))
         while end < len(data) and data[end] not in WHITE_SPACE:
             end += 1
-        yield data[start:end].split()
+        yield data[start:end]
         start = end
 
 
+def word_blocks(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text in order, a block of about ``size`` bytes at a
+    time, so that a very long text never becomes one list of words."""
+    return map(bytes.split, text_blocks(data, size))
+
+
 def connected(links: DataFrame, left: str, right: str) -> DataFrame:
     """Smallest reachable node of every linked node: columns ``node``, ``root``.
 

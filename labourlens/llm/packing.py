@@ -8,116 +8,156 @@ pieces whenever these fill the widened gap more tightly.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labourlens.llm.common import word_blocks, written
+from labourlens.llm.common import text_blocks, written
 
 GROUP_PIECES = 50_000
 FLUSH_TOKENS = 1 << 20
-DIVIDER = "\x1f"  # stands between words that are encoded together; hardly any text holds it
+# Plain characters: ASCII marks and digits, and Latin and Cyrillic letters that every version of Unicode treats alike.
+LETTERS = "a-z\xdf-\xf6\xf8-\u017f\u0430-\u0481"  # in lower case
+PLAIN = "\n!-~\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f\u0400-\u0481"
+PARTS = re.compile(f"[{LETTERS}]+|\n|'(?:[stmd]|re|ve|ll)|[0-9]|[!-/:-@\\[-`{{-~]+|\0")  # what ``CUTS`` makes of plain words
+CUTS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
 
 
 class WordEncoder:
-    """Token ids of texts through a cache of encoded words.
+    """Token ids of texts through a cache of encoded word parts.
 
     Tokenizers that split at white space encode every word by itself, so the
-    ids of a text are those of its words in a row and a known word needn't
-    be encoded again.  Beyond ``limit`` words the cache keeps the frequent ones.
-    New words are encoded many at a time, as one text with dividers.
+    ids of a text are those of its words in a row, and a word that is frequent
+    in a block of texts is looked up once.  If the tokenizer cuts words by
+    ``CUTS``, words of plain characters are cut here and only parts that
+    aren't known go through its merges: words in capitals or with marks around
+    them share parts with others.  Any other word is one part, encoded by the
+    whole tokenizer.  Beyond ``limit`` parts the cache keeps the frequent ones.
     """
 
     def __init__(self, definition: str, limit: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
-        self.known: dict[bytes, int] = {}  # in the order of the arrays
-        self.flat = np.zeros(0, np.uint32)
-        self.starts = self.sizes = self.uses = np.zeros(0, np.int64)
-        self.divider, = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
+        self.merger, self.closing = None, np.zeros(0, bool)
+        rules = json.loads(definition)
+        special, vocabulary, suffix = rules.get("added_tokens", []), rules["model"].get("vocab"), rules["model"].get("end_of_word_suffix")
+        if suffix and all(rules.get(name) == rule for name, rule in CUTS.items()) and not any(x["normalized"] for x in special) \
+                and all(letter + suffix in vocabulary for letter in pre_tokenizers.ByteLevel.alphabet()):
+            self.merger = Tokenizer(self.tokenizer.model)
+            self.merger.pre_tokenizer = pre_tokenizers.Sequence([
+                pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.closing = np.zeros(max(vocabulary.values()) + 1, bool)  # whether a token ends a part
+            self.closing[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            # Special tokens are found before words are cut: a word that may hold one isn't plain.
+            self.odd = re.compile("|".join([f"[^{PLAIN}]", *(re.escape(x["content"][0]) for x in special)]))
+        self.known = {"\n": 0}  # places in ``tokens``; the first part ends a word and has no ids
+        self.tokens = pa.array([[]], pa.list_(pa.uint32()))
+        self.uses = np.zeros(1, np.int64)
 
     def forget(self) -> None:
-        """Keep the words used most, a quarter of the limit at most."""
+        """Keep the parts used most, a quarter of the limit at most."""
         enough = np.partition(self.uses, -self.limit // 4)[-self.limit // 4] if 4 * len(self.uses) > self.limit else 0
-        kept = np.flatnonzero(self.uses > max(1, enough))
-        words = list(self.known)
-        self.known = {words[i]: place for place, i in enumerate(kept.tolist())}
-        self.flat, self.sizes, self.uses = self.ids(kept), self.sizes[kept], self.uses[kept] // 2
-        self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def ids(self, order: np.ndarray) -> np.ndarray:
-        """Token ids of the known words at these places, in a row."""
-        sizes = self.sizes[order]
-        shift = np.repeat(self.starts[order] - (np.cumsum(sizes) - sizes), sizes)
-        return self.flat[shift + np.arange(len(shift))]
-
-    def learn(self, words: list[bytes], together: int = 500) -> None:
-        divider = DIVIDER.encode()
-        plain = [w for w in words if divider not in w]
-        single = [w for w in words if divider in w]
-        texts = [f" {DIVIDER} ".encode().join([*plain[i:i + together], b""]) for i in range(0, len(plain), together)]
-        found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in texts + single], add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(x.ids for x in found[:len(texts)]), np.uint32)
-        ends = np.flatnonzero(ids == self.divider)
-        apart = [np.array(x.ids, np.uint32) for x in found[len(texts):]]
-        sizes = np.concatenate([np.diff(ends, prepend=-1) - 1, np.fromiter(map(len, apart), np.int64, len(apart))])
-        self.known.update(zip(plain + single, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
-        self.flat = np.concatenate([self.flat, np.delete(ids, ends), *apart])
-
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids in a row, and the number of tokens of each word."""
-        distinct = set(words)
-        new = [w for w in distinct if w not in self.known]
+        kept = np.union1d([0], np.flatnonzero(self.uses > max(1, enough)))
+        parts = list(self.known)
+        self.known = {parts[i]: place for place, i in enumerate(kept.tolist())}
+        self.tokens, self.uses = self.tokens.take(pa.array(kept)), self.uses[kept] // 2
+
+    def cut(self, text: str) -> tuple[list[str], set[str]]:
+        """Parts of the words in ``text``, a line feed after each word, and which parts are whole words."""
+        if self.merger and not self.odd.search(text):
+            return PARTS.findall(text.lower()), set()
+        words = text.split("\n")[:-1]
+        whole = [w for w in words if not self.merger or self.odd.search(w)]
+        odd = set(whole)
+        following = iter(whole)
+        parts = PARTS.findall("".join("\0\n" if w in odd else f"{w}\n" for w in words).lower())
+        return [next(following) if part == "\0" else part for part in parts], odd
+
+    def learn(self, parts: list[str], whole: list[str], together: int = 50) -> None:
+        """Encode parts by the merges alone, many at a time, and whole words by the tokenizer."""
+        lines = [" ".join(parts[i:i + together]) for i in range(0, len(parts), together)]
+        merged = self.merger.encode_batch_fast(lines, add_special_tokens=False) if lines else []
+        found = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in merged + found), np.uint32)
+        sizes = np.fromiter(map(len, found), np.int64, len(whole))
+        first = len(ids) - sizes.sum()
+        ends = np.concatenate([[0], np.flatnonzero(self.closing[ids[:first]]) + 1, first + np.cumsum(sizes)])
+        self.known.update(zip(parts + whole, range(len(self.uses), len(self.uses) + len(ends) - 1), strict=True))
+        self.tokens = pa.concat_arrays([self.tokens, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))])
+        self.uses = np.concatenate([self.uses, np.zeros(len(ends) - 1, np.int64)])
+
+    def encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Token ids of each word."""
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"\n")[0].as_py()
+        parts, odd = self.cut(lines.decode("utf-8", "replace") + "\n")
+        new = set(parts).difference(self.known)
         if len(self.known) + len(new) > self.limit:
             self.forget()
-            new = [w for w in distinct if w not in self.known]
+            new = set(parts).difference(self.known)
         if new:
-            self.learn(new)
-        order = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        self.uses += np.bincount(order, minlength=len(self.uses))
-        return self.ids(order), self.sizes[order]
-
-
-def encode_documents(encoder: WordEncoder, texts: Iterable[bytes | None], block_words: int = 50_000) -> Iterator[np.ndarray]:
-    """Token ids of each text; texts are gathered into blocks of words."""
-    words: list[bytes] = []
-    ends: list[tuple[int, bool]] = []
+            self.learn(list(new - odd), list(new & odd))
+        places = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        self.uses += np.bincount(places, minlength=len(self.uses))
+        found = self.tokens.take(pa.array(places))
+        ends = np.append(0, found.offsets.to_numpy()[1:][places == 0])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.values)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        found = self.encode_words(words.dictionary).take(words.indices)
+        ids, stops = found.values.to_numpy(), found.offsets.to_numpy()[split.offsets.to_numpy()].tolist()
+        return [ids[start:stop] for start, stop in pairwise(stops)]
+
+
+def encode_documents(encoder: WordEncoder, texts: Iterable[bytes | None], block_words: int = 250_000) -> Iterator[np.ndarray]:
+    """Token ids of each text; texts are gathered into blocks of about so many words of eight bytes."""
+    blocks: list[bytes] = []
+    last: list[bool] = []
     parts: list[np.ndarray] = []
+    size = 0
 
     def flush() -> Iterator[np.ndarray]:
-        ids, sizes = encoder.encode(words)
-        stops = np.concatenate([[0], np.cumsum(sizes)])
-        begin = 0
-        for end, last in ends:
-            parts.append(ids[stops[begin]:stops[end]])
-            begin = end
-            if last:
+        for ids, ends in zip(encoder.encode(blocks), last, strict=True):
+            parts.append(ids)
+            if ends:
                 yield np.concatenate(parts)
                 parts.clear()
-        words.clear()
-        ends.clear()
+        blocks.clear()
+        last.clear()
 
     for text in texts:
-        for block in word_blocks(text or b""):
-            words += block
-            ends.append((len(words), False))
-            if len(words) >= block_words:
+        for block in text_blocks(text or b""):
+            blocks.append(block)
+            last.append(False)
+            size += len(block)
+            if size >= 8 * block_words:
                 yield from flush()
-        ends.append((len(words), True))
+                size = 0
+        blocks.append(b"")
+        last.append(True)
     yield from flush()
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
@@ -428,6 +428,26 @@ def test_words_encoded_together_have_the_ids_of_the_whole_text():
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_share_parts_and_every_plain_character_keeps_its_ids(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    characters = [chr(i) for i in range(0x21, 0x530)]
+    texts = [f"a{c}b {c} '{c} 1{c}{c}s .{c.lower()}T" for c in characters] + ["Harbour, lights. don't"]
+    for text, ids in zip(texts, packing.encode_documents(encoder, [x.encode() for x in texts]), strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    # Known words in capitals or with other marks around them need no encoding.
+    monkeypatch.setattr(encoder, "learn", None)
+    text = "HARBOUR. Lights, (harbour) Lights"
+    assert next(packing.encode_documents(encoder, [text.encode()])).tolist() == encoder.tokenizer.encode(text).ids
+
+
+def test_tokenizers_with_other_rules_encode_whole_words():
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 1, "B,": 2, "b": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    found = packing.encode_documents(packing.WordEncoder(tokenizer.to_str()), [b" a B,\nb", None, b"b, a"])
+    assert [x.tolist() for x in found] == [[1, 2, 3], [], [0, 1]]
+
+
 def test_classifier_samples_labels_beyond_its_bound(spark):
     """With more labels than the bound, a sample of them still tells the two kinds of made-up texts apart."""
     draw = random.Random(9)
