@@ -15,22 +15,24 @@ small job counts the distinct values of each group.
   approximate per-group boundaries split its values into buckets, each a
   bounded slice handled by its own task (the bucket count grows with the
   largest group, about ``values_per_bucket`` distinct values each); bucket
-  totals (a small table)
-  give each bucket's rank offset, a running sum inside the bucket gives
-  every value its cumulative rank, and the rows holding the two ranks
-  around each position are interpolated.
+  totals (a small table) give each bucket's rank offset and show which
+  buckets hold the two ranks around a position.  Only the values of those
+  buckets are shuffled: a running sum inside the bucket gives every value
+  its cumulative rank, and the rows holding the two ranks are interpolated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 MAX_DISTINCT = 100_000
 VALUES_PER_BUCKET = 1_000_000
+# Bucket boundaries of all large groups together that are broadcast at most.
+BROADCAST_MAX_BOUNDS = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str], probs: Sequence[float],
@@ -55,7 +57,8 @@ def quantiles_from_counts(counts: DataFrame, groups: Sequence[str], probs: Seque
     widest, n_large = sizes.agg(F.max("_d"), F.count(F.lit(1))).first()
     if n_large:
         buckets = max(buckets, -(-widest // VALUES_PER_BUCKET))
-    ranked = _ranked_quantiles(_semi(counts, large, g), g, probs, buckets, names) if n_large else None
+    few = n_large * buckets <= BROADCAST_MAX_BOUNDS
+    ranked = _ranked_quantiles(_semi(counts, large, g, few), g, probs, buckets, names, few) if n_large else None
     if ranked is not None and not g:
         return ranked  # the one global group is large
     small = counts if not n_large else _anti(counts, large, g, n_large <= 10_000)
@@ -89,8 +92,8 @@ def weighted_quantile(df: DataFrame, value: str, weight: str, groups: Sequence[s
         .where(F.col("_sum") >= F.col("_half")).groupBy(*g).agg(F.min("_v").alias(name))
 
 
-def _semi(df: DataFrame, keys: DataFrame, g: list[str]) -> DataFrame:
-    return _join_on(df, keys.withColumn("_hit", F.lit(True)), g).drop("_hit") if g else df
+def _semi(df: DataFrame, keys: DataFrame, g: list[str], small_keys: bool) -> DataFrame:
+    return _join_on(df, keys.withColumn("_hit", F.lit(True)), g, small_keys).drop("_hit") if g else df
 
 
 def _anti(df: DataFrame, keys: DataFrame, g: list[str], small_keys: bool) -> DataFrame:
@@ -107,23 +110,35 @@ def _anti(df: DataFrame, keys: DataFrame, g: list[str], small_keys: bool) -> Dat
 
 
 def _ranked_quantiles(counts: DataFrame, g: list[str], probs: Sequence[float], buckets: int,
-                      names: list[str]) -> DataFrame:
-    """Quantiles of large groups from bucketed cumulative ranks."""
+                      names: list[str], few: bool) -> DataFrame:
+    """Quantiles of large groups from bucketed cumulative ranks.
+
+    ``few`` says that the boundaries of all groups were counted and are small
+    enough to broadcast; the wanted buckets are fewer still.
+    """
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(F.percentile_approx("_v", cuts, 10 * buckets).alias("_bounds"))
-    counts = _join_on(counts, bounds, g)
+    counts = _join_on(counts, bounds, g, few)
     counts = counts.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))).drop("_bounds")
     totals = counts.groupBy(*g, "_bucket").agg(F.sum("_c").alias("_bt"))
     wg = Window.partitionBy(*g)
     totals = totals.withColumn("_off", F.sum("_bt").over(wg.orderBy("_bucket")) - F.col("_bt")) \
-        .withColumn("_n", F.sum("_bt").over(wg)).drop("_bt")
-    ranked = _join_on(counts, totals, g + ["_bucket"])
+        .withColumn("_n", F.sum("_bt").over(wg))
+    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+
+    def position(p: Column) -> Column:
+        return F.lit(1.0) + (F.col("_n") - 1) * p
+
+    def in_bucket(rank: Column) -> Column:
+        return (F.col("_off") < rank) & (rank <= F.col("_off") + F.col("_bt"))
+
+    wanted = totals.where(F.exists(probs_arr, lambda p: in_bucket(F.floor(position(p))) | in_bucket(F.ceil(position(p))))).drop("_bt")
+    ranked = _join_on(counts, wanted, g + ["_bucket"], few)
     local = Window.partitionBy(*g, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = ranked.withColumn("_cum", F.col("_off") + F.sum("_c").over(local))
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     idx = F.posexplode(probs_arr)
     exploded = ranked.select(*g, "_v", "_c", "_cum", "_n", idx.alias("_i", "_p"))
-    pos = F.lit(1.0) + (F.col("_n") - 1) * F.col("_p")
+    pos = position(F.col("_p"))
     lo, hi = F.floor(pos), F.ceil(pos)
     start = F.col("_cum") - F.col("_c")
     hit_lo = (start < lo) & (lo <= F.col("_cum"))
@@ -136,8 +151,11 @@ def _ranked_quantiles(counts: DataFrame, g: list[str], probs: Sequence[float], b
         .select(*g, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Null-safe equi-join on ``keys`` keeping the left key columns."""
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str], small_right: bool = False) -> DataFrame:
+    """Null-safe equi-join on ``keys`` keeping the left key columns.
+
+    ``small_right`` broadcasts the right side; the caller has counted it.
+    """
     if not keys:
         return _join_no_keys(left, right)
     tmp = {k: f"_r_{i}" for i, k in enumerate(keys)}
@@ -146,7 +164,7 @@ def _join_on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     for k in keys:
         c = left[k].eqNullSafe(r[tmp[k]])
         cond = c if cond is None else cond & c
-    return left.join(r, cond, "inner").drop(*tmp.values())
+    return left.join(F.broadcast(r) if small_right else r, cond, "inner").drop(*tmp.values())
 
 
 def _join_no_keys(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -45,6 +45,24 @@ def test_bucket_count_grows_with_the_widest_group(spark, monkeypatch):
         assert np.allclose(got[g], np.quantile(xs, probs), rtol=1e-9, atol=1e-9)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_large_groups_are_not_shuffled_whole(spark, monkeypatch, broadcast):
+    from labourlens.operators import quantiles
+    if not broadcast:
+        monkeypatch.setattr(quantiles, "BROADCAST_MAX_BOUNDS", 0)
+    # A null group, one value that fills many ranks, and a group below the limit.
+    rows = [(None, float(v)) for v in range(500)] + [(None, 250.0)] * 700 + [("b", v / 7) for v in range(400)] + [("small", 1.0), ("small", 4.0), ("small", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    probs = [0.0, 0.25, 0.3, 0.5, 1.0]
+    found = exact_quantiles(df, "v", ["g"], probs, max_distinct=50)
+    # A sort-merge join would send every value of a group to one task.
+    assert ("SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()) != broadcast
+    got = {r.g: list(r)[1:] for r in found.collect()}
+    assert sorted(map(str, got)) == ["None", "b", "small"]
+    for g, values in got.items():
+        assert np.allclose(values, np.quantile([v for k, v in rows if k == g and v is not None], probs), rtol=1e-9, atol=1e-9)
+
+
 @pytest.mark.parametrize("max_distinct", [0, 100])
 def test_first_quartile_interpolates(spark, max_distinct):
     df = spark.createDataFrame([(1,), (2,), (4,), (8,)], "v int")
