year_apart_panel: read the survey records once

Symptom: year_apart_panel shuffled four times the size of the survey records it read.
Evidence: On 0.06 GB of records 257 MB were written to shuffles. The current records and the people of each month were shuffled twice, 60 and 43 MB each time: once for the links and once for the monthly totals. The two plans differed only in a filter on missing months, which the join with the totals adds on one side.
Fix: Records without a month are dropped before the plan splits, so Spark sees one plan and reuses its shuffles. Such records never had links.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 649 -> 507 s, shuffle 2.85 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.46 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2135 -> 1472 s, shuffle 16.09 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 2.77 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 627 -> 501 s, shuffle 2.46 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.44 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -124,7 +124,9 @@ def year_links(current: DataFrame) -> DataFrame:
     stays small.
     """
     values = F.struct("wtfinl", "empstat", "ind", "sex", "race", "age")
-    people = current.where((F.col("cpsidp") > 0) & F.col("empstat").between(10, 39)) \
+    # Only months can be joined with their totals.  As both sides drop other records here, they read the same shuffles.
+    dated = F.col("year").isNotNull() & F.col("month").isNotNull()
+    people = current.where(dated & (F.col("cpsidp") > 0) & F.col("empstat").between(10, 39)) \
         .groupBy("cpsidp", "year", "month").agg(F.count(F.lit(1)).alias("n"), F.min(values).alias("now")).where("n = 1")
     a_year = Window.partitionBy("cpsidp").orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-12, -12)
     totals = people.groupBy("year", "month").agg(F.sum("now.wtfinl").alias("total"))

@@ -59,6 +59,23 @@ def test_links_between_different_people_are_quarantined(spark, scratch):
     assert reasons == {2: "sex differs, age falls", 3: "race differs, age rises by more than 2"}
 
 
+def test_links_and_totals_come_from_one_scan(spark, scratch):
+    schema = "year int, month int, serial bigint, pernum int, release_ts timestamp, cpsidp bigint, empstat int, ind int, sex int, race int, age int, wtfinl double"
+    months = [(2019, 5), (2020, 5), (2020, 6), (None, 5), (2020, None), (None, None)]  # records without a full month have no links
+    rows = [(year, month, person, 1, datetime(2021, 1, 1), person or None, 10, 770, 1, 100, 40, weight)
+            for year, month in months for person, weight in ((0, 1.0), (1, 2.0), (2, None), (3, 4.0))]
+    spark.createDataFrame(rows + rows, schema).write.parquet(scratch + "/survey_persons.parquet")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else shuffles are matched only while the query runs
+    try:
+        links = P.year_links(current(spark, scratch))
+        assert links._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+        got = {(r.cpsidp, str(r.date)): (r.wtfinl, r.total) for r in links.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert got == {(1, "2020-05-01"): (2.0, 6.0), (2, "2020-05-01"): (None, 6.0), (3, "2020-05-01"): (4.0, 6.0)}
+
+
 @pytest.mark.parametrize("prob", ["0.5", "0.25", "0.9"])
 def test_weighted_quantile_over_few_and_many_ranges(spark, prob):
     draw = random.Random(5)
