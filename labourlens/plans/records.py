year_apart_panel: bring the monthly numbers to the people

Symptom: The linked people were shuffled by survey month before they met the month's total and factor, and few months hold all of them.
Evidence: With a broadcast threshold of 256 kB on 0.06 GB of records, 28 of 172 MB written to shuffles came from these two joins.
Fix: Totals and factors have one row per survey month at any number of people, so both are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 649 -> 507 s, shuffle 2.85 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.46 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2135 -> 1472 s, shuffle 16.09 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 2.77 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 627 -> 501 s, shuffle 2.46 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.44 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -129,11 +129,12 @@ def year_links(current: DataFrame) -> DataFrame:
     people = current.where(dated & (F.col("cpsidp") > 0) & F.col("empstat").between(10, 39)) \
         .groupBy("cpsidp", "year", "month").agg(F.count(F.lit(1)).alias("n"), F.min(values).alias("now")).where("n = 1")
     a_year = Window.partitionBy("cpsidp").orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-12, -12)
+    # One row per survey month, however many people there are; so are the factors below.
     totals = people.groupBy("year", "month").agg(F.sum("now.wtfinl").alias("total"))
     older = F.col("now.age") - F.col("then.age")
     reasons = [F.when(F.col("now.sex") != F.col("then.sex"), "sex differs"), F.when(F.col("now.race") != F.col("then.race"), "race differs"),
                F.when(older < 0, "age falls"), F.when(older > 2, "age rises by more than 2")]
-    return people.withColumn("then", F.first("now").over(a_year)).where("then IS NOT NULL").join(totals, ["year", "month"]).select(
+    return people.withColumn("then", F.first("now").over(a_year)).where("then IS NOT NULL").join(F.broadcast(totals), ["year", "month"]).select(
         "cpsidp", month_date().alias("date"), status(F.col("then.empstat")).alias("from_status"), status(F.col("now.empstat")).alias("to_status"),
         F.col("then.ind").alias("from_ind"), F.col("now.ind").alias("to_ind"), F.col("now.wtfinl").alias("wtfinl"), "total",
         F.nullif(F.concat_ws(", ", *reasons), F.lit("")).alias("reason"))
@@ -153,8 +154,8 @@ def year_apart_panel(spark: SparkSession, data_dir: str, out_dir: str | None = N
     links.where("reason IS NOT NULL").drop("total").write.mode("overwrite").parquet(out + "_quarantine")
     pairs = links.where("reason IS NULL")
     factors = pairs.groupBy("date").agg(F.try_divide(F.max("total"), F.sum("wtfinl")).alias("factor"))
-    return pairs.join(factors, "date").select("cpsidp", "date", "from_status", "to_status", "from_ind", "to_ind",
-                                              (F.col("wtfinl") * F.col("factor")).alias("panel_weight"))
+    return pairs.join(F.broadcast(factors), "date").select("cpsidp", "date", "from_status", "to_status", "from_ind", "to_ind",
+                                                           (F.col("wtfinl") * F.col("factor")).alias("panel_weight"))
 
 
 # Reference SQL (DuckDB) --------------------------------------------------

@@ -76,6 +76,22 @@ def test_links_and_totals_come_from_one_scan(spark, scratch):
     assert got == {(1, "2020-05-01"): (2.0, 6.0), (2, "2020-05-01"): (None, 6.0), (3, "2020-05-01"): (4.0, 6.0)}
 
 
+def test_people_are_not_dealt_by_month(spark, scratch):
+    # Few months hold all people, so they must meet their month's numbers where they are, at any size.
+    schema = ("year int, month int, serial bigint, pernum int, release_ts timestamp, cpsidp bigint, empstat int, ind int, sex int, race int, "
+              "age int, wtfinl double")
+    rows = [(year, 5, person, 1, datetime(2021, 1, 1), person, 10, 770, 1, 100, 40, 2.0) for year in (2019, 2020) for person in range(1, 9)]
+    spark.createDataFrame(rows, schema).write.parquet(scratch + "/survey_persons.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found in (P.year_links(current(spark, scratch)), P.year_apart_panel(spark, scratch, scratch + "/out")):
+            assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+            assert found.count() == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.mark.parametrize("prob", ["0.5", "0.25", "0.9"])
 def test_weighted_quantile_over_few_and_many_ranges(spark, prob):
     draw = random.Random(5)
