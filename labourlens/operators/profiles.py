@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .joins import bounded_broadcast
@@ -18,10 +18,14 @@ from .quantiles import quantiles_from_counts
 
 
 def long_values(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """(groups..., column, value) rows with every value as double."""
-    return df.select(*groups, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns
-    ])).alias("_kv")).select(*groups, "_kv.column", "_kv.value")
+    """(groups..., ``_position``, column, value) rows with every value as
+    double; ``_position`` is the column's place in ``columns``."""
+    values = F.posexplode(F.array(*[F.col(c).cast("double") for c in columns])).alias("_position", "value")
+    return df.select(*groups, values).select(*groups, "_position", _name_at(columns).alias("column"), "value")
+
+
+def _name_at(columns: Sequence[str]) -> Column:
+    return F.array(*[F.lit(c) for c in columns])[F.col("_position")]
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -35,8 +39,9 @@ def value_counts(df: DataFrame, columns: Sequence[str], groups: Sequence[str] =
     from ..session import checkpoint_root
     checkpoint_root(df.sparkSession)
     long = long_values(df, columns, groups)
-    counts = long.groupBy(*groups, "column", F.col("value").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    return counts.checkpoint(eager=True)
+    # Grouped by position, so that names aren't shuffled with every value.
+    counts = long.groupBy(*groups, "_position", F.col("value").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    return counts.select(*groups, _name_at(columns).alias("column"), "_v", "_c").checkpoint(eager=True)
 
 
 def _stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from labourlens.operators.profiles import profile_summary, profile_variables
+from labourlens.operators.profiles import profile_summary, profile_variables, value_counts
 from labourlens.operators.quantiles import exact_quantiles
 
 
@@ -80,3 +80,16 @@ def test_profile_summary_and_variables(spark):
                                                       ("c", "int", "C")]).collect()}
     assert v["a"].position == 1 and v["a"].n_distinct == 4 and v["a"].label == "A"
     assert v["c"].n_distinct == 0 and v["c"].sd is None
+
+
+def test_values_are_counted_without_shuffling_column_names(spark, monkeypatch):
+    rows = [("x", 1, 2.0), ("x", 1, None), (None, 3, 2.0), (None, 3, 2.0)]
+    df = spark.createDataFrame(rows, "g string, first_column int, second_column double")
+    monkeypatch.setattr(type(df), "checkpoint", lambda self, eager: self)  # keeps the plan
+    counts = value_counts(df, ["second_column", "first_column"], ["g"])
+    exchange = next(x for x in counts._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in x)
+    assert "_position" in exchange and "column#" not in exchange
+    assert counts.columns == ["g", "column", "_v", "_c"]
+    assert {tuple(r) for r in counts.collect()} == {
+        ("x", "first_column", 1.0, 2), (None, "first_column", 3.0, 2), ("x", "second_column", 2.0, 1), ("x", "second_column", None, 1),
+        (None, "second_column", 2.0, 2)}
